@@ -4,69 +4,69 @@ A *listing* is one object under one date key. Its ``close_approach_data`` is a l
 the record takes the first by position. Everything here runs in the scan's own stage, without a shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closepass.functions.columns import evaluated_once
-from closepass.functions.json_values import json_flag, json_number, json_text, quoted_number
-from closepass.schemas import MEASURES, RECORD_FIELDS
+from closepass.functions.json_values import FAULT, STRICT_JSON, decimal_text
+from closepass.schemas import MEASURES, QUOTED_MEASURES
 
-# Leaves are variants, which keeps their JSON type and tells an explicit null from a missing key.
-FEED_SCHEMA = """struct<near_earth_objects: map<string, array<struct<
-    id: variant,
-    name: variant,
+_OUTLINE = "id: {text}, name: {text}, is_potentially_hazardous_asteroid: {flag}"
+_DETAILS = """
     estimated_diameter: struct<
-        kilometers: struct<estimated_diameter_min: variant, estimated_diameter_max: variant>>,
-    is_potentially_hazardous_asteroid: variant,
+        kilometers: struct<estimated_diameter_min: {number}, estimated_diameter_max: {number}>>,
     close_approach_data: array<struct<
-        close_approach_date: variant,
-        relative_velocity: struct<kilometers_per_second: variant>,
-        miss_distance: struct<kilometers: variant>>>>>>>"""
+        close_approach_date: {text},
+        relative_velocity: struct<kilometers_per_second: {text}>,
+        miss_distance: struct<kilometers: {text}>>>"""
 
-_READERS = {
-    "name": json_text,
-    "estimated_diameter_min": json_number,
-    "estimated_diameter_max": json_number,
-    "is_potentially_hazardous": json_flag,
-    "close_approach_date": json_text,
-    "relative_velocity": quoted_number,
-    "miss_distance": quoted_number,
-}
+# Three ways to declare a listing: in full; without the measures, which are most of the work to parse; and
+# with variant leaves, which keep a value's JSON type and tell an explicit null from a missing key.
+TYPED_LISTING = f"{_OUTLINE}, {_DETAILS}".format(text="string", number="double", flag="boolean")
+LISTING_OUTLINE = _OUTLINE.format(text="string", flag="boolean")
+RAW_LISTING = f"{_OUTLINE}, {_DETAILS}".format(text="variant", number="variant", flag="variant")
 
 
 def succeeded() -> Column:
     """Whether the server answered a request without an error status. Never null."""
-    return F.col("http_status").isNotNull() & (F.col("http_status") < 400)
+    return F.expr("http_status IS NOT NULL AND http_status < 400")
+
+
+def parse_documents(rows: DataFrame, listing: str = TYPED_LISTING) -> DataFrame:
+    """Add ``readable`` (``body`` is one complete JSON object) and ``by_date`` (its date map, if any).
 
+    Whatever has the wrong JSON type is null, and the rest of the document stands.
+    """
 
-def parse_documents(rows: DataFrame) -> DataFrame:
-    """Add ``readable`` (``body`` is one complete JSON object) and ``by_date`` (its date map, if any)."""
-    document = F.try_variant_get(F.try_parse_json("body"), "$", FEED_SCHEMA)
+    def parse(text):
+        return F.from_json(text, f"struct<{_date_map(listing)}, {FAULT}: string>", STRICT_JSON)
+
+    # The fast parser gives up on the whole map at a misshapen list. So the few documents in which it finds
+    # a fault go through a variant, whose cast nulls just the misshapen part, and are then parsed again.
+    reshaped = F.try_variant_get(F.try_parse_json("body"), "$", f"struct<{_date_map(RAW_LISTING)}>")
+    first_try = F.col("first_try")
+    document = F.when(first_try[FAULT].isNull(), first_try).otherwise(parse(F.to_json(reshaped)))
     return (
-        rows.withColumn("document", evaluated_once(document))
-        .withColumns(
-            {"readable": F.col("document").isNotNull(), "by_date": F.col("document.near_earth_objects")}
-        )
-        .drop("document")
+        rows.withColumn("first_try", evaluated_once(parse("body")))
+        .select(*rows.columns, evaluated_once(document).alias("document"))
+        .selectExpr(*rows.columns, "document IS NOT NULL AS readable", "document.near_earth_objects AS by_date")
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, listing: str = TYPED_LISTING) -> DataFrame:
     """Add ``by_date`` and ``failure``: 'network_error', 'http_error', 'unreadable', or null if good."""
-    parsed = parse_documents(responses.withColumn("body", F.when(succeeded(), F.col("body"))))
+    parsed = parse_documents(responses.withColumn("body", F.when(succeeded(), F.col("body"))), listing)
     failure = (
-        F.when(F.col("http_status").isNull(), "network_error")
+        F.when(F.isnull("http_status"), "network_error")
         .when(~succeeded(), "http_error")
         .when(~F.col("readable"), "unreadable")
     )
     return parsed.withColumn("failure", failure).drop("readable", "body")
 
 
-def good_documents(responses: DataFrame) -> DataFrame:
+def good_documents(responses: DataFrame, listing: str = TYPED_LISTING) -> DataFrame:
     """The parsed responses that succeeded and are readable. An error status can carry a stale feed."""
-    return parse_documents(responses.where(succeeded())).where("readable").drop("readable", "body")
+    return parse_documents(responses.where(succeeded()), listing).where("readable").drop("readable", "body")
 
 
 def all_listings() -> Column:
@@ -76,8 +76,7 @@ def all_listings() -> Column:
 
 def count_flagged(listings: Column) -> Column:
     """How many of an array of listings are marked as potentially hazardous."""
-    flagged = F.filter(listings, lambda listing: json_flag(listing["is_potentially_hazardous_asteroid"]))
-    return F.size(flagged).cast("bigint")
+    return F.size(F.filter(listings["is_potentially_hazardous_asteroid"], lambda flag: flag)).cast("bigint")
 
 
 def explode_dates(documents: DataFrame) -> DataFrame:
@@ -86,25 +85,23 @@ def explode_dates(documents: DataFrame) -> DataFrame:
 
 
 def explode_listings(documents: DataFrame) -> DataFrame:
-    """One row per ``listing``, with its ``date`` key and ``list_position``. Repeats are kept."""
+    """One row per ``listing``, with its date key, list_position, source_id and name. Repeats are kept."""
     return (
         explode_dates(documents)
         .select("*", F.posexplode("listings").alias("list_position", "listing"))
-        .drop("listings")
+        .selectExpr("* EXCEPT (listings)", "listing.id AS source_id", "listing.name AS name")
     )
 
 
-def entry_values(entry: Column) -> dict[str, Column]:
-    """The JSON values of an approach entry, by record field."""
-    return {
-        "close_approach_date": entry["close_approach_date"],
-        "relative_velocity": entry["relative_velocity"]["kilometers_per_second"],
-        "miss_distance": entry["miss_distance"]["kilometers"],
-    }
+def listing_records(documents: DataFrame, measure_type: str = "float") -> DataFrame:
+    """One row per listing: the document's columns, list_position, source_id and the record."""
+    values = listing_values(F.col("listing"))
+    record = {field: as_record_field(field, value, measure_type) for field, value in values.items()}
+    return explode_listings(documents).withColumns(record).drop("listing")
 
 
 def listing_values(listing: Column) -> dict[str, Column]:
-    """The JSON values of a listing, by record field; SQL null where a path cannot be followed to its end."""
+    """The values of a listing, by record field; SQL null where a path cannot be followed to its end."""
     diameter = listing["estimated_diameter"]["kilometers"]
     return {
         "name": listing["name"],
@@ -115,17 +112,21 @@ def listing_values(listing: Column) -> dict[str, Column]:
     }
 
 
-def typed_field(field: str, value: Column, measure_type: str = "float") -> Column:
-    """A JSON value of the feed as the record field of that name; null if it has the wrong type."""
-    typed = _READERS[field](value)
-    return (typed.cast(measure_type) if field in MEASURES else typed).alias(field)
+def entry_values(entry: Column) -> dict[str, Column]:
+    """The values of an approach entry, by record field."""
+    return {
+        "close_approach_date": entry["close_approach_date"],
+        "relative_velocity": entry["relative_velocity"]["kilometers_per_second"],
+        "miss_distance": entry["miss_distance"]["kilometers"],
+    }
+
+
+def as_record_field(field: str, value: Column, measure_type: str) -> Column:
+    """A value of a typed listing as the record field of that name."""
+    if field in QUOTED_MEASURES:
+        value = decimal_text(value)
+    return value.cast(measure_type) if field in MEASURES else value
 
 
-def listing_records(
-    documents: DataFrame, fields: Sequence[str] = RECORD_FIELDS, measure_type: str = "float"
-) -> DataFrame:
-    """One row per listing: the document's columns, date, list_position, source_id and ``fields``."""
-    values = listing_values(F.col("listing"))
-    typed = [typed_field(field, values[field], measure_type) for field in fields if field != "date"]
-    source_id = json_text(F.col("listing.id")).alias("source_id")
-    return explode_listings(documents).select("*", source_id, *typed).drop("listing")
+def _date_map(listing: str) -> str:
+    return f"near_earth_objects: map<string, array<struct<{listing}>>>"

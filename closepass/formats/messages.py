@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closepass.functions.columns import ColumnOrName, evaluated_once
-from closepass.functions.json_values import FAULT, STRICT_JSON, is_json_object, quoted_number, utf8_text
-from closepass.schemas import MEASURES, POSITION, RECORD_FIELDS, RECORD_TYPES
+from closepass.functions.json_values import FAULT, STRICT_JSON, decimal_text, is_json_object, utf8_text
+from closepass.schemas import MEASURES, POSITION, QUOTED_MEASURES, RECORD_FIELDS, RECORD_TYPES
 
 # The keys of the labelled shape. The diameter is an object with the keys of DIAMETER_BOUNDS.
 LABELS = {
@@ -24,26 +24,14 @@ LABELS = {
     "miss_distance": "Miss Distance (km)",
 }
 DIAMETER_BOUNDS = {"estimated_diameter_min": "min", "estimated_diameter_max": "max"}
-QUOTED_MEASURES = ("relative_velocity", "miss_distance")
 
 _FLAT_TYPES = {**RECORD_TYPES, **dict.fromkeys(MEASURES, "double")}
 _LABELLED_TYPES = {
     **RECORD_TYPES,
-    **dict.fromkeys(QUOTED_MEASURES, "variant"),
+    **dict.fromkeys(QUOTED_MEASURES, "string"),
     "diameter": "struct<min: double, max: double>",
 }
 
-# Each field of a parsed message, with the JSON key and the type that it is read from.
-_MESSAGE_FIELDS = {
-    "message_id": ("id", "variant"),
-    "source_id": ("ID", "variant"),
-    **{f"flat_{field}": (field, kind) for field, kind in _FLAT_TYPES.items()},
-    **{f"labelled_{field}": (label, _LABELLED_TYPES[field]) for field, label in LABELS.items()},
-    FAULT: (FAULT, "string"),
-}
-_BY_KEY = ", ".join(f"`{key}` {kind}" for key, kind in _MESSAGE_FIELDS.values())
-_BY_FIELD = ", ".join(f"{field}: {kind}" for field, (_, kind) in _MESSAGE_FIELDS.items())
-
 
 def message_text() -> Column:
     return utf8_text(F.col("value"))
@@ -53,10 +41,20 @@ def message_bytes() -> Column:
     return F.octet_length("value").cast("bigint")
 
 
-def parse_messages(deliveries: DataFrame) -> DataFrame:
-    """Add ``message``: the keys of both shapes from one parse, or null if the value is unreadable."""
+def parse_messages(deliveries: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add ``message``: the ids and ``fields`` of both shapes, or null if the value is unreadable."""
+    labelled = ["diameter" if field in DIAMETER_BOUNDS else field for field in fields]
+    members = {
+        "message_id": ("id", "string"),
+        "source_id": ("ID", "string"),
+        **{f"flat_{field}": (field, _FLAT_TYPES[field]) for field in fields},
+        **{f"labelled_{field}": (LABELS[field], _LABELLED_TYPES[field]) for field in labelled},
+        FAULT: (FAULT, "string"),
+    }
+    by_key = ", ".join(f"`{key}` {kind}" for key, kind in members.values())
+    by_name = ", ".join(f"{name}: {kind}" for name, (_, kind) in members.items())
     # Keys such as id and ID differ only in case, which column names cannot; the cast renames by position.
-    parsed = F.from_json(message_text(), _BY_KEY, STRICT_JSON).cast(f"struct<{_BY_FIELD}>")
+    parsed = F.from_json(message_text(), by_key, STRICT_JSON).cast(f"struct<{by_name}>")
     # A fault is either one mistyped field or broken JSON. Only those few values are looked at again.
     readable = F.col("message")[FAULT].isNull() | is_json_object(message_text())
     return deliveries.withColumn("message", evaluated_once(parsed)).withColumn(
@@ -70,7 +68,7 @@ def flat_field(field: str) -> Column:
 
 
 def labelled_value(field: str) -> Column:
-    """What a parsed message holds under a field's label. The quoted measures are still JSON values."""
+    """What a parsed message holds under a field's label. The quoted measures are still text."""
     if field in DIAMETER_BOUNDS:
         return F.col(f"message.labelled_diameter.{DIAMETER_BOUNDS[field]}")
     return F.col(f"message.labelled_{field}")
@@ -78,7 +76,7 @@ def labelled_value(field: str) -> Column:
 
 def labelled_field(field: str) -> Column:
     """A record field of a parsed message, from its label."""
-    return quoted_number(labelled_value(field)) if field in QUOTED_MEASURES else labelled_value(field)
+    return decimal_text(labelled_value(field)) if field in QUOTED_MEASURES else labelled_value(field)
 
 
 def flat_record() -> list[Column]:
@@ -99,7 +97,8 @@ def delivered_records(
     deliveries: DataFrame, fields: Sequence[str] = RECORD_FIELDS, measure_type: str = "float"
 ) -> DataFrame:
     """Position, sent_at and ``fields`` of every delivery, in either shape. Unreadable values give nulls."""
-    return parse_messages(deliveries).select(*POSITION, "sent_at", *either_record(fields, measure_type))
+    parsed = parse_messages(deliveries, fields)
+    return parsed.select(*POSITION, "sent_at", *either_record(fields, measure_type))
 
 
 def once_per_message(deliveries: DataFrame) -> DataFrame:

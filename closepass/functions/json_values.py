@@ -30,10 +30,6 @@ def json_text(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def json_flag(variant: Column) -> Column:
-    return F.when(F.schema_of_variant(variant) == "BOOLEAN", variant.try_cast("boolean"))
-
-
 def json_number(variant: Column) -> Column:
     return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
 
@@ -41,8 +37,3 @@ def json_number(variant: Column) -> Column:
 def decimal_text(text: Column) -> Column:
     """Text such as ``-8.5e3`` as a double. A plain cast would also take padding, 'NaN' and '8d'."""
     return F.when(text.rlike(r"^-?\d+(\.\d+)?([eE][-+]?\d+)?\z"), text.try_cast("double"))
-
-
-def quoted_number(variant: Column) -> Column:
-    """A JSON string holding decimal text, which is how the feed gives velocities and distances."""
-    return decimal_text(json_text(variant))

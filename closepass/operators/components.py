@@ -7,7 +7,7 @@ from closepass.operators.joins import salted_join
 from closepass.sources.scratch import materialize
 
 # A graph with fewer links than this has no node that could overload a task.
-_SALT_ABOVE_LINKS = 100_000
+SALT_ABOVE_LINKS = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_both_ways(edges))
     steps = []
     while count := links.count():
-        join = salted_join if count > _SALT_ABOVE_LINKS else DataFrame.join
+        join = salted_join if count > SALT_ABOVE_LINKS else DataFrame.join
         leaders = _leaders(links, seed=len(steps))
         steps.append((leaders, join))
         half_done = join(links.where("node < other"), leaders, ["node"]).selectExpr(

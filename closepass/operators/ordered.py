@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from closepass.functions.columns import ColumnOrName, all_of, as_column, evaluated_once
@@ -18,7 +18,7 @@ from closepass.sources.scratch import materialize
 
 MIN_SLICE_ROWS = 10_000
 _MAX_SLICES = 10_000
-_SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
 # An aggregate that can be applied to its own partial results, and the value to apply it to.
@@ -60,17 +60,17 @@ class OrderedGroups:
         """
         positions = rows.select(*keys, *order)
         total = positions.count()
-        wanted = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         slices = min(wanted, total // MIN_SLICE_ROWS, _MAX_SLICES)
-        cut_rows = _sample_cuts(positions, len(keys), total, slices) if slices > 1 else []
+        cut_rows = _sample_cuts(positions, keys, total, slices) if slices > 1 else []
         if not cut_rows:
             return cls(keys, order)
 
         layout = f"array<{positions.schema.simpleString()}>"
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_rows)}]"), layout))
-        around = F.slice(cuts, F.greatest(F.col("_slice"), F.lit(1)), 2)
-        same_group = F.exists(around, lambda cut: all_of(cut[key] == F.col(key) for key in keys))
-        return cls(keys, order, _cuts_passed(cuts, len(cut_rows), F.struct(*keys, *order)), same_group)
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut['json'] for cut in cut_rows)}]"), layout))
+        cuts_passed = _cuts_passed(cuts, len(cut_rows), F.struct(*keys, *order))
+        in_cut_group = _group_hash(keys).isin({cut["group_hash"] for cut in cut_rows})
+        return cls(keys, order, F.when(in_cut_group, cuts_passed).otherwise(0), in_cut_group)
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the earlier rows of the group; null for its first row."""
@@ -127,13 +127,19 @@ class OrderedGroups:
         return outermost(name, F.when(F.col(name).isNotNull(), F.struct(*self.order)))
 
 
-def _sample_cuts(positions: DataFrame, key_count: int, total: int, slices: int) -> list[str]:
-    """Evenly spaced positions, as JSON, within each group that holds more than a slice of the rows."""
+def _sample_cuts(positions: DataFrame, keys: Sequence[str], total: int, slices: int) -> list[Row]:
+    """Evenly spaced positions within each group that holds more than a slice of the rows."""
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)
     spacing = max(1, round(total * fraction / slices))
-    sample = positions.sample(fraction, seed=0).select("*", F.to_json(F.struct("*"))).collect()
-    groups = groupby(sorted(sample), key=lambda row: row[:key_count])
-    return [row[-1] for _, group in groups for row in list(group)[spacing::spacing]]
+    sample = positions.sample(fraction, seed=0).select(
+        "*", _group_hash(keys).alias("group_hash"), F.to_json(F.struct("*")).alias("json")
+    )
+    groups = groupby(sorted(sample.collect()), key=lambda row: row[: len(keys)])
+    return [row for _, group in groups for row in list(group)[spacing::spacing]]
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _cuts_passed(cuts: Column, count: int, position: Column) -> Column:

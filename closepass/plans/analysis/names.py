@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import good_documents, listing_records
+from closepass.formats.feed import LISTING_OUTLINE, explode_listings, good_documents
 from closepass.functions.text import folded_name
 from closepass.operators.components import connected_components
 from closepass.operators.joins import salted_join
@@ -61,9 +61,10 @@ def object_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every listing links an id with a name, and an identity is whatever such links connect.
     """
-    listings = listing_records(good_documents(read_table(spark, data_dir, "feed_responses")), ["name"])
+    documents = good_documents(read_table(spark, data_dir, "feed_responses"), LISTING_OUTLINE)
     link = ["source_id", "name"]
-    links = materialize(latest(listings.select(*link, *RESPONSE_ORDER).dropna(), link, RESPONSE_ORDER))
+    listings = explode_listings(documents).select(*link, *RESPONSE_ORDER).dropna()
+    links = materialize(latest(listings, link, RESPONSE_ORDER))
 
     # Each name is anchored at its least id. Only the few names with more ids add edges to the graph.
     anchors = links.groupBy("name").agg(F.min("source_id").alias("anchor"))

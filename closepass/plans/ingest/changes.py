@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import good_documents, listing_records, succeeded
+from closepass.formats.feed import LISTING_OUTLINE, good_documents, listing_records, succeeded
 from closepass.formats.messages import json_message, message_text
 from closepass.functions.dates import days_from_to
-from closepass.functions.json_values import json_text
 from closepass.operators.approaches import keyed
 from closepass.operators.ordered import OrderedGroups, nearest
 from closepass.operators.selection import latest
@@ -54,10 +53,9 @@ def sync_feed_snapshots(spark: SparkSession, data_dir: str, output: str | None =
     Failed requests and responses without any date are no evidence of absence.
     """
     responses = read_table(spark, data_dir, "feed_responses").where(succeeded())
-    snapshots = good_documents(responses).where(F.size("by_date") > 0)
-    names_by_date = F.transform_values("by_date", lambda _, listings: F.transform(listings["name"], json_text))
-    days = _covered_days(snapshots.withColumn("by_date", names_by_date)).select(
-        "feed_id", "date", *RESPONSE_ORDER, F.try_element_at("by_date", "date").alias("names")
+    snapshots = good_documents(responses, LISTING_OUTLINE).where(F.size("by_date") > 0)
+    days = _covered_days(snapshots).select(
+        "feed_id", "date", *RESPONSE_ORDER, F.try_element_at("by_date", "date")["name"].alias("names")
     )
     groups = OrderedGroups.sampled(_covered_days(responses), ["feed_id", "date"], RESPONSE_ORDER)
     listed = groups.after(days, withdrawn_in=(nearest, "response_id")).select(
@@ -70,4 +68,5 @@ def sync_feed_snapshots(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _covered_days(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("date", F.explode(days_from_to("start_date", "end_date").cast("array<string>")))
+    dates = days_from_to("start_date", "end_date").cast("array<string>")
+    return responses.withColumn("date", F.explode(dates))

@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import all_listings, count_flagged, explode_dates, good_documents, listing_values
+from closepass.formats.feed import (
+    LISTING_OUTLINE,
+    RAW_LISTING,
+    all_listings,
+    count_flagged,
+    explode_dates,
+    good_documents,
+    listing_values,
+)
 from closepass.functions.dates import real_day
 from closepass.sources.dataset import read_table
 
 
 def feed_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which dates each good response reports, how many objects each has, and if it was asked for."""
+    documents = good_documents(read_table(spark, data_dir, "feed_responses"), LISTING_OUTLINE)
     listings = F.coalesce("listings", F.array())
     in_window = real_day("date").between(F.col("start_date"), F.col("end_date"))
-    return explode_dates(good_documents(read_table(spark, data_dir, "feed_responses"))).select(
+    return explode_dates(documents).select(
         "response_id",
         F.col("date").alias("feed_date"),
         F.size(listings).cast("bigint").alias("objects"),
@@ -23,12 +32,12 @@ def feed_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the producer's all-or-nothing check, showing how many listings one broken object costs."""
-    checked = check_documents(good_documents(read_table(spark, data_dir, "feed_responses")))
+    checked = check_documents(good_documents(read_table(spark, data_dir, "feed_responses"), RAW_LISTING))
     return checked.select("response_id", "listings", "broken", "with_nulls", "verdict")
 
 
 def check_documents(documents: DataFrame) -> DataFrame:
-    """Add the counts ``listings``, ``broken`` and ``with_nulls``, and a ``verdict``.
+    """To documents of raw listings, add the counts ``listings``, ``broken``, ``with_nulls`` and a ``verdict``.
 
     A listing is broken if the path to one of its record fields breaks off; an explicit null at the end of
     a path is allowed. One broken listing makes the verdict 'drop'; otherwise it is 'publish' or 'empty'.
@@ -40,9 +49,8 @@ def check_documents(documents: DataFrame) -> DataFrame:
     verdict = F.when(F.col("listings") == 0, "empty").when(F.col("broken") > 0, "drop").otherwise("publish")
     return (
         documents.withColumn("states", F.transform(all_listings(), _listing_state))
-        .withColumns(
-            {"listings": F.size("states").cast("bigint"), "broken": count("broken"), "with_nulls": count("nulls")}
-        )
+        .withColumn("listings", F.size("states").cast("bigint"))
+        .withColumns({"broken": count("broken"), "with_nulls": count("nulls")})
         .withColumn("verdict", verdict)
         .drop("states")
     )

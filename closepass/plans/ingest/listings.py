@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import entry_values, explode_listings, good_documents, listing_records, typed_field
+from closepass.formats.feed import (
+    as_record_field,
+    entry_values,
+    explode_listings,
+    good_documents,
+    listing_records,
+)
 from closepass.functions.columns import all_present
 from closepass.functions.measures import valid_measure
 from closepass.operators.selection import latest
@@ -20,8 +26,10 @@ def flatten_feed_objects(spark: SparkSession, data_dir: str, output: str | None
     from which response and position it came.
     """
     documents = good_documents(read_table(spark, data_dir, "feed_responses"))
-    records = listing_records(documents, measure_type="double").select(
-        "response_id", "list_position", "source_id", *RECORD_FIELDS, all_present(RECORD_FIELDS).alias("complete")
+    records = (
+        listing_records(documents, measure_type="double")
+        .select("response_id", "list_position", "source_id", *RECORD_FIELDS)
+        .withColumn("complete", all_present(RECORD_FIELDS))
     )
     tables = Output(spark, output)
     with cached(records):
@@ -36,14 +44,12 @@ def all_approach_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     A record keeps only the first entry, which need not be the closest.
     """
     listings = explode_listings(good_documents(read_table(spark, data_dir, "feed_responses"))).select(
-        typed_field("name", F.col("listing.name")),
-        "date",
-        *LISTING_ORDER,
-        F.transform("listing.close_approach_data", _typed_entry).alias("entries"),
+        *APPROACH_KEY, *LISTING_ORDER, "listing.close_approach_data"
     )
     distances = F.transform("entries.miss_distance", valid_measure)
     return (
         latest(listings.where("name IS NOT NULL"), APPROACH_KEY, LISTING_ORDER)
+        .withColumn("entries", F.transform("close_approach_data", _typed_entry))
         .withColumn("closest_position", F.array_position(distances, F.array_min(distances)) - 1)
         .select(*APPROACH_KEY, "closest_position", F.posexplode("entries").alias("entry_position", "entry"))
         .selectExpr(
@@ -53,4 +59,5 @@ def all_approach_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_entry(entry: Column) -> Column:
-    return F.struct(*(typed_field(field, value, "double") for field, value in entry_values(entry).items()))
+    values = entry_values(entry).items()
+    return F.struct(*(as_record_field(field, value, "double").alias(field) for field, value in values))

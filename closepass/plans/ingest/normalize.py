@@ -5,9 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.messages import either_record, flat_field, labelled_field, once_per_message, parse_messages
+from closepass.formats.messages import (
+    either_record,
+    flat_field,
+    labelled_field,
+    once_per_message,
+    parse_messages,
+)
 from closepass.functions.columns import any_present
-from closepass.functions.json_values import json_text
 from closepass.schemas import POSITION, RECORD_FIELDS
 from closepass.sources.dataset import read_table
 
@@ -24,9 +29,12 @@ def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(_gives_any_field(labelled_field), "labelled")
         .otherwise("unknown")
     )
-    identifiers = [json_text(F.col(f"message.{name}")).alias(name) for name in ("message_id", "source_id")]
     records = parse_messages(read_table(spark, data_dir, "topic_messages")).select(
-        *POSITION, shape.alias("shape"), *identifiers, *either_record(measure_type="double")
+        *POSITION,
+        shape.alias("shape"),
+        "message.message_id",
+        "message.source_id",
+        *either_record(measure_type="double"),
     )
     return once_per_message(records)
 

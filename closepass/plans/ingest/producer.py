@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import explode_listings, listing_values, parse_responses
-from closepass.formats.messages import QUOTED_MEASURES, labelled_message, labelled_value, parse_messages
+from closepass.formats.feed import RAW_LISTING, explode_listings, listing_values, parse_responses
+from closepass.formats.messages import labelled_message, labelled_value, parse_messages
 from closepass.operators.joins import salted_join
 from closepass.operators.selection import latest
 from closepass.plans.ingest.documents import check_documents
 from closepass.plans.ingest.runs import with_request_window
-from closepass.schemas import RECORD_FIELDS, RESPONSE_ORDER
+from closepass.schemas import QUOTED_MEASURES, RECORD_FIELDS, RESPONSE_ORDER
 from closepass.sources.dataset import read_table
 from closepass.sources.scratch import cached, materialize
 from closepass.sources.tables import Output, Table
@@ -38,14 +38,10 @@ def daily_feed_to_topic(
     responses = read_table(spark, data_dir, "feed_responses")
     if run_date:
         responses = responses.where(F.col("end_date") == run_date)
-    _publish(parse_responses(_unpublished(responses, log, "response_id")), target, log, "response_id")
-
-    sent = {field: labelled_value(field) for field in RECORD_FIELDS}
-    sent.update({field: sent[field].cast("string") for field in QUOTED_MEASURES})
-    return parse_messages(target.read()).select(
-        F.col("message.message_id").cast("string").alias("id"),
-        *(value.alias(field) for field, value in sent.items()),
-    )
+    documents = parse_responses(_unpublished(responses, log, "response_id"), RAW_LISTING)
+    _publish(documents, target, log, "response_id")
+    sent = [labelled_value(field).alias(field) for field in RECORD_FIELDS]
+    return parse_messages(target.read()).select(F.col("message.message_id").alias("id"), *sent)
 
 
 def runs_to_topic(
@@ -63,22 +59,24 @@ def runs_to_topic(
 
     # Answers are chosen without their bodies, which are then fetched by id.
     newest = latest(responses.select(*_WINDOW, *RESPONSE_ORDER), _WINDOW, RESPONSE_ORDER)
-    not_asked = F.when(F.expr("api_key_set IS NOT TRUE"), "no_key")
+    failure = F.when(F.expr("api_key_set IS NOT TRUE"), "no_key").when(F.isnull("response_id"), "no_answer")
     chosen = materialize(
-        salted_join(runs, newest, _WINDOW, "left").select(
-            "run_id", "response_id", not_asked.when(F.col("response_id").isNull(), "no_answer").alias("failure")
-        )
+        salted_join(runs, newest, _WINDOW, "left").select("run_id", "response_id", failure.alias("failure"))
+    )
+    bodies = responses.select("response_id", "http_status", "body")
+    answers = salted_join(chosen.where("failure IS NULL").drop("failure"), bodies, ["response_id"])
+    documents = parse_responses(answers, RAW_LISTING).unionByName(
+        chosen.where("failure IS NOT NULL"), allowMissingColumns=True
     )
-    answered = chosen.where("failure IS NULL").drop("failure")
-    answers = salted_join(answered, responses.select("response_id", "http_status", "body"), ["response_id"])
-    documents = parse_responses(answers).unionByName(chosen.where("failure IS NOT NULL"), allowMissingColumns=True)
     _publish(documents, open_topic(spark, topic or tables.path("topic")), log, "run_id")
     return log.read()
 
 
 def listing_messages(documents: DataFrame) -> DataFrame:
-    """One labelled message per listing of the parsed documents. JSON values are copied, not interpreted."""
+    """One labelled message per raw listing. Values are copied unchecked, even if they are mistyped."""
     record = {"date": F.col("date"), **listing_values(F.col("listing"))}
+    # Spark writes a string as JSON many times faster than a variant that holds one.
+    record |= {field: record[field].cast("string") for field in ("name", "close_approach_date", *QUOTED_MEASURES)}
     return explode_listings(documents.select("by_date")).select(labelled_message(record))
 
 

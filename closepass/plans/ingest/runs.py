@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import parse_responses
+from closepass.formats.feed import LISTING_OUTLINE, parse_responses
 from closepass.functions.columns import evaluated_once
 from closepass.functions.dates import LOOKBACK_DAYS, days_from_to
 from closepass.sources.dataset import read_table
@@ -57,7 +57,7 @@ def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = responses.agg(days_from_to(F.min("start_date"), F.max("end_date"))).scalar()
     covered = F.when(F.col("by_date").isNotNull(), days_from_to("start_date", "end_date"))
     return (
-        parse_responses(responses)
+        parse_responses(responses, LISTING_OUTLINE)
         .select("feed_id", F.explode_outer(covered).alias("day"))
         .groupBy("feed_id")
         .agg(F.collect_set("day").alias("covered"))

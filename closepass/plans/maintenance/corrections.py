@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.feed import good_documents, listing_records
-from closepass.formats.messages import QUOTED_MEASURES
 from closepass.functions.columns import all_present
 from closepass.functions.dates import real_day
 from closepass.functions.text import stable_id
@@ -15,7 +14,7 @@ from closepass.operators.joins import prefilter
 from closepass.operators.ordered import OrderedGroups, nearest
 from closepass.operators.selection import latest
 from closepass.plans.maintenance.working_copy import working_copy
-from closepass.schemas import APPROACH_KEY, LISTING_ORDER, RECORD_FIELDS
+from closepass.schemas import APPROACH_KEY, LISTING_ORDER, QUOTED_MEASURES, RECORD_FIELDS
 from closepass.sources.dataset import read_table
 from closepass.sources.scratch import cached, materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import all_listings, parse_responses, succeeded
+from closepass.formats.feed import LISTING_OUTLINE, all_listings, parse_responses, succeeded
 from closepass.functions.dates import seconds_between
 from closepass.functions.json_values import is_json_object
 from closepass.functions.text import without_api_key
@@ -18,7 +18,7 @@ def run_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run's last attempt decides.
     """
-    attempts = parse_responses(read_table(spark, data_dir, "feed_responses")).select(
+    attempts = parse_responses(read_table(spark, data_dir, "feed_responses"), LISTING_OUTLINE).select(
         "run_id", *RESPONSE_ORDER, "failure", F.size(all_listings()).alias("listings"), "error_text"
     )
     last_attempts = latest(attempts, ["run_id"], RESPONSE_ORDER, F.count("*").alias("attempts"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import good_documents, listing_records
+from closepass.formats.feed import LISTING_OUTLINE, explode_listings, good_documents
 from closepass.formats.messages import delivered_records, once_per_message
 from closepass.operators.approaches import keyed
 from closepass.schemas import APPROACH_KEY
@@ -12,10 +12,10 @@ from closepass.sources.dataset import read_table
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each approach at all three stages, to find where records were lost or multiplied."""
-    documents = good_documents(read_table(spark, data_dir, "feed_responses"))
+    documents = good_documents(read_table(spark, data_dir, "feed_responses"), LISTING_OUTLINE)
     deliveries = read_table(spark, data_dir, "topic_messages")
     stages = {
-        "listed": listing_records(documents, APPROACH_KEY),
+        "listed": explode_listings(documents),
         "published": once_per_message(delivered_records(deliveries, APPROACH_KEY)),
         "stored": read_table(spark, data_dir, "stored_approaches"),
     }

@@ -16,6 +16,9 @@ RECORD = ", ".join(f"{field} {kind}" for field, kind in RECORD_TYPES.items())
 MEASURES = tuple(field for field, kind in RECORD_TYPES.items() if kind == "float")
 FLAG = "is_potentially_hazardous"
 
+# The measures that the feed and the labelled messages give as decimal text.
+QUOTED_MEASURES = ("relative_velocity", "miss_distance")
+
 # Size, speed and distance: the measures by which approaches are compared with each other.
 PROFILE = ("estimated_diameter_max", "relative_velocity", "miss_distance")
 

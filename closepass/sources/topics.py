@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.functions.dates import utc_clock
-from closepass.schemas import TABLES
 from closepass.sources import files
-from closepass.sources.dataset import stream_parquet
+from closepass.sources.dataset import read_parquet, stream_parquet
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -35,11 +34,11 @@ class FolderTopic:
         ).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(TABLES["topic_messages"]).parquet(self.path)
+        return read_parquet(self.spark, self.path, "topic_messages")
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """Stream from the start, at most ``batch_size`` files at a time."""
-        return stream_parquet(self.spark, self.path, TABLES["topic_messages"], batch_size)
+        return stream_parquet(self.spark, self.path, "topic_messages", batch_size)
 
 
 @dataclass(frozen=True)

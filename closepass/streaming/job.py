@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closepass.schemas import TABLES
 from closepass.session import using_settings
 from closepass.sources.dataset import read_table, stream_parquet, table_path
 from closepass.sources.scratch import cached, scratch_scope
@@ -76,7 +75,7 @@ class StreamJob:
                 split = self.pinned(table, pieces)
                 (path,), files = split.folders(), split.read().inputFiles()
             batch_size = math.ceil(len(files) / batches)
-        return stream_parquet(self.spark, path, TABLES[table], batch_size)
+        return stream_parquet(self.spark, path, table, batch_size)
 
     def pinned(self, name: str, rows: DataFrame) -> Table:
         """``rows`` as they were when the checkpoint was created. A restart gets the same rows again."""

@@ -1,8 +1,12 @@
-"""Comparing results without regard to row order."""
+"""Comparing results without regard to row order, and looking into their plans."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from uuid import UUID
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +45,24 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(actual, tuples(expected))
 
 
+def without_random_ids(result: DataFrame) -> list[tuple]:
+    """The rows without their first column, which must hold distinct version-4 UUIDs."""
+    rows = tuples(result)
+    assert len({row[0] for row in rows if UUID(row[0]).version == 4}) == len(rows)
+    return [row[1:] for row in rows]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def operators_of(rows: DataFrame) -> list[str]:
+    """The plan's operators from the scans upwards."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-15) or (math.isnan(one) and math.isnan(other))
