@@ -1,5 +1,7 @@
 """Dates held as text, and arithmetic on clock times that ignores the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ LOOKBACK_DAYS = 7
 
 UNKNOWN_MONTH = "unknown"
 
+_EPOCH = date(1970, 1, 1)
+
 # Other ways in which sources write a day, and how each is rewritten as yyyy-MM-dd.
 _OTHER_SPELLINGS = {
     r"^(\d{4})/(\d\d)/(\d\d)\z": "$1-$2-$3",
@@ -36,12 +40,13 @@ def lenient_day(text: ColumnOrName) -> Column:
 
 
 def month_label(day: ColumnOrName) -> Column:
-    """The yyyy-MM of a date or clock time, or 'unknown' for null. Output tables are divided by it."""
+    """The yyyy-MM of a day, or 'unknown' for null."""
     return F.coalesce(F.substring(as_column(day).cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
 
 
 def week_start(day: ColumnOrName) -> Column:
-    """The Monday on or before ``day``."""
+    """The Monday on or before a day, a real date or a clock time."""
+    day = as_column(day).try_cast("date")
     return F.date_sub(day, F.weekday(day))
 
 
@@ -50,6 +55,11 @@ def days_from_to(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.when(as_column(first) <= as_column(last), F.sequence(first, last))
 
 
+def clock_literal(moment: date) -> Column:
+    """A datetime, or the start of a date, as a clock time without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from one clock time to another, exact to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
@@ -57,13 +67,9 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def time_slot(clock_time: ColumnOrName, seconds: int) -> Column:
     """The number of the stretch of ``seconds`` in which a clock time falls."""
-    return F.floor(seconds_between(_epoch(), clock_time) / seconds)
+    return F.floor(seconds_between(clock_literal(_EPOCH), clock_time) / seconds)
 
 
 def utc_clock(instant: ColumnOrName) -> Column:
     """An instant as the time that a UTC clock shows, without a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), clock_literal(_EPOCH))

@@ -11,9 +11,8 @@ def nfkc(text: ColumnOrName) -> Column:
 
     ASCII text is its own normal form, so nearly all rows skip the reflective call.
     """
-    text = as_column(text)
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    return F.when(_is_beyond_ascii(text), composed).otherwise(as_column(text))
 
 
 def tidy_name(name: ColumnOrName) -> Column:
@@ -24,7 +23,8 @@ def tidy_name(name: ColumnOrName) -> Column:
 def folded_name(name: ColumnOrName) -> Column:
     """What all spellings of a name share: its NFKC lower case without white space and parentheses."""
     # The UNICODE collation lower-cases by the root locale, whatever the executor's own locale is.
-    lower_case = F.collate(F.lower(F.collate(nfkc(name), "UNICODE")), "UTF8_BINARY")
+    in_root_locale = F.lower(F.collate(nfkc(name), "UNICODE")).cast("binary").cast("string")
+    lower_case = F.when(_is_beyond_ascii(name), in_root_locale).otherwise(F.lower(name))
     return F.regexp_replace(lower_case, r"[\s()]", "")
 
 
@@ -37,3 +37,7 @@ def stable_id(*parts: ColumnOrName) -> Column:
 def without_api_key(text: ColumnOrName) -> Column:
     """The text with the key masked in every request URL that it quotes."""
     return F.regexp_replace(text, r"api_key=[^&\s]*", "api_key=***")
+
+
+def _is_beyond_ascii(text: ColumnOrName) -> Column:
+    return F.octet_length(text) > F.length(text)

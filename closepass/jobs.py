@@ -13,7 +13,15 @@ from closepass.plans.analysis import (
 from closepass.plans.ingest import changes, documents, fetch, listings, normalize, producer, runs, salvage
 from closepass.plans.maintenance import cleaning, compaction, corrections, export, history, merge, summary
 from closepass.plans.models import clusters, diameter, hazard, unusual, volume
-from closepass.plans.monitoring import delivery, estimates, feeds, payloads, reconciliation, stored_rows
+from closepass.plans.monitoring import (
+    delivery,
+    estimates,
+    feeds,
+    overlaps,
+    payloads,
+    reconciliation,
+    stored_rows,
+)
 from closepass.streaming import (
     archive,
     consumer,
@@ -66,6 +74,7 @@ JOBS_BY_AREA = {
         corrections.repair_missing_measures,
         cleaning.clean_typed_table,
         history.approach_version_history,
+        history.approaches_as_of,
         summary.refresh_daily_summary,
         export.export_monthly_files,
         export.republish_table_to_topic,
@@ -73,11 +82,14 @@ JOBS_BY_AREA = {
     "Monitoring": (
         feeds.run_fetch_outcomes,
         feeds.feed_outage_spells,
+        overlaps.lookback_yield,
+        overlaps.feed_agreement,
         delivery.topic_partition_audit,
         delivery.consumer_lag_history,
         payloads.message_key_drift,
         payloads.float_precision_loss,
         reconciliation.stage_reconciliation,
+        reconciliation.stage_latency,
         stored_rows.stored_column_profile,
         stored_rows.duplication_and_freshness,
         estimates.approx_rolling_distinct_objects,

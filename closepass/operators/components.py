@@ -1,50 +1,93 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-from pyspark.sql import DataFrame
+In each step, every node merges into the neighbour with the least hash. The hash changes from step to step, so
+even a long chain shrinks by a constant factor: the number of steps is logarithmic, and each is cheaper than
+the last. Before a step, each task also shortens the chains among its own edges, which saves most steps.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closepass.operators.joins import salted_join
+from closepass.operators.shipping import ship_with_tasks
 from closepass.sources.scratch import materialize
 
-# A graph with fewer links than this has no node that could overload a task.
-SALT_ABOVE_LINKS = 100_000
+ship_with_tasks(__name__)
+
+# A graph with fewer edges than this has no node that could overload a task.
+LARGE_GRAPH_EDGES = 100_000
+
+# A task works on this many Arrow batches of edges, 10,000 each by default, at a time.
+BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that the edges ``(a, b)`` link to another.
 
-    A component is named after an arbitrary one of its nodes. In each step, every node joins the neighbour
-    with the least hash and the merged nodes become one. The hash changes from step to step, so even a long
-    chain shrinks by a constant factor: the number of steps is logarithmic, and each is cheaper than the last.
+    Nodes are numbers or texts. A component is named after an arbitrary one of its nodes.
     """
-    links = materialize(_both_ways(edges))
+    edges = materialize(_without_repeats(edges))
     steps = []
-    while count := links.count():
-        join = salted_join if count > SALT_ABOVE_LINKS else DataFrame.join
-        leaders = _leaders(links, seed=len(steps))
+    while count := edges.count():
+        seed, is_large = len(steps), count > LARGE_GRAPH_EDGES
+        join = salted_join if is_large else DataFrame.join
+        # Nodes with similar names tend to be neighbours, so ranges keep most chains within one task.
+        stars = materialize(_local_stars(edges.repartitionByRange("a", "b") if is_large else edges, seed))
+        leaders = _leaders(stars, seed)
         steps.append((leaders, join))
-        half_done = join(links.where("node < other"), leaders, ["node"]).selectExpr(
-            "leader AS a", "other AS node"
-        )
-        links = materialize(_both_ways(join(half_done, leaders, ["node"]).selectExpr("a", "leader AS b")))
+        half_done = join(stars.selectExpr("a AS node", "b"), leaders, ["node"]).selectExpr("leader AS a", "b AS node")
+        edges = materialize(_without_repeats(join(half_done, leaders, ["node"]).selectExpr("a", "leader AS b")))
 
-    components = links.selectExpr("node", "other AS component")
+    components = edges.selectExpr("a AS node", "b AS component").limit(0)
     for leaders, join in reversed(steps):
         known = join(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
         components = known.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    directions = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    return edges.where("a != b").selectExpr(directions).distinct()
+def _without_repeats(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least rank among itself and its neighbours."""
+    winner = F.when(_rank("a", seed) <= _rank("b", seed), F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
+        .groupBy("node")
+        .agg(F.min(F.struct(_rank("leader", seed), "leader"))["leader"].alias("leader"))
+    )
+
+
+def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """The same connections, with each piece that a task sees rewired to its node of least rank."""
+    ranked = edges.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
+    return ranked.mapInPandas(_rewire, edges.schema)
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
+def _rewire(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        edges = pd.concat(chunk)
+        ends, ranks = np.concatenate([edges.a, edges.b]), np.concatenate([edges.rank_a, edges.rank_b])
+        nodes = pd.Index(ends[ranks.argsort()]).unique()
+        roots = _least_connected(nodes.get_indexer(edges.a), nodes.get_indexer(edges.b), len(nodes))
+        yield pd.DataFrame({"a": nodes, "b": nodes[roots]})[roots != np.arange(len(nodes))]
 
-    def ranked(column):
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("node"))
 
-    least = F.min(F.least(ranked("node"), ranked("other")))
-    return links.groupBy("node").agg(least["node"].alias("leader"))
+def _least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For each of the numbers below ``size``, the least that the edges (one, other) connect it to."""
+    roots = np.arange(size)
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

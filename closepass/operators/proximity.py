@@ -76,17 +76,18 @@ def _touching_cells(points: DataFrame, width: float, tolerance: float) -> DataFr
         .agg(F.array_distinct(F.array(F.min("miss_distance"), F.max("miss_distance"))).alias("extremes"))
         .withColumn("miss_distance", F.explode("extremes"))
     )
-    velocity, distance = F.col("relative_velocity"), F.col("miss_distance")
-    resident = F.col("node") == _cell()
+    velocity, distance, resident = F.col("relative_velocity"), F.col("miss_distance"), F.col("a") == F.col("b")
+    enters_at = F.when(resident, velocity).otherwise(velocity - velocity * tolerance)
     sweep = (
-        Window.partitionBy("date", "column", "row")
-        .orderBy(F.when(resident, velocity).otherwise(velocity - velocity * tolerance).desc(), resident.desc())
+        Window.partitionBy("b")
+        .orderBy(enters_at.desc(), resident.desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     gaps = [relative_gap(distance, edge(F.when(resident, distance)).over(sweep)) for edge in (F.min, F.max)]
     return (
         _cells_in_reach(outline, width, _reach(tolerance))
-        .select(F.col("node").alias("a"), _cell().alias("b"), F.least(*gaps).alias("gap"))
+        .withColumns({"a": F.col("node"), "b": _cell()})
+        .select("a", "b", F.least(*gaps).alias("gap"))
         .where(F.col("gap") <= tolerance)
     )
 
@@ -98,7 +99,7 @@ def _reach(tolerance: float) -> float:
 
 
 def _cell() -> Column:
-    return F.struct("date", "column", "row")
+    return F.concat_ws(" ", "date", "column", "row")
 
 
 def _index(measure: str, width: float, shift: float = 0.0) -> Column:

@@ -25,24 +25,27 @@ def publish_changes_only(
 
     Overlapping windows list an approach about eight times, nearly always unchanged.
     """
-    changes = changed_listings(read_table(spark, data_dir, "feed_responses"))
+    changes = (
+        listing_revisions(read_table(spark, data_dir, "feed_responses"))
+        .dropna(subset="change_type")
+        .select("feed_id", *RECORD_FIELDS, "revision", "change_type", "response_id")
+    )
     target = open_topic(spark, topic or Output(spark, output).path("changes_topic"))
     target.publish(changes.select(json_message(*changes.columns)))
     return target.read().select(F.inline(F.array(F.from_json(message_text(), changes.schema))))
 
 
-def changed_listings(responses: DataFrame) -> DataFrame:
-    """The first listing of each approach in a feed, and each later one that differs from the one before."""
+def listing_revisions(responses: DataFrame) -> DataFrame:
+    """Every keyed listing, with the ``revision`` of the approach that it shows within its feed.
+
+    ``change_type`` is 'new' for the first listing, 'revised' if it differs from the one before, else null.
+    """
     records = keyed(listing_records(good_documents(responses), measure_type="double"))
-    listings = materialize(records.select("feed_id", *RECORD_FIELDS, *LISTING_ORDER))
+    listings = materialize(records.select("feed_id", "end_date", *RECORD_FIELDS, *LISTING_ORDER))
     groups = OrderedGroups.sampled(listings, _FEED_APPROACH, LISTING_ORDER)
-    changes = groups.number_runs(listings, APPROACH_VALUES).where("changed")
-    return changes.select(
-        "feed_id",
-        *RECORD_FIELDS,
-        F.col("run").cast("int").alias("revision"),
-        F.when(F.col("run") == 1, "new").otherwise("revised").alias("change_type"),
-        "response_id",
+    change_type = F.when(F.col("changed"), F.when(F.col("run") == 1, "new").otherwise("revised"))
+    return groups.number_runs(listings, APPROACH_VALUES).select(
+        *listings.columns, F.col("run").cast("int").alias("revision"), change_type.alias("change_type")
     )
 
 

@@ -1,8 +1,11 @@
 """The history of each approach, as versions with validity periods."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closepass.functions.dates import clock_literal
 from closepass.operators.approaches import keyed
 from closepass.operators.ordered import OrderedGroups
 from closepass.schemas import APPROACH_KEY, APPROACH_VALUES, STORED_ORDER
@@ -15,6 +18,14 @@ def approach_version_history(spark: SparkSession, data_dir: str, output: str | N
     return Output(spark, output).store("history", versions(read_table(spark, data_dir, "stored_approaches")))
 
 
+def approaches_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 1)) -> DataFrame:
+    """Show what the table said about every approach at a past moment, and until when that held."""
+    then = clock_literal(moment)
+    is_superseded = F.coalesce(F.col("valid_to") <= then, F.lit(False))
+    history = versions(read_table(spark, data_dir, "stored_approaches"))
+    return history.where((F.col("valid_from") <= then) & ~is_superseded).drop("copies")
+
+
 def versions(stored: DataFrame) -> DataFrame:
     """One row per stretch of equal copies. It is valid until the next begins; the last stays open."""
     rows = keyed(stored)

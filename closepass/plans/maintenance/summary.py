@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.functions.dates import month_label
+from closepass.functions.dates import clock_literal, month_label
 from closepass.operators.approaches import current_approaches, keyed
 from closepass.schemas import FLAG
 from closepass.sources.dataset import read_table
@@ -21,7 +21,7 @@ def refresh_daily_summary(
     If there is no summary yet, one is first built from the rows written before then.
     """
     stored = read_table(spark, data_dir, "stored_approaches")
-    is_new = F.col("written_at") >= F.lit(since).cast("timestamp_ntz")
+    is_new = F.col("written_at") >= clock_literal(since)
     first_summary = summarize_days(stored.where(~is_new), refreshed=False)
     table = Output(spark, output).table("daily_summary", first_summary.schema, "month")
     if not table.last_write():

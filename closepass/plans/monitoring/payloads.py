@@ -25,12 +25,12 @@ def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Messages share a handful of layouts, so they are counted before their keys are unnested.
     layouts = materialize(messages.groupBy("sent_day", "keys").count())
-    days = layouts.groupBy("sent_day").agg(F.sum("count").alias("all_messages"))
+    one_row_per_day = layouts.groupBy("sent_day").agg(F.sum("count").alias("all_messages"))
     return (
         layouts.select("sent_day", F.explode("keys").alias("json_key"), "count")
         .groupBy("sent_day", "json_key")
         .agg(F.sum("count").alias("messages"))
-        .join(F.broadcast(days), "sent_day")
+        .join(F.broadcast(one_row_per_day), "sent_day")
         .withColumns(
             {
                 "share": F.col("messages") / F.col("all_messages"),

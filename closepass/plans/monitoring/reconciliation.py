@@ -5,23 +5,16 @@ from pyspark.sql import functions as F
 
 from closepass.formats.feed import LISTING_OUTLINE, explode_listings, good_documents
 from closepass.formats.messages import delivered_records, once_per_message
-from closepass.operators.approaches import keyed
+from closepass.functions.dates import seconds_between
+from closepass.operators.approaches import keyed, with_day
 from closepass.schemas import APPROACH_KEY
 from closepass.sources.dataset import read_table
 
+_STAGES = ("listed", "published", "stored")
+
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each approach at all three stages, to find where records were lost or multiplied."""
-    documents = good_documents(read_table(spark, data_dir, "feed_responses"), LISTING_OUTLINE)
-    deliveries = read_table(spark, data_dir, "topic_messages")
-    stages = {
-        "listed": explode_listings(documents),
-        "published": once_per_message(delivered_records(deliveries, APPROACH_KEY)),
-        "stored": read_table(spark, data_dir, "stored_approaches"),
-    }
-    listed, published, stored = (
-        rows.select(*APPROACH_KEY, F.lit(stage).alias("stage")) for stage, rows in stages.items()
-    )
     status = (
         F.when(F.expr("listed = 0 AND published = 0"), "table_only")
         .when(F.expr("listed = 0"), "not_listed")
@@ -30,8 +23,44 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("everywhere")
     )
     return (
-        keyed(listed.union(published).union(stored))
+        _sightings(spark, data_dir)
         .groupBy(*APPROACH_KEY)
-        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
+        .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in _STAGES))
         .withColumn("status", status)
     )
+
+
+def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how long approaches took from their first listing to the topic and to the table.
+
+    A delay is negative if the approach got there by another way before any archived response listed it.
+    """
+    first_seen = (
+        _sightings(spark, data_dir)
+        .groupBy(*APPROACH_KEY)
+        .agg(*(F.min(F.when(F.col("stage") == stage, F.col("seen_at"))).alias(stage) for stage in _STAGES))
+    )
+    figures = [F.count("*").alias("listed")]
+    for stage, place in {"published": "topic", "stored": "table"}.items():
+        delay = seconds_between("listed", stage)
+        figures += [
+            F.count(stage).alias(stage),
+            F.avg(delay).alias(f"mean_seconds_to_{place}"),
+            F.max(delay).alias(f"most_seconds_to_{place}"),
+        ]
+    return with_day(first_seen.dropna(subset="listed")).groupBy("day").agg(*figures)
+
+
+def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """name, date, stage and seen_at of every listing, message and stored row that has an approach key."""
+
+    def at_stage(rows, stage, clock_time):
+        return rows.select(*APPROACH_KEY, F.lit(stage).alias("stage"), F.col(clock_time).alias("seen_at"))
+
+    documents = good_documents(read_table(spark, data_dir, "feed_responses"), LISTING_OUTLINE)
+    records = delivered_records(read_table(spark, data_dir, "topic_messages"), APPROACH_KEY)
+    return keyed(
+        at_stage(explode_listings(documents), "listed", "fetched_at")
+        .union(at_stage(once_per_message(records), "published", "sent_at"))
+        .union(at_stage(read_table(spark, data_dir, "stored_approaches"), "stored", "written_at"))
+    )

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from closepass.schemas import POSITION, TABLES
+from closepass.sources import files
 
 _JSON_TABLE_KEYS = {"feed_responses": ("response_id",), "topic_messages": POSITION}
 
@@ -15,39 +16,37 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), name)
-
-
-def read_parquet(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Read a Parquet file or folder that has the columns of the input table ``layout``."""
-    rows = spark.read.schema(TABLES[layout]).parquet(path)
-    return _spread_if_small(rows, rows, layout)
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread_if_small(rows, name, backlog=rows)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, layout: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file or folder that has the columns of the input table ``layout``, oldest first."""
-    reader = spark.readStream.schema(TABLES[layout])
+    """Stream a Parquet file or folder from its oldest file on."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but follows a pattern that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    stream = reader.parquet(f"{parent}{slash}{{{name}}}")
-    return _spread_if_small(stream, spark.read.schema(TABLES[layout]).parquet(path), layout)
+    pattern = f"{parent}{slash}{{{name}}}"
+    if not files.glob(spark, pattern):
+        raise FileNotFoundError(f"There is nothing to stream at {path}")
+    return reader.parquet(pattern)
 
 
 def small_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A few rows given by column, as a local relation that needs no Python worker."""
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()})).coalesce(1)
+    table = pa.table({name: list(values) for name, values in columns.items()})
+    return spark.createDataFrame(table).coalesce(1)
 
 
-def _spread_if_small(rows: DataFrame, scan: DataFrame, layout: str) -> DataFrame:
-    """Share the parsing of a small JSON table among the cores. A large table is left as it is split.
+def spread_if_small(rows: DataFrame, table: str, backlog: DataFrame) -> DataFrame:
+    """Share the parsing of a JSON table among the cores if its ``backlog`` is small; else change nothing.
 
     JSON compresses so well that a file which Spark gives to a single task can take seconds to parse.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if layout in _JSON_TABLE_KEYS and scan.rdd.getNumPartitions() <= cores // 2:
-        return rows.repartition(cores, *_JSON_TABLE_KEYS[layout])
+    if table in _JSON_TABLE_KEYS and backlog.rdd.getNumPartitions() <= cores // 2:
+        return rows.repartition(cores, *_JSON_TABLE_KEYS[table])
     return rows

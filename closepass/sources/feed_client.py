@@ -19,6 +19,8 @@ ship_with_tasks(__name__)
 
 API_KEY_VARIABLE = "CLOSEPASS_API_KEY"
 
+_WINDOWS_PER_BATCH = 32
+
 _WINDOW = ("run_id", "feed_id", "start_date", "end_date")
 _ANSWER_DDL = "fetched_at timestamp_ntz, http_status int, error_text string, body string"
 _ANSWER = pa.schema(
@@ -101,12 +103,16 @@ class FeedClient:
             time.sleep(max(0.0, next_turn - time.monotonic()))
 
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hands over each window's answers at once, since bodies are too large to gather."""
+        """Hands over the answers a few windows at a time, since bodies are too large to gather many."""
         for batch in batches:
             schema = pa.unify_schemas([batch.schema, _ANSWER])
-            for window in batch.to_pylist():
-                answers = self.attempts(window["feed_id"], window["start_date"], window["end_date"])
-                yield pa.RecordBatch.from_pylist([{**window, **answer} for answer in answers], schema)
+            for start in range(0, len(batch), _WINDOWS_PER_BATCH):
+                answers = [
+                    window | answer
+                    for window in batch.slice(start, _WINDOWS_PER_BATCH).to_pylist()
+                    for answer in self.attempts(window["feed_id"], window["start_date"], window["end_date"])
+                ]
+                yield pa.RecordBatch.from_pylist(answers, schema)
 
 
 def _answer(status: int | None, error: str | None, body: str | None) -> dict:

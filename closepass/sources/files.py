@@ -3,22 +3,31 @@
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path``, and the path in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = locate(spark, pattern)
+    file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Remove a folder, now or when the process ends. Only for one that this run made, under a random name."""
+    file_system, location = _locate(spark, folder)
+    if at_exit:
+        file_system.deleteOnExit(location)
+    else:
+        file_system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
-    file_system, location = locate(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path in the form that it takes."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

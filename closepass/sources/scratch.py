@@ -29,10 +29,9 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder. It lasts as long as the enclosing :func:`scratch_scope` or the process."""
     folder = f"{shared_root(spark).rstrip('/')}/closepass-{uuid4().hex}"
-    file_system, location = files.locate(spark, folder)
-    file_system.mkdirs(location)
+    files.make_folder(spark, folder)
     if (made := _made_in_scope.get()) is None:
-        file_system.deleteOnExit(location)
+        files.remove_own_folder(spark, folder, at_exit=True)
     else:
         made.append(folder)
     return folder
@@ -48,8 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+            files.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ Every write goes to a new folder and counts once Spark has put its ``_SUCCESS``
     approaches/write=000001_all__5f0c9a1e/month=2024-02/part-....parquet      (superseded)
     approaches/write=000002_partitions__83b2d7c4/month=2024-02/part-....parquet
 
-Nothing is overwritten or removed. So a failed write leaves the table as it was, a job can read the
-partitions that it is replacing, and a replayed stream batch is recognised by its name in the folder's.
-A table has one writer at a time.
+Nothing is overwritten. So a failed write leaves the table as it was, a job can read the partitions that it
+is replacing, and a replayed stream batch is recognised by its name in the folder's.
 """
 
+import time
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 from closepass.sources import files
 from closepass.sources.scratch import scratch_folder
 
+# How long readers may go on using a folder after the running job has replaced it.
+READER_GRACE_SECONDS = 3600
+
 _APPEND, _REPLACE_ALL, _REPLACE_PARTITIONS = "append", "all", "partitions"
 
 
@@ -30,11 +33,13 @@ class _Write(NamedTuple):
     kind: str
     batch: str
     folder: str
+    # The subfolders by partition value. An undivided table has the single partition ''.
+    parts: dict[str, str]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table:
-    """A table at ``path``, optionally divided by one column of dates or month labels.
+    """A table at ``path``, optionally divided by one column. It has one writer at a time.
 
     With a ``schema``, a table without rows reads as empty; otherwise the schema comes from its files.
     """
@@ -46,6 +51,10 @@ class Table:
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    # The writer lists the table once and then keeps track, so a long stream does not slow down.
+    _known_writes: list[_Write] = field(default_factory=list, init=False, repr=False)
+    # The folders that this object wrote, each with the time at which it last held current rows.
+    _own_folders: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def create(self) -> "Table":
         """Create the empty table if it is absent."""
@@ -92,7 +101,7 @@ class Table:
         return sorted(self._current())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in. The calendar bounds their number."""
+        """The partitions that ``rows`` fall in. They are days, weeks or months, which bounds their number."""
         return sorted(str(row[0]) for row in rows.select(self.partition_by).distinct().collect())
 
     def batches(self) -> set[str]:
@@ -106,18 +115,19 @@ class Table:
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers other than this class."""
         return [
-            folder
-            for partition, folders in self._current().items()
+            write.parts[partition]
+            for partition, writes in self._current().items()
             if partitions is None or partition in partitions
-            for folder in folders
+            for write in writes
         ]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that later writes replaced, which the table's owner is free to delete."""
-        written = {folder for write in self._writes() for folder in self._parts(write).values()}
+        """The folders that later writes replaced. Those of earlier runs are the owner's to delete."""
+        written = {folder for write in self._writes() for folder in write.parts.values()}
         return sorted(written.difference(self.folders()))
 
     def _write(self, rows: DataFrame, kind: str, batch: str, emptied: Collection[str] = ()) -> None:
+        self._known_writes = self._writes()
         if batch in self.batches():
             return
         folder = f"{self.path}/write={self.last_write() + 1:06d}_{kind}_{batch}_{uuid4().hex[:8]}"
@@ -128,29 +138,47 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by)
         options = {**self.write_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(folder, self.file_format, "append", self.partition_by, **options)
+        self._record(folder)
+
+    def _record(self, new_folder: str) -> None:
+        """Note a finished write, and remove this object's own folders that it replaced long enough ago."""
+        now = time.monotonic()
+        in_use = {write.folder for writes in self._current().values() for write in writes}
+        # The last whole replacement stays even without current rows, since it hides all writes before it.
+        in_use.update([write.folder for write in self._known_writes if write.kind == _REPLACE_ALL][-1:])
+        for folder, last_used in list(self._own_folders.items()):
+            if folder in in_use:
+                self._own_folders[folder] = now
+            elif now - last_used >= READER_GRACE_SECONDS:
+                files.remove_own_folder(self.spark, folder)
+                del self._own_folders[folder]
+                self._known_writes = [write for write in self._known_writes if write.folder != folder]
+        self._own_folders[new_folder] = now
+        self._known_writes.append(self._describe(new_folder))
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in files.glob(self.spark, f"{self.path}/write=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, rest = folder.rpartition("/write=")[2].split("_", 2)
-            writes.append(_Write(int(number), kind, rest.rpartition("_")[0], folder))
-        return sorted(writes)
-
-    def _parts(self, write: _Write) -> dict[str, str]:
-        """The folders of one write by partition value; an undivided table has the single partition ''."""
-        parts = {part.rpartition("=")[2]: part for part in files.glob(self.spark, f"{write.folder}/*=*")}
-        return parts if parts or self.partition_by else {"": write.folder}
-
-    def _current(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
+        if self._known_writes:
+            return self._known_writes
+        markers = files.glob(self.spark, f"{self.path}/write=*/_SUCCESS")
+        return sorted(self._describe(marker.removesuffix("/_SUCCESS")) for marker in markers)
+
+    def _describe(self, folder: str) -> _Write:
+        number, kind, rest = folder.rpartition("/write=")[2].split("_", 2)
+        parts = {part.rpartition("=")[2]: part for part in files.glob(self.spark, f"{folder}/*=*")}
+        if not parts and not self.partition_by:
+            parts = {"": folder}
+        return _Write(int(number), kind, rest.rpartition("_")[0], folder, parts)
+
+    def _current(self) -> dict[str, list[_Write]]:
+        """For each partition, the writes whose rows are current in it."""
+        current: dict[str, list[_Write]] = {}
         for write in self._writes():
             if write.kind == _REPLACE_ALL:
                 current.clear()
-            for partition, folder in self._parts(write).items():
+            for partition in write.parts:
                 if write.kind == _REPLACE_PARTITIONS:
                     current.pop(partition, None)
-                current.setdefault(partition, []).append(folder)
+                current.setdefault(partition, []).append(write)
         return current
 
 

@@ -35,7 +35,9 @@ def rate_limited_drain(
     limit = limit or max(1, math.ceil(job.topic().read().count() / _DEFAULT_BATCHES))
     table = job.output.table("drained", f"{TABLES['topic_messages']}, batch_no bigint")
 
-    def store_in_batches(rows, delivery):
+    def store_in_batches(deliveries, delivery):
+        # Redeliveries are equal rows, so any tie-break between them will do once it is written down.
+        rows = materialize(deliveries.withColumn("copy", F.monotonically_increasing_id()))
         # Batches are named after how far into the delivery they reach, so a restart may change the limit.
         stored = [int(name.rpartition("-")[2]) for name in table.batches() if name.startswith(f"{delivery}-")]
         start, total = max(stored, default=0), rows.count()
@@ -50,13 +52,11 @@ def rate_limited_drain(
             batch = staged.read([str(lot)]).drop("lot").withColumn("batch_no", batch_no)
             table.append(batch, f"{delivery}-{min(first + limit, total)}")
 
-    job.for_each_batch(job.deliveries(), store_in_batches)
+    job.for_each_uncached_batch(job.deliveries(), store_in_batches)
     return table.read().select(*POSITION, message_bytes().alias("value_bytes"), "batch_no")
 
 
-def _in_offset_order(deliveries: DataFrame) -> DataFrame:
-    """Add ``rows_before``, which numbers the deliveries from 0 by partition and offset."""
-    # Redeliveries are equal rows, so any tie-break will do once it is written down.
-    rows = materialize(deliveries.withColumn("copy", F.monotonically_increasing_id()))
+def _in_offset_order(rows: DataFrame) -> DataFrame:
+    """Add ``rows_before``, which numbers the deliveries from 0 by partition, offset and ``copy``."""
     in_order = OrderedGroups.sampled(rows, [], [*POSITION, "copy"])
     return in_order.before(rows, rows_before=(F.sum, F.lit(1))).fillna({"rows_before": 0}).drop("copy")

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass.formats.messages import delivered_records, once_per_message
-from closepass.operators.approaches import current_approaches, keyed, with_day, with_log_profile, with_valid_measures
+from closepass.functions.dates import clock_literal
+from closepass.operators.approaches import (
+    current_approaches,
+    keyed,
+    with_day,
+    with_log_profile,
+    with_valid_measures,
+)
 from closepass.operators.joins import prefilter, salted_join
 from closepass.plans.models.hazard import fit_hazard_model, hazard_probability
 from closepass.plans.models.linear import MODEL_SCHEMA, LinearModel
@@ -86,7 +93,7 @@ def stream_hazard_scoring(
     saved = job.output.table("hazard_model", MODEL_SCHEMA)
     if not saved.last_write():
         stored = read_table(spark, data_dir, "stored_approaches")
-        training = stored.where(F.col("written_at") < F.lit(train_before).cast("timestamp_ntz"))
+        training = stored.where(F.col("written_at") < clock_literal(train_before))
         # Copies of a record would give one object the weight of many.
         distinct = training.select(*PROFILE, FLAG).distinct()
         fit_hazard_model(with_log_profile(with_valid_measures(distinct))).save(saved)

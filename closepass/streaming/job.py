@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from closepass.schemas import TABLES
 from closepass.session import using_settings
-from closepass.sources.dataset import read_table, stream_parquet, table_path
+from closepass.sources.dataset import read_table, spread_if_small, stream_parquet, table_path
 from closepass.sources.scratch import cached, scratch_scope
 from closepass.sources.tables import Output, Table
 from closepass.sources.topics import Topic, open_topic
@@ -61,12 +62,14 @@ class StreamJob:
         return open_topic(self.spark, self.settings.topic or table_path(self.data_dir, "topic_messages"))
 
     def deliveries(self) -> DataFrame:
-        return self.topic().stream(self.settings.batch_size)
+        topic = self.topic()
+        stream = topic.stream(self.settings.batch_size)
+        return stream if self.settings.follow else spread_if_small(stream, "topic_messages", topic.read())
 
     def stream(self, table: str, batches: int = 1) -> DataFrame:
-        """Stream an input table. Unless a batch size is set, its backlog comes in about ``batches`` batches."""
+        """Stream an input table. Unless a batch size is set, a backlog is drained in ``batches`` parts."""
         path, batch_size = table_path(self.data_dir, table), self.settings.batch_size
-        if batches > 1 and not batch_size:
+        if batches > 1 and not batch_size and not self.settings.follow:
             backlog = read_table(self.spark, self.data_dir, table)
             files = backlog.inputFiles()
             if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
@@ -75,7 +78,7 @@ class StreamJob:
                 split = self.pinned(table, pieces)
                 (path,), files = split.folders(), split.read().inputFiles()
             batch_size = math.ceil(len(files) / batches)
-        return stream_parquet(self.spark, path, table, batch_size)
+        return stream_parquet(self.spark, path, TABLES[table], batch_size)
 
     def pinned(self, name: str, rows: DataFrame) -> Table:
         """``rows`` as they were when the checkpoint was created. A restart gets the same rows again."""
@@ -109,7 +112,7 @@ class StreamJob:
                 if rows.count():
                     handle(rows, batch)
 
-        self._run_batches(stream, handle_cached, mode)
+        self.for_each_uncached_batch(stream, handle_cached, mode)
 
     def append(
         self, stream: DataFrame, table: str, partition_by: str | None = None, mode: str = "append"
@@ -124,25 +127,27 @@ class StreamJob:
             else:
                 target.append(rows, batch)
 
-        self._run_batches(stream, append_once, mode)
+        self.for_each_uncached_batch(stream, append_once, mode)
         return target.read()
 
     def merge(
         self, stream: DataFrame, table: str, collapse: Callable[[DataFrame], DataFrame], mode: str = "append"
     ) -> DataFrame:
-        """Upsert every batch into a table by ``month``, and return what it holds when the stream stops.
+        """Upsert every batch into a table by ``week``, and return what it holds when the stream stops.
 
-        ``collapse`` reduces old and new rows to one per key. Only months that the batch touches are read.
+        ``collapse`` reduces old and new rows to one per key. Only weeks that the batch touches are read.
         """
-        target = self.output.table(table, stream.schema, "month")
+        target = self.output.table(table, stream.schema, "week")
 
         def upsert(rows, batch):
             target.merge(rows, lambda old, new: collapse(old.unionByName(new)), batch)
 
         self.for_each_batch(stream, upsert, mode)
-        return target.read().drop("month")
+        return target.read().drop("week")
+
+    def for_each_uncached_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+        """Call ``handle`` with every batch. It has to read the batch exactly once."""
 
-    def _run_batches(self, stream: DataFrame, handle: BatchHandler, mode: str) -> None:
         def handle_named(rows, batch_id):
             # Batch ids start again from 0 with a new checkpoint; the query's id tells such batches apart.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from closepass.formats.messages import once_per_message
 from closepass.functions.dates import seconds_between
-from closepass.operators.joins import broadcast_if_small
+from closepass.operators.joins import broadcast_if_small, prefilter
 from closepass.operators.ordered import OrderedGroups
 from closepass.schemas import POSITION, TABLES
+from closepass.sources.scratch import materialize
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 _LATE_SCHEMA = f"{TABLES['topic_messages']}, high_water timestamp_ntz, late_seconds double"
@@ -47,11 +48,12 @@ def late_messages(deliveries: DataFrame, marks: DataFrame, tolerance_seconds: in
         .join(broadcast_if_small(marks), "partition_id", "left")
         .where("last_offset IS NULL OR msg_offset > last_offset")
     )
-    late = (
+    late = materialize(
         OrderedGroups.by_offset(["partition_id"], ["msg_offset"])
         .before(unseen, high_water=(F.max, "sent_at"))
         .withColumn("high_water", F.greatest("high_water", "latest_sent_at"))
         .select(*POSITION, "high_water", seconds_between("sent_at", "high_water").alias("late_seconds"))
         .where(F.col("late_seconds") > tolerance_seconds)
     )
-    return once_per_message(deliveries).join(late, list(POSITION))
+    # Only now are the raw values needed, and only those of the late messages.
+    return once_per_message(prefilter(deliveries, late, POSITION)).join(late, list(POSITION))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.feed import good_documents, listing_records, succeeded
-from closepass.functions.dates import month_label, seconds_between, time_slot
-from closepass.operators.approaches import keyed, with_month
+from closepass.functions.dates import seconds_between, time_slot, week_start
+from closepass.operators.approaches import keyed
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, LISTING_ORDER, RECORD_FIELDS, RESPONSE_ORDER
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
@@ -22,8 +22,8 @@ def rolling_daily_ingest(
     """
     job = StreamJob(spark, data_dir, settings, "rolling_ingest")
     listings = keyed(listing_records(good_documents(job.stream("feed_responses", _BACKLOG_BATCHES))))
-    counted = with_month(listings.selectExpr(*RECORD_FIELDS, *LISTING_ORDER, "1L AS times_listed"))
-    current = job.merge(counted, "current_listings", _newest_listings)
+    counted = listings.selectExpr(*RECORD_FIELDS, *LISTING_ORDER, "1L AS times_listed")
+    current = job.merge(counted.withColumn("week", week_start("date")), "current_listings", _newest_listings)
     return current.select(*RECORD_FIELDS, "response_id", "fetched_at", "times_listed")
 
 
@@ -56,7 +56,7 @@ def stream_run_response_match(
         .selectExpr("run_id", "started_at", "1L AS answers", "struct(fetched_at, response_id) AS first_answer")
     )
     events = runs.selectExpr("*", "0L AS answers").unionByName(answers, allowMissingColumns=True)
-    return job.merge(events.withColumn("month", month_label("started_at")), "run_answers", _per_run).select(
+    return job.merge(events.withColumn("week", week_start("started_at")), "run_answers", _per_run).select(
         "run_id",
         "answers",
         (F.col("answers") == 0).alias("timed_out"),
@@ -66,6 +66,6 @@ def stream_run_response_match(
 
 
 def _per_run(events: DataFrame) -> DataFrame:
-    return events.groupBy("run_id", "started_at", "month").agg(
+    return events.groupBy("run_id", "started_at", "week").agg(
         F.sum("answers").alias("answers"), F.min("first_answer").alias("first_answer")
     )

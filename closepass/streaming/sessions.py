@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass.formats.messages import delivered_records, once_per_message
-from closepass.functions.dates import month_label, seconds_between, time_slot
+from closepass.functions.dates import seconds_between, time_slot, week_start
 from closepass.functions.measures import is_flagged
 from closepass.schemas import FLAG
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
@@ -16,7 +16,7 @@ def stream_listing_sessions(
     """Follow each object's sessions on the topic; a silence of more than ``gap_hours`` ends one.
 
     Spark's session windows either drop late messages or emit all sessions with every batch. Here a late
-    message can join two old sessions, and a batch rewrites only the months of the table ``sessions`` that
+    message can join two old sessions, and a batch rewrites only the weeks of the table ``sessions`` that
     it can reach.
     """
     gap_seconds = gap_hours * 3600
@@ -29,20 +29,20 @@ def stream_listing_sessions(
         F.lit(1).cast("bigint").alias("messages"),
         is_flagged().cast("bigint").alias("hazardous_messages"),
     )
-    sessions = job.output.table("sessions", _by_end_month(spans).schema, "month")
+    sessions = job.output.table("sessions", _by_end_week(spans).schema, "week")
 
     def extend(rows, batch):
         earliest_end = F.min("session_start") - F.make_dt_interval(hours=F.lit(gap_hours))
-        first_month = rows.agg(month_label(earliest_end)).first()[0]
-        reopened = [month for month in sessions.partitions() if month >= first_month]
+        first_week = rows.agg(week_start(earliest_end)).first()[0]
+        reopened = [week for week in sessions.partitions() if week >= str(first_week)]
         # Messages in one slot as long as the gap are surely in one session. Merging them on the map side
         # leaves even the busiest name a row per slot.
         pieces = _merge_spans(rows, time_slot("session_start", gap_seconds))
-        stitched = stitch_spans(sessions.read(reopened).drop("month").unionByName(pieces), gap_seconds)
-        sessions.replace_partitions(_by_end_month(stitched), reopened, batch)
+        stitched = stitch_spans(sessions.read(reopened).drop("week").unionByName(pieces), gap_seconds)
+        sessions.replace_partitions(_by_end_week(stitched), reopened, batch)
 
     job.for_each_batch(spans, extend)
-    return sessions.read().drop("month")
+    return sessions.read().drop("week")
 
 
 def stitch_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -64,5 +64,5 @@ def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
     return merged.drop("group")
 
 
-def _by_end_month(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("month", month_label("session_end"))
+def _by_end_week(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("week", week_start("session_end"))

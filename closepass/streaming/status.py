@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.messages import delivered_records, message_bytes, message_text, once_per_message
-from closepass.functions.dates import month_label
+from closepass.functions.dates import week_start
 from closepass.functions.json_values import is_json_object
-from closepass.operators.approaches import keyed, with_month, with_valid_measures
+from closepass.operators.approaches import keyed, with_valid_measures
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, FLAG, MESSAGE_ORDER
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
@@ -19,21 +19,21 @@ def stream_daily_hazard_counts(
 
     A revision can lower a flag or raise the least distance, which a running total cannot undo. So the
     newest report of each approach is kept in ``latest_reports``, and ``daily_counts`` is recounted from it
-    for the months that a batch touches.
+    for the weeks that a batch touches.
     """
     job = StreamJob(spark, data_dir, settings, "daily_counts")
-    incoming = with_month(_reports(job.deliveries()))
-    reports = job.output.table("latest_reports", incoming.schema, "month")
-    daily = job.output.table("daily_counts", _count_days(incoming).schema, "month")
+    incoming = _reports(job.deliveries()).withColumn("week", week_start("date"))
+    reports = job.output.table("latest_reports", incoming.schema, "week")
+    daily = job.output.table("daily_counts", _count_days(incoming).schema, "week")
 
     def recount(rows, batch):
-        months = reports.partitions_of(rows)
-        newest = latest(reports.read(months).unionByName(rows), APPROACH_KEY, MESSAGE_ORDER)
-        reports.replace_partitions(newest, months, batch)
-        daily.replace_partitions(_count_days(reports.read(months)), months, batch)
+        weeks = reports.partitions_of(rows)
+        newest = latest(reports.read(weeks).unionByName(rows), APPROACH_KEY, MESSAGE_ORDER)
+        reports.replace_partitions(newest, weeks, batch)
+        daily.replace_partitions(_count_days(reports.read(weeks)), weeks, batch)
 
     job.for_each_batch(incoming, recount)
-    return daily.read().drop("month")
+    return daily.read().drop("week")
 
 
 def _reports(deliveries: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def _reports(deliveries: DataFrame) -> DataFrame:
 
 
 def _count_days(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("date", "month").agg(
+    return reports.groupBy("date", "week").agg(
         F.count("*").alias("objects"),
         F.count_if(FLAG).alias("hazardous"),
         F.min("miss_distance").alias("closest_km"),
@@ -94,6 +94,6 @@ def stream_traffic_windows(
             F.sum(F.zeroifnull("bytes")).alias("value_bytes"),
             F.count_if(~F.col("readable")).alias("unreadable"),
         )
-        .withColumn("month", month_label("window_start"))
+        .withColumn("week", week_start("window_start"))
     )
     return job.merge(windows, "traffic", lambda rows: latest(rows, ["window_start"], ["deliveries"]), "update")

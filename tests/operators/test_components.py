@@ -5,6 +5,7 @@ import pytest
 
 from closepass.operators import components
 from closepass.operators.components import connected_components
+from closepass.session import using_settings
 from tests.by_hand import connected_sets, grouped
 
 _DICE = Random(5)
@@ -25,6 +26,9 @@ def test_components_equal_merged_sets(spark, graph):
     assert len(found) == len({row.node for row in found})
 
 
-def test_a_large_graph_takes_salted_joins_to_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(components, "SALT_ABOVE_LINKS", 100)
-    test_components_equal_merged_sets(spark, "a hub with a tail")
+@pytest.mark.parametrize("graph", ["a long chain in order", "a hub with a tail", "many pieces"])
+def test_so_do_those_of_a_graph_that_no_task_sees_much_of(spark, graph, monkeypatch):
+    monkeypatch.setattr(components, "LARGE_GRAPH_EDGES", 300)
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        test_components_equal_merged_sets(spark, graph)

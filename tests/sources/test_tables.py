@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from closepass.sources import tables
 from closepass.sources.tables import Output, Table
 from tests.compare import assert_same_rows
 
@@ -70,7 +71,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert table.batches() == set()
 
 
-def test_no_write_removes_a_file(output, table, rows):
-    before = set(Path(output).rglob("*"))
-    table.replace(rows((3, "2024-03")))
-    assert before <= set(Path(output).rglob("*"))
+def test_removing_old_folders_never_brings_replaced_rows_back(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    next_run = Table(spark, table.path, SCHEMA, "month")
+    next_run.replace(rows((3, "2024-01")))
+    for value in (4, 5):
+        next_run.replace_partitions(rows((value, "2024-01")), ["2024-01"])
+    assert_same_rows(Table(spark, table.path).read(), [(5, "2024-01")])
+
+
+def test_a_writer_removes_only_its_own_folders_after_a_grace_period(spark, output, table, rows, monkeypatch):
+    def writes_on_disk():
+        return sorted(int(folder.name[6:12]) for folder in Path(output).glob("numbers/write=*"))
+
+    next_run = Table(spark, table.path, SCHEMA, "month")
+    for value in (2, 3, 4):
+        next_run.replace(rows((value, "2024-03")))
+    assert writes_on_disk() == [1, 2, 3, 4]
+
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    next_run.append(rows((5, "2024-03")))
+    assert writes_on_disk() == [1, 4, 5]
+    assert_same_rows(Table(spark, table.path).read(), [(4, "2024-03"), (5, "2024-03")])

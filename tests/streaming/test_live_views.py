@@ -55,12 +55,12 @@ def test_a_revision_takes_back_a_count_but_a_late_old_report_does_not(after):
     assert after(job, topic_messages=[message(2, alarm, sent_at=at(days=-9))]) == [("2024-02-10", 1, 0, 9.0)]
 
 
-def test_a_late_message_joins_two_sessions_across_the_end_of_a_month(after):
-    february, bridge, march = at(days=19), at(days=19, hours=36), at(days=19, hours=72)
-    apart = [message(0, record("a"), sent_at=february), message(1, record("a", flag=True), sent_at=march)]
+def test_a_late_message_joins_two_sessions_across_the_end_of_a_week(after):
+    saturday, bridge, tuesday = START, at(hours=36), at(hours=72)
+    apart = [message(0, record("a"), sent_at=saturday), message(1, record("a", flag=True), sent_at=tuesday)]
     assert len(after(stream_listing_sessions, topic_messages=apart)) == 2
     joined = after(stream_listing_sessions, topic_messages=[message(2, record("a"), sent_at=bridge)])
-    assert joined == [("a", february, march, 3, 1)]
+    assert joined == [("a", saturday, tuesday, 3, 1)]
 
 
 def test_a_run_and_its_answer_meet_whichever_arrives_first(after):
