@@ -2,7 +2,7 @@
 
 A bounded sample divides space into tiles with about equally many points. The sample also gives each asking
 point a radius that surely holds its neighbours, and the point is sent to every tile within that radius,
-typically three. Tiles are searched separately and their answers merged. No candidate is passed over, and
+typically two or three. Tiles are searched separately and their answers merged. No candidate is passed over, and
 the points are shuffled once.
 """
 
@@ -23,9 +23,12 @@ from closepass.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 _MAX_TILES = 2**15
-_SAMPLES_PER_TILE = 32
-_LEAF_POINTS = 256
-_QUERIES_PER_STEP = 4096
+_SAMPLES_PER_TILE = 128
+# The sample is broadcast: about 32 MB at most for three axes.
+_MAX_SAMPLES = 2**20
+
+_LEAF_POINTS = 512
+_QUERIES_PER_STEP = 256
 
 # Points are searched at positions blurred by this much, so that tiles can split a pile of equal points.
 # Neighbours whose distances differ by less count as tied.
@@ -54,13 +57,14 @@ def nearest_neighbours(
 
     total = points.count()
     tiles = min(max(math.ceil(total / tile_points), 2 * shuffle_partitions(spark)), _MAX_TILES)
-    fraction = min(1.0, tiles * _SAMPLES_PER_TILE / max(total, 1))
+    fraction = min(1.0, min(tiles * _SAMPLES_PER_TILE, _MAX_SAMPLES) / max(total, 1))
     sample = points.sample(fraction, seed=0).select(*position, "_owner").toArrow().to_pandas()
     landmarks = spark.sparkContext.broadcast((sample[position].to_numpy(), sample["_owner"].to_numpy()))
+    landmarks_per_tile = max(1, len(sample) // tiles)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Each point for its own tile, without a radius, and each asking point for all tiles in reach."""
-        tree = _KdTree(*landmarks.value, _SAMPLES_PER_TILE)
+        tree = _KdTree(*landmarks.value, landmarks_per_tile)
         for batch in batches:
             yield batch.assign(tile=tree.leaf_of(batch[position].to_numpy()), radius=np.nan)
             asking = batch[batch[asks]]
@@ -88,6 +92,7 @@ def nearest_neighbours(
     neighbour_keys = [f"neighbour_{key}" for key in keys]
     candidates = (
         points.mapInPandas(route, f"{points.schema.toDDL()}, tile bigint, radius double")
+        .repartition(tiles, "tile")
         .groupBy("tile")
         .applyInPandas(search_tile, pair)
         .withColumn("distance", F.sqrt(sum((F.col(axis) - F.col(f"neighbour_{axis}")) ** 2 for axis in axes)))
