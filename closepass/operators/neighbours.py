@@ -22,6 +22,7 @@ from closepass.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_MIN_TILE_POINTS = 2000
 _MAX_TILES = 2**15
 _SAMPLES_PER_TILE = 128
 # The sample is broadcast: about 32 MB at most for three axes.
@@ -56,7 +57,8 @@ def nearest_neighbours(
     points = materialize(points.select(*columns, asks).withColumns({**blurred, "_owner": F.xxhash64(owner)}))
 
     total = points.count()
-    tiles = min(max(math.ceil(total / tile_points), 2 * shuffle_partitions(spark)), _MAX_TILES)
+    tiles_to_keep_busy = min(2 * shuffle_partitions(spark), total // _MIN_TILE_POINTS)
+    tiles = min(max(1, math.ceil(total / tile_points), tiles_to_keep_busy), _MAX_TILES)
     fraction = min(1.0, min(tiles * _SAMPLES_PER_TILE, _MAX_SAMPLES) / max(total, 1))
     sample = points.sample(fraction, seed=0).select(*position, "_owner").toArrow().to_pandas()
     landmarks = spark.sparkContext.broadcast((sample[position].to_numpy(), sample["_owner"].to_numpy()))

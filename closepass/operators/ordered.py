@@ -2,7 +2,10 @@
 
 A plain window sorts each group in a single task. Here a large group is cut into slices that follow its
 order. Each slice is summarized, the summaries are accumulated, and the result is put in front of the next
-slice as a seed row, so that an ordinary window over the slice continues where the slices before it ended.
+slice as a seed row, so that an ordinary window over the slice continues where the slices before it ended::
+
+    by_feed = OrderedGroups.sampled(responses, keys=["feed_id"], order=["fetched_at", "response_id"])
+    by_feed.before(responses, previous_status=(nearest, "http_status"), earlier=(F.sum, F.lit(1)))
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +15,15 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from closepass.functions.columns import ColumnOrName, all_of, as_column, evaluated_once
+from closepass.functions.columns import ColumnOrName, as_column, evaluated_once
 from closepass.session import shuffle_partitions
 from closepass.sources.scratch import materialize
 
 MIN_SLICE_ROWS = 10_000
-_MAX_SLICES = 10_000
 SLICES_PER_PARTITION = 4
+
+# Together these bound the sample that is collected to place the cuts, whatever the size of the table.
+_MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 20
 
 # An aggregate that can be applied to its own partial results, and the value to apply it to.
@@ -114,6 +119,7 @@ class OrderedGroups:
             .groupBy(*self.keys, "_slice")
             .agg(*(self._summary(name, fold, direction).alias(name) for name, (fold, _) in folds.items()))
         )
+        # One row per slice, so this window is small even if there are no keys.
         seeds = accumulate(summaries, self.keys, [direction("_slice")]).withColumn("_seed", F.lit(True))
         seeded = rows.withColumn("_seed", F.lit(False)).unionByName(seeds, allowMissingColumns=True)
         scanned = accumulate(seeded, [*self.keys, "_slice"], [F.desc("_seed"), *order])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closepass.formats.feed import RAW_LISTING, explode_listings, listing_values, parse_responses
 from closepass.formats.messages import labelled_message, labelled_value, parse_messages
-from closepass.operators.joins import salted_join
+from closepass.operators.joins import prefilter, salted_join
 from closepass.operators.selection import latest
 from closepass.plans.ingest.documents import check_documents
 from closepass.plans.ingest.runs import with_request_window
@@ -18,6 +18,7 @@ from closepass.sources.tables import Output, Table
 from closepass.sources.topics import Topic, open_topic
 
 _WINDOW = ("feed_id", "start_date", "end_date")
+_OUTCOME_SCHEMA = "response_id bigint, outcome string, listings bigint"
 
 
 def daily_feed_to_topic(
@@ -34,11 +35,11 @@ def daily_feed_to_topic(
     """
     tables = Output(spark, output)
     target = open_topic(spark, topic or tables.path("topic"))
-    log = tables.table("response_outcomes", "response_id bigint, outcome string, listings bigint")
+    log = tables.table("response_outcomes", _OUTCOME_SCHEMA)
     responses = read_table(spark, data_dir, "feed_responses")
     if run_date:
         responses = responses.where(F.col("end_date") == run_date)
-    documents = parse_responses(_unpublished(responses, log, "response_id"), RAW_LISTING)
+    documents = parse_responses(responses.join(log.read(), "response_id", "left_anti"), RAW_LISTING)
     _publish(documents, target, log, "response_id")
     sent = [labelled_value(field).alias(field) for field in RECORD_FIELDS]
     return parse_messages(target.read()).select(F.col("message.message_id").alias("id"), *sent)
@@ -50,25 +51,21 @@ def runs_to_topic(
     """Publish the answer to each scheduled run's window, and say for every run what became of it.
 
     A run's answer is the newest response to its feed and window, whichever run fetched it. The outcome is
-    'published', or the reason why nothing was; the table ``run_outcomes`` keeps it.
+    'published', or the reason why nothing was; the table ``run_outcomes`` keeps it. A run is published at most
+    once, and one that failed is tried again only when it has a new answer.
     """
     tables = Output(spark, output)
-    log = tables.table("run_outcomes", "run_id bigint, outcome string, listings bigint")
-    runs = with_request_window(_unpublished(read_table(spark, data_dir, "feed_runs"), log, "run_id"))
+    log = tables.table("run_outcomes", f"run_id bigint, {_OUTCOME_SCHEMA}")
     responses = read_table(spark, data_dir, "feed_responses")
+    due = materialize(_not_settled(_with_answer_id(read_table(spark, data_dir, "feed_runs"), responses), log.read()))
 
-    # Answers are chosen without their bodies, which are then fetched by id.
-    newest = latest(responses.select(*_WINDOW, *RESPONSE_ORDER), _WINDOW, RESPONSE_ORDER)
-    failure = F.when(F.expr("api_key_set IS NOT TRUE"), "no_key").when(F.isnull("response_id"), "no_answer")
-    chosen = materialize(
-        salted_join(runs, newest, _WINDOW, "left").select("run_id", "response_id", failure.alias("failure"))
-    )
-    bodies = responses.select("response_id", "http_status", "body")
-    answers = salted_join(chosen.where("failure IS NULL").drop("failure"), bodies, ["response_id"])
-    documents = parse_responses(answers, RAW_LISTING).unionByName(
-        chosen.where("failure IS NOT NULL"), allowMissingColumns=True
+    # Bodies are large, so only those of the chosen answers are let into the join.
+    answered = due.dropna(subset="response_id").drop("failure")
+    bodies = prefilter(responses.select("response_id", "http_status", "body"), answered, ["response_id"])
+    documents = parse_responses(salted_join(answered, bodies, ["response_id"]), RAW_LISTING).unionByName(
+        due.where("response_id IS NULL"), allowMissingColumns=True
     )
-    _publish(documents, open_topic(spark, topic or tables.path("topic")), log, "run_id")
+    _publish(documents, open_topic(spark, topic or tables.path("topic")), log, "run_id", "response_id")
     return log.read()
 
 
@@ -80,15 +77,26 @@ def listing_messages(documents: DataFrame) -> DataFrame:
     return explode_listings(documents.select("by_date")).select(labelled_message(record))
 
 
-def _unpublished(rows: DataFrame, log: Table, key: str) -> DataFrame:
-    return rows.join(log.read().where("outcome = 'published'").select(key), key, "left_anti")
+def _with_answer_id(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """run_id and either the ``response_id`` of the run's answer or the ``failure`` that left it without one."""
+    newest = latest(responses.select(*_WINDOW, *RESPONSE_ORDER), _WINDOW, RESPONSE_ORDER)
+    return salted_join(with_request_window(runs), newest, _WINDOW, "left").selectExpr(
+        "run_id",
+        "if(api_key_set, response_id, NULL) AS response_id",
+        "CASE WHEN api_key_set IS NOT TRUE THEN 'no_key' WHEN response_id IS NULL THEN 'no_answer' END AS failure",
+    )
+
+
+def _not_settled(runs: DataFrame, log: DataFrame) -> DataFrame:
+    settled = "run.run_id = log.run_id AND (log.outcome = 'published' OR run.response_id <=> log.response_id)"
+    return runs.alias("run").join(log.alias("log"), F.expr(settled), "left_anti")
 
 
-def _publish(documents: DataFrame, topic: Topic, log: Table, key: str) -> None:
-    """Send the documents that pass the check, then log the outcome of all of them under ``key``."""
+def _publish(documents: DataFrame, topic: Topic, log: Table, *ids: str) -> None:
+    """Send the documents that pass the check, then log the outcome of all of them under their ``ids``."""
     verdict = F.col("verdict")
     checked = F.when(verdict == "publish", "published").when(verdict == "drop", "broken_listing")
     outcome = F.coalesce("failure", checked, verdict).alias("outcome")
-    with cached(check_documents(documents).select(key, outcome, "listings", "by_date")) as judged:
-        topic.publish(listing_messages(judged.where("outcome = 'published'")))
-        log.append(judged.drop("by_date"))
+    with cached(check_documents(documents).select(*ids, outcome, "listings", "by_date")) as outcomes:
+        topic.publish(listing_messages(outcomes.where("outcome = 'published'")))
+        log.append(outcomes.drop("by_date"))

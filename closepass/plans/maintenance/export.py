@@ -1,6 +1,7 @@
 """Handing the stored table to others: as CSV files, or as messages on a topic."""
 
 import math
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from closepass.formats.messages import flat_record, json_message, message_text,
 from closepass.operators.approaches import keyed, with_month
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, MEASURES, RECORD, RECORD_FIELDS, STORED_ORDER
+from closepass.sources import files
 from closepass.sources.dataset import read_table
-from closepass.sources.tables import Output, Table
+from closepass.sources.tables import Output
 from closepass.sources.topics import open_topic
 
 # RFC 4180 quoting, with nothing trimmed. Null is an empty field and empty text is "".
@@ -28,21 +30,36 @@ _CSV_DIALECT = {
 def export_monthly_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the stored table as one CSV folder per month, and restore it from the files without loss.
 
-    Rows without a real date go to the folder 'unknown'. Each export replaces the one before as a whole.
+    Rows without a real date go to the month 'unknown'. The folder ``export`` always holds the newest export.
     """
-    rows = with_month(read_table(spark, data_dir, "stored_approaches").select("id", *RECORD_FIELDS))
-    export = csv_export(spark, Output(spark, output).path("export"))
-    export.replace(rows.withColumnRenamed("month", "export_month"))
-    return export.read()
+    path = Output(spark, output).path("export")
+    write_export(read_table(spark, data_dir, "stored_approaches"), path)
+    return read_export(spark, path)
 
 
-def csv_export(spark: SparkSession, path: str) -> Table:
-    """The export at ``path``, with the schema and the dialect needed to read it back."""
+def write_export(stored: DataFrame, path: str) -> None:
+    """Write a complete new export, then put it in the place of the old, which is kept under ``<path>_replaced``."""
+    spark, stamp = stored.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    unfinished = f"{path}_unfinished_{stamp}"
+    (
+        with_month(stored.select("id", *RECORD_FIELDS))
+        .withColumnRenamed("month", "export_month")
+        .hint("rebalance", "export_month")
+        .write.partitionBy("export_month")
+        .csv(unfinished, **_CSV_DIALECT)
+    )
+    if files.glob(spark, path):
+        files.make_folder(spark, f"{path}_replaced")
+        files.rename(spark, path, f"{path}_replaced/{stamp}")
+    files.rename(spark, unfinished, path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an export, exactly as they were stored."""
+    reader = spark.read.schema(f"id string, {RECORD}, export_month string")
     # Spark reads an empty field as its null marker and then nulls every value equal to the marker. With
     # the default marker that would include "", so it is given one that no text can equal.
-    reading = {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
-    schema = f"id string, {RECORD}, export_month string"
-    return Table(spark, path, schema, "export_month", "csv", reading, _CSV_DIALECT)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex, **_CSV_DIALECT)
 
 
 def republish_table_to_topic(

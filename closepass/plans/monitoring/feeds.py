@@ -46,13 +46,13 @@ def run_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each feed's unbroken spells of failed requests, and how long it took to recover."""
     responses = read_table(spark, data_dir, "feed_responses")
-    judged = responses.select(
+    marked = responses.select(
         "feed_id", "run_id", *RESPONSE_ORDER, (succeeded() & is_json_object("body")).alias("good")
     )
     good = F.col("good")
     # A spell's failures and the response that ends it all have the same number of good responses before them.
     numbered = OrderedGroups.sampled(responses, ["feed_id"], RESPONSE_ORDER).before(
-        judged, good_before=(F.sum, good.cast("bigint"))
+        marked, good_before=(F.sum, good.cast("bigint"))
     )
     return (
         numbered.groupBy("feed_id", F.zeroifnull("good_before"))

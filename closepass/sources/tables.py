@@ -11,7 +11,7 @@ is replacing, and a replayed stream batch is recognised by its name in the folde
 """
 
 import time
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -39,7 +39,7 @@ class _Write(NamedTuple):
 
 @dataclass
 class Table:
-    """A table at ``path``, optionally divided by one column. It has one writer at a time.
+    """A Parquet table at ``path``, optionally divided by one column. It has one writer at a time.
 
     With a ``schema``, a table without rows reads as empty; otherwise the schema comes from its files.
     """
@@ -48,9 +48,6 @@ class Table:
     path: str
     schema: StructType | str | None = None
     partition_by: str | None = None
-    file_format: str = "parquet"
-    read_options: Mapping[str, str] = field(default_factory=dict)
-    write_options: Mapping[str, str] = field(default_factory=dict)
     # The writer lists the table once and then keeps track, so a long stream does not slow down.
     _known_writes: list[_Write] = field(default_factory=list, init=False, repr=False)
     # The folders that this object wrote, each with the time at which it last held current rows.
@@ -70,9 +67,7 @@ class Table:
             if self.schema is None:
                 raise FileNotFoundError(f"No rows have been written to {self.path}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.load(
-            list(folders), self.file_format, self.schema, basePath=self.path, **self.read_options
-        )
+        rows = self.spark.read.load(list(folders), "parquet", self.schema, basePath=self.path)
         return rows.drop("write")
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
@@ -136,8 +131,8 @@ class Table:
         if self.partition_by:
             # Gathers small partitions into few files and splits a crowded one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        options = {**self.write_options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(folder, self.file_format, "append", self.partition_by, **options)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, mode="append", partitionBy=self.partition_by)
         self._record(folder)
 
     def _record(self, new_folder: str) -> None:

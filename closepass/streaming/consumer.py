@@ -1,6 +1,7 @@
 """The consumer: topic messages in, rows of the stored table out."""
 
 import logging
+import re
 import time
 from collections.abc import Callable
 from dataclasses import replace
@@ -32,7 +33,7 @@ def topic_to_table(
     Only flat keys are read, and nothing is checked: what cannot be read is stored as nulls. ``store`` is
     ``namespace.table`` or ``cassandra://host/keyspace.table``; both are created if absent.
     """
-    job = StreamJob(spark, data_dir, settings, "consumer")
+    job = StreamJob(spark, data_dir, settings, _job_name("consumer", store))
     return _consume(job, parse_messages(job.deliveries()).select(_new_id(), *flat_record()), store)
 
 
@@ -40,7 +41,7 @@ def records_to_table(
     spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE, store: str | None = None
 ) -> DataFrame:
     """Stream the topic into the stored table, reading the producer's labelled messages as well as flat ones."""
-    job = StreamJob(spark, data_dir, settings, "consumer")
+    job = StreamJob(spark, data_dir, settings, _job_name("consumer", store))
     return _consume(job, parse_messages(job.deliveries()).select(_new_id(), *either_record()), store)
 
 
@@ -69,7 +70,7 @@ def live_broker_to_store(
     Every message is stored once, under an id derived from its position. A batch that is replayed after an
     outage brings the same ids, so a keyed store such as Cassandra overwrites its rows instead of adding more.
     """
-    job = StreamJob(spark, data_dir, settings, "service")
+    job = StreamJob(spark, data_dir, settings, _job_name("service", store))
 
     def attempt():
         records = parse_messages(job.deliveries()).select(*MESSAGE_ORDER, *either_record())
@@ -103,8 +104,16 @@ def _new_id() -> Column:
     return F.expr("uuid()").alias("id")
 
 
+def _job_name(role: str, store: str | None) -> str:
+    """Each store has a checkpoint of its own, so a new store is filled from the start of the topic."""
+    return re.sub(r"\W+", "_", f"{role} {store}") if store else role
+
+
 def _consume(job: StreamJob, rows: DataFrame, address: str | None) -> DataFrame:
-    store = open_store(job.spark, job.output.path("store"), address)
+    store = open_store(job.spark, job.output.path(job.name), address)
     store.create()
+    if not job.has_run_before() and store.read().inputFiles():
+        # Spark's file sink would take the new stream's first batches for repeats and drop them in silence.
+        raise ValueError(f"{store.name} holds rows from another stream; resume that one or name a new table")
     job.run(rows, store.start)
     return store.read()

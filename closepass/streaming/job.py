@@ -9,11 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closepass.schemas import TABLES
 from closepass.session import using_settings
+from closepass.sources import files
 from closepass.sources.dataset import read_table, spread_if_small, stream_parquet, table_path
 from closepass.sources.scratch import cached, scratch_scope
 from closepass.sources.tables import Output, Table
@@ -53,10 +53,13 @@ DRAIN_ONCE = StreamSettings()
 
 
 class StreamJob:
+    """One start of a streaming job. ``name`` keeps its checkpoint apart from others in the same output folder."""
+
     def __init__(self, spark: SparkSession, data_dir: str, settings: StreamSettings, name: str):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self.name = name
         self.output = Output(spark, settings.output)
         self.checkpoint = self.output.path(f"checkpoints/{name}")
 
@@ -71,17 +74,18 @@ class StreamJob:
     def stream(self, table: str, batches: int = 1) -> DataFrame:
         """Stream an input table. Unless a batch size is set, a backlog is drained in ``batches`` parts."""
         path, batch_size = table_path(self.data_dir, table), self.settings.batch_size
+        if batches > 1 and files.is_file(self.spark, path):
+            # A batch takes whole files, so an export that is a single file has to be split first.
+            pieces = batches * self.spark.sparkContext.defaultParallelism
+            (path,) = self.pinned(table, read_table(self.spark, self.data_dir, table).repartition(pieces)).folders()
         if batches > 1 and not batch_size and not self.settings.follow:
-            backlog = read_table(self.spark, self.data_dir, table)
-            files = backlog.inputFiles()
-            if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
-                # A batch takes whole files, so an export that is one file has to be split first.
-                pieces = backlog.repartition(batches * self.spark.sparkContext.defaultParallelism)
-                split = self.pinned(table, pieces)
-                (path,), files = split.folders(), split.read().inputFiles()
-            batch_size = math.ceil(len(files) / batches)
+            backlog = self.spark.read.schema(TABLES[table]).parquet(path)
+            batch_size = math.ceil(len(backlog.inputFiles()) / batches)
         return stream_parquet(self.spark, path, TABLES[table], batch_size)
 
+    def has_run_before(self) -> bool:
+        return files.is_file(self.spark, f"{self.checkpoint}/query/metadata")
+
     def pinned(self, name: str, rows: DataFrame) -> Table:
         """``rows`` as they were when the checkpoint was created. A restart gets the same rows again."""
         table = Table(self.spark, f"{self.checkpoint}/{name}", rows.schema)
@@ -160,19 +164,3 @@ class StreamJob:
                 handle(rows, f"{query_id[:8]}-{batch_id}")
 
         self.run(stream, lambda writer: writer.foreachBatch(handle_named).start(), mode)
-
-
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the output mode 'update'.
-
-    Unlike ``dropDuplicates`` this is an aggregate, so map tasks collapse the copies of a row before the
-    shuffle, and a row that is repeated a billion times does not flood one task. The current timestamp is
-    that of the batch, and is kept when a batch is replayed.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )

@@ -1,13 +1,14 @@
 """Letting each thing through once, however often the feed and the broker repeat it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closepass.formats.messages import delivered_records
 from closepass.operators.approaches import keyed, with_day, with_valid_measures
 from closepass.operators.rules import match_rules
 from closepass.schemas import APPROACH_KEY, FLAG, PROFILE, RECORD_FIELDS
 from closepass.sources.dataset import read_table
-from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings, first_seen
+from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
 def stream_distinct_records(
@@ -28,3 +29,19 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str, settings: StreamSetti
     records = keyed(delivered_records(job.deliveries(), (*APPROACH_KEY, *PROFILE, FLAG)))
     matches = match_rules(with_day(with_valid_measures(records)), read_table(spark, data_dir, "alert_rules"))
     return job.append(first_seen(matches.select("rule_id", *APPROACH_KEY)), "alerts", mode="update")
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the output mode 'update'.
+
+    Unlike ``dropDuplicates`` this is an aggregate, so map tasks collapse the copies of a row before the
+    shuffle, and a row that is repeated a billion times does not flood one task. The current timestamp is
+    that of the batch, and is kept when a batch is replayed.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

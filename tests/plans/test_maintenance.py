@@ -149,7 +149,8 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, awkward_di
     row = stored(' a "b",\r\n\\c ', "1999-01-02", low=None)
     assert export_monthly_files(spark, data(stored_approaches=[row]), output).count() == 1
 
-    (path,) = Path(output).glob("export/*/export_month=1999-01/*.csv")
+    (path,) = Path(output).glob("export/*/*.csv")
+    assert path.parent.name == "export_month=1999-01" and any(Path(output).glob("export_replaced/*/*/*.csv"))
     with path.open(encoding="utf-8", newline="") as file:
         (line,) = csv.DictReader(file)
     assert (line["name"], line["estimated_diameter_min"], line[FLAG]) == (row["name"], "", "false")

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they have not learned from."""
+"""Models are measured on rows that they have not learned from."""
 
 from collections import Counter
 from datetime import date, timedelta
@@ -43,12 +43,12 @@ def test_the_hazard_model_beats_the_base_rate_and_reports_its_quality(spark, lar
     rows, _ = by_hand.points(large_sample_dir)
     assert len(scored) == sum(row["date"] >= "2024" for row in rows) and scored.probability.between(0, 1).all()
 
-    judged = scored.dropna()
+    known = scored.dropna()
     base_rate = np.mean([row[FLAG] for row in rows if row["date"] < "2024" and row[FLAG] is not None])
-    loss = log_loss(judged[FLAG], judged.probability)
-    assert roc_auc(judged) > 0.85 and loss < 0.75 * log_loss(judged[FLAG], base_rate)
+    loss = log_loss(known[FLAG], known.probability)
+    assert roc_auc(known) > 0.85 and loss < 0.75 * log_loss(known[FLAG], base_rate)
     quality = Table(spark, f"{output}/hazard_model_quality").read().first()
-    assert (quality.roc_auc, quality.log_loss) == pytest.approx((roc_auc(judged), loss), abs=1e-4)
+    assert (quality.roc_auc, quality.log_loss) == pytest.approx((roc_auc(known), loss), abs=1e-4)
 
 
 def test_later_flags_do_not_influence_the_probabilities(spark, sample_dir, data):

@@ -1,3 +1,5 @@
+"""The broken and failed responses here are made up for the tests."""
+
 from datetime import date, timedelta
 
 from closepass.plans.ingest.producer import daily_feed_to_topic, runs_to_topic
@@ -58,7 +60,7 @@ def test_one_run_date_can_be_published_and_is_not_published_again(spark, data, o
     assert_same_rows(daily_feed_to_topic(spark, folder, output, topic).select("name"), [("day 11",), ("day 12",)])
 
 
-def test_runs_that_publish_nothing_are_reported_with_the_reason(spark, data):
+def test_runs_that_publish_nothing_are_reported_once_with_the_reason(spark, data, output):
     folder = data(
         feed_runs=[run(1), run(2, api_key_set=False), run(3, at(days=1)), run(4, feed_id=2)],
         feed_responses=[
@@ -67,8 +69,12 @@ def test_runs_that_publish_nothing_are_reported_with_the_reason(spark, data):
             response(3, None, feed_id=2, http_status=500),
         ],
     )
-    outcomes = [(1, "published", 2), (2, "no_key", 0), (3, "no_answer", 0), (4, "http_error", 0)]
-    assert_same_rows(runs_to_topic(spark, folder), outcomes)
+    outcomes = [(1, 1, "published", 2), (2, None, "no_key", 0), (3, None, "no_answer", 0), (4, 3, "http_error", 0)]
+    for _ in range(2):
+        assert_same_rows(runs_to_topic(spark, folder, output), outcomes)
+
+    data(feed_responses=[response(4, feed(record())), response(5, feed(record()), feed_id=2)])
+    assert_same_rows(runs_to_topic(spark, folder, output), [*outcomes, (4, 5, "published", 1)])
 
 
 def test_the_pipeline_picks_up_a_late_answer_without_repeating_earlier_rows(spark, data, output):

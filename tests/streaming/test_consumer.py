@@ -26,7 +26,7 @@ def test_a_batch_replayed_after_a_crash_adds_no_row(spark, data, tmp_path, outpu
     folder = data(topic_messages=[message(0, record("a"))])
     topic_to_table(spark, folder, StreamSettings(output), "replayed.approaches")
     # Without its commit record, the checkpoint is as a crash just after the write leaves it.
-    for commit_file in (tmp_path / "output/checkpoints/consumer/query/commits").iterdir():
+    for commit_file in (tmp_path / "output/checkpoints/consumer_replayed_approaches/query/commits").iterdir():
         commit_file.unlink()
 
     data(topic_messages=[message(1, record("b"))])
@@ -34,6 +34,13 @@ def test_a_batch_replayed_after_a_crash_adds_no_row(spark, data, tmp_path, outpu
     assert sorted(row[1] for row in without_random_ids(spark.table("replayed.approaches"))) == ["a", "b"]
 
 
+def test_a_new_stream_refuses_a_table_that_another_has_filled(spark, data, output):
+    folder = data(topic_messages=[message(0, record())])
+    topic_to_table(spark, folder, StreamSettings(output), "taken.approaches")
+    with pytest.raises(ValueError, match="holds rows from another stream"):
+        topic_to_table(spark, folder, store="taken.approaches")
+
+
 def test_a_following_consumer_runs_until_it_is_stopped(spark, data, output):
     folder = data(topic_messages=[message(0, record("early"))])
     with ThreadPoolExecutor() as pool:
