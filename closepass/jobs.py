@@ -42,6 +42,7 @@ JOBS_BY_AREA = {
         runs.request_windows,
         runs.catchup_run_plan,
         runs.backfill_request_plan,
+        runs.start_due_runs,
         fetch.live_feed_fetch,
         documents.feed_date_counts,
         documents.validate_feed_documents,

@@ -96,6 +96,11 @@ class OrderedGroups:
 
     def number_runs(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Add ``changed`` and ``run``, which numbers the stretches of equal ``fields`` in a group from 1."""
+        if self.in_cut_group is not None:
+            # Whole groups take both scans in one shuffle, so only the cut groups go the long way.
+            whole, cut = OrderedGroups(self.keys, self.order), OrderedGroups(self.keys, self.order, self.slice)
+            numbered = whole.number_runs(rows.where(~self.in_cut_group), fields)
+            return numbered.unionByName(cut.number_runs(rows.where(self.in_cut_group), fields))
         marked = self.mark_changes(rows, fields)
         if self.slice is not None:
             marked = materialize(marked)

@@ -1,12 +1,11 @@
 """Fetching the windows of the scheduled runs, and landing answers and failures alike."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closepass.formats.feed import succeeded
 from closepass.plans.ingest.runs import with_request_window
 from closepass.sources import files
-from closepass.sources.dataset import read_table, table_path
+from closepass.sources.dataset import read_table, table_path, unused_id
 from closepass.sources.feed_client import FeedClient
 from closepass.sources.tables import Output
 
@@ -37,8 +36,6 @@ def land_responses(runs: DataFrame, client: FeedClient, folder: str) -> DataFram
     landed = read_table(spark, folder, "feed_responses")
     answered = landed.where(succeeded()).select("run_id").distinct()
     due = with_request_window(runs.where("api_key_set")).join(answered, "run_id", "left_anti")
-
-    first_id = (landed.agg(F.max("response_id")).first()[0] or 0) + 1
-    responses = client.fetch(due).withColumn("response_id", F.monotonically_increasing_id() + first_id)
+    responses = client.fetch(due).select("*", unused_id(landed, "response_id"))
     responses.select(*landed.columns).write.mode("append").parquet(path)
     return read_table(spark, folder, "feed_responses")

@@ -1,5 +1,6 @@
 """The producer: feed responses in, one keyless JSON message per object and date out."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from closepass.operators.selection import latest
 from closepass.plans.ingest.documents import check_documents
 from closepass.plans.ingest.runs import with_request_window
 from closepass.schemas import QUOTED_MEASURES, RECORD_FIELDS, RESPONSE_ORDER
-from closepass.sources.dataset import read_table
+from closepass.sources.dataset import read_table, table_path
 from closepass.sources.scratch import cached, materialize
 from closepass.sources.tables import Output, Table
 from closepass.sources.topics import Topic, open_topic
 
+logger = logging.getLogger(__name__)
+
 _WINDOW = ("feed_id", "start_date", "end_date")
 _OUTCOME_SCHEMA = "response_id bigint, outcome string, listings bigint"
 
@@ -34,7 +37,7 @@ def daily_feed_to_topic(
     and keeps a second run from publishing it again.
     """
     tables = Output(spark, output)
-    target = open_topic(spark, topic or tables.path("topic"))
+    target = open_topic(spark, topic or table_path(tables.folder, "topic_messages"))
     log = tables.table("response_outcomes", _OUTCOME_SCHEMA)
     responses = read_table(spark, data_dir, "feed_responses")
     if run_date:
@@ -55,6 +58,7 @@ def runs_to_topic(
     once, and one that failed is tried again only when it has a new answer.
     """
     tables = Output(spark, output)
+    target = open_topic(spark, topic or table_path(tables.folder, "topic_messages"))
     log = tables.table("run_outcomes", f"run_id bigint, {_OUTCOME_SCHEMA}")
     responses = read_table(spark, data_dir, "feed_responses")
     due = materialize(_not_settled(_with_answer_id(read_table(spark, data_dir, "feed_runs"), responses), log.read()))
@@ -65,7 +69,7 @@ def runs_to_topic(
     documents = parse_responses(salted_join(answered, bodies, ["response_id"]), RAW_LISTING).unionByName(
         due.where("response_id IS NULL"), allowMissingColumns=True
     )
-    _publish(documents, open_topic(spark, topic or tables.path("topic")), log, "run_id", "response_id")
+    _publish(documents, target, log, "run_id", "response_id")
     return log.read()
 
 
@@ -100,3 +104,5 @@ def _publish(documents: DataFrame, topic: Topic, log: Table, *ids: str) -> None:
     with cached(check_documents(documents).select(*ids, outcome, "listings", "by_date")) as outcomes:
         topic.publish(listing_messages(outcomes.where("outcome = 'published'")))
         log.append(outcomes.drop("by_date"))
+        if skipped := dict(outcomes.where("outcome != 'published'").groupBy("outcome").count().collect()):
+            logger.warning("Not published: %s. See %s", skipped, log.path)

@@ -1,12 +1,17 @@
 """Which date windows the daily runs ask for, and which are still to be asked for."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.feed import LISTING_OUTLINE, parse_responses
 from closepass.functions.columns import evaluated_once
-from closepass.functions.dates import LOOKBACK_DAYS, days_from_to
-from closepass.sources.dataset import read_table
+from closepass.functions.dates import LOOKBACK_DAYS, days_from_to, utc_clock
+from closepass.sources import files
+from closepass.sources.dataset import read_table, small_frame, table_path, unused_id
+from closepass.sources.scratch import materialize
+from closepass.sources.tables import Output
 
 
 def with_request_window(runs: DataFrame) -> DataFrame:
@@ -31,13 +36,55 @@ def catchup_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With catch-up switched off, a scheduler would start only those marked ``due_without_catchup``.
     """
-    runs = with_request_window(read_table(spark, data_dir, "feed_runs"))
-    started_day = F.when(F.col("started_at").isNotNull(), F.col("end_date"))
+    runs = read_table(spark, data_dir, "feed_runs")
+    return missed_runs(runs, _latest_day(runs))
+
+
+def start_due_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    day: date | None = None,
+    catchup: bool = False,
+    new_feed: int | None = None,
+) -> DataFrame:
+    """Record a run for every feed that has not run on ``day`` yet, for the fetch job to pick up.
+
+    ``day`` defaults to the latest day of any feed. With ``catchup`` all days missed before it get a run too.
+    ``new_feed`` adds a feed that has never run. Runs are appended to feed_runs.parquet in the output folder,
+    which is normally the data folder itself.
+    """
+    target = table_path(Output(spark, output).folder, "feed_runs")
+    files.make_folder(spark, target)
+    runs = read_table(spark, data_dir, "feed_runs")
+    horizon = F.lit(day) if day else _latest_day(runs)
+    if new_feed is not None:
+        newcomer = small_frame(spark, feed_id=[new_feed]).withColumn("execution_ts", horizon.cast("timestamp_ntz"))
+        runs = runs.unionByName(newcomer, allowMissingColumns=True)
+    missed = missed_runs(runs, horizon)
+    started = materialize(
+        (missed if catchup else missed.where("due_without_catchup")).select(
+            unused_id(runs, "run_id"),
+            "feed_id",
+            F.col("run_date").cast("timestamp_ntz").alias("execution_ts"),
+            F.when(F.col("due_without_catchup"), "scheduled").otherwise("backfill").alias("run_type"),
+            utc_clock(F.current_timestamp()).alias("started_at"),
+            F.lit(True).alias("api_key_set"),
+        )
+    )
+    started.write.mode("append").parquet(target)
+    return started
+
+
+def missed_runs(runs: DataFrame, horizon: Column) -> DataFrame:
+    """The days from each feed's first up to ``horizon`` on which none of its runs started."""
+    started_day = F.when(F.isnotnull("started_at"), F.col("end_date"))
     return (
-        runs.groupBy("feed_id")
+        with_request_window(runs)
+        .groupBy("feed_id")
         .agg(F.min("end_date").alias("first_day"), F.collect_set(started_day).alias("days_run"))
-        .withColumn("horizon", runs.agg(F.max("end_date")).scalar())
-        .withColumn("run_date", F.explode(F.array_except(F.sequence("first_day", "horizon"), "days_run")))
+        .withColumn("horizon", horizon)
+        .withColumn("run_date", F.explode(F.array_except(days_from_to("first_day", "horizon"), "days_run")))
         .select(
             "feed_id",
             "run_date",
@@ -47,6 +94,10 @@ def catchup_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _latest_day(runs: DataFrame) -> Column:
+    return runs.agg(F.max("execution_ts").cast("date")).scalar()
+
+
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the fewest requests that fetch the days which no successful response of a feed covered.
 

@@ -32,6 +32,7 @@ def refresh_daily_summary(
 
 def refresh_days(summary: Table, stored: DataFrame, new_rows: DataFrame) -> None:
     """Replace the days of ``new_rows``. A revision can take a value back, so whole days are recomputed."""
+    # At most one row per calendar day.
     touched_days = F.broadcast(keyed(new_rows).select("date").distinct())
     with cached(summarize_days(stored.join(touched_days, "date", "left_semi"), refreshed=True)) as fresh:
         summary.merge(fresh, lambda old, new: old.join(new, "day", "left_anti").unionByName(new))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.functions.columns import all_present
+from closepass.functions.columns import all_present, clamp
 from closepass.operators.approaches import LOG_PROFILE, approach_points
 from closepass.operators.ordered import OrderedGroups
 from closepass.plans.models.linear import MODEL_SCHEMA, LinearModel
@@ -28,6 +28,9 @@ _TERMS = [
 
 _CELLS_PER_DECADE = 20
 
+# Measures far outside the training data should not make the model certain.
+_MAX_LOG_ODDS = 12.0
+
 
 def hazard_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, split_day: date = date(2024, 1, 1)
@@ -69,7 +72,8 @@ def fit_hazard_model(points: DataFrame) -> LinearModel:
 
 def hazard_probability(model: LinearModel) -> Column:
     """The model's chance that the flag is true; null for a row without a whole log profile."""
-    return F.when(all_present(LOG_PROFILE), 1 / (1 + F.exp(-model.predictor()))).alias("probability")
+    log_odds = clamp(model.predictor(), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    return F.when(all_present(LOG_PROFILE), 1 / (1 + F.exp(-log_odds))).alias("probability")
 
 
 def classification_quality(scored: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closepass.schemas import POSITION, TABLES
 from closepass.sources import files
@@ -35,6 +36,12 @@ def stream_parquet(
     return reader.parquet(pattern)
 
 
+def unused_id(table: DataFrame, column: str) -> Column:
+    """A different id for each new row, above all that ``column`` holds. Write the rows before using them."""
+    highest = table.agg(F.max(column)).first()[0] or 0
+    return (F.monotonically_increasing_id() + highest + 1).alias(column)
+
+
 def small_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A few rows given by column, as a local relation that needs no Python worker."""
     table = pa.table({name: list(values) for name, values in columns.items()})

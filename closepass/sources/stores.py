@@ -1,4 +1,4 @@
-"""The consumer's table in a Spark catalog: an id and the eight record fields."""
+"""The consumer's table in a Spark catalog."""
 
 import hashlib
 from dataclasses import dataclass
@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closepass.schemas import RECORD
-
-STORE_SCHEMA = f"id string, {RECORD}"
+from closepass.sources.dataset import table_path
 
 _CASSANDRA_SCHEME = "cassandra://"
 _CASSANDRA_CATALOG = "closepass_cassandra"
@@ -16,26 +14,23 @@ _CASSANDRA_CATALOG = "closepass_cassandra"
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A Parquet table at ``location``. The file sink's commit log makes every batch count exactly once."""
+    """A Parquet table in ``folder``. The file sink's commit log makes every batch count exactly once."""
 
     spark: SparkSession
-    location: str
+    folder: str
     namespace: str
-    table: str = "approaches"
+    table: str
 
     @property
     def name(self) -> str:
         return _qualified(self.namespace, self.table)
 
-    def create(self) -> None:
+    def create(self, schema: str) -> None:
         """Create the namespace and the table if they are absent."""
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {_qualified(self.namespace)} LOCATION {_literal(self.location)}"
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({STORE_SCHEMA}) "
-            f"USING parquet LOCATION {_literal(f'{self.location}/{self.table}')}"
-        )
+        namespace_folder = _literal(f"{self.folder}/{self.namespace}.db")
+        table_folder = _literal(table_path(self.folder, self.table))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(self.namespace)} LOCATION {namespace_folder}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet LOCATION {table_folder}")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.format("parquet").toTable(self.name)
@@ -55,14 +50,14 @@ class CassandraStore:
     spark: SparkSession
     hosts: str
     keyspace: str
-    table: str = "approaches"
+    table: str
     replication_factor: int = 1
 
     @property
     def name(self) -> str:
         return _qualified(_CASSANDRA_CATALOG, self.keyspace, self.table)
 
-    def create(self) -> None:
+    def create(self, schema: str) -> None:
         """Register the cluster as a catalog, and create the keyspace and the table if they are absent."""
         catalog = f"spark.sql.catalog.{_CASSANDRA_CATALOG}"
         self.spark.conf.set(catalog, "com.datastax.spark.connector.datasource.CassandraCatalog")
@@ -71,9 +66,7 @@ class CassandraStore:
             f"CREATE NAMESPACE IF NOT EXISTS {_qualified(_CASSANDRA_CATALOG, self.keyspace)} "
             f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"
         )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({STORE_SCHEMA}) USING cassandra PARTITIONED BY (id)"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING cassandra PARTITIONED BY (id)")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.foreachBatch(lambda rows, _: rows.writeTo(self.name).append()).start()
@@ -85,13 +78,13 @@ class CassandraStore:
 Store = ParquetStore | CassandraStore
 
 
-def open_store(spark: SparkSession, folder: str, address: str | None = None) -> Store:
-    """The table at ``cassandra://host[,host]/keyspace.table``, or ``namespace.table`` kept in ``folder``.
+def default_address(folder: str, table: str) -> str:
+    """A table in a namespace that is named after its folder, so that two folders never share one."""
+    return f"closepass_{hashlib.sha256(folder.encode()).hexdigest()[:12]}.{table}"
 
-    Without an address the namespace is named after the folder, so that two folders never share a table.
-    """
-    if address is None:
-        return ParquetStore(spark, folder, f"closepass_{hashlib.sha256(folder.encode()).hexdigest()[:12]}")
+
+def open_store(spark: SparkSession, folder: str, address: str) -> Store:
+    """The table at ``cassandra://host[,host]/keyspace.table``, or ``namespace.table`` kept in ``folder``."""
     hosts, _, name = address.removeprefix(_CASSANDRA_SCHEME).rpartition("/")
     namespace, _, table = name.partition(".")
     if not namespace or not table or bool(hosts) != address.startswith(_CASSANDRA_SCHEME):

@@ -10,6 +10,7 @@ Nothing is overwritten. So a failed write leaves the table as it was, a job can
 is replacing, and a replayed stream batch is recognised by its name in the folder's.
 """
 
+import logging
 import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from closepass.sources import files
 from closepass.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # How long readers may go on using a folder after the running job has replaced it.
 READER_GRACE_SECONDS = 3600
 
@@ -124,6 +127,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, batch: str, emptied: Collection[str] = ()) -> None:
         self._known_writes = self._writes()
         if batch in self.batches():
+            logger.info("%s already has batch %s", self.path, batch)
             return
         folder = f"{self.path}/write={self.last_write() + 1:06d}_{kind}_{batch}_{uuid4().hex[:8]}"
         for partition in emptied:
@@ -133,6 +137,7 @@ class Table:
             rows = rows.hint("rebalance", self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, mode="append", partitionBy=self.partition_by)
+        logger.info("Wrote %s", folder)
         self._record(folder)
 
     def _record(self, new_folder: str) -> None:

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.messages import either_record, flat_record, once_per_message, parse_messages
+from closepass.functions.dates import utc_clock
 from closepass.functions.text import stable_id
 from closepass.plans.ingest.producer import runs_to_topic
 from closepass.schemas import MESSAGE_ORDER, RECORD_FIELDS
-from closepass.sources.stores import open_store
+from closepass.sources.stores import default_address, open_store
 from closepass.sources.tables import Output
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
@@ -33,16 +34,22 @@ def topic_to_table(
     Only flat keys are read, and nothing is checked: what cannot be read is stored as nulls. ``store`` is
     ``namespace.table`` or ``cassandra://host/keyspace.table``; both are created if absent.
     """
-    job = StreamJob(spark, data_dir, settings, _job_name("consumer", store))
-    return _consume(job, parse_messages(job.deliveries()).select(_new_id(), *flat_record()), store)
+    job = StreamJob(spark, data_dir, settings, _job_name("flat_consumer", store))
+    rows = parse_messages(job.deliveries()).select(_new_id(), *flat_record())
+    return _consume(job, rows, store or default_address(job.output.folder, "approaches"))
 
 
 def records_to_table(
     spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE, store: str | None = None
 ) -> DataFrame:
-    """Stream the topic into the stored table, reading the producer's labelled messages as well as flat ones."""
+    """Stream the topic into the stored table, reading the producer's labelled messages as well as flat ones.
+
+    Rows also get the time of their write. By default they go to stored_approaches.parquet in the output folder,
+    where all reports can read them.
+    """
     job = StreamJob(spark, data_dir, settings, _job_name("consumer", store))
-    return _consume(job, parse_messages(job.deliveries()).select(_new_id(), *either_record()), store)
+    rows = parse_messages(job.deliveries()).select(_new_id(), *either_record(), _written_at())
+    return _consume(job, rows, store)
 
 
 def feed_to_table(
@@ -52,10 +59,9 @@ def feed_to_table(
 
     The halves also run on their own, as ``runs_to_topic`` and ``records_to_table``.
     """
-    output = Output(spark, settings.output)
-    settings = replace(settings, output=output.folder, topic=settings.topic or output.path("topic"))
-    runs_to_topic(spark, data_dir, settings.output, settings.topic)
-    return records_to_table(spark, data_dir, settings, store)
+    folder = Output(spark, settings.output).folder
+    runs_to_topic(spark, data_dir, folder, settings.topic)
+    return records_to_table(spark, folder, replace(settings, output=folder), store).drop("written_at")
 
 
 def live_broker_to_store(
@@ -74,7 +80,7 @@ def live_broker_to_store(
 
     def attempt():
         records = parse_messages(job.deliveries()).select(*MESSAGE_ORDER, *either_record())
-        rows = once_per_message(records).select(stable_id(*MESSAGE_ORDER).alias("id"), *RECORD_FIELDS)
+        rows = once_per_message(records).select(stable_id(*MESSAGE_ORDER).alias("id"), *RECORD_FIELDS, _written_at())
         return _consume(job, rows, store)
 
     return keep_running(attempt, restart_delay_seconds, None if settings.follow else _RESTARTS_WHEN_DRAINING)
@@ -104,14 +110,18 @@ def _new_id() -> Column:
     return F.expr("uuid()").alias("id")
 
 
+def _written_at() -> Column:
+    return utc_clock(F.current_timestamp()).alias("written_at")
+
+
 def _job_name(role: str, store: str | None) -> str:
     """Each store has a checkpoint of its own, so a new store is filled from the start of the topic."""
     return re.sub(r"\W+", "_", f"{role} {store}") if store else role
 
 
 def _consume(job: StreamJob, rows: DataFrame, address: str | None) -> DataFrame:
-    store = open_store(job.spark, job.output.path(job.name), address)
-    store.create()
+    store = open_store(job.spark, job.output.folder, address or default_address(job.output.folder, "stored_approaches"))
+    store.create(", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
     if not job.has_run_before() and store.read().inputFiles():
         # Spark's file sink would take the new stream's first batches for repeats and drop them in silence.
         raise ValueError(f"{store.name} holds rows from another stream; resume that one or name a new table")

@@ -59,7 +59,6 @@ class StreamJob:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self.name = name
         self.output = Output(spark, settings.output)
         self.checkpoint = self.output.path(f"checkpoints/{name}")
 

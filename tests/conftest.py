@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             # Its clocks change on 2024-03-10, so any job that depended on the time zone would show it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -2,27 +2,29 @@ from unittest.mock import Mock
 
 import pytest
 
-from closepass.schemas import RECORD_FIELDS
-from closepass.sources.stores import STORE_SCHEMA, open_store
+from closepass.schemas import RECORD, RECORD_FIELDS
+from closepass.sources.stores import default_address, open_store
 from tests.builders import record
 
+SCHEMA = f"id string, {RECORD}"
+
 
 def test_creating_the_table_twice_keeps_its_rows(spark, tmp_path):
     store = open_store(spark, str(tmp_path / "it's here"), "twice.approaches")
-    store.create()
-    spark.createDataFrame([("one", *record().values())], STORE_SCHEMA).write.insertInto(store.name)
-    store.create()
+    store.create(SCHEMA)
+    spark.createDataFrame([("one", *record().values())], SCHEMA).write.insertInto(store.name)
+    store.create(SCHEMA)
     assert store.read().columns == ["id", *RECORD_FIELDS]
     assert spark.table("twice.approaches").count() == 1
 
 
-def test_two_folders_never_share_a_default_table(spark):
-    assert open_store(spark, "/one").name == open_store(spark, "/one").name != open_store(spark, "/two").name
+def test_two_folders_never_share_a_default_table():
+    assert default_address("/one", "passes") == default_address("/one", "passes") != default_address("/two", "passes")
 
 
 def test_cassandra_gets_a_keyspace_and_a_table_keyed_by_id():
     session = Mock()
-    open_store(session, "/unused", "cassandra://one,two/sky.passes").create()
+    open_store(session, "/unused", "cassandra://one,two/sky.passes").create(SCHEMA)
     keyspace, table = (call.args[0] for call in session.sql.call_args_list)
     assert keyspace.startswith("CREATE NAMESPACE IF NOT EXISTS `closepass_cassandra`.`sky` ")
     assert table.startswith("CREATE TABLE IF NOT EXISTS `closepass_cassandra`.`sky`.`passes` (id string,")

@@ -19,14 +19,14 @@ from tests.compare import assert_same_rows, tuples, without_random_ids
 )
 def test_every_delivery_is_stored_under_a_new_id(spark, any_dir, job, read):
     expected = [read(row["value"]) for row in read_rows(any_dir, "topic_messages")]
-    assert_same_rows(without_random_ids(job(spark, any_dir)), expected)
+    assert_same_rows(without_random_ids(job(spark, any_dir).drop("written_at")), expected)
 
 
 def test_a_batch_replayed_after_a_crash_adds_no_row(spark, data, tmp_path, output):
     folder = data(topic_messages=[message(0, record("a"))])
     topic_to_table(spark, folder, StreamSettings(output), "replayed.approaches")
     # Without its commit record, the checkpoint is as a crash just after the write leaves it.
-    for commit_file in (tmp_path / "output/checkpoints/consumer_replayed_approaches/query/commits").iterdir():
+    for commit_file in (tmp_path / "output/checkpoints/flat_consumer_replayed_approaches/query/commits").iterdir():
         commit_file.unlink()
 
     data(topic_messages=[message(1, record("b"))])
@@ -58,14 +58,14 @@ def test_a_following_consumer_runs_until_it_is_stopped(spark, data, output):
 
 
 def test_the_service_outlives_an_outage_and_stores_each_message_once(spark, awkward_dir, monkeypatch):
-    undisturbed = tuples(live_broker_to_store(spark, awkward_dir))
+    undisturbed = tuples(live_broker_to_store(spark, awkward_dir).drop("written_at"))
     start, outages = ParquetStore.start, [ConnectionError("the store is down")]
 
     def start_flaky(store, writer):
         return writer.foreachBatch(Mock(side_effect=outages.pop())).start() if outages else start(store, writer)
 
     monkeypatch.setattr(ParquetStore, "start", start_flaky)
-    assert_same_rows(live_broker_to_store(spark, awkward_dir, restart_delay_seconds=0), undisturbed)
+    assert_same_rows(live_broker_to_store(spark, awkward_dir, restart_delay_seconds=0).drop("written_at"), undisturbed)
     assert not outages and len({row[0] for row in undisturbed}) == len(undisturbed)
     expected = map(by_hand.either_record, by_hand.messages(awkward_dir).values())
     assert_same_rows([row[1:] for row in undisturbed], expected)
