@@ -1,5 +1,5 @@
 -- Shared definitions: the deliveries with their JSON object, and the record of each message.
-deliveries AS (
+deliveries AS MATERIALIZED (
     SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text END::JSON AS doc
     FROM (SELECT *, try(decode(value)) AS text FROM topic_messages)
 ),
@@ -33,7 +33,7 @@ message_shapes AS (
            } AS labelled
     FROM deliveries
 ),
-messages AS (
+messages AS MATERIALIZED (
     SELECT DISTINCT ON (partition_id, msg_offset) *,
            coalesce(flat.date, labelled.date) AS date,
            coalesce(flat.name, labelled.name) AS name,

@@ -35,9 +35,7 @@ def probe_filter(rows: DataFrame, bloom: DataFrame, keys: Sequence[str], result:
     any_block = bloom.select("blocks").first()
     located = rows.withColumn("block", _block(keys, F.lit(any_block["blocks"] if any_block else 1)))
     all_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(keys).items())
-    return located.join(bloom, "block", "left").select(
-        *rows.columns, F.coalesce(all_set, F.lit(False)).alias(result)
-    )
+    return located.join(bloom, "block", "left").select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(result))
 
 
 def _block(keys: Sequence[str], blocks: Column) -> Column:

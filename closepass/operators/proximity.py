@@ -107,9 +107,7 @@ def _index(measure: str, width: float, shift: float = 0.0) -> Column:
 
 
 def _own_cells(points: DataFrame, width: float) -> DataFrame:
-    return points.withColumns(
-        {"column": _index("relative_velocity", width), "row": _index("miss_distance", width)}
-    )
+    return points.withColumns({"column": _index("relative_velocity", width), "row": _index("miss_distance", width)})
 
 
 def _cells_in_reach(points: DataFrame, width: float, reach: float) -> DataFrame:

@@ -88,9 +88,7 @@ def _within(limits: Limits) -> Column:
     )
 
 
-def stratified_review_sample(
-    spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0
-) -> DataFrame:
+def stratified_review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of approaches per month and hazard status, with weights.
 
     The draw takes the least seeded hashes, so it does not depend on row order or partitioning.

@@ -11,7 +11,7 @@ from closepass.operators.ordered import OrderedGroups, nearest
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, APPROACH_VALUES, LISTING_ORDER, RECORD_FIELDS, RESPONSE_ORDER
 from closepass.sources.dataset import read_table
-from closepass.sources.scratch import materialize
+from closepass.sources.scratch import cached, materialize
 from closepass.sources.tables import Output
 from closepass.sources.topics import open_topic
 
@@ -23,15 +23,21 @@ def publish_changes_only(
 ) -> DataFrame:
     """Publish a listing only when it is new to its feed or its values changed, and read the topic back.
 
-    Overlapping windows list an approach about eight times, nearly always unchanged.
+    Overlapping windows list an approach about eight times, nearly always unchanged. The table
+    ``published_changes`` keeps a later run from sending a change again.
     """
     changes = (
         listing_revisions(read_table(spark, data_dir, "feed_responses"))
         .dropna(subset="change_type")
         .select("feed_id", *RECORD_FIELDS, "revision", "change_type", "response_id")
     )
-    target = open_topic(spark, topic or Output(spark, output).path("changes_topic"))
-    target.publish(changes.select(json_message(*changes.columns)))
+    tables = Output(spark, output)
+    target = open_topic(spark, topic or tables.path("changes_topic"))
+    change_id = [*_FEED_APPROACH, "revision", "response_id"]
+    log = tables.table("published_changes", changes.select(*change_id).schema)
+    with cached(changes.join(log.read(), change_id, "left_anti")) as unsent:
+        target.publish(unsent.select(json_message(*changes.columns)))
+        log.append(unsent.select(*change_id))
     return target.read().select(F.inline(F.array(F.from_json(message_text(), changes.schema))))
 
 

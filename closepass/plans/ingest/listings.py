@@ -52,9 +52,7 @@ def all_approach_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("entries", F.transform("close_approach_data", _typed_entry))
         .withColumn("closest_position", F.array_position(distances, F.array_min(distances)) - 1)
         .select(*APPROACH_KEY, "closest_position", F.posexplode("entries").alias("entry_position", "entry"))
-        .selectExpr(
-            *APPROACH_KEY, "entry_position", "entry.*", "entry_position <=> closest_position AS is_closest"
-        )
+        .selectExpr(*APPROACH_KEY, "entry_position", "entry.*", "entry_position <=> closest_position AS is_closest")
     )
 
 

@@ -48,9 +48,7 @@ def daily_feed_to_topic(
     return parse_messages(target.read()).select(F.col("message.message_id").alias("id"), *sent)
 
 
-def runs_to_topic(
-    spark: SparkSession, data_dir: str, output: str | None = None, topic: str | None = None
-) -> DataFrame:
+def runs_to_topic(spark: SparkSession, data_dir: str, output: str | None = None, topic: str | None = None) -> DataFrame:
     """Publish the answer to each scheduled run's window, and say for every run what became of it.
 
     A run's answer is the newest response to its feed and window, whichever run fetched it. The outcome is

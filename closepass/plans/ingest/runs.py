@@ -115,9 +115,7 @@ def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("expected", expected)
         .select("feed_id", evaluated_once(F.array_except("expected", "covered")).alias("missing"))
         .select("feed_id", F.inline(_cover_greedily(F.col("missing"))))
-        .select(
-            "feed_id", "start_date", F.date_add("start_date", LOOKBACK_DAYS).alias("end_date"), "missing_days"
-        )
+        .select("feed_id", "start_date", F.date_add("start_date", LOOKBACK_DAYS).alias("end_date"), "missing_days")
     )
 
 

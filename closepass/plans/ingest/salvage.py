@@ -53,9 +53,7 @@ def _lenient_records(text: Column) -> Column:
     """One record, complete or not, for a JSON object or for each element of a JSON array."""
     value = F.try_parse_json(text)
     objects = F.coalesce(value.try_cast(f"array<{_OBJECT}>"), F.array(value.try_cast(_OBJECT)))
-    return F.transform(
-        objects, lambda members: F.struct(*(_lenient_field(members, field) for field in RECORD_FIELDS))
-    )
+    return F.transform(objects, lambda members: F.struct(*(_lenient_field(members, field) for field in RECORD_FIELDS)))
 
 
 def _lenient_field(members: Column, field: str) -> Column:

@@ -18,9 +18,7 @@ UNUSUAL_SCORE = 16.27
 _SINGULAR = 1e-12
 
 
-def unusual_approach_scores(
-    spark: SparkSession, data_dir: str, split_day: date = date(2024, 1, 1)
-) -> DataFrame:
+def unusual_approach_scores(spark: SparkSession, data_dir: str, split_day: date = date(2024, 1, 1)) -> DataFrame:
     """Score the approaches from ``split_day`` on by their squared Mahalanobis distance from earlier ones.
 
     Scores are null if the earlier approaches do not span all three dimensions.

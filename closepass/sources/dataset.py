@@ -21,9 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_if_small(rows, name, backlog=rows)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file or folder from its oldest file on."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:

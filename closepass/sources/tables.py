@@ -85,9 +85,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``."""
         self._write(rows, _REPLACE_PARTITIONS, batch, partitions)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str = ""
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str = "") -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(their rows, changes)``.
 
         ``changes`` is read twice, so pass it cached.

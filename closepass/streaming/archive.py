@@ -8,9 +8,7 @@ from closepass.schemas import POSITION
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
-def replay_safe_raw_archive(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def replay_safe_raw_archive(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Archive every message's raw bytes exactly once, in daily folders of the table ``archive``.
 
     Neither a redelivery nor a batch that is repeated after a crash adds a row.

@@ -27,9 +27,7 @@ _ENRICHED_SCHEMA = (
 )
 
 
-def stream_history_enrichment(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def stream_history_enrichment(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Say for each message if its object is new, when it last passed, and if this pass is its closest yet.
 
     The history is the stored table as it was when the job first started, so a restart gives the same

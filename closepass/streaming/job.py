@@ -92,9 +92,7 @@ class StreamJob:
             table.replace(rows)
         return table
 
-    def run(
-        self, stream: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery], mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery], mode: str = "append") -> None:
         """Run a stream into the sink that ``start`` chooses, until it is drained or stopped."""
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/query")
         if self.settings.follow:
@@ -119,9 +117,7 @@ class StreamJob:
 
         self.for_each_uncached_batch(stream, handle_cached, mode)
 
-    def append(
-        self, stream: DataFrame, table: str, partition_by: str | None = None, mode: str = "append"
-    ) -> DataFrame:
+    def append(self, stream: DataFrame, table: str, partition_by: str | None = None, mode: str = "append") -> DataFrame:
         """Append every batch to a table, and return what the table holds when the stream stops."""
         target = self.output.table(table, stream.schema, partition_by)
 

@@ -10,9 +10,7 @@ from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 _TOTALS = ("documents", "corrupt", "listings", "hazardous")
 
 
-def load_landing_folder(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def load_landing_folder(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Load a landing folder, taking each file once, and report per end_date what has been loaded so far.
 
     The folder holds ``end_date=yyyy-MM-dd`` subfolders of text files with one feed document per line. Their

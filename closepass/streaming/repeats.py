@@ -11,9 +11,7 @@ from closepass.sources.dataset import read_table
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
-def stream_distinct_records(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def stream_distinct_records(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Append only new or revised records to the table ``distinct_records``, whatever shape they come in."""
     job = StreamJob(spark, data_dir, settings, "distinct_records")
     records = keyed(delivered_records(job.deliveries())).select(*RECORD_FIELDS)

@@ -13,9 +13,7 @@ from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 _BACKLOG_BATCHES = 3
 
 
-def rolling_daily_ingest(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def rolling_daily_ingest(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Upsert overlapping feed windows, as they arrive, into one current row per object and date.
 
     In the table ``current_listings`` the newest listing wins, whatever order the responses come in.

@@ -11,9 +11,7 @@ from closepass.sources.dataset import read_table
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
-def resume_from_commits(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def resume_from_commits(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Restart the consumer from its saved positions, and return the rows that this restart stores.
 
     Unread messages are appended to the table ``resumed``. Only then are the new positions saved, in

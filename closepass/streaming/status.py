@@ -12,9 +12,7 @@ from closepass.schemas import APPROACH_KEY, FLAG, MESSAGE_ORDER
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
-def stream_daily_hazard_counts(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def stream_daily_hazard_counts(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Keep live daily counts of approaching and hazardous objects, corrected when a record is revised.
 
     A revision can lower a flag or raise the least distance, which a running total cannot undo. So the
@@ -48,9 +46,7 @@ def _count_days(reports: DataFrame) -> DataFrame:
     )
 
 
-def stream_object_tracker(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def stream_object_tracker(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Maintain a status line per object: its latest report and the closest distance ever reported.
 
     Each batch appends the lines that it changed to the table ``object_updates``.

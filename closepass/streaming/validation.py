@@ -11,9 +11,7 @@ from closepass.schemas import MEASURES, POSITION, RECORD_FIELDS
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
-def validated_topic_load(
-    spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE
-) -> DataFrame:
+def validated_topic_load(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Load both message shapes, storing valid records and setting bad ones aside with a reason.
 
     Each message ends up in exactly one of the tables ``accepted`` and ``quarantine``. The quarantine also

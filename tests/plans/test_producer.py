@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from closepass.plans.ingest.changes import publish_changes_only
 from closepass.plans.ingest.producer import daily_feed_to_topic, runs_to_topic
 from closepass.schemas import QUOTED_MEASURES
 from closepass.sources.tables import Table
@@ -77,6 +78,14 @@ def test_runs_that_publish_nothing_are_reported_once_with_the_reason(spark, data
     assert_same_rows(runs_to_topic(spark, folder, output), [*outcomes, (4, 5, "published", 1)])
 
 
+def test_a_later_run_publishes_only_the_changes_since(spark, data, output):
+    folder = data(feed_responses=[response(1, feed(record())), response(2, feed(record()))])
+    publish_changes_only(spark, folder, output)
+    data(feed_responses=[response(3, feed(record(speed=None))), response(4, feed(record(speed=None)))])
+    published = publish_changes_only(spark, folder, output).select("revision", "change_type", "response_id")
+    assert_same_rows(published, [(1, "new", 1), (2, "revised", 3)])
+
+
 def test_the_pipeline_picks_up_a_late_answer_without_repeating_earlier_rows(spark, data, output):
     folder = data(feed_runs=[run(1), run(2, at(days=1))], feed_responses=[response(1, feed(record("first")))])
     (first,) = feed_to_table(spark, folder, StreamSettings(output)).collect()
