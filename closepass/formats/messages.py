@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closepass.functions.columns import ColumnOrName, evaluated_once
 from closepass.functions.json_values import FAULT, STRICT_JSON, decimal_text, is_json_object, utf8_text
+from closepass.operators.copies import drop_copies
 from closepass.schemas import MEASURES, POSITION, QUOTED_MEASURES, RECORD_FIELDS, RECORD_TYPES
 
 # The keys of the labelled shape. The diameter is an object with the keys of DIAMETER_BOUNDS.
@@ -107,7 +108,7 @@ def once_per_message(deliveries: DataFrame) -> DataFrame:
     Apply it after parsing, so that fields are shuffled instead of raw values. On a stream the state holds
     the two numbers of each position and nothing else.
     """
-    return deliveries.dropDuplicates(list(POSITION))
+    return drop_copies(deliveries, POSITION)
 
 
 def json_message(*columns: ColumnOrName) -> Column:
