@@ -1,9 +1,9 @@
 """What the operators share on the DataFrame side: reading a corpus, its words and lines, and saved steps."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closepass.session import using_settings
+from closepass.session import shuffle_partitions, using_settings
 from closepass.sources.dataset import table_path
 from closepass.sources.scratch import materialize
 
@@ -54,6 +54,17 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.drop(*set(results.columns) - {"doc_id"}).join(results, "doc_id", "left")
 
 
+def first_of_each_id(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``: that with the longest text. After a join on the id, this needs no further shuffle."""
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text"))
+    return docs.select(F.struct("*").alias("row"), number.alias("number")).where("number = 1").select("row.*")
+
+
+def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:
+    """Enough buckets to bound the records in each, and to give every task one."""
+    return max(shuffle_partitions(spark), records // per_bucket + 1)
+
+
 def save_step(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder, where a lost executor cannot take it away."""
     with using_settings(rows.sparkSession, FREE_SHUFFLE_FILES):

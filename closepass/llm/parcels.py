@@ -13,10 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
 
 from closepass.llm.arrays import runs, stable_order
-from closepass.session import shuffle_partitions
 
 PARCELS = "bucket long, parcel binary"
 CROWD = 16
@@ -25,25 +23,26 @@ CROWD = 16
 KEY_FIELDS = [("tag", "u4"), ("crowded", "?")]
 
 
-def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:
-    return max(shuffle_partitions(spark), records // per_bucket + 1)
-
-
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(buckets) >> 32).view(np.int64)
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel per bucket. Its bytes are stored plane by plane, so that the unused high ones cost nothing."""
+    """One parcel for each of the records' buckets."""
     order = stable_order(buckets)
     starts, sizes = runs(buckets[order])
-    rows = records.view(np.uint8).reshape(-1, records.itemsize)
+    pieces = (records.take(order[start : start + size]) for start, size in zip(starts, sizes))
+    return pack_pieces(pieces, buckets[order[starts]])
+
+
+def pack_pieces(pieces: Iterable[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
+    """One parcel per array. Its bytes are stored plane by plane, so that the unused high ones cost nothing."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(rows.take(order[at : at + size], axis=0).T.tobytes()) for at, size in zip(starts, sizes)]
-    return pa.record_batch({"bucket": buckets[order[starts]], "parcel": pa.array(parcels, pa.binary())})
+    parcels = [compress(piece.view(np.uint8).reshape(-1, piece.itemsize).T.tobytes()) for piece in pieces]
+    return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
 
 
-def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
+def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(parcel), np.uint8) for parcel in parcels["parcel"].to_pylist()]
     rows = np.concatenate([plane.reshape(layout.itemsize, -1).T.ravel() for plane in planes])
@@ -67,7 +66,7 @@ def shared_keys(records: np.ndarray) -> np.ndarray:
     """The records of a bucket that are not alone with their key, in order of their tags."""
     order = stable_order(records["tag"])
     _, sizes = runs(records["tag"][order])
-    return records[order[np.repeat(sizes > 1, sizes) | records["crowded"][order]]]
+    return records.take(order[np.repeat(sizes > 1, sizes) | records["crowded"][order]])
 
 
 def in_crowd(records: np.ndarray) -> np.ndarray:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm import byte_bpe
+from closepass.llm import byte_bpe, language_model, vector_search
 from closepass.llm.corpus import read_corpus, save_step
+from closepass.llm.line_dedup import remove_repeated_lines
+from closepass.llm.mixing import mix_sources
 from closepass.llm.quality import apply_quality_rules
 from closepass.llm.secret_scan import find_secrets
 from closepass.llm.simhash import simhash_groups
+from closepass.llm.suffix_dedup import remove_repeated_substrings
 from closepass.llm.warc import read_warc, write_warc
 from closepass.operators.joins import salted_join
 from closepass.sources.scratch import scratch_folder
@@ -37,6 +40,30 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the lines that repeat or closely match an earlier line."""
+    return remove_repeated_lines(read_corpus(spark, data_dir)).select(
+        "doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by weights of 1, 2 and 3 in turn, and say how many words of each document the mix takes."""
+    mixture = mix_sources(read_corpus(spark, data_dir))
+    taken = mixture.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    return (
+        mixture.documents.join(F.broadcast(mixture.sources), "source_no")
+        .join(taken, "doc_id", "left")
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Find the ten other vectors of highest inner product for each vector whose id ``query_every`` divides."""
+    vectors = save_step(vector_search.quantize(read_corpus(spark, data_dir, "embeddings")))
+    return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and say whether it is kept once its source's boilerplate is gone."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -49,6 +76,35 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how much of each document repeats 50 or more bytes of an earlier one, with a digest of what is left."""
+    return remove_repeated_substrings(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on nine tenths of the documents, and score them all."""
+    docs = read_corpus(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    vocabulary = language_model.count_vocabulary(docs.where(~held_out))
+    encoded = language_model.encode_texts(docs, vocabulary)
+    model = language_model.train(encoded.where(~held_out), vocabulary)
+    return language_model.score(encoded, vocabulary, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode each document and decode its ids again, with digests of both."""
     encoded = byte_bpe.encode(read_corpus(spark, data_dir), vocabulary, offsets=False, packed=True)

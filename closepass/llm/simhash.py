@@ -15,11 +15,11 @@ from itertools import batched, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from closepass.llm.corpus import save_step, texts_of
+from closepass.llm.corpus import first_of_each_id, save_step, texts_of
 from closepass.operators.components import connected_components
 from closepass.operators.joins import salted_join
 
@@ -54,9 +54,7 @@ def simhash_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep one row of each component, with all its columns: that with the smallest id. Rows without an id go."""
     leaders = simhash_groups(docs, shingle_words, radius).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(leaders, "doc_id", "left_semi")
-    copy_number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.select(F.struct("*").alias("row"), copy_number.alias("copy")).where("copy = 1").select("row.*")
+    return first_of_each_id(docs.join(leaders, "doc_id", "left_semi"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
