@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closepass.sources.dataset import small_frame
+
 MAX_BROADCAST_ROWS = 500_000
+MAX_PUSHED_VALUES = 500
 
 # Keys beyond the most crowded ones hold under 1/10,000 of the rows each, and are joined without salt.
 _MAX_SALTED_KEYS = 10_000
@@ -28,25 +31,41 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows that may match ``wanted`` in a column. If its values are few, the scan skips files and row groups."""
+    values = [row[0] for row in wanted.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= MAX_PUSHED_VALUES else rows
+
+
+def without_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The rows whose unique id is not yet ``known``. If they are few, nothing but ids is shuffled to find them."""
+    if known.isEmpty():
+        return rows
+    return rows.join(broadcast_if_small(rows.select(column).join(known, column, "left_anti")), column, "left_semi")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = 100_000
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads the crowded keys of ``left`` over many tasks.
 
-    Only the rows of ``right`` that have such a key are replicated. The keys of ``left`` are read a second
-    time to count them, so it should be cheap to compute or materialized.
+    Only the rows of ``right`` that have such a key are replicated, and without any this is a plain join. The keys
+    of ``left`` are counted at once, so it should be cheap to compute or materialized.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the replicated rows of the right side")
     key_hash = F.xxhash64(*keys)
-    crowded = F.broadcast(
+    found = (
         left.groupBy(key_hash.alias("_key"))
         .count()
         .where(F.col("count") > rows_per_task)
         .orderBy(F.desc("count"), "_key")
-        .limit(_MAX_SALTED_KEYS)
-        .select("_key", F.least(F.ceil(F.col("count") / rows_per_task), F.lit(_MAX_SALTS)).alias("_salts"))
+        .take(_MAX_SALTED_KEYS)
     )
+    if not found:
+        return left.join(right, list(keys), how)
+    counts = [min(-(-count // rows_per_task), _MAX_SALTS) for _, count in found]
+    crowded = F.broadcast(small_frame(left.sparkSession, _key=[key for key, _ in found], _salts=counts))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side, salt):
