@@ -12,6 +12,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A step whose result is in the shared folder is never computed again, so its shuffle files can go at once.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For steps that work on little at a time: buffers of this size are reused instead of being mapped afresh.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1000k"}
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -50,8 +53,11 @@ def let(value: Column, body) -> Column:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add results that have at most one row per ``doc_id``, replacing columns of the same names."""
-    return docs.drop(*set(results.columns) - {"doc_id"}).join(results, "doc_id", "left")
+    """Add narrow results that have at most one row per ``doc_id``, replacing columns of the same names.
+
+    Each partition of the results is hashed, so that the texts stream past it without being sorted.
+    """
+    return docs.drop(*set(results.columns) - {"doc_id"}).join(results.hint("shuffle_hash"), "doc_id", "left")
 
 
 def first_of_each_id(docs: DataFrame) -> DataFrame:

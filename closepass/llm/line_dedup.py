@@ -1,36 +1,46 @@
 """Removing lines that repeat an earlier line of the corpus, by an exact set-similarity join on their words.
 
-1. Identical lines collapse into their first occurrence.
-2. All words are counted, which orders each line's words by rarity.
-3. The prefix, length and positional filters of :mod:`line_signatures` leave few candidate pairs.
-4. Each candidate's Jaccard similarity is verified on the words themselves.
+1. All words are counted, which orders each line's words by rarity, and identical lines collapse into the first.
+2. The prefix, length and positional filters of :mod:`line_signatures` leave few candidate pairs.
+3. Each candidate's Jaccard similarity is verified on the words themselves.
 
 Lines that crowd under one signature, such as thousands of near copies, are not paired with each other at once.
-Each is first tried against the earliest few, and only those still unmatched against all that precede them.
+Each is first tried against its likeliest match, and only those still unmatched against all that precede them.
 """
 
+import operator
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import batched
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closepass.llm import parcels
-from closepass.llm.arrays import by_bytes, flat_bytes, runs, spread
-from closepass.llm.corpus import WORD, attach, bucket_count, lines_of, save_step, texts_of, without_lines, words_of
-from closepass.llm.line_signatures import LINES_AT_ONCE, POSTING, frequency_levels, may_match, postings, word_hashes
+from closepass.llm.arrays import run_starts, runs, spread
+from closepass.llm.corpus import (
+    SMALL_BATCHES,
+    attach,
+    bucket_count,
+    let,
+    lines_of,
+    save_step,
+    texts_of,
+    without_lines,
+    words_of,
+)
+from closepass.llm.line_census import distinct_lines, take_census
+from closepass.llm.line_signatures import POSTING, may_match, postings
 from closepass.operators.joins import salted_join
+from closepass.session import using_settings
 
-_BYTES_AT_ONCE = 2**19
-_EARLIEST_TRIED = 2
-_COUNTER_SLICES = 256
-_COUNTER = np.dtype([("count", "i8")])
+_PLACE = ["doc_id", "number"]
+_BITMAP = [f"bits_{n}" for n in range(4)]
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 21) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20) -> DataFrame:
     """Every row with its repeated lines taken out of ``text``, and their numbers from 0 in ``removed_lines``.
 
     Lines are split at line feeds and ordered by ``doc_id`` and number. A line goes if the set of its words has a
@@ -43,7 +53,10 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("The threshold must be above 0.5 and at most 1")
-    removed = repeated_lines(docs, Fraction(threshold).limit_denominator(10_000), counter_bits)
+    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    with using_settings(docs.sparkSession, SMALL_BATCHES):
+        repeats = _repeated_lines(texts, Fraction(threshold).limit_denominator(10_000), counter_bits)
+    removed = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     return attach(docs, removed).withColumns(
         {
             "text": without_lines(F.col("text"), F.col("removed_lines")),
@@ -52,148 +65,133 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     )
 
 
-def repeated_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
-    """``doc_id`` and ``removed_lines`` of the documents that lose a line."""
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    lines = save_step(
-        texts.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("number", "text"))
-        .where(F.col("text").rlike(WORD))
-        .select("doc_id", "number", F.xxhash64("text").alias("line"), F.hash("text").alias("check"))
-    )
-    # One decimal keeps the order of places and, unlike a struct, lets Spark aggregate by hashing.
-    place = (F.col("doc_id").cast("decimal(19, 0)") * F.lit(2**31).cast("decimal(10, 0)") + F.col("number")).alias("place")
-    firsts = save_step(
-        lines.groupBy("line", "check").agg(
-            F.min(place).alias("place"), F.min("doc_id").alias("doc_id"), F.min_by("number", place).alias("number"),
-            F.count("*").alias("copies"),
+def _repeated_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+    """The places of the lines that equal or match an earlier one."""
+    census = take_census(texts, counter_bits)
+    found = save_step(_candidates(texts, census.word_levels, census.words, threshold))
+    wanted = found.select(F.explode(F.array_compact(F.array("line", "other"))).alias("line")).distinct()
+    firsts = census.lines.where("NOT is_copy").join(wanted.hint("shuffle_hash"), "line", "left_semi")
+    lines = save_step(_with_text(firsts, texts))
+
+    crowds = save_step(_crowded_postings(found.where("other IS NULL"), lines))
+    by_age = F.row_number().over(Window.partitionBy("signature", "size").orderBy(*_PLACE))
+    earliest_by_size = crowds.withColumn("rank", by_age).where("rank = 1").drop("rank")
+    likeliest = (
+        _filtered_pairs(crowds, earliest_by_size, threshold).groupBy("line").agg(
+            F.min_by("other", "distance").alias("other")
         )
     )
-    similar = _with_earlier_match(texts, firsts.drop("copies"), threshold, counter_bits)
-    going = (
-        firsts.join(similar.withColumn("is_similar", F.lit(True)), "place", "left")
-        .where("copies > 1 OR is_similar")
-        .select("line", "check", F.col("place").alias("first_place"), "is_similar")
-    )
-    return (
-        salted_join(lines, going, ["line", "check"])
-        .where(F.col("is_similar") | (place > F.col("first_place")))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
-    )
-
-
-def word_frequency_levels(texts: DataFrame, counter_bits: int) -> np.ndarray:
-    """How frequent the words of each hashed counter are, over all texts."""
-    size = max(2**counter_bits, _COUNTER_SLICES)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for text in _joined_texts(batches):
-            np.add.at(counts, word_hashes(text)[1].view(np.int64) & (size - 1), 1)
-        if counts.any():
-            yield parcels.pack_pieces(np.split(counts.view(_COUNTER), _COUNTER_SLICES), np.arange(_COUNTER_SLICES))
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial_counts = (parcels.unpack(batch, _COUNTER)["count"] for batch in by_bytes(batches, _BYTES_AT_ONCE, "parcel"))
-        counts = sum(some.reshape(-1, size // _COUNTER_SLICES).sum(axis=0) for some in partial_counts)
-        yield pa.record_batch({"bucket": [key[0].as_py()], "levels": [frequency_levels(counts).tobytes()]})
-
-    counted = _ended_texts(texts).mapInArrow(count, parcels.PARCELS)
-    slices = sorted(counted.groupBy("bucket").applyInArrow(add_up, "bucket long, levels binary").collect())
-    return np.frombuffer(b"".join(row.levels for row in slices) or bytes(size), np.uint8)
-
-
-def _with_earlier_match(texts: DataFrame, firsts: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
-    """The ``place`` of every distinct line that matches an earlier one."""
-    found = save_step(_candidates(texts, threshold, counter_bits))
-    wanted = found.select(F.explode(F.array_compact(F.array("line", "other"))).alias("line")).distinct()
-    sets = save_step(_word_sets(texts, firsts.join(wanted, "line", "left_semi")))
-    places = sets.select("line", "place")
-
-    pairs = (
-        found.where("other IS NOT NULL")
-        .join(places, "line")
-        .join(places.toDF("other", "other_place"), "other")
-        .select(F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("earlier"))
+    matched = save_step(_verified(found.select("line", "other").dropna().union(likeliest), lines, threshold))
+    unmatched = crowds.join(matched, _PLACE, "left_anti")
+    remaining = _filtered_pairs(unmatched, crowds, threshold).drop("distance").distinct()
+    return census.lines.where("is_copy").select(*_PLACE).union(matched).union(
+        save_step(_verified(remaining, lines, threshold))
     )
-    crowds = save_step(found.where("other IS NULL").join(places, "line").select("signature", "place", "size", "misses"))
-    rank = F.row_number().over(Window.partitionBy("signature").orderBy("place"))
-    earliest = crowds.withColumn("rank", rank).where(F.col("rank") <= _EARLIEST_TRIED).drop("rank")
-    matched = save_step(_verified(pairs.union(_filtered_pairs(crowds, earliest, threshold)), sets, threshold))
-    unmatched = crowds.join(matched, "place", "left_anti")
-    return matched.union(save_step(_verified(_filtered_pairs(unmatched, crowds, threshold), sets, threshold)))
 
 
-def _candidates(texts: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+def _candidates(texts: DataFrame, word_levels: np.ndarray, words: int, threshold: Fraction) -> DataFrame:
     """Pairs ``(line, other)`` that pass all filters, and the postings of crowded signatures, without an ``other``."""
-    spark = texts.sparkSession
-    levels = word_frequency_levels(texts, counter_bits)
-    words = int((np.exp2(np.arange(256) / 4) - 1) @ np.bincount(levels, minlength=256))
-    buckets = bucket_count(spark, words, per_bucket=2**20)
-    shared_levels = spark.sparkContext.broadcast(levels)
+    buckets = bucket_count(texts.sparkSession, words, per_bucket=2**20)
+    levels = texts.sparkSession.sparkContext.broadcast(word_levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = (lines for text in _joined_texts(batches) for lines in batched(dict.fromkeys(text.split(b"\n")), LINES_AT_ONCE))
-        return parcels.deal((some for lines in groups for some in postings(lines, shared_levels.value, threshold)), buckets)
+        signed = (some for lines in distinct_lines(batches) for some in postings(lines, levels.value, threshold))
+        return parcels.deal(signed, buckets)
 
     def pair_up(bucket: pa.Table) -> pa.Table:
         return _pairs_and_crowds(parcels.shared_keys(parcels.unpack(bucket, POSTING)), threshold)
 
-    signed = _ended_texts(texts).mapInArrow(sign, parcels.PARCELS)
+    sent = texts.select("text").mapInArrow(sign, parcels.PARCELS)
     layout = "line long, other long, signature long, size long, misses long"
-    return signed.groupBy("bucket").applyInArrow(pair_up, layout).distinct()
+    return sent.groupBy("bucket").applyInArrow(pair_up, layout).distinct()
 
 
 def _pairs_and_crowds(shared: np.ndarray, threshold: Fraction) -> pa.Table:
+    # Several tasks may have signed the same line. One posting stays, a salted one if there is any.
+    shared = shared.take(np.lexsort((~shared["crowded"], shared["line"], shared["tag"])))
+    shared = shared.take(np.union1d(run_starts(shared["tag"]), run_starts(shared["line"])))
     is_crowded = parcels.in_crowd(shared)
     crowded, few = shared[is_crowded], shared[~is_crowded]
+
     one, steps_back = spread(spread(runs(few["tag"])[1])[1])
     other = one - steps_back - 1
     lines, sizes, misses = (few[name].astype(np.int64) for name in ("line", "size", "misses"))
-    passes = (lines[one] != lines[other]) & may_match(threshold, sizes[one], misses[one], sizes[other], misses[other])
-    ends = np.sort([lines[one[passes]], lines[other[passes]]], axis=0)
-    pairs = pa.table(list(ends), ["line", "other"]).group_by(["line", "other"], use_threads=False).aggregate([])
+    passes = may_match(threshold, sizes[one], misses[one], sizes[other], misses[other])
+    pairs = pa.table({"line": lines[one[passes]], "other": lines[other[passes]]})
     columns = [crowded[name].astype(np.int64) for name in ("line", "tag", "size", "misses")]
-    return pa.concat_tables([pairs, pa.table(columns, ["line", "signature", "size", "misses"])], promote_options="default")
+    crowds = pa.table(columns, ["line", "signature", "size", "misses"])
+    return pa.concat_tables([pairs, crowds], promote_options="default")
 
 
-def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line``, ``place`` and the distinct ``words`` of the wanted first occurrences."""
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "place", "number")).alias("wanted"))
-    split = texts.join(by_document, "doc_id").select("wanted", lines_of(F.col("text")).alias("lines"))
-    with_text = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line.number)))
+def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``line``, place and ``text`` of these lines."""
+    by_document = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+    with_text = let(
+        lines_of(F.col("text")), lambda own: F.transform("wanted", lambda n: n.withField("text", F.get(own, n.number)))
+    )
     return (
-        split.select(F.inline(with_text))
+        texts.join(by_document.hint("shuffle_hash"), "doc_id")
+        .select("doc_id", F.inline(with_text))
         .where(F.xxhash64("text") == F.col("line"))
-        .select("line", "place", F.array_distinct(words_of(F.col("text"))).alias("words"))
     )
 
 
-def _filtered_pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(place, earlier)`` for the postings that share a signature and pass the length and positional filters."""
-    earlier = earlier.toDF("signature", "earlier", "earlier_size", "earlier_misses")
-    passes = may_match(threshold, *map(F.col, ("size", "misses", "earlier_size", "earlier_misses")))
-    return salted_join(later, earlier, ["signature"]).where(passes).where("earlier < place").select("place", "earlier")
+def _crowded_postings(crowded: DataFrame, lines: DataFrame) -> DataFrame:
+    """The postings with their line's place and a bitmap, in which each of its distinct words flips one bit."""
+
+    def bitmap(hashes: Column) -> Column:
+        def part(number):
+            own = F.filter(hashes, lambda hashed: F.pmod(F.shiftright(hashed, 6), F.lit(len(_BITMAP))) == number)
+            zero = F.lit(0).cast("long")
+            return F.aggregate(
+                own, zero, lambda bits, hashed: bits.bitwiseXOR(F.call_function("shiftleft", zero + 1, hashed))
+            )
+
+        return F.array(F.struct(*(part(number).alias(name) for number, name in enumerate(_BITMAP))))
+
+    word_hashes = F.transform(F.array_distinct(words_of(F.col("text"))), lambda word: F.hash(word))
+    return (
+        crowded.groupBy("line")
+        .agg(F.collect_list(F.struct("signature", "size", "misses")).alias("postings"))
+        .join(lines, "line")
+        .select("line", *_PLACE, "postings", F.inline(let(word_hashes, bitmap)))
+        .select("line", *_PLACE, *_BITMAP, F.inline("postings"))
+    )
+
 
+def _filtered_pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(line, other, distance)`` for postings that share a signature and pass the length and positional filters.
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct later places of those pairs whose words are similar enough."""
+    The distance of their bitmaps is at most the number of words that only one of them has, which filters further.
+    """
     above, below = threshold.as_integer_ratio()
-    overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    sizes = F.size("words").cast("long") + F.size("earlier_words")
+    others = earlier.select("signature", F.struct("*").alias("other"))
+    distance = reduce(operator.add, (F.bit_count(F.col(part).bitwiseXOR(F.col("other")[part])) for part in _BITMAP))
     return (
-        pairs.distinct()
-        .join(sets.select("place", "words"), "place")
-        .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
-        .where(overlap * (above + below) >= sizes * above)
-        .select("place")
-        .distinct()
+        salted_join(later, others, ["signature"])
+        .where(F.struct(*_PLACE) > F.struct("other.doc_id", "other.number"))
+        .where(may_match(threshold, *map(F.col, ("size", "misses", "other.size", "other.misses"))))
+        .where(distance * (below + above) <= (F.col("size") + F.col("other.size")) * (below - above))
+        .select("line", F.col("other.line").alias("other"), distance.alias("distance"))
     )
 
 
-def _ended_texts(texts: DataFrame) -> DataFrame:
-    return texts.select(F.concat("text", F.lit("\n")).alias("text"))
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The later place of every pair whose words are similar enough."""
+    above, below = threshold.as_integer_ratio()
+
+    def is_similar(one: bytes, other: bytes) -> bool:
+        words, other_words = set(one.split()), set(other.split())
+        return len(words & other_words) * (above + below) >= (len(words) + len(other_words)) * above
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = map(is_similar, batch["one"].to_pylist(), batch["other"].to_pylist())
+            yield batch.select(["place"]).filter(pa.array(verdicts, pa.bool_()))
 
-def _joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-    return (flat_bytes(batch["text"])[0].tobytes() for batch in by_bytes(batches, _BYTES_AT_ONCE))
+    sides = lines.select("line", F.struct(*_PLACE).alias("place"), F.col("text").cast("binary"))
+    both = pairs.join(sides, "line").join(sides.toDF("other", "other_place", "other_text"), "other")
+    compared = both.where("place != other_place").selectExpr(
+        "greatest(place, other_place) AS place", "text AS one", "other_text AS other"
+    )
+    return compared.mapInArrow(verify, compared.select("place").schema).select("place.*")

@@ -33,10 +33,16 @@ def may_match(threshold: Fraction, size, misses, other_size, other_misses):
     above, below = threshold.as_integer_ratio()
     needed = above * (size + other_size)
     lengths_fit = (size * below >= other_size * above) & (other_size * below >= size * above)
-    enough_left = ((size - misses) * (above + below) >= needed) & ((other_size - other_misses) * (above + below) >= needed)
+    enough_left = ((size - misses) * (above + below) >= needed) & (
+        (other_size - other_misses) * (above + below) >= needed
+    )
     return lengths_fit & enough_left
 
 
+def line_hashes(lines: Sequence[bytes]) -> np.ndarray:
+    return np.array([xxh64_intdigest(line, _SPARK_SEED) for line in lines], np.uint64).view(np.int64)
+
+
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its hash. Words are read eight bytes at a time."""
     padded = np.frombuffer(text + b" " * 8, np.uint8)
@@ -61,7 +67,9 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return (4 * np.log2(counts + 1.0)).astype(np.uint8)
 
 
-def postings(lines: Sequence[bytes], levels: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def postings(
+    lines: Sequence[bytes], levels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures and their postings for at most ``LINES_AT_ONCE`` lines.
 
     Both lines of a match must use the same classes. Their number follows the *scale* of the shorter line, which
@@ -69,12 +77,11 @@ def postings(lines: Sequence[bytes], levels: np.ndarray, threshold: Fraction) ->
     could match a line of that.
     """
     words, sizes = _words_by_rarity(lines, levels)
-    line_hashes = np.array([xxh64_intdigest(line, _SPARK_SEED) for line in lines], np.uint64).view(np.int64)
-    firsts = offsets_of(sizes)[:-1]
+    names, firsts = line_hashes(lines), offsets_of(sizes)[:-1]
 
     def posted(signatures, owners, misses):
         records = np.zeros(len(owners), POSTING)
-        records["line"], records["size"], records["misses"] = line_hashes[owners], sizes[owners], misses
+        records["line"], records["size"], records["misses"] = names[owners], sizes[owners], misses
         return scramble(signatures), records
 
     single = np.flatnonzero(sizes == 1)
@@ -86,7 +93,9 @@ def postings(lines: Sequence[bytes], levels: np.ndarray, threshold: Fraction) ->
     own, lower = np.flatnonzero(sizes > 1), np.flatnonzero((sizes > 1) & (shortest < own_scale))
     signers, scales = np.concatenate([own, lower]), np.concatenate([own_scale[own], own_scale[lower] // 2])
     overlap = -(-(sizes[signers] + np.maximum(shortest[signers], scales)) * above // (above + below))
-    signatures, owners, misses = _prefix_pairs(words, firsts[signers], sizes[signers] - overlap, np.maximum(scales // 4, 1))
+    signatures, owners, misses = _prefix_pairs(
+        words, firsts[signers], sizes[signers] - overlap, np.maximum(scales // 2, 1)
+    )
     yield posted(signatures + scales[owners].view(np.uint64), signers[owners], misses)
 
 
