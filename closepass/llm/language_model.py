@@ -83,7 +83,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def train(
-    encoded: DataFrame, vocabulary: Vocabulary, states: int = 8, iterations: int = 4, segment_tokens: int = 512, seed: int = 0
+    encoded: DataFrame,
+    vocabulary: Vocabulary,
+    states: int = 8,
+    iterations: int = 4,
+    segment_tokens: int = 512,
+    seed: int = 0,
 ) -> HiddenMarkovModel:
     """Baum-Welch over all tokens of all encoded rows. Without rows, the model gives the smoothed frequencies.
 
@@ -113,7 +118,9 @@ def expected_counts(encoded: DataFrame, model: HiddenMarkovModel, segment_tokens
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, *counts[rows].T.copy()], ["row", *states])
 
-    partial_counts = encoded.select("symbols").mapInArrow(count, ", ".join(["row long", *(f"{s} double" for s in states)]))
+    partial_counts = encoded.select("symbols").mapInArrow(
+        count, ", ".join(["row long", *(f"{s} double" for s in states)])
+    )
     sums = partial_counts.groupBy("row").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
     counts = np.zeros(shape)
     counts[sums["row"].to_numpy()] = np.column_stack([sums[state].to_numpy() for state in states])

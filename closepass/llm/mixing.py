@@ -89,7 +89,9 @@ def mix_sources(
     slices = [math.isqrt(row.documents) for row in found]
     columns = [pa.array(names, pa.string()), range(len(found)), words, list(map(float, targets)), slices]
     layout = "source string, source_no int, source_size long, target double, slices long"
-    sources = spark.createDataFrame(pa.table(columns, ["source", "source_no", "source_size", "target", "slices"]), layout)
+    sources = spark.createDataFrame(
+        pa.table(columns, ["source", "source_no", "source_size", "target", "slices"]), layout
+    )
 
     numbered = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"]))
     quotas = [_quota(target, size, block_words) for target, size in zip(targets, words)]
@@ -123,8 +125,12 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Its text holds exactly those words. Stretches that do not follow each other are parted by a line feed.
     """
     pieces = F.sort_array(F.collect_list(F.struct("first_word", (F.col("first_word") + F.col("n_words")).alias("end"))))
-    starts, ends = F.array_except(pieces["first_word"], pieces["end"]), F.array_except(pieces["end"], pieces["first_word"])
-    stretches = mixture.pieces.groupBy("doc_id", "epoch").agg(F.arrays_zip(starts.alias("first_word"), ends.alias("end")).alias("all"))
+    starts, ends = F.array_except(pieces["first_word"], pieces["end"]), F.array_except(
+        pieces["end"], pieces["first_word"]
+    )
+    stretches = mixture.pieces.groupBy("doc_id", "epoch").agg(
+        F.arrays_zip(starts.alias("first_word"), ends.alias("end")).alias("all")
+    )
     stretches = stretches.select("doc_id", "epoch", F.inline("all")).toDF("doc_id", "epoch", "first_word", "end")
     rows = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("others"))
     taken = _with_taken_texts(rows, stretches.withColumn("n_words", F.col("end") - F.col("first_word")).drop("end"))

@@ -77,7 +77,9 @@ def tile_pairs(distinct: DataFrame, radius: int, tile_rows: int, cell_rows: int)
     A crowded cell has many tiles per population count, and their pairs spread over the tasks.
     """
     width = min((distinct.count() // cell_rows).bit_length(), 63 // (radius + 1))
-    fields = [F.shiftright("fingerprint", n * width).bitwiseAND(2**width - 1) for n in range(radius + 1 if width else 1)]
+    fields = [
+        F.shiftright("fingerprint", n * width).bitwiseAND(2**width - 1) for n in range(radius + 1 if width else 1)
+    ]
     placed = distinct.select(
         "fingerprint", F.bit_count("fingerprint").alias("ones"), F.posexplode(F.array(*fields)).alias(*_CELL)
     )

@@ -49,7 +49,9 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, page_entries: int =
     return save_step(once.groupBy("shard").applyInArrow(build, f"{ENTRIES}, shard long"))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = True, block_rows: int = 8192) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = True, block_rows: int = 8192
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` highest inner products of each query.
 
     Queries are rows of ``vec_id`` and ``vector``, and those with one id are one query. Ties go to the smaller id, a
@@ -74,6 +76,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, skip_own: bool = T
     shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, asked.count() // block_rows + 1
     visits = asked.withColumns({"shard": each_of(shards), "block": F.pmod(F.xxhash64("query_id"), F.lit(blocks))})
     trees = index.withColumn("block", each_of(blocks)).groupBy("shard", "block")
-    best = trees.cogroup(visits.groupBy("shard", "block")).applyInArrow(search_tree, "query_id long, vec_id long, score long")
+    best = trees.cogroup(visits.groupBy("shard", "block")).applyInArrow(
+        search_tree, "query_id long, vec_id long, score long"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

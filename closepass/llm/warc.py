@@ -128,7 +128,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     )
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
     repeats = salted_join(digests, originals, ["digest"]).where("page_id > original")
-    return repeats.groupBy("page_id").agg(F.min(F.struct(F.col("original").alias("page_id"), "digest")).alias("original"))
+    return repeats.groupBy("page_id").agg(
+        F.min(F.struct(F.col("original").alias("page_id"), "digest")).alias("original")
+    )
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

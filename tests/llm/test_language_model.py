@@ -20,7 +20,9 @@ def tokens(text):
 
 def random_model(symbols, states=3):
     random_rows = np.random.default_rng(3).dirichlet
-    return HiddenMarkovModel(random_rows([1] * states), random_rows([1] * states, states), random_rows([1] * symbols, states).T)
+    return HiddenMarkovModel(
+        random_rows([1] * states), random_rows([1] * states, states), random_rows([1] * symbols, states).T
+    )
 
 
 def test_base_scores_are_exact_and_the_model_beats_them_on_held_out_texts(spark, corpus_dir, corpus_texts):
@@ -45,7 +47,9 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     for sequence in sequences:
         paths = list(product(range(3), repeat=len(sequence)))
         chances = [
-            model.initial[path[0]] * model.emissions[sequence, path].prod() * math.prod(model.transitions[move] for move in pairwise(path))
+            model.initial[path[0]] * model.emissions[sequence, path].prod() * math.prod(
+                model.transitions[move] for move in pairwise(path)
+            )
             for path in paths
         ]
         likelihoods.append(math.log10(sum(chances)))
@@ -67,13 +71,19 @@ def test_counts_and_scores_over_partitions_equal_those_of_one_process(spark):
     numbers = {token.decode(): n for n, token in enumerate(vocabulary.frequent.to_pylist())}
     symbols = np.array([numbers.get(token, 10) for text in texts for token in tokens(text)])
     lengths = np.array([len(tokens(text)) for text in texts])
-    assert language_model.expected_counts(encoded, model, 10**6) == pytest.approx(2 * model.expected_counts(symbols, lengths))
+    assert language_model.expected_counts(encoded, model, 10**6) == pytest.approx(
+        2 * model.expected_counts(symbols, lengths)
+    )
 
     rare = Counter(token for text in texts * 2 for token in tokens(text) if token not in numbers)
-    shares = {token: math.log10((count + 0.1) / (rare.total() + 0.1 * (len(rare) + 1))) for token, count in rare.items()}
+    shares = {
+        token: math.log10((count + 0.1) / (rare.total() + 0.1 * (len(rare) + 1))) for token, count in rare.items()
+    }
     scores = model.log10_likelihoods(symbols, lengths) + [sum(shares.get(t, 0) for t in tokens(text)) for text in texts]
     expected = [(n or None, int(lengths[n]), float(scores[n])) for n in range(len(texts))]
-    assert_same_rows(language_model.score(encoded, vocabulary, model).select("doc_id", "n_known", "score"), expected * 2)
+    assert_same_rows(
+        language_model.score(encoded, vocabulary, model).select("doc_id", "n_known", "score"), expected * 2
+    )
 
 
 @pytest.mark.parametrize("texts", [[], ["never seen"]])

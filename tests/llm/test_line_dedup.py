@@ -69,7 +69,9 @@ def test_the_filters_pass_every_match_and_few_other_pairs(threshold):
         if may_match(threshold, *one[1:], *other[1:])
     }
     sets = [set(words(line)) for line in lines]
-    matches = {(a, b) for a, b in combinations(range(len(lines)), 2) if sets[a] and similar(sets[a], sets[b], threshold)}
+    matches = {
+        (a, b) for a, b in combinations(range(len(lines)), 2) if sets[a] and similar(sets[a], sets[b], threshold)
+    }
     assert matches and matches <= passed and len(passed) < len(lines) ** 2 / 10
 
 
@@ -85,7 +87,9 @@ def test_the_threshold_is_inclusive_and_removed_lines_still_count(spark):
     docs = documents(spark, [before for before, _ in rows.values()], ids=list(rows))
     result = remove_repeated_lines(docs.union(docs))
     assert set(result.columns) == set(docs.columns)
-    assert_same_rows(result.select("doc_id", "text", "line"), [(n, after, "extra") for n, (_, after) in rows.items()] * 2)
+    assert_same_rows(
+        result.select("doc_id", "text", "line"), [(n, after, "extra") for n, (_, after) in rows.items()] * 2
+    )
 
 
 def test_an_empty_table_and_a_useless_threshold(spark):

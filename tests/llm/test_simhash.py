@@ -23,7 +23,9 @@ def components(prints, radius):
         reached = [] if first in least else [first]
         least.setdefault(first, first)
         for row in reached:
-            near = [n for n, other in enumerate(prints) if n not in least and (prints[row] ^ other).bit_count() <= radius]
+            near = [
+                n for n, other in enumerate(prints) if n not in least and (prints[row] ^ other).bit_count() <= radius
+            ]
             least |= dict.fromkeys(near, first)
             reached += near
     return [least[row] for row in range(len(prints))]

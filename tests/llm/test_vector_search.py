@@ -13,12 +13,16 @@ from tests.llm.corpora import sample_table
 
 def brute_force(vectors, query_ids, k):
     for query in query_ids:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], vector)), n) for n, vector in vectors.items() if n != query]
+        scores = [
+            (-sum(a * b for a, b in zip(vectors[query], vector)), n) for n, vector in vectors.items() if n != query
+        ]
         yield from ((query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], start=1))
 
 
 def embeddings(spark, rows):
-    return spark.createDataFrame([(*row, "extra") for row in rows], "vec_id long, embedding array<float>, vector string")
+    return spark.createDataFrame(
+        [(*row, "extra") for row in rows], "vec_id long, embedding array<float>, vector string"
+    )
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
@@ -33,7 +37,9 @@ def test_many_deep_trees_with_ties_and_a_crowded_vector(spark):
     matrix[::3] = [4, 4, 4]
     matrix[7] = 0
     vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(900), "vector": matrix.tolist()}))
-    found = search(build_index(vectors, shard_rows=200, page_entries=4), vectors.where("vec_id % 7 = 0"), 5, block_rows=50)
+    found = search(
+        build_index(vectors, shard_rows=200, page_entries=4), vectors.where("vec_id % 7 = 0"), 5, block_rows=50
+    )
     assert_same_rows(found, brute_force(dict(enumerate(matrix.tolist())), range(0, 900, 7), 5))
 
 

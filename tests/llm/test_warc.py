@@ -15,7 +15,8 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, sample_table
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n4;note=1\r\nWARC\r\nA\r\n\xff\r\n0\r\n\r\n\0!\r\n0\r\nA: b\r\n\r\n"
+BODY = b"4;note=1\r\nWARC\r\nA\r\n\xff\r\n0\r\n\r\n\0!\r\n0\r\nA: b\r\n\r\n"
+MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n" + BODY
 PAYLOAD = b"WARC\xff\r\n0\r\n\r\n\0!"
 
 
@@ -74,7 +75,9 @@ def test_no_pages_make_no_records(spark, tmp_path):
     assert warc_round_trip(spark, data_folder(tmp_path, pages=PAGES.empty_table())).count() == 0
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"3\r\nabcd\r\n0\r\n\r\n", b"x\r\n", b"ffffffffffffffffff\r\na"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nabc\r\n", b"3\r\nabcd\r\n0\r\n\r\n", b"x\r\n", b"ffffffffffffffffff\r\na"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(FormatError):
         unchunked(body)
