@@ -13,9 +13,6 @@ from closepass.sources.tables import Output
 
 _AXES = dict(zip(("size_z", "speed_z", "distance_z"), LOG_PROFILE))
 
-_CELLS_PER_DEVIATION = 10
-_MIN_CELLS_PER_CLUSTER = 50
-
 
 def approach_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = 6, seed: int = 0
@@ -54,21 +51,12 @@ def _scaling(points: DataFrame) -> DataFrame:
 
 
 def _fit_centres(scaled: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Weighted k-means on the centres of mass of small cells, so that iterations do not reread the data."""
-
-    def pooled(*cell):
-        centre = F.array(*map(F.avg, _AXES)).alias("features")
-        pools = scaled.groupBy(*cell).agg(centre, F.count("*").alias("weight"))
-        return materialize(pools.select("features", "weight"))
-
-    cells = pooled(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES))
-    if cells.count() < clusters * _MIN_CELLS_PER_CLUSTER:
-        # The cells are too coarse for these points, so only equal points are pooled.
-        cells = pooled(*_AXES)
-        if len(few := cells.take(clusters + 1)) <= clusters:
-            return sorted(row.features for row in few) or [[0.0] * len(_AXES)]
+    """k-means on the distinct points, each weighted by its number. Too few points give fewer centres."""
+    points = materialize(scaled.groupBy(*_AXES).agg(F.count("*").alias("weight")))
+    if points.isEmpty():
+        return [[0.0] * len(_AXES)]
     kmeans = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
-    model = kmeans.fit(cells.withColumn("features", array_to_vector(F.col("features"))))
+    model = kmeans.fit(points.withColumn("features", array_to_vector(F.array(*_AXES))))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -34,7 +34,13 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, label: ColumnOrName, terms: Sequence[str], family: str, weight: str | None = None
+        cls,
+        rows: DataFrame,
+        label: ColumnOrName,
+        terms: Sequence[str],
+        family: str,
+        weight: str | None = None,
+        ridge: float = _RIDGE,
     ) -> "LinearModel":
         """Fit ``label`` with the canonical link of ``family``. Without rows, the predictor is always 0."""
         examples = materialize(
@@ -47,7 +53,7 @@ class LinearModel:
         if examples.isEmpty():
             logger.warning("There are no rows to learn from")
             return cls({_INTERCEPT: 0.0})
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3)
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=1e-3)
         fitted = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
         return cls({_INTERCEPT: fitted.intercept, **dict(zip(terms, fitted.coefficients.tolist()))})
 

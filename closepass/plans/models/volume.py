@@ -3,10 +3,10 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closepass.functions.dates import week_start
+from closepass.functions.dates import days_from_to, week_start
 from closepass.plans.analysis.traffic import daily_counts
 from closepass.plans.models.linear import LinearModel
 from closepass.sources.dataset import read_table, small_frame
@@ -16,8 +16,13 @@ from closepass.sources.scratch import materialize
 _YEAR, _LUNAR_MONTH = 365.2425, 29.530588
 _PERIODS = (_YEAR, _YEAR / 2, _LUNAR_MONTH, _LUNAR_MONTH / 2)
 
-# No forecast exceeds the busiest day of the history by more than this factor.
-_MAX_GROWTH = 2
+_WAVES = [f"{wave}(t * {2 * math.pi / period}D)" for period in _PERIODS for wave in ("sin", "cos")]
+
+# A whole week without rows is a missed load. The outage term explains such days, so they do not bend the others.
+_TERMS = [f"t / {_YEAR}D", *_WAVES, "outage"]
+
+# Keeps cycles that a short history cannot tell apart near zero.
+_RIDGE = 2e-3
 
 
 def daily_volume_forecast(
@@ -25,11 +30,12 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Forecast daily approach counts from the trend and cycles before ``first_day``, next to the actuals.
 
-    A day far below its forecast points to a shortfall in ingest. The model is a Poisson regression.
+    A day far below its forecast points to a shortfall in ingest. The model is one regularized Poisson
+    regression over all days of the history, however long that is.
     """
     counts = materialize(daily_counts(read_table(spark, data_dir, "stored_approaches")))
     history = counts.where(F.col("day") < first_day)
-    start, busiest = history.agg(F.min("day"), F.max("approaches")).first()
+    (start,) = history.agg(F.min("day")).first()
     horizon = small_frame(spark, day=[first_day + timedelta(ahead) for ahead in range(days)])
 
     def with_counts(calendar):
@@ -39,21 +45,10 @@ def daily_volume_forecast(
 
     forecast = F.lit(0.0)
     if start:
-        # An empty day counts as 0, but a whole empty week is a missed load and says nothing about the sky.
-        monday = week_start("day")
-        observed = history.select(F.explode(F.sequence(monday, F.date_add(monday, 6))).alias("day")).distinct()
-        training = with_counts(observed.where(F.col("day").between(start, first_day - timedelta(1))))
-        model = LinearModel.fit(training, "actual", _terms((first_day - start).days), "poisson")
-        forecast = F.least(F.exp(model.predictor()), F.lit(float(_MAX_GROWTH * busiest)))
-    return with_counts(horizon).select("day", "actual", forecast.alias("forecast"))
-
-
-def _terms(history_days: int) -> list[str]:
-    """The trend, and the cycles of which the history holds at least one."""
-    waves = [
-        f"{wave}(t * {2 * math.pi / period}D)"
-        for period in _PERIODS
-        if period <= history_days
-        for wave in ("sin", "cos")
-    ]
-    return [f"t / {_YEAR}D", *waves]
+        calendar = spark.range(1).select(
+            F.explode(days_from_to(F.lit(start), F.lit(first_day - timedelta(1)))).alias("day")
+        )
+        is_outage = F.sum("actual").over(Window.partitionBy(week_start("day"))) == 0
+        training = with_counts(calendar).withColumn("outage", is_outage.cast("int"))
+        forecast = F.exp(LinearModel.fit(training, "actual", _TERMS, "poisson", ridge=_RIDGE).predictor())
+    return with_counts(horizon).withColumn("outage", F.lit(0)).select("day", "actual", forecast.alias("forecast"))
