@@ -51,10 +51,10 @@ def _scaling(points: DataFrame) -> DataFrame:
 
 
 def _fit_centres(scaled: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """k-means on the distinct points, each weighted by its number. Too few points give fewer centres."""
+    """Weighted k-means on the distinct points. With no more points than clusters, each is a centre."""
     points = materialize(scaled.groupBy(*_AXES).agg(F.count("*").alias("weight")))
-    if points.isEmpty():
-        return [[0.0] * len(_AXES)]
+    if len(few := points.select(*_AXES).take(clusters + 1)) <= clusters:
+        return sorted(map(list, few)) or [[0.0] * len(_AXES)]
     kmeans = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
     model = kmeans.fit(points.withColumn("features", array_to_vector(F.array(*_AXES))))
     return sorted(centre.tolist() for centre in model.clusterCenters())
