@@ -9,12 +9,13 @@ gets more than ``CROWD`` records of a key from one sending.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from closepass.llm.arrays import runs, stable_order
+from closepass.llm.arrays import offsets_of, runs, stable_order
 
 PARCELS = "bucket long, parcel binary"
 CROWD = 16
@@ -36,20 +37,32 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def pack_pieces(pieces: Iterable[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel per array. Its bytes are stored plane by plane, so that the unused high ones cost nothing."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(piece.view(np.uint8).reshape(-1, piece.itemsize).T.tobytes()) for piece in pieces]
+    """One parcel per array of records.
+
+    Numbers are stored plane by plane, so that their unused high bytes cost nothing. A last field named ``bytes``
+    holds text, which compresses better as it is.
+    """
+    compress, parcels = zstandard.ZstdCompressor(level=1).compress, []
+    for piece in pieces:
+        rows, width = piece.view(np.uint8).reshape(-1, piece.itemsize), _numbers_width(piece.dtype)
+        parcels.append(compress(rows[:, :width].T.copy().tobytes() + rows[:, width:].copy().tobytes()))
     return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+    frames = [parcel.as_buffer() for parcel in parcels["parcel"]]
+    bounds = offsets_of([zstandard.frame_content_size(frame) // layout.itemsize for frame in frames])
+    rows, width = np.empty((bounds[-1], layout.itemsize), np.uint8), _numbers_width(layout)
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(parcel), np.uint8) for parcel in parcels["parcel"].to_pylist()]
-    rows = np.concatenate([plane.reshape(layout.itemsize, -1).T.ravel() for plane in planes])
-    return rows.view(layout)
+    for frame, (start, end) in zip(frames, pairwise(bounds)):
+        planes, text = np.split(np.frombuffer(decompress(frame), np.uint8), [width * (end - start)])
+        rows[start:end, :width], rows[start:end, width:] = planes.reshape(width, -1).T, text.reshape(end - start, -1)
+    return rows.ravel().view(layout)
 
 
-def deal(keyed: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int, at_once: int = 2**19) -> Iterator[pa.RecordBatch]:
+def deal(
+    keyed: Iterable[tuple[np.ndarray, np.ndarray]], buckets: int, at_once: int = 2**19
+) -> Iterator[pa.RecordBatch]:
     """Turn pairs of 64-bit keys and their records into parcels, about ``at_once`` records at a time."""
     waiting, count = [], 0
     for keys, records in keyed:
@@ -75,6 +88,10 @@ def in_crowd(records: np.ndarray) -> np.ndarray:
     return np.repeat((sizes > CROWD) | np.logical_or.reduceat(records["crowded"], starts), sizes)
 
 
+def _numbers_width(layout: np.dtype) -> int:
+    return layout.fields["bytes"][1] if "bytes" in layout.names else layout.itemsize
+
+
 def _send(waiting: list[tuple[np.ndarray, np.ndarray]], layout: np.dtype, buckets: int) -> pa.RecordBatch:
     keys, record_bytes = map(np.concatenate, zip(*waiting))
     records, targets = record_bytes.view(layout), bucket_of(keys, buckets)

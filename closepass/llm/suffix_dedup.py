@@ -23,13 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closepass.llm import parcels
-from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, runs, scramble, spread, stable_order
-from closepass.llm.corpus import bucket_count, save_step, texts_of
+from closepass.llm.arrays import (
+    binary_array,
+    by_bytes,
+    flat_bytes,
+    offsets_of,
+    portions,
+    runs,
+    scramble,
+    spread,
+    stable_order,
+)
+from closepass.llm.corpus import SMALL_BATCHES, attach, bucket_count, save_step, texts_of
 from closepass.llm.suffix_sort import BASES, powers, sort_suffixes
+from closepass.session import using_settings
 
 _BYTES_AT_ONCE = 4 * 2**20
 _WINDOWS_AT_ONCE = 2**16
-_SNIPPETS_AT_ONCE = 2**15
+_SNIPPETS_PER_SENDING = 2**16
+_SNIPPETS_PER_BUCKET = 2**17
+_SNIPPETS_PER_SORT = 2**11
 _RUNS_PER_BUCKET = 2**19
 _MAX_COMMON_ANCHORS = 100_000
 
@@ -57,7 +70,7 @@ class _Shape:
     @property
     def snippet(self) -> np.dtype:
         """A run with its bytes, aligned at the anchor. A *settled* one is known to be all repeats and has none."""
-        return np.dtype([*_RUN_FIELDS, ("tag", "u4"), ("settled", "?"), ("bytes", "u1", self.context)])
+        return np.dtype([*_RUN_FIELDS, ("settled", "?"), ("bytes", "u1", self.context)])
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anchor_runs: int = 20_000) -> DataFrame:
@@ -72,9 +85,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     spark, shape = docs.sparkSession, _Shape(min_bytes)
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     named = texts.where("doc_id IS NOT NULL")
-    shared = save_step(_shared_runs(named, shape))
+    with using_settings(spark, SMALL_BATCHES):
+        shared = save_step(_shared_runs(named, shape))
     common = _common_anchors(shared, common_anchor_runs)
-    buckets = bucket_count(spark, shared.count(), _SNIPPETS_AT_ONCE)
+    buckets = bucket_count(spark, shared.count(), _SNIPPETS_PER_BUCKET)
 
     def send_snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, _BYTES_AT_ONCE):
@@ -84,16 +98,19 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     def find_repeats(bucket: pa.Table) -> pa.Table:
         return _repeated_spans(parcels.unpack(bucket, shape.snippet), shape)
 
-    wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "lead")).alias("runs"))
+    wanted = shared.groupBy("doc_id").agg(F.collect_list("run").alias("runs")).hint("shuffle_hash")
     sent = named.join(wanted, "doc_id").mapInArrow(send_snippets, parcels.PARCELS)
-    spans = sent.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, start int, end int")
-    removals = save_step(spans).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = sent.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, span long")
+    removals = save_step(spans).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     layout = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
-    return texts.join(removals, "doc_id", "left").mapInArrow(_cut_out, layout)
+    return attach(texts, removals).mapInArrow(_cut_out, layout)
 
 
 def _shared_runs(texts: DataFrame, shape: _Shape) -> DataFrame:
-    """The runs whose anchor may also be in another document; those of a crowded anchor carry its ``tag``."""
+    """The runs whose anchor may also be in another document; those of a crowded anchor carry its ``tag``.
+
+    A ``run`` is one number: its start, and then a byte each for its windows and its lead.
+    """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, 2 * size // (shape.max_lead + 2), _RUNS_PER_BUCKET)
 
@@ -105,12 +122,13 @@ def _shared_runs(texts: DataFrame, shape: _Shape) -> DataFrame:
         starts, sizes = runs(found["tag"])
         in_several = np.minimum.reduceat(found["doc_id"], starts) < np.maximum.reduceat(found["doc_id"], starts)
         is_crowded = parcels.in_crowd(found)
-        columns = {name: found[name].astype(np.int32) for name in ("start", "windows", "lead")}
-        columns["tag"] = pa.array(found["tag"].astype(np.int64), mask=~is_crowded)
-        return pa.table({"doc_id": found["doc_id"].copy(), **columns}).filter(is_crowded | np.repeat(in_several, sizes))
+        doc_id, start, windows, lead = (found[name].astype(np.int64) for name, _ in _RUN_FIELDS)
+        tags = pa.array(found["tag"].astype(np.int64), mask=~is_crowded)
+        table = pa.table({"doc_id": doc_id, "run": start << 16 | windows << 8 | lead, "tag": tags})
+        return table.filter(is_crowded | np.repeat(in_several, sizes)).sort_by("doc_id")
 
     sent = texts.mapInArrow(send_runs, parcels.PARCELS)
-    return sent.groupBy("bucket").applyInArrow(keep_shared, "doc_id long, start int, windows int, lead int, tag long")
+    return sent.groupBy("bucket").applyInArrow(keep_shared, "doc_id long, run long, tag long")
 
 
 def _common_anchors(shared: DataFrame, min_runs: int) -> np.ndarray:
@@ -154,25 +172,29 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _snippets(batch: pa.RecordBatch, shape: _Shape) -> Iterator[np.ndarray]:
-    """The batch's ``runs`` with the bytes around their anchors."""
+    """The batch's ``runs`` with the bytes of their windows. Zeros fill the rest and cost nothing in a parcel."""
     data, bounds = flat_bytes(batch["text"])
     contexts = sliding_window_view(np.pad(data, (shape.max_lead, shape.context)), shape.context)
-    all_rows, all_runs = batch["runs"].value_parent_indices().to_numpy(), batch["runs"].flatten()
-    for offset in range(0, len(all_rows), _SNIPPETS_AT_ONCE):
-        rows = all_rows[offset : offset + _SNIPPETS_AT_ONCE]
-        start, windows, lead = (field.to_numpy() for field in all_runs.slice(offset, len(rows)).flatten())
+    all_rows, all_runs = batch["runs"].value_parent_indices().to_numpy(), batch["runs"].flatten().to_numpy()
+    leads, counts, columns = np.ogrid[: shape.max_lead + 1, : shape.max_lead + 2, -shape.max_lead : shape.window]
+    in_windows = ((columns >= -leads) & (columns < counts - leads + shape.window - 1)).view(np.uint8)
+    for offset in range(0, len(all_rows), _SNIPPETS_PER_SENDING):
+        rows = all_rows[offset : offset + _SNIPPETS_PER_SENDING]
+        packed = all_runs[offset : offset + len(rows)]
+        start, windows, lead = packed >> 16, packed >> 8 & 0xFF, packed & 0xFF
         # Rows that share an id get each other's runs, which may not fit.
         fitting = np.flatnonzero(bounds[rows] + start + windows - 1 + shape.window <= bounds[rows + 1])
         snippets = np.zeros(len(fitting), shape.snippet)
         snippets["doc_id"] = batch["doc_id"].to_numpy()[rows[fitting]]
         snippets["start"], snippets["windows"], snippets["lead"] = start[fitting], windows[fitting], lead[fitting]
         snippets["bytes"] = contexts[(bounds[rows] + start + lead)[fitting]]
+        snippets["bytes"] *= in_windows[lead[fitting], windows[fitting]]
         yield snippets
 
 
 def _settled_and_packed(snippets: np.ndarray, shape: _Shape, common: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Parcels by anchor, or by window for the common anchors. Snippets that are settled here may go anywhere."""
-    keys = _hash_rows(snippets["bytes"][:, shape.max_lead : shape.window])
+    keys = _anchor_keys(snippets, shape)
     is_common = np.isin(keys.astype(np.uint32), common)
     if is_common.any():
         owners, steps = spread(np.where(is_common, snippets["windows"], 1))
@@ -182,13 +204,12 @@ def _settled_and_packed(snippets: np.ndarray, shape: _Shape, common: np.ndarray,
         snippets["windows"][single] = 1
         windows = sliding_window_view(snippets["bytes"], shape.window, axis=1)
         keys[single] = _hash_rows(windows[single, shape.max_lead - snippets["lead"][single]])
-    snippets["tag"] = keys
 
-    order = stable_order(snippets["tag"])
-    _, sizes = runs(snippets["tag"][order])
+    order = keys.argsort()
+    _, sizes = runs(keys[order])
     crowded = order[np.repeat(sizes > parcels.CROWD, sizes)]
-    repeats, _ = _repeated_windows(snippets.take(crowded), shape)
-    settled = crowded[np.bincount(repeats, minlength=len(crowded)) == snippets["windows"][crowded]]
+    owners, _, counts = _repeated_stretches(snippets.take(crowded), shape)
+    settled = crowded[owners[counts == snippets["windows"][crowded[owners]]]]
     snippets["settled"][settled], snippets["bytes"][settled] = True, 0
     targets = parcels.bucket_of(keys, buckets)
     targets[settled] = (targets[settled] + settled) % buckets
@@ -200,38 +221,65 @@ def _hash_rows(rows: np.ndarray) -> np.ndarray:
     return scramble(np.einsum("ij,j->i", rows, powers(BASES[0], rows.shape[1]) * np.uint64(BASES[1])))
 
 
-def _repeated_windows(snippets: np.ndarray, shape: _Shape) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that tie with one of a smaller ``doc_id``, in order: their snippets, and their starts."""
+def _anchor_keys(snippets: np.ndarray, shape: _Shape) -> np.ndarray:
+    return _hash_rows(snippets["bytes"][:, shape.max_lead : shape.window])
+
+
+def _repeated_stretches(snippets: np.ndarray, shape: _Shape) -> np.ndarray:
+    """The stretches of windows that repeat one of a smaller ``doc_id``: their snippets, starts and numbers of windows.
+
+    A few anchors are sorted at a time, so that their hashes stay in the processor's cache.
+    """
+    keys = _anchor_keys(snippets, shape)
+    order = keys.argsort()
+    firsts, sizes = runs(keys[order])
+    found = [np.empty((3, 0), np.int64)]
+    for anchors in portions(sizes, _SNIPPETS_PER_SORT):
+        members = order[firsts[anchors.start] :][: sizes[anchors].sum()]
+        repeats = _repeated_suffixes(snippets.take(members), sizes[anchors], shape)
+        stretches, counts = runs(repeats - np.arange(len(repeats)) + repeats // shape.context)
+        owners, columns = np.divmod(repeats[stretches], shape.context)
+        owners = members[owners]
+        found.append(
+            np.stack([owners, columns - shape.max_lead + snippets["lead"][owners] + snippets["start"][owners], counts])
+        )
+    return np.concatenate(found, axis=1)
+
+
+def _repeated_suffixes(snippets: np.ndarray, anchor_sizes: np.ndarray, shape: _Shape) -> np.ndarray:
+    """Where, in the bytes of snippets that are grouped by anchor, a suffix ties with one of a smaller ``doc_id``."""
     owners, steps = spread(snippets["windows"])
-    columns = shape.max_lead - snippets["lead"].astype(np.int64)[owners] + steps
-    groups = (snippets["tag"].astype(np.int64)[owners] + columns) & 0xFFFFFFFF
+    columns = (shape.max_lead - snippets["lead"].astype(np.int64))[owners] + steps
+    groups = (spread(anchor_sizes)[0] * (shape.max_lead + 1))[owners] + columns
     order = stable_order(groups)
-    text = snippets["bytes"].ravel()
-    suffixes, ties = sort_suffixes(text, (owners * shape.context + columns)[order], runs(groups[order])[1], shape.window)
+    _, sizes = runs(groups[order])
+    starts = (owners * shape.context + columns)[order[np.repeat(sizes > 1, sizes)]]
+    suffixes, ties = sort_suffixes(snippets["bytes"].ravel(), starts, sizes[sizes > 1], shape.window)
 
     doc_ids = snippets["doc_id"].copy()[suffixes // shape.context]
-    firsts = np.flatnonzero(~ties)
-    earliest = np.repeat(np.minimum.reduceat(doc_ids, firsts), np.diff(firsts, append=len(ties)))
-    repeats, columns = np.divmod(np.sort(suffixes[doc_ids > earliest]), shape.context)
-    return repeats, (snippets["start"].astype(np.int64) + snippets["lead"] - shape.max_lead)[repeats] + columns
+    classes = np.cumsum(~ties)
+    earliest = np.full(len(suffixes) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, classes, doc_ids)
+    return np.sort(suffixes[doc_ids > earliest[classes]])
 
 
 def _repeated_spans(snippets: np.ndarray, shape: _Shape) -> pa.Table:
-    """The bytes that a bucket's repeated windows cover, as one span per stretch of a run."""
+    """The bytes that a bucket's repeated windows cover. A ``span`` has its start in the upper half, its end below."""
     settled, unsettled = (snippets.take(np.flatnonzero(snippets["settled"] == state)) for state in (True, False))
-    owners, starts = _repeated_windows(unsettled, shape)
-    firsts, counts = runs((owners << 33) + starts - np.arange(len(starts)))
-    doc_ids = np.concatenate([settled["doc_id"], unsettled["doc_id"][owners[firsts]]])
-    starts = np.concatenate([settled["start"], starts[firsts]])
+    owners, starts, counts = _repeated_stretches(unsettled, shape)
+    doc_ids = np.concatenate([settled["doc_id"], unsettled["doc_id"][owners]])
+    starts = np.concatenate([settled["start"], starts])
     ends = starts + np.concatenate([settled["windows"], counts]) - 1 + shape.window
-    return pa.table({"doc_id": doc_ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+    return pa.table({"doc_id": doc_ids, "span": starts << 32 | ends}).sort_by("doc_id")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, _BYTES_AT_ONCE):
         data, bounds = flat_bytes(batch["text"])
         rows, starts, ends = _merged_spans(batch["spans"], np.diff(bounds))
-        edges = np.concatenate([[0], np.column_stack([bounds[rows] + starts, bounds[rows] + ends]).ravel(), [len(data)]])
+        edges = np.concatenate(
+            [[0], np.column_stack([bounds[rows] + starts, bounds[rows] + ends]).ravel(), [len(data)]]
+        )
         is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
         span_bounds = rows.searchsorted(np.arange(len(batch) + 1))
         spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
@@ -248,7 +296,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merged_spans(spans: pa.ListArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of the maximal spans that each row's spans cover within its size."""
     rows = spans.value_parent_indices().to_numpy()
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    starts, ends = np.divmod(spans.flatten().to_numpy(), 2**32)
     fits = ends <= sizes[rows]
     starts, ends = (np.sort(rows[fits] << 32 | edges[fits]) for edges in (starts, ends))
     is_gap = np.ones(len(starts) + 1, bool)

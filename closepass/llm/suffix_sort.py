@@ -108,8 +108,9 @@ def _merge(hashed: HashedText, suffixes: np.ndarray, middles: np.ndarray, width:
 def _is_verified(strings: np.ndarray, earlier: np.ndarray, later: np.ndarray, ties: np.ndarray) -> bool:
     """Whether the bytes of neighbouring suffixes are equal where their hashes are, and ascend elsewhere."""
     for start in range(0, len(ties), 2**16):
-        some = slice(start, start + 2**16)
-        one, other = strings[earlier[some]], strings[later[some]]
-        if not np.where(ties[some], one == other, one < other).all():
+        one, other, is_tie = (values[start : start + 2**16] for values in (earlier, later, ties))
+        if strings[one[is_tie]].tobytes() != strings[other[is_tie]].tobytes():
+            return False
+        if not (strings[one[~is_tie]] < strings[other[~is_tie]]).all():
             return False
     return True
