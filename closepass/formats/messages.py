@@ -116,9 +116,9 @@ def json_message(*columns: ColumnOrName) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary").alias("value")
 
 
-def labelled_message(record: Mapping[str, Column]) -> Column:
-    """A record as a message value in the labelled shape, under a fresh random id."""
+def labelled_message(record: Mapping[str, Column], message_id: Column) -> Column:
+    """A record as a message value in the labelled shape."""
     diameter = F.struct(*(record[field].alias(bound) for field, bound in DIAMETER_BOUNDS.items()))
     values = {**record, "diameter": diameter}
     labelled = [values[field].alias(label) for field, label in LABELS.items()]
-    return json_message(F.expr("uuid()").alias("id"), *labelled)
+    return json_message(message_id.alias("id"), *labelled)

@@ -10,8 +10,8 @@ from closepass.plans.analysis import (
     suspects,
     traffic,
 )
-from closepass.plans.ingest import changes, documents, fetch, listings, normalize, producer, runs, salvage
-from closepass.plans.maintenance import cleaning, compaction, corrections, export, history, merge, summary
+from closepass.plans.ingest import changes, daily, documents, fetch, listings, normalize, producer, runs, salvage
+from closepass.plans.maintenance import cleaning, compaction, corrections, export, history, merge, small_files, summary
 from closepass.plans.models import clusters, diameter, hazard, unusual, volume
 from closepass.plans.monitoring import (
     delivery,
@@ -44,6 +44,7 @@ JOBS_BY_AREA = {
         runs.backfill_request_plan,
         runs.start_due_runs,
         fetch.live_feed_fetch,
+        daily.daily_fetch_and_publish,
         documents.feed_date_counts,
         documents.validate_feed_documents,
         listings.flatten_feed_objects,
@@ -57,6 +58,7 @@ JOBS_BY_AREA = {
         consumer.feed_to_table,
         consumer.topic_to_table,
         consumer.records_to_table,
+        consumer.append_to_existing_table,
         consumer.live_broker_to_store,
         validation.validated_topic_load,
         resume.resume_from_commits,
@@ -70,6 +72,7 @@ JOBS_BY_AREA = {
     "Maintaining the table": (
         compaction.compact_with_stable_ids,
         compaction.expire_superseded_rows,
+        small_files.merge_small_files,
         merge.merge_topic_into_table,
         corrections.reload_date_range,
         corrections.repair_missing_measures,

@@ -1,24 +1,15 @@
 """Dropping copies of rows, in a batch or on a stream, without sending all copies of a row to one task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from closepass.operators.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
+from pyspark.sql import functions as F
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows with equal keys are copies. A stream's state holds only the keys."""
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
-
     if rows.isStreaming:
-        # Spark drops copies before the shuffle only in a batch query. On a stream the tasks do it themselves.
-        rows = rows.mapInArrow(thin_out, rows.schema)
-    return rows.dropDuplicates(keys)
+        # Spark drops copies before the shuffle only in a batch query. On a stream, each reading task's copies
+        # first meet on their own.
+        rows = rows.withColumn("_reader", F.spark_partition_id()).dropDuplicates([*keys, "_reader"]).drop("_reader")
+    return rows.dropDuplicates(list(keys))

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from closepass.formats.feed import LISTING_OUTLINE, good_documents, listing_records, succeeded
 from closepass.formats.messages import json_message, message_text
 from closepass.functions.dates import days_from_to
-from closepass.operators.approaches import keyed
+from closepass.operators.approaches import keyed, with_month
+from closepass.operators.joins import salted_join, without_ids
 from closepass.operators.ordered import OrderedGroups, nearest
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, APPROACH_VALUES, LISTING_ORDER, RECORD_FIELDS, RESPONSE_ORDER
 from closepass.sources.dataset import read_table
-from closepass.sources.scratch import cached, materialize
+from closepass.sources.outbox import Outbox
+from closepass.sources.scratch import materialize
 from closepass.sources.tables import Output
 from closepass.sources.topics import open_topic
 
@@ -23,22 +25,32 @@ def publish_changes_only(
 ) -> DataFrame:
     """Publish a listing only when it is new to its feed or its values changed, and read the topic back.
 
-    Overlapping windows list an approach about eight times, nearly always unchanged. The table
-    ``published_changes`` keeps a later run from sending a change again.
+    Overlapping windows list an approach about eight times, nearly always unchanged. The table ``last_listings``
+    keeps each approach's last listing and revision, and a later run compares only newer listings with those. A
+    listing that lands after a newer one has been seen is outdated and publishes nothing.
     """
-    changes = (
-        listing_revisions(read_table(spark, data_dir, "feed_responses"))
-        .dropna(subset="change_type")
-        .select("feed_id", *RECORD_FIELDS, "revision", "change_type", "response_id")
-    )
-    tables = Output(spark, output)
+    tables = Output(spark, output, topic)
     target = open_topic(spark, topic or tables.path("changes_topic"))
-    change_id = [*_FEED_APPROACH, "revision", "response_id"]
-    log = tables.table("published_changes", changes.select(*change_id).schema)
-    with cached(changes.join(log.read(), change_id, "left_anti")) as unsent:
-        target.publish(unsent.select(json_message(*changes.columns)))
-        log.append(unsent.select(*change_id))
-    return target.read().select(F.inline(F.array(F.from_json(message_text(), changes.schema))))
+    read_before = tables.table("compared_responses", "response_id bigint")
+    responses = without_ids(read_table(spark, data_dir, "feed_responses"), read_before.read(), "response_id")
+    listings = with_month(_keyed_listings(responses).drop("end_date"))
+    layout = listings.selectExpr("* EXCEPT (month)", "1 AS revision", "month").schema
+    last = tables.table("last_listings", layout, "month")
+
+    def keep_newest(old, new):
+        return latest(old.unionByName(new), _FEED_APPROACH, LISTING_ORDER)
+
+    def record(rows, batch):
+        last.merge(rows.select(*layout.names), keep_newest, batch)
+
+    outbox = Outbox(spark, tables.path("_outbox/changes"), target, record).resume()
+    revisions = _continued_revisions(listings, last.read(last.partitions_of(listings)))
+    message = revisions.select("feed_id", *RECORD_FIELDS, "revision", "change_type", "response_id").schema
+    value = F.when(F.col("change_type").isNotNull(), json_message(*message.names))
+    sent_at = F.timestamp_add("MICROSECOND", "list_position", "fetched_at")
+    outbox.send(revisions.select(*layout.names, sent_at.alias("sent_at"), value.alias("value")))
+    read_before.append(responses.select("response_id"))
+    return target.read().select(F.inline(F.array(F.from_json(message_text(), message))))
 
 
 def listing_revisions(responses: DataFrame) -> DataFrame:
@@ -46,8 +58,15 @@ def listing_revisions(responses: DataFrame) -> DataFrame:
 
     ``change_type`` is 'new' for the first listing, 'revised' if it differs from the one before, else null.
     """
+    return _numbered(_keyed_listings(responses))
+
+
+def _keyed_listings(responses: DataFrame) -> DataFrame:
     records = keyed(listing_records(good_documents(responses), measure_type="double"))
-    listings = materialize(records.select("feed_id", "end_date", *RECORD_FIELDS, *LISTING_ORDER))
+    return materialize(records.select("feed_id", "end_date", *RECORD_FIELDS, *LISTING_ORDER))
+
+
+def _numbered(listings: DataFrame) -> DataFrame:
     groups = OrderedGroups.sampled(listings, _FEED_APPROACH, LISTING_ORDER)
     change_type = F.when(F.col("changed"), F.when(F.col("run") == 1, "new").otherwise("revised"))
     return groups.number_runs(listings, APPROACH_VALUES).select(
@@ -55,6 +74,17 @@ def listing_revisions(responses: DataFrame) -> DataFrame:
     )
 
 
+def _continued_revisions(listings: DataFrame, last: DataFrame) -> DataFrame:
+    """The listings that are newer than their approach's ``last`` one, numbered on from its revision."""
+    order = F.struct(*LISTING_ORDER)
+    marks = {"last_order": order, "last_revision": F.col("revision")}
+    is_newer = F.coalesce(order > F.col("last_order"), F.lit(True))
+    seeds = last.withColumns(marks).drop("revision")
+    newer = salted_join(listings, seeds.select(*_FEED_APPROACH, *marks), _FEED_APPROACH, "left").where(is_newer)
+    numbered = _numbered(newer.unionByName(seeds)).where(is_newer)
+    return numbered.withColumn("revision", F.expr("revision + coalesce(last_revision - 1, 0)"))
+
+
 def sync_feed_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Treat each response as a snapshot of its window, and mark the approaches that a feed has withdrawn.
 

@@ -1,14 +1,19 @@
 """Fetching the windows of the scheduled runs, and landing answers and failures alike."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closepass.formats.feed import succeeded
+from closepass.functions.json_values import is_json_object
+from closepass.operators.joins import narrowed, prefilter
 from closepass.plans.ingest.runs import with_request_window
 from closepass.sources import files
 from closepass.sources.dataset import read_table, table_path, unused_id
-from closepass.sources.feed_client import FeedClient
+from closepass.sources.feed_client import NO_KEY, Feed, FeedClient
 from closepass.sources.tables import Output
 
+MAX_ATTEMPTS = 6
+
 
 def live_feed_fetch(
     spark: SparkSession,
@@ -28,14 +33,36 @@ def live_feed_fetch(
     return land_responses(read_table(spark, data_dir, "feed_runs"), client, Output(spark, output).folder)
 
 
-def land_responses(runs: DataFrame, client: FeedClient, folder: str) -> DataFrame:
-    """Request the window of every run that has a key and no successful answer in ``folder`` yet."""
+def land_responses(runs: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    """Request the window of every run that has a key and is not settled by the responses in ``folder``.
+
+    A run is settled by a readable answer, by a refusal that will not pass, or by ``MAX_ATTEMPTS`` requests. The
+    table ``settled_runs`` lists those, so that their bodies are not read again.
+    """
     spark = runs.sparkSession
     path = table_path(folder, "feed_responses")
     files.make_folder(spark, path)
     landed = read_table(spark, folder, "feed_responses")
-    answered = landed.where(succeeded()).select("run_id").distinct()
-    due = with_request_window(runs.where("api_key_set")).join(answered, "run_id", "left_anti")
-    responses = client.fetch(due).select("*", unused_id(landed, "response_id"))
+    settled = Output(spark, folder).table("settled_runs", "run_id bigint")
+
+    def open_runs():
+        return runs.where("api_key_set").join(settled.read(), "run_id", "left_anti")
+
+    if landed.inputFiles():
+        attempts = prefilter(narrowed(landed, open_runs(), "run_id"), open_runs(), ["run_id"])
+        settled.append(_settled_by(attempts).join(settled.read(), "run_id", "left_anti"))
+    responses = feed.fetch(with_request_window(open_runs())).select("*", unused_id(landed, "response_id"))
     responses.select(*landed.columns).write.mode("append").parquet(path)
     return read_table(spark, folder, "feed_responses")
+
+
+def _settled_by(responses: DataFrame) -> DataFrame:
+    is_refusal = F.col("http_status").between(400, 499) & ~F.col("http_status").isin(408, 429)
+    is_final = is_refusal | (succeeded() & is_json_object("body"))
+    return (
+        responses.where(~F.col("error_text").eqNullSafe(NO_KEY))
+        .groupBy("run_id")
+        .agg((F.bool_or(is_final) | (F.count("*") >= MAX_ATTEMPTS)).alias("settled"))
+        .where("settled")
+        .select("run_id")
+    )

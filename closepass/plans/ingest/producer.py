@@ -2,19 +2,21 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import RAW_LISTING, explode_listings, listing_values, parse_responses
+from closepass.formats.feed import RAW_LISTING, listing_values, parse_responses
 from closepass.formats.messages import labelled_message, labelled_value, parse_messages
-from closepass.operators.joins import prefilter, salted_join
+from closepass.operators.joins import prefilter, salted_join, without_ids
 from closepass.operators.selection import latest
 from closepass.plans.ingest.documents import check_documents
 from closepass.plans.ingest.runs import with_request_window
 from closepass.schemas import QUOTED_MEASURES, RECORD_FIELDS, RESPONSE_ORDER
 from closepass.sources.dataset import read_table, table_path
-from closepass.sources.scratch import cached, materialize
+from closepass.sources.outbox import Outbox
+from closepass.sources.scratch import materialize
 from closepass.sources.tables import Output, Table
 from closepass.sources.topics import Topic, open_topic
 
@@ -36,47 +38,76 @@ def daily_feed_to_topic(
     A response is published whole or not at all. The table ``response_outcomes`` logs what became of each,
     and keeps a second run from publishing it again.
     """
-    tables = Output(spark, output)
+    tables = Output(spark, output, topic)
     target = open_topic(spark, topic or table_path(tables.folder, "topic_messages"))
     log = tables.table("response_outcomes", _OUTCOME_SCHEMA)
+    outbox = Outbox(spark, tables.path("_outbox/responses"), target, partial(_log_outcomes, log)).resume()
     responses = read_table(spark, data_dir, "feed_responses")
     if run_date:
         responses = responses.where(F.col("end_date") == run_date)
-    documents = parse_responses(responses.join(log.read(), "response_id", "left_anti"), RAW_LISTING)
-    _publish(documents, target, log, "response_id")
-    sent = [labelled_value(field).alias(field) for field in RECORD_FIELDS]
-    return parse_messages(target.read()).select(F.col("message.message_id").alias("id"), *sent)
+    documents = parse_responses(without_ids(responses, log.read(), "response_id"), RAW_LISTING)
+    outbox.send(outgoing(documents, "response_id").drop("id"))
+    return sent_records(target)
 
 
 def runs_to_topic(spark: SparkSession, data_dir: str, output: str | None = None, topic: str | None = None) -> DataFrame:
     """Publish the answer to each scheduled run's window, and say for every run what became of it.
 
     A run's answer is the newest response to its feed and window, whichever run fetched it. The outcome is
-    'published', or the reason why nothing was; the table ``run_outcomes`` keeps it. A run is published at most
-    once, and one that failed is tried again only when it has a new answer.
+    'published', or the reason why nothing was; the table ``run_outcomes`` keeps it. A published run is left alone
+    afterwards, and one that failed is tried again only when it has a new answer. After a crash in the middle of
+    sending, Kafka gets the same messages again under the same ids; a folder does not.
     """
-    tables = Output(spark, output)
+    tables = Output(spark, output, topic)
     target = open_topic(spark, topic or table_path(tables.folder, "topic_messages"))
     log = tables.table("run_outcomes", f"run_id bigint, {_OUTCOME_SCHEMA}")
+    outbox = Outbox(spark, tables.path("_outbox/runs"), target, partial(_log_outcomes, log)).resume()
     responses = read_table(spark, data_dir, "feed_responses")
     due = materialize(_not_settled(_with_answer_id(read_table(spark, data_dir, "feed_runs"), responses), log.read()))
 
     # Bodies are large, so only those of the chosen answers are let into the join.
     answered = due.dropna(subset="response_id").drop("failure")
-    bodies = prefilter(responses.select("response_id", "http_status", "body"), answered, ["response_id"])
+    bodies = prefilter(responses.select(*RESPONSE_ORDER, "http_status", "body"), answered, ["response_id"])
     documents = parse_responses(salted_join(answered, bodies, ["response_id"]), RAW_LISTING).unionByName(
         due.where("response_id IS NULL"), allowMissingColumns=True
     )
-    _publish(documents, target, log, "run_id", "response_id")
+    outbox.send(outgoing(documents, "run_id", "response_id").drop("id"))
     return log.read()
 
 
-def listing_messages(documents: DataFrame) -> DataFrame:
-    """One labelled message per raw listing. Values are copied unchecked, even if they are mistyped."""
+def outgoing(documents: DataFrame, *keys: str) -> DataFrame:
+    """Check documents of raw listings, and give each one's ``keys``, ``outcome`` and count of ``listings``.
+
+    A document that is 'published' has a row per listing, with the ``id``, ``sent_at`` and ``value`` of a labelled
+    message; any other has one row without. Values are copied unchecked, even if they are mistyped. A message's time
+    is that of the fetch plus a microsecond per list position, so the newest listing is also the newest message.
+    """
+    verdict = F.col("verdict")
+    checked = F.when(verdict == "publish", "published").when(verdict == "drop", "broken_listing")
     record = {"date": F.col("date"), **listing_values(F.col("listing"))}
     # Spark writes a string as JSON many times faster than a variant that holds one.
     record |= {field: record[field].cast("string") for field in ("name", "close_approach_date", *QUOTED_MEASURES)}
-    return explode_listings(documents.select("by_date")).select(labelled_message(record))
+    about, is_message = [*keys, "outcome", "listings"], F.col("position").isNotNull()
+    to_send = F.when(F.col("outcome") == "published", F.map_filter("by_date", lambda _, found: F.size(found) > 0))
+    return (
+        check_documents(documents)
+        .withColumn("outcome", F.coalesce("failure", checked, verdict))
+        .select(*about, "fetched_at", F.explode_outer(to_send).alias("date", "found"))
+        .select(*about, "fetched_at", "date", F.posexplode_outer("found").alias("position", "listing"))
+        .withColumn("id", F.when(is_message, F.expr("uuid()")))
+        .select(
+            *about,
+            "id",
+            F.timestamp_add("MICROSECOND", "position", "fetched_at").alias("sent_at"),
+            F.when(is_message, labelled_message(record, F.col("id"))).alias("value"),
+        )
+    )
+
+
+def sent_records(topic: Topic) -> DataFrame:
+    """The id and the values of every labelled message on a topic. The quoted measures are still text."""
+    sent = [labelled_value(field).alias(field) for field in RECORD_FIELDS]
+    return parse_messages(topic.read()).select(F.col("message.message_id").alias("id"), *sent)
 
 
 def _with_answer_id(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -94,13 +125,7 @@ def _not_settled(runs: DataFrame, log: DataFrame) -> DataFrame:
     return runs.alias("run").join(log.alias("log"), F.expr(settled), "left_anti")
 
 
-def _publish(documents: DataFrame, topic: Topic, log: Table, *ids: str) -> None:
-    """Send the documents that pass the check, then log the outcome of all of them under their ``ids``."""
-    verdict = F.col("verdict")
-    checked = F.when(verdict == "publish", "published").when(verdict == "drop", "broken_listing")
-    outcome = F.coalesce("failure", checked, verdict).alias("outcome")
-    with cached(check_documents(documents).select(*ids, outcome, "listings", "by_date")) as outcomes:
-        topic.publish(listing_messages(outcomes.where("outcome = 'published'")))
-        log.append(outcomes.drop("by_date"))
-        if skipped := dict(outcomes.where("outcome != 'published'").groupBy("outcome").count().collect()):
-            logger.warning("Not published: %s. See %s", skipped, log.path)
+def _log_outcomes(log: Table, rows: DataFrame, batch: str) -> None:
+    log.append(rows.drop("sent_at", "value").distinct(), batch)
+    if skipped := dict(rows.where("outcome != 'published'").groupBy("outcome").count().collect()):
+        logger.warning("Not published: %s. See %s", skipped, log.path)

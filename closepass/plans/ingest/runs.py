@@ -52,11 +52,12 @@ def start_due_runs(
 
     ``day`` defaults to the latest day of any feed. With ``catchup`` all days missed before it get a run too.
     ``new_feed`` adds a feed that has never run. Runs are appended to feed_runs.parquet in the output folder,
-    which is normally the data folder itself.
+    which is normally the data folder itself. The runs of both folders count.
     """
-    target = table_path(Output(spark, output).folder, "feed_runs")
+    folder = Output(spark, output).folder
+    target = table_path(folder, "feed_runs")
     files.make_folder(spark, target)
-    runs = read_table(spark, data_dir, "feed_runs")
+    runs = read_table(spark, data_dir, "feed_runs").union(read_table(spark, folder, "feed_runs"))
     horizon = F.lit(day) if day else _latest_day(runs)
     if new_feed is not None:
         newcomer = small_frame(spark, feed_id=[new_feed]).withColumn("execution_ts", horizon.cast("timestamp_ntz"))

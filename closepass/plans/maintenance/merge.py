@@ -21,7 +21,7 @@ def merge_topic_into_table(spark: SparkSession, data_dir: str, output: str | Non
     replaced in one write, so a failed merge leaves the table as it was.
     """
     table = Output(spark, output).table("merged", _SCHEMA, "month")
-    if not table.last_write():
+    if not table.was_written():
         current = latest(keyed(read_table(spark, data_dir, "stored_approaches")), APPROACH_KEY, STORED_ORDER)
         table.replace(with_month(current.selectExpr(*RECORD_FIELDS, "written_at AS as_of", "'kept' AS action")))
 

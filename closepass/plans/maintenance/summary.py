@@ -24,7 +24,7 @@ def refresh_daily_summary(
     is_new = F.col("written_at") >= clock_literal(since)
     first_summary = summarize_days(stored.where(~is_new), refreshed=False)
     table = Output(spark, output).table("daily_summary", first_summary.schema, "month")
-    if not table.last_write():
+    if not table.was_written():
         table.replace(first_summary)
     refresh_days(table, stored, stored.where(is_new))
     return table.read().drop("month")

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from closepass.operators.approaches import with_month
+from closepass.operators.joins import without_ids
 from closepass.schemas import TABLES
-from closepass.sources.dataset import read_table
+from closepass.sources.dataset import read_table, table_version
 from closepass.sources.tables import Output, Table
 
 # reloaded_from and repaired_from name the response that a corrected row took its values from.
@@ -12,8 +13,15 @@ _SCHEMA = f"{TABLES['stored_approaches']}, reloaded_from bigint, repaired_from b
 
 
 def working_copy(spark: SparkSession, data_dir: str, output: str | None) -> Table:
-    """The table ``stored_approaches`` in the output folder, by month; copied from the export on first use."""
-    table = Output(spark, output).table("stored_approaches", _SCHEMA, "month")
-    if not table.last_write():
-        table.replace(with_month(read_table(spark, data_dir, "stored_approaches")))
+    """The table ``stored_approaches`` in the output folder, by month, with all rows that the export has gained.
+
+    ``copied_ids`` remembers which rows have been taken in, so that those which a job has deleted do not come back.
+    """
+    tables = Output(spark, output)
+    table, copied = tables.table("stored_approaches", _SCHEMA, "month"), tables.table("copied_ids", "id string")
+    version = table_version(spark, data_dir, "stored_approaches")
+    if not copied.was_written(version):
+        new_rows = without_ids(read_table(spark, data_dir, "stored_approaches"), copied.read(), "id")
+        table.append(with_month(without_ids(new_rows, table.read(), "id")), version)
+        copied.append(new_rows.select("id"), version)
     return table

@@ -1,24 +1,27 @@
 """A data folder: the input tables as ``NAME.parquet``, each a single file or a folder of files."""
 
+import hashlib
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.schemas import POSITION, TABLES
+from closepass.schemas import TABLES
 from closepass.sources import files
 
-_JSON_TABLE_KEYS = {"feed_responses": ("response_id",), "topic_messages": POSITION}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return spread_if_small(rows, name, backlog=rows)
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name that changes whenever a file of the table is added or replaced. Ask for it before reading the table."""
+    return hashlib.sha256(repr(files.entries_of(spark, table_path(data_dir, name))).encode()).hexdigest()[:24]
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,14 +47,3 @@ def small_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A few rows given by column, as a local relation that needs no Python worker."""
     table = pa.table({name: list(values) for name, values in columns.items()})
     return spark.createDataFrame(table).coalesce(1)
-
-
-def spread_if_small(rows: DataFrame, table: str, backlog: DataFrame) -> DataFrame:
-    """Share the parsing of a JSON table among the cores if its ``backlog`` is small; else change nothing.
-
-    JSON compresses so well that a file which Spark gives to a single task can take seconds to parse.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if table in _JSON_TABLE_KEYS and backlog.rdd.getNumPartitions() <= cores // 2:
-        return rows.repartition(cores, *_JSON_TABLE_KEYS[table])
-    return rows

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from http.client import HTTPException
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote_plus, urlencode
 from urllib.request import urlopen
@@ -18,6 +19,7 @@ from closepass.operators.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 API_KEY_VARIABLE = "CLOSEPASS_API_KEY"
+NO_KEY = f"{API_KEY_VARIABLE} is not set"
 
 _WINDOWS_PER_BATCH = 32
 
@@ -33,6 +35,11 @@ _ANSWER = pa.schema(
 )
 
 
+class Feed(Protocol):
+    def fetch(self, windows: DataFrame) -> DataFrame:
+        """One row per attempt at each window, with its fetched_at, http_status, error_text and body."""
+
+
 def key_from_environment() -> str | None:
     """The API key of this executor; on a cluster, set ``spark.executorEnv.CLOSEPASS_API_KEY``."""
     return os.environ.get(API_KEY_VARIABLE)
@@ -78,7 +85,7 @@ class FeedClient:
         """Request one window, and again after a failure that may pass. The key is masked in the answers."""
         key = self.read_key()
         if not key:
-            yield _answer(None, f"{API_KEY_VARIABLE} is not set", None)
+            yield _answer(None, NO_KEY, None)
             return
         base = self.url.format(feed_id=feed_id)
         query = urlencode({"start_date": start_date, "end_date": end_date, "api_key": key})

@@ -1,16 +1,39 @@
 """The few folder operations that DataFrames lack, on whichever file system a path names."""
 
+from functools import cache
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder. ``name`` is relative to the folder that was listed."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds, without the hidden names that Parquet readers skip. A missing folder holds nothing."""
+    return sorted(_visible(spark, folder))
+
+
+def entries_of(spark: SparkSession, path: str) -> list[Entry]:
+    """Like :func:`names_in`, with sizes and times. A file is its own only entry."""
+    return sorted(
+        Entry(name, found.getLen(), found.getModificationTime()) for name, found in _visible(spark, path).items()
+    )
+
+
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -18,15 +41,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, milliseconds, -1)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
+    if not file_system.rename(location, _path_class(spark._jvm)(new_path)):
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def remove_own_folder(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
-    """Remove a folder, now or when the process ends. Only for one that this run made, under a random name."""
-    file_system, location = _locate(spark, folder)
+def remove_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a file or folder, now or when the process ends. Only for one that this run made, under a random name."""
+    file_system, location = _locate(spark, path)
     if at_exit:
         file_system.deleteOnExit(location)
     else:
@@ -38,7 +84,18 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def _visible(spark: SparkSession, path: str) -> dict:
+    file_system, location = _locate(spark, path)
+    found = file_system.listStatus(location) if file_system.exists(location) else ()
+    return {name: status for status in found if not (name := status.getPath().getName()).startswith(("_", "."))}
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path in the form that it takes."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@cache
+def _path_class(jvm):
+    return jvm.org.apache.hadoop.fs.Path

@@ -31,7 +31,7 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = f"{shared_root(spark).rstrip('/')}/closepass-{uuid4().hex}"
     files.make_folder(spark, folder)
     if (made := _made_in_scope.get()) is None:
-        files.remove_own_folder(spark, folder, at_exit=True)
+        files.remove_own(spark, folder, at_exit=True)
     else:
         made.append(folder)
     return folder
@@ -47,7 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            files.remove_own_folder(spark, folder)
+            files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,33 @@
 """The consumer's table in a Spark catalog."""
 
 import hashlib
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
 
 from closepass.sources.dataset import table_path
+from closepass.sources.tables import Table
 
 _CASSANDRA_SCHEME = "cassandra://"
 _CASSANDRA_CATALOG = "closepass_cassandra"
 
+# CQL's names for the Spark types that differ.
+_CQL_TYPES = {"string": "text", "timestamp_ntz": "timestamp"}
+
+# The name and the Spark type of each column.
+Columns = Sequence[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """A Parquet table in ``folder``. The file sink's commit log makes every batch count exactly once."""
+    """A plain Parquet table of the catalog, which is created in ``folder`` if it is absent."""
+
+    is_keyed: ClassVar[bool] = False
 
     spark: SparkSession
     folder: str
@@ -25,27 +38,36 @@ class ParquetStore:
     def name(self) -> str:
         return _qualified(self.namespace, self.table)
 
-    def create(self, schema: str) -> None:
+    def create(self, columns: Columns) -> None:
         """Create the namespace and the table if they are absent."""
         namespace_folder = _literal(f"{self.folder}/{self.namespace}.db")
         table_folder = _literal(table_path(self.folder, self.table))
+        schema = ", ".join(map(" ".join, columns))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_qualified(self.namespace)} LOCATION {namespace_folder}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet LOCATION {table_folder}")
+        self._files.open()
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.format("parquet").toTable(self.name)
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add the rows, unless the table already has the batch."""
+        self._files.append(rows, batch)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    @cached_property
+    def _files(self) -> Table:
+        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        if details.get("provider", "").lower() != "parquet" or {"partition_columns", "bucket_columns"} & set(details):
+            raise ValueError(f"{self.name} is not an undivided Parquet table")
+        return Table(self.spark, details["location"])
+
 
 @dataclass(frozen=True)
 class CassandraStore:
-    """A Cassandra table keyed by id. Needs the Spark Cassandra Connector.
+    """A Cassandra table keyed by id. Needs the Spark Cassandra Connector."""
 
-    Cassandra has no batch commit: a replayed batch is harmless only if it brings the same ids again.
-    """
+    is_keyed: ClassVar[bool] = True
 
     spark: SparkSession
     hosts: str
@@ -57,7 +79,7 @@ class CassandraStore:
     def name(self) -> str:
         return _qualified(_CASSANDRA_CATALOG, self.keyspace, self.table)
 
-    def create(self, schema: str) -> None:
+    def create(self, columns: Columns) -> None:
         """Register the cluster as a catalog, and create the keyspace and the table if they are absent."""
         catalog = f"spark.sql.catalog.{_CASSANDRA_CATALOG}"
         self.spark.conf.set(catalog, "com.datastax.spark.connector.datasource.CassandraCatalog")
@@ -66,14 +88,30 @@ class CassandraStore:
             f"CREATE NAMESPACE IF NOT EXISTS {_qualified(_CASSANDRA_CATALOG, self.keyspace)} "
             f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{self.replication_factor}')"
         )
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING cassandra PARTITIONED BY (id)")
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.foreachBatch(lambda rows, _: rows.writeTo(self.name).append()).start()
+        name = ".".join('"' + part.replace('"', '""') + '"' for part in (self.keyspace, self.table))
+        values = ", ".join(f"{column} {_CQL_TYPES.get(kind, kind)}" for column, kind in columns if column != "id")
+        self._run_cql(f"CREATE TABLE IF NOT EXISTS {name} (id uuid PRIMARY KEY, {values})")
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Upsert the rows. Cassandra has no batch commit: a replay is harmless only if it brings the same ids."""
+        clock_times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+        instants = {
+            column: F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp") for column in clock_times
+        }
+        rows.withColumns(instants).writeTo(self.name).append()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def _run_cql(self, statement: str) -> None:
+        """Spark SQL has no UUID type, so the table is created through the connector's own session."""
+        settings = self.spark.sparkContext._jsc.getConf().set("spark.cassandra.connection.host", self.hosts)
+        session = self.spark._jvm.com.datastax.spark.connector.cql.CassandraConnector.apply(settings).openSession()
+        try:
+            session.execute(statement)
+        finally:
+            session.close()
+
 
 Store = ParquetStore | CassandraStore
 

@@ -1,20 +1,19 @@
-"""Output tables: plain Spark writes to numbered folders.
+"""Output tables: plain Parquet folders that hold exactly their current rows.
 
-Every write goes to a new folder and counts once Spark has put its ``_SUCCESS`` marker there::
+Spark first writes new rows to a work folder beside the table. One rename makes that write *pending*; its files
+then move in and those that they replace move out. So a failed write leaves the table as it was, a job can read
+what it is replacing, and whoever opens the table next completes a write that was cut short::
 
-    approaches/write=000001_all__5f0c9a1e/month=2024-01/part-....parquet
-    approaches/write=000001_all__5f0c9a1e/month=2024-02/part-....parquet      (superseded)
-    approaches/write=000002_partitions__83b2d7c4/month=2024-02/part-....parquet
-
-Nothing is overwritten. So a failed write leaves the table as it was, a job can read the partitions that it
-is replacing, and a replayed stream batch is recognised by its name in the folder's.
+    approaches/month=2024-01/part-....parquet
+    _approaches/done/<batch>/                   marks a batch as written, so that its replay is ignored
+    _approaches/replaced/month=2024-01/...      files of earlier runs that are no longer needed
 """
 
+import json
 import logging
-import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,65 +24,61 @@ from closepass.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# How long readers may go on using a folder after the running job has replaced it.
-READER_GRACE_SECONDS = 3600
-
-_APPEND, _REPLACE_ALL, _REPLACE_PARTITIONS = "append", "all", "partitions"
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-    folder: str
-    # The subfolders by partition value. An undivided table has the single partition ''.
-    parts: dict[str, str]
-
 
 @dataclass
 class Table:
     """A Parquet table at ``path``, optionally divided by one column. It has one writer at a time.
 
-    With a ``schema``, a table without rows reads as empty; otherwise the schema comes from its files.
+    With a ``schema``, a table without rows reads as empty; otherwise the schema comes from its files. Files are
+    ordered by ``sort_by``, so that a filter on those columns skips most of each.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
     partition_by: str | None = None
-    # The writer lists the table once and then keeps track, so a long stream does not slow down.
-    _known_writes: list[_Write] = field(default_factory=list, init=False, repr=False)
-    # The folders that this object wrote, each with the time at which it last held current rows.
-    _own_folders: dict[str, float] = field(default_factory=dict, init=False, repr=False)
+    sort_by: Sequence[str] = ()
+    # The files that this object wrote. Only those are ever removed; others are set aside for their owner.
+    _own_files: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def create(self) -> "Table":
-        """Create the empty table if it is absent."""
+    @property
+    def work_folder(self) -> str:
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}/_{name}"
+
+    def open(self) -> "Table":
+        """Make the table ready for writing: create it if it is absent, and complete a pending write."""
         files.make_folder(self.spark, self.path)
+        if files.exists(self.spark, f"{self.work_folder}/pending"):
+            self._complete(**json.loads(files.read_text(self.spark, f"{self.work_folder}/pending/_write.json")))
         return self
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of those named."""
-        return self.read_folders(self.folders(partitions))
-
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"No rows have been written to {self.path}")
+        """The rows of all partitions, or of those named."""
+        if partitions is None:
+            if not files.exists(self.spark, self.path):
+                raise FileNotFoundError(f"There is no table at {self.path}")
+            return self.spark.read.load(self.path, "parquet", self.schema)
+        return self.read_files([self._folder_of(value) for value in self.partitions() if value in partitions])
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.load(list(folders), "parquet", self.schema, basePath=self.path)
-        return rows.drop("write")
+        return self.spark.read.load(
+            [f"{self.path}/{name}" for name in names], "parquet", self.schema, basePath=self.path
+        )
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add rows. Like every write, this does nothing if the table already has the named ``batch``."""
-        self._write(rows, _APPEND, batch)
+        self.write(self.arranged(rows), [], batch)
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, _REPLACE_ALL, batch)
+        self.write(self.arranged(rows), self.files(), batch)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch: str = "") -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the other ``partitions``."""
-        self._write(rows, _REPLACE_PARTITIONS, batch, partitions)
+        """Empty the named partitions and add ``rows``."""
+        self.write(self.arranged(rows), self.files(partitions), batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str = "") -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(their rows, changes)``.
@@ -94,105 +89,96 @@ class Table:
         self.replace_partitions(combine(self.read(touched), changes), touched, batch)
 
     def partitions(self) -> list[str]:
-        return sorted(self._current())
+        return [name.partition("=")[2] for name in files.names_in(self.spark, self.path) if "=" in name]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in. They are days, weeks or months, which bounds their number."""
+        """The partitions that ``rows`` fall in. They are days, weeks, months or buckets, which bounds their number."""
         return sorted(str(row[0]) for row in rows.select(self.partition_by).distinct().collect())
 
-    def batches(self) -> set[str]:
-        """The names of the stream batches that have been written."""
-        return {write.batch for write in self._writes() if write.batch}
-
-    def last_write(self) -> int:
-        """The number of the newest complete write; 0 if there has been none."""
-        return max((write.number for write in self._writes()), default=0)
-
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, for readers other than this class."""
-        return [
-            write.parts[partition]
-            for partition, writes in self._current().items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that later writes replaced. Those of earlier runs are the owner's to delete."""
-        written = {folder for write in self._writes() for folder in write.parts.values()}
-        return sorted(written.difference(self.folders()))
-
-    def _write(self, rows: DataFrame, kind: str, batch: str, emptied: Collection[str] = ()) -> None:
-        self._known_writes = self._writes()
-        if batch in self.batches():
+    def files(self, partitions: Collection[str] | None = None) -> dict[str, int]:
+        """The sizes of the data files of all partitions or of those named, by their paths within the table."""
+        folders = map(self._folder_of, self.partitions() if partitions is None else partitions)
+        return {
+            folder + entry.name: entry.size
+            for folder in (folders if self.partition_by else [""])
+            for entry in files.entries_of(self.spark, f"{self.path}/{folder}")
+            if entry.name.endswith(".parquet")
+        }
+
+    def was_written(self, batch: str = "") -> bool:
+        """Whether the named batch, or else any write at all, has been completed."""
+        return files.exists(self.spark, f"{self.work_folder}/done/{batch}")
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather small partitions into few files, split a crowded one over many tasks, and order each file."""
+        leading = [self.partition_by] if self.partition_by else []
+        rows = rows.hint("rebalance", *leading) if leading else rows
+        return rows.sortWithinPartitions(*leading, *self.sort_by) if self.sort_by else rows
+
+    def write(self, rows: DataFrame, replaced: Collection[str], batch: str = "", rows_per_file: int = 0) -> None:
+        """Put ``rows``, in the files that their tasks make, in the place of the files named in ``replaced``."""
+        if batch and self.was_written(batch):
             logger.info("%s already has batch %s", self.path, batch)
             return
-        folder = f"{self.path}/write={self.last_write() + 1:06d}_{kind}_{batch}_{uuid4().hex[:8]}"
-        for partition in emptied:
-            files.make_folder(self.spark, f"{folder}/{self.partition_by}={partition}")
-        if self.partition_by:
-            # Gathers small partitions into few files and splits a crowded one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="append", partitionBy=self.partition_by)
-        logger.info("Wrote %s", folder)
-        self._record(folder)
-
-    def _record(self, new_folder: str) -> None:
-        """Note a finished write, and remove this object's own folders that it replaced long enough ago."""
-        now = time.monotonic()
-        in_use = {write.folder for writes in self._current().values() for write in writes}
-        # The last whole replacement stays even without current rows, since it hides all writes before it.
-        in_use.update([write.folder for write in self._known_writes if write.kind == _REPLACE_ALL][-1:])
-        for folder, last_used in list(self._own_folders.items()):
-            if folder in in_use:
-                self._own_folders[folder] = now
-            elif now - last_used >= READER_GRACE_SECONDS:
-                files.remove_own_folder(self.spark, folder)
-                del self._own_folders[folder]
-                self._known_writes = [write for write in self._known_writes if write.folder != folder]
-        self._own_folders[new_folder] = now
-        self._known_writes.append(self._describe(new_folder))
-
-    def _writes(self) -> list[_Write]:
-        if self._known_writes:
-            return self._known_writes
-        markers = files.glob(self.spark, f"{self.path}/write=*/_SUCCESS")
-        return sorted(self._describe(marker.removesuffix("/_SUCCESS")) for marker in markers)
-
-    def _describe(self, folder: str) -> _Write:
-        number, kind, rest = folder.rpartition("/write=")[2].split("_", 2)
-        parts = {part.rpartition("=")[2]: part for part in files.glob(self.spark, f"{folder}/*=*")}
-        if not parts and not self.partition_by:
-            parts = {"": folder}
-        return _Write(int(number), kind, rest.rpartition("_")[0], folder, parts)
-
-    def _current(self) -> dict[str, list[_Write]]:
-        """For each partition, the writes whose rows are current in it."""
-        current: dict[str, list[_Write]] = {}
-        for write in self._writes():
-            if write.kind == _REPLACE_ALL:
-                current.clear()
-            for partition in write.parts:
-                if write.kind == _REPLACE_PARTITIONS:
-                    current.pop(partition, None)
-                current.setdefault(partition, []).append(write)
-        return current
+        staged = f"{self.work_folder}/staged-{uuid4().hex}"
+        try:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staged, partitionBy=self.partition_by)
+            added = list(Table(self.spark, staged, partition_by=self.partition_by).files())
+            change = {"added": added, "replaced": list(replaced), "batch": batch or uuid4().hex}
+            files.write_text(self.spark, f"{staged}/_write.json", json.dumps(change))
+            if files.exists(self.spark, f"{self.work_folder}/pending"):
+                raise OSError(f"Another write to {self.path} is pending; open the table again")
+        except BaseException:
+            files.remove_own(self.spark, staged)
+            raise
+        files.rename(self.spark, staged, f"{self.work_folder}/pending")
+        self._own_files.update(added)
+        self._complete(**change)
+
+    def _complete(self, added: list[str], replaced: list[str], batch: str) -> None:
+        """Every step can be repeated, and new rows arrive before old ones leave."""
+        self._move(added, f"{self.work_folder}/pending", self.path)
+        for name in self._own_files.intersection(replaced):
+            files.remove_own(self.spark, f"{self.path}/{name}")
+        if inherited := set(replaced) - self._own_files:
+            self._move(inherited, self.path, f"{self.work_folder}/replaced")
+            logger.info("The files in %s/replaced are no longer needed", self.work_folder)
+        self._own_files.difference_update(replaced)
+        files.make_folder(self.spark, f"{self.work_folder}/done")
+        files.rename(self.spark, f"{self.work_folder}/pending", f"{self.work_folder}/done/{batch}")
+
+    def _move(self, names: Collection[str], source: str, target: str) -> None:
+        for folder in set(map(dirname, names)):
+            files.make_folder(self.spark, f"{target}/{folder}")
+        for name in names:
+            if files.exists(self.spark, f"{source}/{name}"):
+                files.rename(self.spark, f"{source}/{name}", f"{target}/{name}")
+
+    def _folder_of(self, partition: str) -> str:
+        return f"{self.partition_by}={partition}/"
 
 
 class Output:
-    """The folder that holds a job's tables. Without a ``folder`` they go to scratch space."""
+    """The folder that holds a job's tables. Without a ``folder`` they go to scratch space.
+
+    A job that writes to a lasting ``target``, such as a topic, needs a folder: in scratch space it would forget what
+    it has done and do it all again on its next start.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, target: str | None = None):
+        if target and not folder:
+            raise ValueError(f"Name an output folder, in which the job remembers what it has written to {target}")
         self.spark = spark
         self.folder = files.absolute(spark, str(folder) if folder else scratch_folder(spark))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> Table:
+    def table(
+        self, name: str, schema: StructType | str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> Table:
         """Open a table, creating it if it is absent."""
-        return Table(self.spark, self.path(name), schema, partition_by).create()
+        return Table(self.spark, self.path(name), schema, partition_by, sort_by).open()
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the content of a table, and return what the table then holds."""

@@ -1,19 +1,22 @@
 """Topics of keyless messages: a Kafka topic, or a folder of Parquet files standing in for one.
 
-Both deliver the columns of ``topic_messages``, so no job needs to know which it has.
+Both deliver the columns of ``topic_messages``, so no job needs to know which it has. A message's ``sent_at`` is
+the producer's own time for it, if it gives one. That keeps the order of revisions, whichever partitions they take.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.functions.dates import utc_clock
 from closepass.schemas import TABLES
 from closepass.sources import files
 from closepass.sources.dataset import stream_parquet
+from closepass.sources.tables import Table
 
 _KAFKA_SCHEME = "kafka://"
+_TIME_HEADER = "sent_at"
 
 # Spark numbers the rows of a task in the lower 33 bits of monotonically_increasing_id().
 _OFFSETS_PER_WRITE = 2**33
@@ -24,15 +27,17 @@ class FolderTopic:
     spark: SparkSession
     path: str
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the ``value`` column. Each task is a partition, and continues above all earlier offsets."""
-        first_offset = len(files.glob(self.spark, f"{self.path}/*.parquet")) * _OFFSETS_PER_WRITE
-        messages.select(
+    def publish(self, messages: DataFrame, batch: str = "") -> None:
+        """Append ``value``, once per named batch. Each task is a partition, and continues above all earlier offsets."""
+        table = Table(self.spark, files.absolute(self.spark, self.path)).open()
+        first_offset = len(files.names_in(self.spark, self.path)) * _OFFSETS_PER_WRITE
+        deliveries = messages.select(
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             (F.monotonically_increasing_id() % _OFFSETS_PER_WRITE + first_offset).alias("msg_offset"),
-            utc_clock(F.current_timestamp()).alias("sent_at"),
+            _sent_at(messages).alias("sent_at"),
             "value",
-        ).write.mode("append").parquet(self.path)
+        )
+        table.append(deliveries, batch)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(TABLES["topic_messages"]).parquet(self.path)
@@ -50,10 +55,10 @@ class KafkaTopic:
     brokers: str
     name: str
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the ``value`` column. The write fails unless all replicas have every message."""
+    def publish(self, messages: DataFrame, batch: str = "") -> None:
+        """Send ``value``, even if the batch was sent before. The write fails unless all replicas have everything."""
         options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", "topic": self.name}
-        messages.select("value").write.format("kafka").options(**options).save()
+        as_kafka_rows(messages).write.format("kafka").options(**options).save()
 
     def read(self) -> DataFrame:
         return as_deliveries(self.spark.read.format("kafka").options(**self.read_options()).load())
@@ -68,6 +73,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             **({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}),
         }
 
@@ -85,11 +91,24 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, brokers, name)
 
 
+def as_kafka_rows(messages: DataFrame) -> DataFrame:
+    """Messages as Spark's Kafka sink takes them, with their time in a header."""
+    time = _sent_at(messages).cast("string").cast("binary")
+    return messages.select(
+        "value", F.array(F.struct(F.lit(_TIME_HEADER).alias("key"), time.alias("value"))).alias("headers")
+    )
+
+
 def as_deliveries(kafka_rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of ``topic_messages``."""
+    header = F.get(F.filter("headers", lambda found: found["key"] == _TIME_HEADER), 0)["value"]
     return kafka_rows.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        utc_clock("timestamp").alias("sent_at"),
+        F.coalesce(header.cast("string").try_cast("timestamp_ntz"), utc_clock("timestamp")).alias("sent_at"),
         "value",
     )
+
+
+def _sent_at(messages: DataFrame) -> Column:
+    return F.col("sent_at") if "sent_at" in messages.columns else utc_clock(F.current_timestamp())

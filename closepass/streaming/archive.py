@@ -11,10 +11,19 @@ from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 def replay_safe_raw_archive(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Archive every message's raw bytes exactly once, in daily folders of the table ``archive``.
 
-    Neither a redelivery nor a batch that is repeated after a crash adds a row.
+    Neither a redelivery nor a batch that is repeated after a crash adds a row. The stream keeps no state: a batch
+    is checked against the archived positions of its own days and range of offsets.
     """
     job = StreamJob(spark, data_dir, settings, "archive")
-    messages = once_per_message(job.deliveries()).withColumn("sent_day", F.col("sent_at").cast("date"))
-    return job.append(messages, "archive", partition_by="sent_day").select(
+    deliveries = job.deliveries().withColumn("sent_day", F.col("sent_at").cast("date"))
+    archive = job.output.table("archive", deliveries.schema, "sent_day")
+
+    def store(rows, batch):
+        days, first, last = rows.agg(F.collect_set("sent_day"), F.min("msg_offset"), F.max("msg_offset")).first()
+        archived = archive.read(set(map(str, days))).where(F.col("msg_offset").between(first, last))
+        archive.append(once_per_message(rows).join(archived, list(POSITION), "left_anti"), batch)
+
+    job.for_each_uncached_batch(deliveries, store)
+    return archive.read().select(
         *POSITION, "sent_day", message_bytes().alias("value_bytes"), message_text().alias("value_text")
     )

@@ -11,13 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.messages import either_record, flat_record, once_per_message, parse_messages
-from closepass.functions.dates import utc_clock
+from closepass.formats.messages import either_record, flat_record, parse_messages
 from closepass.functions.text import stable_id
 from closepass.plans.ingest.producer import runs_to_topic
-from closepass.schemas import MESSAGE_ORDER, RECORD_FIELDS
-from closepass.sources.stores import default_address, open_store
-from closepass.sources.tables import Output
+from closepass.schemas import MESSAGE_ORDER, POSITION
+from closepass.sources.stores import Store, default_address, open_store
+from closepass.sources.tables import Output, Table
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 logger = logging.getLogger(__name__)
@@ -34,9 +33,9 @@ def topic_to_table(
     Only flat keys are read, and nothing is checked: what cannot be read is stored as nulls. ``store`` is
     ``namespace.table`` or ``cassandra://host/keyspace.table``; both are created if absent.
     """
-    job = StreamJob(spark, data_dir, settings, _job_name("flat_consumer", store))
+    job = _consumer_job(spark, data_dir, settings, "flat_consumer", store)
     rows = parse_messages(job.deliveries()).select(_new_id(), *flat_record())
-    return _consume(job, rows, store or default_address(job.output.folder, "approaches"))
+    return _consume(job, rows, _open_own(job, rows, store or default_address(job.output.folder, "approaches")))
 
 
 def records_to_table(
@@ -44,12 +43,25 @@ def records_to_table(
 ) -> DataFrame:
     """Stream the topic into the stored table, reading the producer's labelled messages as well as flat ones.
 
-    Rows also get the time of their write. By default they go to stored_approaches.parquet in the output folder,
-    where all reports can read them.
+    A row's ``written_at`` is its message's time, so revisions keep their order even if one batch brings them all.
+    By default the rows go to stored_approaches.parquet in the output folder, where all reports can read them.
     """
-    job = StreamJob(spark, data_dir, settings, _job_name("consumer", store))
+    job = _consumer_job(spark, data_dir, settings, "consumer", store)
     rows = parse_messages(job.deliveries()).select(_new_id(), *either_record(), _written_at())
-    return _consume(job, rows, store)
+    return _consume(job, rows, _open_own(job, rows, store))
+
+
+def append_to_existing_table(
+    spark: SparkSession, data_dir: str, store: str, settings: StreamSettings = DRAIN_ONCE
+) -> DataFrame:
+    """Take over a filled nine-column table, and stream labelled and flat messages into it.
+
+    Every delivery becomes a row under a new id. The table keeps its columns and its old rows, and is created only
+    if it is absent.
+    """
+    job = _consumer_job(spark, data_dir, settings, "takeover", store)
+    rows = parse_messages(job.deliveries()).select(_new_id(), *either_record())
+    return _consume(job, rows, _open(job, rows, store))
 
 
 def feed_to_table(
@@ -59,7 +71,7 @@ def feed_to_table(
 
     The halves also run on their own, as ``runs_to_topic`` and ``records_to_table``.
     """
-    folder = Output(spark, settings.output).folder
+    folder = Output(spark, settings.output, settings.topic or store).folder
     runs_to_topic(spark, data_dir, folder, settings.topic)
     return records_to_table(spark, folder, replace(settings, output=folder), store).drop("written_at")
 
@@ -73,15 +85,18 @@ def live_broker_to_store(
 ) -> DataFrame:
     """Run the consumer as a service that outlives outages of the broker and of the store.
 
-    Every message is stored once, under an id derived from its position. A batch that is replayed after an
-    outage brings the same ids, so a keyed store such as Cassandra overwrites its rows instead of adding more.
+    Every message is stored once, under an id derived from its position. Redeliveries and replayed batches bring the
+    same ids, so a keyed store such as Cassandra overwrites its rows and the job has nothing to remember.
     """
-    job = StreamJob(spark, data_dir, settings, _job_name("service", store))
+    job = _consumer_job(spark, data_dir, settings, "service", store)
 
     def attempt():
-        records = parse_messages(job.deliveries()).select(*MESSAGE_ORDER, *either_record())
-        rows = once_per_message(records).select(stable_id(*MESSAGE_ORDER).alias("id"), *RECORD_FIELDS, _written_at())
-        return _consume(job, rows, store)
+        row_id = stable_id(*MESSAGE_ORDER).alias("id")
+        records = parse_messages(job.deliveries()).select(*POSITION, row_id, *either_record(), _written_at())
+        target = _open_own(job, records.drop(*POSITION), store)
+        for_each = job.for_each_uncached_batch if target.is_keyed else job.for_each_message_batch
+        for_each(records, lambda rows, batch: target.append(rows.drop(*POSITION), batch))
+        return target.read()
 
     return keep_running(attempt, restart_delay_seconds, None if settings.follow else _RESTARTS_WHEN_DRAINING)
 
@@ -111,19 +126,39 @@ def _new_id() -> Column:
 
 
 def _written_at() -> Column:
-    return utc_clock(F.current_timestamp()).alias("written_at")
+    return F.col("sent_at").alias("written_at")
 
 
-def _job_name(role: str, store: str | None) -> str:
+def _consumer_job(
+    spark: SparkSession, data_dir: str, settings: StreamSettings, role: str, store: str | None
+) -> StreamJob:
     """Each store has a checkpoint of its own, so a new store is filled from the start of the topic."""
-    return re.sub(r"\W+", "_", f"{role} {store}") if store else role
+    return StreamJob(spark, data_dir, settings, re.sub(r"\W+", "_", f"{role} {store}") if store else role, store)
 
 
-def _consume(job: StreamJob, rows: DataFrame, address: str | None) -> DataFrame:
+def _open(job: StreamJob, rows: DataFrame, address: str | None) -> Store:
     store = open_store(job.spark, job.output.folder, address or default_address(job.output.folder, "stored_approaches"))
-    store.create(", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
+    store.create(rows.dtypes)
+    if (found := set(store.read().columns)) != set(rows.columns):
+        raise ValueError(f"{store.name} has the columns {sorted(found)}, not {rows.columns}")
+    return store
+
+
+def _open_own(job: StreamJob, rows: DataFrame, address: str | None) -> Store:
+    """A new checkpoint starts at the beginning of the topic, and would double the rows of a filled Parquet table."""
+    store = _open(job, rows, address)
     if not job.has_run_before() and store.read().inputFiles():
-        # Spark's file sink would take the new stream's first batches for repeats and drop them in silence.
         raise ValueError(f"{store.name} holds rows from another stream; resume that one or name a new table")
-    job.run(rows, store.start)
+    return store
+
+
+def _consume(job: StreamJob, rows: DataFrame, store: Store) -> DataFrame:
+    """Append every batch once. A keyed store gets it from a saved copy, so that a replay brings the same ids."""
+    staged = Table(job.spark, f"{job.checkpoint}/last_batch", rows.schema)
+
+    def stage_then_append(batch_rows, batch):
+        staged.open().replace(batch_rows, batch)
+        store.append(staged.read(), batch)
+
+    job.for_each_uncached_batch(rows, stage_then_append if store.is_keyed else store.append)
     return store.read()

@@ -2,18 +2,18 @@
 
 import math
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.messages import message_bytes
-from closepass.operators.ordered import OrderedGroups
 from closepass.schemas import POSITION, TABLES
-from closepass.sources.scratch import materialize
-from closepass.sources.tables import Output
+from closepass.sources.topics import KafkaTopic
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 _DEFAULT_BATCHES = 4
+_MAX_ROWS_PER_FILE = 1_000_000
 
 
 def rate_limited_drain(
@@ -25,38 +25,39 @@ def rate_limited_drain(
 ) -> DataFrame:
     """Drain the topic into the table ``drained`` in batches of at most ``limit`` rows, with pauses between.
 
-    The default limit is a quarter of the backlog. A folder can only be taken file by file, and a broker's
-    own limit is approximate, so whatever the source delivers at once is cut into exact batches here. Each
-    partition is stored in offset order.
+    The default limit is a quarter of the backlog. It is set on the source, so no micro-batch is larger. Each
+    partition is stored in offset order, and the job stops once the backlog is gone.
     """
     if limit is not None and limit < 1:
         raise ValueError(f"The limit must be at least 1, got {limit}")
-    job = StreamJob(spark, data_dir, settings, "drain")
+    job = StreamJob(spark, data_dir, replace(settings, follow=False), "drain")
     limit = limit or max(1, math.ceil(job.topic().read().count() / _DEFAULT_BATCHES))
     table = job.output.table("drained", f"{TABLES['topic_messages']}, batch_no bigint")
 
-    def store_in_batches(deliveries, delivery):
-        # Redeliveries are equal rows, so any tie-break between them will do once it is written down.
-        rows = materialize(deliveries.withColumn("copy", F.monotonically_increasing_id()))
-        # Batches are named after how far into the delivery they reach, so a restart may change the limit.
-        stored = [int(name.rpartition("-")[2]) for name in table.batches() if name.startswith(f"{delivery}-")]
-        start, total = max(stored, default=0), rows.count()
-        pending = _in_offset_order(rows).where(F.col("rows_before") >= start)
-        lots = pending.withColumn("lot", F.expr(f"(rows_before - {start}) div {limit}")).drop("rows_before")
-        staged = Output(spark).table("lots", lots.schema, "lot")
-        staged.replace(lots)
-        for lot, first in enumerate(range(start, total, limit)):
-            if batches_so_far := table.last_write():
-                time.sleep(pause_seconds)
-            batch_no = F.lit(batches_so_far + 1).cast("bigint")
-            batch = staged.read([str(lot)]).drop("lot").withColumn("batch_no", batch_no)
-            table.append(batch, f"{delivery}-{min(first + limit, total)}")
-
-    job.for_each_uncached_batch(job.deliveries(), store_in_batches)
+    def store(rows, batch):
+        if batches_before := int(batch.rpartition("-")[2]):
+            time.sleep(pause_seconds)
+        table.append(rows.withColumn("batch_no", F.lit(batches_before + 1).cast("bigint")), batch)
+
+    job.for_each_uncached_batch(limited_deliveries(job, limit), store)
     return table.read().select(*POSITION, message_bytes().alias("value_bytes"), "batch_no")
 
 
-def _in_offset_order(rows: DataFrame) -> DataFrame:
-    """Add ``rows_before``, which numbers the deliveries from 0 by partition, offset and ``copy``."""
-    in_order = OrderedGroups.sampled(rows, [], [*POSITION, "copy"])
-    return in_order.before(rows, rows_before=(F.sum, F.lit(1))).fillna({"rows_before": 0}).drop("copy")
+def limited_deliveries(job: StreamJob, limit: int) -> DataFrame:
+    """The job's topic as a stream of offset ranges that hold at most ``limit`` rows per batch.
+
+    A broker serves such ranges itself. The files of a folder have any size and order, so those that are new are
+    first sorted into files of which a whole number fit the limit.
+    """
+    topic = job.topic()
+    if isinstance(topic, KafkaTopic):
+        return topic.stream(limit)
+    backlog, files_per_batch = job.backlog("topic_messages"), math.ceil(limit / _MAX_ROWS_PER_FILE)
+
+    def queue(rows, batch):
+        # The reading task parts the copies of a message that was redelivered very often.
+        in_order = rows.withColumn("reader", F.spark_partition_id()).orderBy(*POSITION, "reader").drop("reader")
+        backlog.add(in_order, batch, limit // files_per_batch)
+
+    job.helper("sorting").for_each_uncached_batch(topic.stream(), queue)
+    return backlog.stream(files_per_batch)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closepass.formats.messages import delivered_records, once_per_message
+from closepass.formats.messages import delivered_records
 from closepass.functions.dates import clock_literal
 from closepass.operators.approaches import (
     current_approaches,
@@ -14,13 +14,15 @@ from closepass.operators.approaches import (
     with_log_profile,
     with_valid_measures,
 )
-from closepass.operators.joins import prefilter, salted_join
+from closepass.operators.joins import narrowed, prefilter, salted_join
 from closepass.plans.models.hazard import fit_hazard_model, hazard_probability
 from closepass.plans.models.linear import MODEL_SCHEMA, LinearModel
 from closepass.schemas import APPROACH_KEY, FLAG, POSITION, POSITION_SCHEMA, PROFILE
 from closepass.sources.dataset import read_table
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
+_HISTORY_BUCKETS = 16
+
 _ENRICHED_SCHEMA = (
     f"{POSITION_SCHEMA}, name string, date string, earlier_approaches bigint, previous_day date, "
     "closest_before_km double, closer_than_ever boolean"
@@ -31,17 +33,21 @@ def stream_history_enrichment(spark: SparkSession, data_dir: str, settings: Stre
     """Say for each message if its object is new, when it last passed, and if this pass is its closest yet.
 
     The history is the stored table as it was when the job first started, so a restart gives the same
-    answers. They are appended to the table ``enriched``.
+    answers. They are appended to the table ``enriched``. The history is kept in buckets and in order of names, so
+    that a small batch reads little more than its own objects.
     """
     job = StreamJob(spark, data_dir, settings, "enrichment")
     approaches = current_approaches(read_table(spark, data_dir, "stored_approaches"), "miss_distance")
-    history = job.pinned("history", approaches.drop("date")).read()
+    bucket = F.pmod(F.hash("name"), F.lit(_HISTORY_BUCKETS)).alias("bucket")
+    history = job.pinned("history", approaches.select("name", "day", "miss_distance", bucket), "bucket", ["name"])
     records = keyed(delivered_records(job.deliveries(), (*APPROACH_KEY, "miss_distance")))
     table = job.output.table("enriched", _ENRICHED_SCHEMA)
-    job.for_each_batch(
-        once_per_message(with_day(with_valid_measures(records))),
-        lambda rows, batch: table.append(with_history(rows, history), batch),
-    )
+
+    def enrich(rows, batch):
+        known = narrowed(history.read(history.partitions_of(rows.select(bucket))), rows, "name")
+        table.append(with_history(rows, known.drop("bucket")), batch)
+
+    job.for_each_message_batch(with_day(with_valid_measures(records)), enrich)
     return table.read()
 
 
@@ -89,7 +95,7 @@ def stream_hazard_scoring(
     """
     job = StreamJob(spark, data_dir, settings, "hazard_scoring")
     saved = job.output.table("hazard_model", MODEL_SCHEMA)
-    if not saved.last_write():
+    if not saved.was_written():
         stored = read_table(spark, data_dir, "stored_approaches")
         training = stored.where(F.col("written_at") < clock_literal(train_before))
         # Copies of a record would give one object the weight of many.
@@ -97,6 +103,8 @@ def stream_hazard_scoring(
         fit_hazard_model(with_log_profile(with_valid_measures(distinct))).save(saved)
     model = LinearModel.load(job.pinned("model", saved.read()))
 
-    records = once_per_message(delivered_records(job.deliveries(), (*PROFILE, FLAG)))
+    records = delivered_records(job.deliveries(), (*PROFILE, FLAG))
     scores = with_log_profile(with_valid_measures(records)).select(*POSITION, FLAG, hazard_probability(model))
-    return job.append(scores, "hazard_scores")
+    table = job.output.table("hazard_scores", scores.schema)
+    job.for_each_message_batch(scores, table.append)
+    return table.read()

@@ -4,20 +4,27 @@ No job sets a watermark. Messages can be days late and backfills bring old dates
 drop both in silence. State therefore lives in RocksDB, on disk, instead of on the executors' heaps.
 """
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from closepass.schemas import TABLES
+from closepass.formats.messages import once_per_message
+from closepass.operators.joins import narrowed
+from closepass.schemas import POSITION, POSITION_SCHEMA, TABLES
 from closepass.session import using_settings
 from closepass.sources import files
-from closepass.sources.dataset import read_table, spread_if_small, stream_parquet, table_path
+from closepass.sources.dataset import stream_parquet, table_path
 from closepass.sources.scratch import cached, scratch_scope
 from closepass.sources.tables import Output, Table
 from closepass.sources.topics import Topic, open_topic
+from closepass.streaming.backlog import Backlog
+from closepass.streaming.partials import Partials
+
+# Seen positions are looked up by stretches of this many offsets.
+_OFFSETS_PER_STRETCH = 2**20
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +38,9 @@ _STATE_ON_DISK = {
 # Takes the rows of a batch and its name, which is the same when the batch is replayed after a failure.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# Reduces old and new rows to one per key.
+Collapse = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -55,58 +65,48 @@ DRAIN_ONCE = StreamSettings()
 class StreamJob:
     """One start of a streaming job. ``name`` keeps its checkpoint apart from others in the same output folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: StreamSettings, name: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: StreamSettings, name: str, target: str | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self.output = Output(spark, settings.output)
+        self.name = name
+        self.output = Output(spark, settings.output, target)
         self.checkpoint = self.output.path(f"checkpoints/{name}")
 
+    def helper(self, name: str) -> "StreamJob":
+        """A second stream of this job, with a checkpoint inside its own."""
+        return StreamJob(
+            self.spark, self.data_dir, replace(self.settings, output=self.output.folder), f"{self.name}/{name}"
+        )
+
     def topic(self) -> Topic:
         return open_topic(self.spark, self.settings.topic or table_path(self.data_dir, "topic_messages"))
 
     def deliveries(self) -> DataFrame:
-        topic = self.topic()
-        stream = topic.stream(self.settings.batch_size)
-        return stream if self.settings.follow else spread_if_small(stream, "topic_messages", topic.read())
-
-    def stream(self, table: str, batches: int = 1) -> DataFrame:
-        """Stream an input table. Unless a batch size is set, a backlog is drained in ``batches`` parts."""
-        path, batch_size = table_path(self.data_dir, table), self.settings.batch_size
-        if batches > 1 and files.is_file(self.spark, path):
-            # A batch takes whole files, so an export that is a single file has to be split first.
-            pieces = batches * self.spark.sparkContext.defaultParallelism
-            (path,) = self.pinned(table, read_table(self.spark, self.data_dir, table).repartition(pieces)).folders()
-        if batches > 1 and not batch_size and not self.settings.follow:
-            backlog = self.spark.read.schema(TABLES[table]).parquet(path)
-            batch_size = math.ceil(len(backlog.inputFiles()) / batches)
-        return stream_parquet(self.spark, path, TABLES[table], batch_size)
+        return self.topic().stream(self.settings.batch_size)
+
+    def stream(self, table: str) -> DataFrame:
+        return stream_parquet(self.spark, table_path(self.data_dir, table), TABLES[table], self.settings.batch_size)
+
+    def backlog(self, table: str) -> Backlog:
+        return Backlog(self.spark, f"{self.checkpoint}/{table}", TABLES[table])
+
+    def partials(
+        self, table: str, schema: StructType | str, collapse: Collapse, sort_by: Sequence[str] = ()
+    ) -> Partials:
+        return Partials(self.output.table(table, schema, sort_by=sort_by), collapse)
 
     def has_run_before(self) -> bool:
-        return files.is_file(self.spark, f"{self.checkpoint}/query/metadata")
+        return files.exists(self.spark, f"{self.checkpoint}/query/metadata")
 
-    def pinned(self, name: str, rows: DataFrame) -> Table:
+    def pinned(self, name: str, rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Table:
         """``rows`` as they were when the checkpoint was created. A restart gets the same rows again."""
-        table = Table(self.spark, f"{self.checkpoint}/{name}", rows.schema)
-        if not table.last_write():
-            table.replace(rows)
+        table = Table(self.spark, f"{self.checkpoint}/{name}", rows.schema, partition_by, sort_by).open()
+        table.append(rows, "pinned")
         return table
 
-    def run(self, stream: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery], mode: str = "append") -> None:
-        """Run a stream into the sink that ``start`` chooses, until it is drained or stopped."""
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/query")
-        if self.settings.follow:
-            writer = writer.trigger(processingTime=f"{self.settings.poll_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        unset = {key: value for key, value in _STATE_ON_DISK.items() if not self.spark.conf.get(key, None)}
-        with using_settings(self.spark, unset):
-            query = start(writer)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Call ``handle`` with every batch, cached so that it can be used several times."""
 
@@ -117,12 +117,32 @@ class StreamJob:
 
         self.for_each_uncached_batch(stream, handle_cached, mode)
 
-    def append(self, stream: DataFrame, table: str, partition_by: str | None = None, mode: str = "append") -> DataFrame:
+    def for_each_message_batch(self, deliveries: DataFrame, handle: BatchHandler) -> None:
+        """Call ``handle`` with the messages of every batch that no earlier one had, each once.
+
+        Redeliveries are dropped however late they come, without state in the stream: the positions that were seen
+        are a sorted table, of which a batch reads only the stretches of offsets that it touches.
+        """
+        layout = f"stretch bigint, {POSITION_SCHEMA}"
+        positions = Table(self.spark, f"{self.checkpoint}/seen", layout, sort_by=["stretch", *POSITION]).open()
+        seen = Partials(positions, lambda rows: rows.distinct())
+
+        def handle_unseen(rows, batch):
+            arrived = rows.select(F.expr(f"msg_offset div {_OFFSETS_PER_STRETCH}").alias("stretch"), *POSITION)
+            messages = once_per_message(rows)
+            if positions.was_written():
+                messages = messages.join(narrowed(positions.read(), arrived, "stretch"), list(POSITION), "left_anti")
+            handle(messages, batch)
+            seen.add(arrived, batch)
+
+        self.for_each_batch(deliveries, handle_unseen)
+
+    def append(self, stream: DataFrame, table: str, mode: str = "append") -> DataFrame:
         """Append every batch to a table, and return what the table holds when the stream stops."""
-        target = self.output.table(table, stream.schema, partition_by)
+        target = self.output.table(table, stream.schema)
 
         def append_once(rows, batch):
-            if batch in target.batches():
+            if target.was_written(batch):
                 # The rows are stored already, but the batch must still run for its state to be saved.
                 rows.write.format("noop").mode("append").save()
             else:
@@ -131,23 +151,19 @@ class StreamJob:
         self.for_each_uncached_batch(stream, append_once, mode)
         return target.read()
 
-    def merge(
-        self, stream: DataFrame, table: str, collapse: Callable[[DataFrame], DataFrame], mode: str = "append"
-    ) -> DataFrame:
-        """Upsert every batch into a table by ``week``, and return what it holds when the stream stops.
-
-        ``collapse`` reduces old and new rows to one per key. Only weeks that the batch touches are read.
-        """
-        target = self.output.table(table, stream.schema, "week")
+    def merge(self, stream: DataFrame, table: Table, collapse: Collapse, mode: str = "append") -> None:
+        """Upsert every batch into the partitions of the table that it touches."""
 
         def upsert(rows, batch):
-            target.merge(rows, lambda old, new: collapse(old.unionByName(new)), batch)
+            table.merge(rows, lambda old, new: collapse(old.unionByName(new)), batch)
 
         self.for_each_batch(stream, upsert, mode)
-        return target.read().drop("week")
 
     def for_each_uncached_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        """Call ``handle`` with every batch. It has to read the batch exactly once."""
+        """Call ``handle`` with every batch, until the stream is drained or stopped.
+
+        If the stream has state, ``handle`` has to read the batch exactly once.
+        """
 
         def handle_named(rows, batch_id):
             # Batch ids start again from 0 with a new checkpoint; the query's id tells such batches apart.
@@ -158,4 +174,15 @@ class StreamJob:
             with using_settings(rows.sparkSession, adaptive), scratch_scope(self.spark):
                 handle(rows, f"{query_id[:8]}-{batch_id}")
 
-        self.run(stream, lambda writer: writer.foreachBatch(handle_named).start(), mode)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/query")
+        if self.settings.follow:
+            writer = writer.trigger(processingTime=f"{self.settings.poll_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        unset = {key: value for key, value in _STATE_ON_DISK.items() if not self.spark.conf.get(key, None)}
+        with using_settings(self.spark, unset):
+            query = writer.foreachBatch(handle_named).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -20,8 +20,9 @@ def stream_late_messages(
 ) -> DataFrame:
     """Divert messages sent long before others that precede them, to size the tolerance of windowed jobs.
 
-    They go to the table ``late_messages`` with their raw value. Batches must follow each partition's offset
-    order, as a broker's do. All that is carried from batch to batch is one row per partition.
+    They go to the table ``late_messages`` with their raw value. While batches follow each partition's offset order,
+    as a broker's do, a batch needs one row per partition from those before it. If a folder brings a new message
+    below an offset that has passed, its partition is judged again from the topic.
     """
     job = StreamJob(spark, data_dir, settings, "lateness")
     late = job.output.table("late_messages", _LATE_SCHEMA)
@@ -29,28 +30,38 @@ def stream_late_messages(
 
     def divert(rows, batch):
         before = marks.read()
-        late.append(late_messages(rows, before, tolerance_seconds), batch)
         reached = rows.selectExpr("partition_id", "msg_offset AS last_offset", "sent_at AS latest_sent_at")
         furthest = (F.max(column).alias(column) for column in ("last_offset", "latest_sent_at"))
-        marks.replace(before.unionByName(reached).groupBy("partition_id").agg(*furthest), batch)
+        after = before.unionByName(reached).groupBy("partition_id").agg(*furthest)
+        behind = rows.join(broadcast_if_small(before), "partition_id").where("msg_offset < last_offset")
+        if behind.isEmpty():
+            late.append(late_messages(rows, before, tolerance_seconds), batch)
+        else:
+            rewound = broadcast_if_small(
+                materialize(after.join(behind.select("partition_id").distinct(), "partition_id"))
+            )
 
-    job.for_each_batch(job.deliveries(), divert)
+            def others(table):
+                return table.join(rewound, "partition_id", "left_anti")
+
+            again = job.topic().read().join(rewound, "partition_id").where("msg_offset <= last_offset")
+            found = late_messages(others(rows).union(again.select(*rows.columns)), others(before), tolerance_seconds)
+            late.replace(others(late.read()).unionByName(found), batch)
+        marks.replace(after, batch)
+
+    job.for_each_message_batch(job.deliveries(), divert)
     return late.read().drop("value")
 
 
 def late_messages(deliveries: DataFrame, marks: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """The late messages among ``deliveries``, given the ``marks`` that earlier batches left.
+    """The late messages among ``deliveries``, which all lie beyond the ``marks`` that earlier batches left.
 
     The running maximum is taken over slices of offsets, so a busy partition is shared among many tasks.
     """
-    unseen = (
-        once_per_message(deliveries.select(*POSITION, "sent_at"))
-        .join(broadcast_if_small(marks), "partition_id", "left")
-        .where("last_offset IS NULL OR msg_offset > last_offset")
-    )
+    messages = once_per_message(deliveries.select(*POSITION, "sent_at"))
     late = materialize(
         OrderedGroups.by_offset(["partition_id"], ["msg_offset"])
-        .before(unseen, high_water=(F.max, "sent_at"))
+        .before(messages.join(broadcast_if_small(marks), "partition_id", "left"), high_water=(F.max, "sent_at"))
         .withColumn("high_water", F.greatest("high_water", "latest_sent_at"))
         .select(*POSITION, "high_water", seconds_between("sent_at", "high_water").alias("late_seconds"))
         .where(F.col("late_seconds") > tolerance_seconds)

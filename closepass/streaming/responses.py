@@ -1,13 +1,20 @@
 """Streams on the feed's side of the topic: responses as they are fetched, and the runs that await them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.formats.feed import good_documents, listing_records, succeeded
-from closepass.functions.dates import seconds_between, time_slot, week_start
+from closepass.functions.dates import seconds_between, week_start
 from closepass.operators.approaches import keyed
+from closepass.operators.joins import salted_join, without_ids
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, LISTING_ORDER, RECORD_FIELDS, RESPONSE_ORDER
+from closepass.session import shuffle_partitions
+from closepass.sources.dataset import read_table, table_version
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 _BACKLOG_BATCHES = 3
@@ -16,13 +23,28 @@ _BACKLOG_BATCHES = 3
 def rolling_daily_ingest(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Upsert overlapping feed windows, as they arrive, into one current row per object and date.
 
-    In the table ``current_listings`` the newest listing wins, whatever order the responses come in.
+    In the table ``current_listings`` the newest listing wins, whatever order the responses come in. Responses are
+    told apart by id, so the input may also be an export that is replaced by a fuller one. Those not seen before
+    are queued by the end of their window, which lets each batch touch few weeks of the table.
     """
-    job = StreamJob(spark, data_dir, settings, "rolling_ingest")
-    listings = keyed(listing_records(good_documents(job.stream("feed_responses", _BACKLOG_BATCHES))))
-    counted = listings.selectExpr(*RECORD_FIELDS, *LISTING_ORDER, "1L AS times_listed")
-    current = job.merge(counted.withColumn("week", week_start("date")), "current_listings", _newest_listings)
-    return current.select(*RECORD_FIELDS, "response_id", "fetched_at", "times_listed")
+    job = StreamJob(spark, data_dir, replace(settings, follow=False), "rolling_ingest")
+    backlog, files_per_batch = job.backlog("feed_responses"), settings.batch_size or shuffle_partitions(spark)
+    listings = keyed(listing_records(good_documents(backlog.stream(files_per_batch))))
+    counted = listings.selectExpr(*RECORD_FIELDS, *LISTING_ORDER, "1L AS times_listed").withColumn(
+        "week", week_start("date")
+    )
+    table = job.output.table("current_listings", counted.schema, "week")
+    while True:
+        version = table_version(spark, data_dir, "feed_responses")
+        if not backlog.has(version):
+            good = read_table(spark, data_dir, "feed_responses").where(succeeded())
+            unseen = without_ids(good, backlog.read(), "response_id")
+            pieces = _BACKLOG_BATCHES * shuffle_partitions(spark)
+            backlog.add(unseen.repartitionByRange(pieces, "end_date", "response_id"), version)
+        job.merge(counted, table, _newest_listings)
+        if not settings.follow:
+            return table.read().select(*RECORD_FIELDS, "response_id", "fetched_at", "times_listed")
+        time.sleep(settings.poll_seconds)
 
 
 def _newest_listings(listings: DataFrame) -> DataFrame:
@@ -35,35 +57,34 @@ def stream_run_response_match(
 ) -> DataFrame:
     """Match started runs with responses, to spot the runs that got no successful answer in time.
 
-    A run enters the table ``run_answers`` as soon as it starts, and is updated by every answer, whichever
-    of the two streams is ahead.
+    Both streams append to the table ``run_events``, whichever is ahead. A response stays there only until it meets
+    its run, and the streams themselves keep no state.
     """
     job = StreamJob(spark, data_dir, settings, "run_answers")
-    runs = job.stream("feed_runs").select("run_id", "started_at").dropna()
-    responses = job.stream("feed_responses").where(succeeded()).select("run_id", *RESPONSE_ORDER)
-
-    def slot(clock_time: str) -> Column:
-        return time_slot(clock_time, timeout_seconds)
-
-    # An answer falls in its run's time slot or the next. Joining on the slot as well spreads the responses
-    # of a run that is retried without end.
-    answers = (
-        runs.withColumn("slot", F.explode(F.array(slot("started_at"), slot("started_at") + 1)))
-        .join(responses.withColumn("slot", slot("fetched_at")), ["run_id", "slot"])
-        .where(seconds_between("started_at", "fetched_at").between(0, timeout_seconds))
-        .selectExpr("run_id", "started_at", "1L AS answers", "struct(fetched_at, response_id) AS first_answer")
+    runs = job.stream("feed_runs").selectExpr("run_id", "started_at", "0L AS answers").dropna()
+    responses = job.stream("feed_responses").where(succeeded()).select(
+        "run_id", F.struct(*RESPONSE_ORDER).alias("answer")
     )
-    events = runs.selectExpr("*", "0L AS answers").unionByName(answers, allowMissingColumns=True)
-    return job.merge(events.withColumn("week", week_start("started_at")), "run_answers", _per_run).select(
+    events = runs.unionByName(responses, allowMissingColumns=True)
+    table = job.partials("run_events", events.schema, partial(_count_answers, timeout_seconds))
+    job.for_each_batch(events, table.add)
+    return table.current().where("started_at IS NOT NULL").select(
         "run_id",
         "answers",
         (F.col("answers") == 0).alias("timed_out"),
-        "first_answer.response_id",
-        seconds_between("started_at", "first_answer.fetched_at").alias("wait_seconds"),
+        "answer.response_id",
+        seconds_between("started_at", "answer.fetched_at").alias("wait_seconds"),
     )
 
 
-def _per_run(events: DataFrame) -> DataFrame:
-    return events.groupBy("run_id", "started_at", "week").agg(
-        F.sum("answers").alias("answers"), F.min("first_answer").alias("first_answer")
+def _count_answers(timeout_seconds: int, events: DataFrame) -> DataFrame:
+    """One row per run, with its first ``answer``, and the responses whose run is not among the events."""
+    runs, responses = events.where("started_at IS NOT NULL"), events.where("started_at IS NULL")
+    met = salted_join(responses.select("run_id", "answer"), runs.select("run_id", "started_at"), ["run_id"], "left")
+    in_time = met.where(seconds_between("started_at", "answer.fetched_at").between(0, timeout_seconds))
+    return (
+        runs.unionByName(in_time.withColumn("answers", F.lit(1)))
+        .groupBy("run_id", "started_at")
+        .agg(F.sum("answers").alias("answers"), F.min("answer").alias("answer"))
+        .unionByName(met.where("started_at IS NULL"), allowMissingColumns=True)
     )

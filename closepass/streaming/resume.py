@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.messages import delivered_records, once_per_message
+from closepass.formats.messages import delivered_records
 from closepass.operators.joins import broadcast_if_small
 from closepass.operators.selection import latest
 from closepass.schemas import COMMIT_ORDER
@@ -25,17 +25,17 @@ def resume_from_commits(spark: SparkSession, data_dir: str, settings: StreamSett
         .join(broadcast_if_small(start.read()), "partition_id", "left")
         .where("next_offset IS NULL OR msg_offset >= next_offset")
     )
-    records = once_per_message(delivered_records(unread).drop("sent_at"))
+    records = delivered_records(unread).drop("sent_at")
     table = job.output.table("resumed", records.schema)
-    stored_earlier = set(table.folders())
+    stored_earlier = set(table.files())
 
     def store_then_commit(rows, batch):
         table.append(rows, batch)
         reached = rows.selectExpr("partition_id", "msg_offset + 1 AS next_offset")
         positions.replace(_furthest(positions.read().unionByName(reached)), batch)
 
-    job.for_each_batch(records, store_then_commit)
-    return table.read_folders(set(table.folders()) - stored_earlier)
+    job.for_each_message_batch(records, store_then_commit)
+    return table.read_files(set(table.files()) - stored_earlier)
 
 
 def resume_points(commits: DataFrame, own_positions: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closepass.formats.messages import delivered_records, once_per_message
-from closepass.functions.dates import seconds_between, time_slot, week_start
+from closepass.formats.messages import delivered_records
+from closepass.functions.dates import seconds_between, time_slot
 from closepass.functions.measures import is_flagged
-from closepass.schemas import FLAG
+from closepass.schemas import FLAG, POSITION
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
 
 
@@ -16,33 +16,29 @@ def stream_listing_sessions(
     """Follow each object's sessions on the topic; a silence of more than ``gap_hours`` ends one.
 
     Spark's session windows either drop late messages or emit all sessions with every batch. Here a late
-    message can join two old sessions, and a batch rewrites only the weeks of the table ``sessions`` that
-    it can reach.
+    message can join two old sessions: a batch only appends its own spans to the table ``session_spans``, and
+    spans are stitched whenever they are read or folded together.
     """
     gap_seconds = gap_hours * 3600
     job = StreamJob(spark, data_dir, settings, "sessions")
-    messages = once_per_message(delivered_records(job.deliveries(), ["name", FLAG]).dropna(subset="name"))
+    messages = delivered_records(job.deliveries(), ["name", FLAG]).dropna(subset="name")
     spans = messages.select(
+        *POSITION,
         "name",
         F.col("sent_at").alias("session_start"),
         F.col("sent_at").alias("session_end"),
         F.lit(1).cast("bigint").alias("messages"),
         is_flagged().cast("bigint").alias("hazardous_messages"),
     )
-    sessions = job.output.table("sessions", _by_end_week(spans).schema, "week")
 
-    def extend(rows, batch):
-        earliest_end = F.min("session_start") - F.make_dt_interval(hours=F.lit(gap_hours))
-        first_week = rows.agg(week_start(earliest_end)).first()[0]
-        reopened = [week for week in sessions.partitions() if week >= str(first_week)]
-        # Messages in one slot as long as the gap are surely in one session. Merging them on the map side
+    def stitch(rows):
+        # Spans that start in one slot as long as the gap are surely in one session. Merging them on the map side
         # leaves even the busiest name a row per slot.
-        pieces = _merge_spans(rows, time_slot("session_start", gap_seconds))
-        stitched = stitch_spans(sessions.read(reopened).drop("week").unionByName(pieces), gap_seconds)
-        sessions.replace_partitions(_by_end_week(stitched), reopened, batch)
+        return stitch_spans(_merge_spans(rows, time_slot("session_start", gap_seconds)), gap_seconds)
 
-    job.for_each_batch(spans, extend)
-    return sessions.read().drop("week")
+    sessions = job.partials("session_spans", spans.drop(*POSITION).schema, stitch)
+    job.for_each_message_batch(spans, lambda rows, batch: sessions.add(rows.drop(*POSITION), batch))
+    return sessions.current()
 
 
 def stitch_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -62,7 +58,3 @@ def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
         F.sum("hazardous_messages").alias("hazardous_messages"),
     )
     return merged.drop("group")
-
-
-def _by_end_week(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("week", week_start("session_end"))

@@ -7,6 +7,7 @@ from closepass.formats.messages import delivered_records, message_bytes, message
 from closepass.functions.dates import week_start
 from closepass.functions.json_values import is_json_object
 from closepass.operators.approaches import keyed, with_valid_measures
+from closepass.operators.joins import narrowed
 from closepass.operators.selection import latest
 from closepass.schemas import APPROACH_KEY, FLAG, MESSAGE_ORDER
 from closepass.streaming.job import DRAIN_ONCE, StreamJob, StreamSettings
@@ -16,22 +17,22 @@ def stream_daily_hazard_counts(spark: SparkSession, data_dir: str, settings: Str
     """Keep live daily counts of approaching and hazardous objects, corrected when a record is revised.
 
     A revision can lower a flag or raise the least distance, which a running total cannot undo. So the
-    newest report of each approach is kept in ``latest_reports``, and ``daily_counts`` is recounted from it
-    for the weeks that a batch touches.
+    reports are appended to the table ``reports``, and ``daily_counts`` is recounted from their newest for the
+    dates that a batch touches.
     """
     job = StreamJob(spark, data_dir, settings, "daily_counts")
-    incoming = _reports(job.deliveries()).withColumn("week", week_start("date"))
-    reports = job.output.table("latest_reports", incoming.schema, "week")
-    daily = job.output.table("daily_counts", _count_days(incoming).schema, "week")
+    incoming = _reports(job.deliveries())
+    reports = job.partials("reports", incoming.schema, lambda rows: latest(rows, APPROACH_KEY, MESSAGE_ORDER), ["date"])
+    # One row per calendar day.
+    daily = job.output.table("daily_counts", _count_days(incoming).schema)
 
     def recount(rows, batch):
-        weeks = reports.partitions_of(rows)
-        newest = latest(reports.read(weeks).unionByName(rows), APPROACH_KEY, MESSAGE_ORDER)
-        reports.replace_partitions(newest, weeks, batch)
-        daily.replace_partitions(_count_days(reports.read(weeks)), weeks, batch)
+        reports.add(rows, batch)
+        fresh = _count_days(reports.collapse(narrowed(reports.table.read(), rows, "date")))
+        daily.replace(daily.read().join(fresh, "date", "left_anti").unionByName(fresh), batch)
 
     job.for_each_batch(incoming, recount)
-    return daily.read().drop("week")
+    return daily.read()
 
 
 def _reports(deliveries: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def _reports(deliveries: DataFrame) -> DataFrame:
 
 
 def _count_days(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("date", "week").agg(
+    return reports.groupBy("date").agg(
         F.count("*").alias("objects"),
         F.count_if(FLAG).alias("hazardous"),
         F.min("miss_distance").alias("closest_km"),
@@ -49,7 +50,8 @@ def _count_days(reports: DataFrame) -> DataFrame:
 def stream_object_tracker(spark: SparkSession, data_dir: str, settings: StreamSettings = DRAIN_ONCE) -> DataFrame:
     """Maintain a status line per object: its latest report and the closest distance ever reported.
 
-    Each batch appends the lines that it changed to the table ``object_updates``.
+    Each batch appends the lines that it changed to the table ``object_updates``. The status is read from
+    ``object_lines``, in which outdated lines are dropped as it grows.
     """
     job = StreamJob(spark, data_dir, settings, "object_tracker")
     latest_report = F.max(F.struct("date", *MESSAGE_ORDER, FLAG))
@@ -66,7 +68,15 @@ def stream_object_tracker(spark: SparkSession, data_dir: str, settings: StreamSe
         )
     )
     # An object's message count grows with every update, so it tells which line is the newest.
-    return latest(job.append(status, "object_updates", mode="update"), ["name"], ["messages"])
+    lines = job.partials("object_lines", status.schema, lambda rows: latest(rows, ["name"], ["messages"]))
+    updates = job.output.table("object_updates", status.schema)
+
+    def emit(rows, batch):
+        updates.append(rows, batch)
+        lines.add(rows, batch)
+
+    job.for_each_batch(status, emit, "update")
+    return lines.current()
 
 
 def stream_traffic_windows(
@@ -92,4 +102,6 @@ def stream_traffic_windows(
         )
         .withColumn("week", week_start("window_start"))
     )
-    return job.merge(windows, "traffic", lambda rows: latest(rows, ["window_start"], ["deliveries"]), "update")
+    traffic = job.output.table("traffic", windows.schema, "week")
+    job.merge(windows, traffic, lambda rows: latest(rows, ["window_start"], ["deliveries"]), "update")
+    return traffic.read().drop("week")

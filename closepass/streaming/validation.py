@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.formats.messages import either_record, once_per_message, parse_messages
+from closepass.formats.messages import either_record, parse_messages
 from closepass.functions.columns import all_present
 from closepass.functions.dates import real_day
 from closepass.functions.measures import valid_measure
@@ -18,7 +18,7 @@ def validated_topic_load(spark: SparkSession, data_dir: str, settings: StreamSet
     keeps its raw value.
     """
     job = StreamJob(spark, data_dir, settings, "validation")
-    checked = once_per_message(validate_messages(job.deliveries()))
+    checked = validate_messages(job.deliveries())
     accepted = job.output.table("accepted", checked.drop("reject_reason", "value").schema)
     quarantine = job.output.table("quarantine", checked.schema)
 
@@ -26,7 +26,7 @@ def validated_topic_load(spark: SparkSession, data_dir: str, settings: StreamSet
         accepted.append(rows.where("reject_reason IS NULL").drop("reject_reason", "value"), batch)
         quarantine.append(rows.where("reject_reason IS NOT NULL"), batch)
 
-    job.for_each_batch(checked, route)
+    job.for_each_message_batch(checked, route)
     return accepted.read().unionByName(quarantine.read().drop("value"), allowMissingColumns=True)
 
 

@@ -1,5 +1,6 @@
 """Comparing results without regard to row order, and looking into their plans."""
 
+import json
 import math
 import re
 from collections.abc import Iterable, Sequence
@@ -52,6 +53,15 @@ def without_random_ids(result: DataFrame) -> list[tuple]:
     return [row[1:] for row in rows]
 
 
+def writes_of(table: str) -> list[list[str]]:
+    """The files that each write has added to the table in this folder, oldest write first."""
+    folder = Path(table)
+    records = sorted(
+        folder.with_name(f"_{folder.name}").glob("done/*/_write.json"), key=lambda path: path.stat().st_mtime
+    )
+    return [json.loads(path.read_text())["added"] for path in records]
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")

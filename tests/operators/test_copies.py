@@ -10,13 +10,14 @@ from tests.compare import assert_same_rows
 DISTINCT = [message(1, b"again"), message(1, None, partition=2), message(2**62, b"\x80"), message(2**62 + 1, b"")]
 
 
-def test_a_stream_thins_out_copies_before_it_shuffles_them(spark, data, output, monkeypatch):
-    topic = open_topic(spark, table_path(data(topic_messages=DISTINCT * 7000), "topic_messages"))
-    stream = topic.stream()
+def test_a_stream_spreads_the_copies_of_a_row_before_they_meet(spark, data, output, monkeypatch):
+    for _ in range(4):
+        folder = data(topic_messages=DISTINCT * 2000)
+    stream = open_topic(spark, table_path(folder, "topic_messages")).stream()
     drop_duplicates = type(stream).dropDuplicates
 
     def count_then_drop(rows, keys):
-        return drop_duplicates(rows.observe("shuffled", F.count("*").alias("rows")), keys)
+        return drop_duplicates(rows.observe(" ".join(keys), F.count("*").alias("rows")), keys)
 
     monkeypatch.setattr(type(stream), "dropDuplicates", count_then_drop)
     writer = drop_copies(stream, POSITION).writeStream.trigger(availableNow=True)
@@ -24,4 +25,4 @@ def test_a_stream_thins_out_copies_before_it_shuffles_them(spark, data, output,
     query.awaitTermination()
 
     assert_same_rows(spark.read.parquet(f"{output}/rows"), [tuple(row.values()) for row in DISTINCT])
-    assert query.lastProgress.observedMetrics["shuffled"]["rows"] < 20
+    assert len(DISTINCT) < query.lastProgress.observedMetrics[" ".join(POSITION)]["rows"] < 20

@@ -21,12 +21,13 @@ from closepass.sources.dataset import read_table
 from closepass.sources.tables import Table
 from tests import by_hand
 from tests.builders import at, feed, message, read_rows, record, response, stored, write_tables
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, tuples, writes_of
 
 
 def rewritten_months(output, table):
     """The partitions that writes after the first have replaced."""
-    return sorted(folder.name.removeprefix("month=") for folder in Path(output, table).glob("*_partitions_*/month=*"))
+    later = [file for files in writes_of(f"{output}/{table}")[1:] for file in files]
+    return sorted({Path(file).parent.name.removeprefix("month=") for file in later})
 
 
 def test_compaction_keeps_the_newest_copy_and_sets_unkeyed_rows_aside(spark, any_dir, output):
@@ -135,6 +136,32 @@ def test_expiry_rewrites_only_months_with_something_to_delete(spark, data, outpu
     assert rewritten_months(output, "stored_approaches") == ["2023-12"]
 
 
+def test_expiry_frees_space_and_leaves_plain_parquet(spark, sample_dir, output, tmp_path):
+    def size(folder):
+        return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
+
+    everything = str(tmp_path / "everything")
+    expire_superseded_rows(spark, sample_dir, everything, keep_days=10_000)
+    remaining = expire_superseded_rows(spark, sample_dir, output)
+    assert_same_rows(spark.read.parquet(f"{output}/stored_approaches").select(*remaining.columns), tuples(remaining))
+    assert size(output) < 0.9 * size(everything)
+
+
+def test_later_corrections_see_newer_rows_and_not_those_that_were_deleted(spark, data, output):
+    old, current, later = stored(written_at=at(days=-99)), stored(), stored("later", "2024-03-05")
+    folder = data(stored_approaches=[old, current], feed_responses=[response(1, feed(record("gap", "2024-03-06")))])
+    expire_superseded_rows(spark, folder, output)
+
+    data(stored_approaches=[later])
+    assert {row.id for row in expire_superseded_rows(spark, folder, output, 1000).collect()} == {
+        current["id"], later["id"]
+    }
+    data(stored_approaches=[gap := stored("gap", "2024-03-06", speed=None, written_at=at(days=1))])
+    assert_same_rows(repair_missing_measures(spark, folder, output), [(gap["id"], 8.5, 7e6, 1)])
+    data(stored_approaches=[stored("last", "2024-03-07")])
+    assert reload_date_range(spark, folder, output).count() == 4
+
+
 def test_a_refresh_takes_back_a_revised_value_and_leaves_other_days_alone(spark, data, output):
     folder = data(stored_approaches=[stored(distance=1.0, flag=True), stored(day="2024-01-05")])
     refresh_daily_summary(spark, folder, output)

@@ -2,11 +2,15 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from closepass.plans.ingest.changes import publish_changes_only
 from closepass.plans.ingest.producer import daily_feed_to_topic, runs_to_topic
+from closepass.plans.maintenance.compaction import compact_with_stable_ids
 from closepass.schemas import QUOTED_MEASURES
 from closepass.sources.tables import Table
-from closepass.streaming.consumer import feed_to_table
+from closepass.sources.topics import FolderTopic
+from closepass.streaming.consumer import feed_to_table, live_broker_to_store, records_to_table
 from closepass.streaming.job import StreamSettings
 from tests import by_hand
 from tests.builders import at, document, feed, listing, read_rows, record, response, run
@@ -92,3 +96,45 @@ def test_the_pipeline_picks_up_a_late_answer_without_repeating_earlier_rows(spar
     data(feed_responses=[response(2, feed(record("late")), at(days=1).date())])
     again, late = feed_to_table(spark, folder, StreamSettings(output)).orderBy("name").collect()
     assert again == first and late.name == "late"
+
+
+@pytest.mark.parametrize("consume", [records_to_table, live_broker_to_store])
+def test_revisions_that_arrive_in_one_batch_keep_their_order(spark, data, output, consume):
+    old, new = ([record(str(number), distance=distance) for number in range(200)] for distance in (1.0, 2.0))
+    responses = [response(1, feed(*old)), response(2, feed(*old[:50], *new), at(days=1).date())]
+    runs_to_topic(spark, data(feed_runs=[run(1), run(2, at(days=1))], feed_responses=responses), output)
+    consume(spark, output, StreamSettings(output))
+    assert [row.miss_distance for row in compact_with_stable_ids(spark, output).collect()] == [2.0] * 200
+
+
+def test_an_older_response_that_lands_late_does_not_take_a_revision_back(spark, data, output):
+    def at_distance(response_id, distance, *others):
+        return response(response_id, feed(record("a", distance=distance), *others))
+
+    publish_changes_only(spark, data(feed_responses=[at_distance(2, 2.0), at_distance(3, 3.0)]), output)
+    folder = data(feed_responses=[at_distance(1, 1.0, record("b")), at_distance(4, 3.0), at_distance(5, 5.0)])
+    published = publish_changes_only(spark, folder, output).select("name", "revision", "change_type", "miss_distance")
+    assert_same_rows(
+        published, [("a", 1, "new", 2.0), ("a", 2, "revised", 3.0), ("a", 3, "revised", 5.0), ("b", 1, "new", 7e6)]
+    )
+
+
+@pytest.mark.parametrize("job", [daily_feed_to_topic, runs_to_topic, publish_changes_only])
+def test_a_crash_between_sending_and_logging_sends_nothing_twice(spark, data, output, monkeypatch, job):
+    folder, topic = data(feed_runs=[run(1)], feed_responses=[response(1, feed(record()))]), f"{output}_topic"
+    publish = FolderTopic.publish
+
+    def publish_then_die(*arguments):
+        publish(*arguments)
+        raise OSError("the job died")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the job died"):
+        patch.setattr(FolderTopic, "publish", publish_then_die)
+        job(spark, folder, output, topic)
+    assert job(spark, folder, output, topic).count() == spark.read.parquet(topic).count() == 1
+
+
+@pytest.mark.parametrize("job", [daily_feed_to_topic, runs_to_topic, publish_changes_only])
+def test_a_named_topic_needs_an_output_folder(spark, empty_dir, output, job):
+    with pytest.raises(ValueError, match="Name an output folder"):
+        job(spark, empty_dir, topic=output)

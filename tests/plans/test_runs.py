@@ -51,3 +51,9 @@ def test_a_new_feed_goes_from_an_empty_folder_to_tables_that_reports_can_read(sp
     land_responses(read_table(spark, output, "feed_runs"), client, output)
     assert_same_rows(feed_to_table(spark, output, StreamSettings(output)).drop("id"), [tuple(record().values())])
     assert_same_rows(stage_reconciliation(spark, output), [("(2020 AB1)", "2024-02-10", 1, 1, 1, "everywhere")])
+
+
+def test_a_run_recorded_in_another_folder_is_not_recorded_again(spark, data, output):
+    folder = data(feed_runs=[run(7)])
+    started = [start_due_runs(spark, folder, output, at(days=day).date()).collect() for day in (1, 1, 2)]
+    assert list(map(len, started)) == [1, 0, 1] and 7 < started[0][0].run_id < started[2][0].run_id

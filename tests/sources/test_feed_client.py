@@ -1,5 +1,6 @@
 """The feed client, with a function in the place of the network. The key is made up for the tests."""
 
+import json
 import time
 from datetime import date
 from io import BytesIO
@@ -8,6 +9,7 @@ from urllib.error import HTTPError
 
 import pytest
 
+from closepass.plans.ingest import fetch
 from closepass.plans.ingest.fetch import land_responses, live_feed_fetch
 from closepass.sources import feed_client
 from closepass.sources.feed_client import API_KEY_VARIABLE, FeedClient, http_get
@@ -70,7 +72,7 @@ def test_answers_and_failures_are_landed_and_only_failed_runs_are_asked_again(sp
     def get(url, _):
         if "/2?" in url:
             raise ConnectionError("unreachable")
-        return 200, url
+        return 200, json.dumps({"self": url})
 
     folder = data(feed_runs=[run(1), run(2, at(days=1)), run(3, feed_id=2), run(4, api_key_set=False)])
     runs = spark.read.parquet(f"{folder}/feed_runs.parquet")
@@ -80,7 +82,16 @@ def test_answers_and_failures_are_landed_and_only_failed_runs_are_asked_again(sp
 
     assert [(row.run_id, row.http_status) for row in landed] == [(1, 200), (2, 200), *[(3, None)] * 4]
     assert len({row.response_id for row in landed}) == 6
-    assert landed[1].body.endswith("/1?start_date=2024-02-04&end_date=2024-02-11&api_key=***")
+    assert json.loads(landed[1].body)["self"].endswith("/1?start_date=2024-02-04&end_date=2024-02-11&api_key=***")
+
+
+def test_a_refusal_is_final_and_an_unreadable_answer_is_asked_for_a_few_times(spark, data, monkeypatch):
+    monkeypatch.setattr(fetch, "MAX_ATTEMPTS", 2)
+    folder = data(feed_runs=[run(1), run(2, feed_id=2)])
+    client = FeedClient(URL, 1, 1e9, get=lambda url, _: (403, "") if "/1?" in url else (200, "{"), read_key=lambda: KEY)
+    for _ in range(3):
+        landed = land_responses(spark.read.parquet(f"{folder}/feed_runs.parquet"), client, folder)
+    assert sorted((row.run_id, row.http_status) for row in landed.collect()) == [(1, 403), (2, 200), (2, 200)]
 
 
 def test_the_job_lands_a_failure_when_executors_have_no_key(spark, data):

@@ -2,18 +2,19 @@ from unittest.mock import Mock
 
 import pytest
 
-from closepass.schemas import RECORD, RECORD_FIELDS
+from closepass.schemas import RECORD, RECORD_FIELDS, RECORD_TYPES
 from closepass.sources.stores import default_address, open_store
 from tests.builders import record
 
 SCHEMA = f"id string, {RECORD}"
+COLUMNS = [("id", "string"), *RECORD_TYPES.items()]
 
 
 def test_creating_the_table_twice_keeps_its_rows(spark, tmp_path):
     store = open_store(spark, str(tmp_path / "it's here"), "twice.approaches")
-    store.create(SCHEMA)
+    store.create(COLUMNS)
     spark.createDataFrame([("one", *record().values())], SCHEMA).write.insertInto(store.name)
-    store.create(SCHEMA)
+    store.create(COLUMNS)
     assert store.read().columns == ["id", *RECORD_FIELDS]
     assert spark.table("twice.approaches").count() == 1
 
@@ -24,11 +25,12 @@ def test_two_folders_never_share_a_default_table():
 
 def test_cassandra_gets_a_keyspace_and_a_table_keyed_by_id():
     session = Mock()
-    open_store(session, "/unused", "cassandra://one,two/sky.passes").create(SCHEMA)
-    keyspace, table = (call.args[0] for call in session.sql.call_args_list)
+    open_store(session, "/unused", "cassandra://one,two/sky.passes").create(COLUMNS)
+    connector = session._jvm.com.datastax.spark.connector.cql.CassandraConnector.apply()
+    (keyspace,), (table,) = session.sql.call_args.args, connector.openSession().execute.call_args.args
     assert keyspace.startswith("CREATE NAMESPACE IF NOT EXISTS `closepass_cassandra`.`sky` ")
-    assert table.startswith("CREATE TABLE IF NOT EXISTS `closepass_cassandra`.`sky`.`passes` (id string,")
-    assert table.endswith("USING cassandra PARTITIONED BY (id)")
+    assert table.startswith('CREATE TABLE IF NOT EXISTS "sky"."passes" (id uuid PRIMARY KEY, date text,')
+    assert table.endswith("miss_distance float)")
     assert session.conf.set.call_args.args[1] == "one,two"
 
 

@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from closepass.sources import tables
+from closepass.sources import files
 from closepass.sources.tables import Output, Table
+from closepass.streaming import partials
 from tests.compare import assert_same_rows
 
 SCHEMA = "value int, month string"
@@ -24,7 +25,7 @@ def table(spark, output, rows):
 
 def test_a_new_table_is_empty_and_creating_it_again_changes_nothing(spark, output, table):
     assert Output(spark, output).table("other", SCHEMA).read().collect() == []
-    assert table.create().read().count() == 2
+    assert table.open().read().count() == 2
 
 
 def test_a_table_can_be_read_without_knowing_its_layout(spark, table):
@@ -41,12 +42,12 @@ def test_replacing_drops_partitions_that_the_new_rows_lack(table, rows):
 
 
 def test_replacing_partitions_leaves_the_others_in_their_files(table, rows):
-    january = table.folders(["2024-01"])
+    january = table.files(["2024-01"])
     table.append(rows((5, "2024-02"), (6, "2024-03")))
     table.replace_partitions(rows((7, "2024-02")), ["2024-02", "2024-03"])
     assert_same_rows(table.read(), [(1, "2024-01"), (7, "2024-02")])
-    assert table.folders(["2024-01"]) == january
-    assert len(table.superseded_folders()) == 3
+    assert table.files(["2024-01"]) == january
+    assert_same_rows(table.spark.read.parquet(table.path), [(1, "2024-01"), (7, "2024-02")])
 
 
 def test_a_merge_sees_only_the_partitions_that_it_touches(table, rows):
@@ -68,28 +69,47 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     with pytest.raises(Exception, match="disk full"):
         table.replace_partitions(failing, ["2024-01"], "batch-0")
     assert_same_rows(table.read(), [(1, "2024-01"), (2, "2024-02")])
-    assert table.batches() == set()
+    assert not table.was_written("batch-0")
 
 
-def test_removing_old_folders_never_brings_replaced_rows_back(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    next_run = Table(spark, table.path, SCHEMA, "month")
-    next_run.replace(rows((3, "2024-01")))
-    for value in (4, 5):
-        next_run.replace_partitions(rows((value, "2024-01")), ["2024-01"])
-    assert_same_rows(Table(spark, table.path).read(), [(5, "2024-01")])
+@pytest.mark.parametrize("renames", range(5))
+def test_a_write_that_stops_at_any_step_is_undone_or_completed(spark, table, rows, monkeypatch, renames):
+    rename, done = files.rename, []
+
+    def rename_or_die(*arguments):
+        if len(done) == renames:
+            raise OSError("the job died")
+        done.append(rename(*arguments))
 
+    def next_run():
+        return Table(spark, table.path, SCHEMA, "month").open()
 
-def test_a_writer_removes_only_its_own_folders_after_a_grace_period(spark, output, table, rows, monkeypatch):
-    def writes_on_disk():
-        return sorted(int(folder.name[6:12]) for folder in Path(output).glob("numbers/write=*"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the job died"):
+        patch.setattr(files, "rename", rename_or_die)
+        next_run().replace(rows((3, "2024-01")), "batch-0")
+    assert_same_rows(next_run().read(), [(3, "2024-01")] if renames else [(1, "2024-01"), (2, "2024-02")])
+    assert table.was_written("batch-0") == bool(renames)
 
+
+def test_a_writer_removes_its_own_replaced_files_and_sets_those_of_others_aside(spark, output, table, rows):
+    inherited = set(table.files())
     next_run = Table(spark, table.path, SCHEMA, "month")
     for value in (2, 3, 4):
         next_run.replace(rows((value, "2024-03")))
-    assert writes_on_disk() == [1, 2, 3, 4]
-
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    next_run.append(rows((5, "2024-03")))
-    assert writes_on_disk() == [1, 4, 5]
-    assert_same_rows(Table(spark, table.path).read(), [(4, "2024-03"), (5, "2024-03")])
+    on_disk = {str(path.relative_to(output)) for path in Path(output).rglob("*.parquet")}
+    assert on_disk == {f"_numbers/replaced/{name}" for name in inherited} | {
+        f"numbers/{name}" for name in next_run.files()
+    }
+    assert_same_rows(spark.read.parquet(table.path), [(4, "2024-03")])
+
+
+def test_partial_results_are_folded_without_rewriting_a_large_write(spark, output, monkeypatch):
+    monkeypatch.setattr(partials, "MAX_WRITES", 4)
+    table = Output(spark, output).table("sums", "id long, total long")
+    sums = partials.Partials(table, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    sums.add(spark.range(5000, numPartitions=1).selectExpr("id", "id AS total"), "large")
+    large = set(table.files())
+    for batch in range(7):
+        sums.add(spark.range(1).selectExpr("id", "1L AS total"), str(batch))
+    assert large <= set(table.files()) and len(table.files()) <= 4
+    assert sums.current().where("id = 0").collect() == [(0, 7)]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from closepass.schemas import TABLES
-from closepass.sources.topics import as_deliveries, open_topic
+from closepass.sources.topics import as_deliveries, as_kafka_rows, open_topic
 
 
 def test_a_folder_gives_later_messages_higher_offsets(spark, output):
@@ -24,6 +24,7 @@ def test_a_kafka_address_subscribes_from_the_earliest_offset(spark):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "approaches",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
 
@@ -36,7 +37,13 @@ def test_a_kafka_address_needs_a_topic(spark):
 def test_kafka_rows_take_the_common_layout_with_utc_clock_times(spark):
     kafka_rows = spark.sql(
         "SELECT 3 AS partition, 5000000000 AS offset, TIMESTAMP '2024-03-10 02:30:00Z' AS timestamp, X'7B7D' AS value"
-    )
+    ).selectExpr("*", "CAST(NULL AS array<struct<key: string, value: binary>>) AS headers")
     deliveries = as_deliveries(kafka_rows)
     assert deliveries.schema.simpleString() == StructType.fromDDL(TABLES["topic_messages"]).simpleString()
     assert deliveries.collect() == [(3, 5_000_000_000, datetime(2024, 3, 10, 2, 30), b"{}")]
+
+
+def test_the_time_of_a_message_travels_in_a_kafka_header(spark):
+    messages = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.000007' AS sent_at, X'7B7D' AS value")
+    received = as_kafka_rows(messages).selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
+    assert as_deliveries(received).first().sent_at == datetime(2024, 3, 10, 2, 30, 0, 7)

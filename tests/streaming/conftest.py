@@ -6,19 +6,19 @@ from closepass.sources.tables import Table
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Runs a streaming job that dies right after its n-th table write, before it saves its progress."""
+    """Runs a streaming job that dies right after its n-th write to an output table, before it saves its progress."""
 
     def run_and_die(job, after_writes=1):
-        write, done = Table._write, []
+        write, done = Table.write, []
 
-        def write_then_die(table, rows, kind, batch, *more):
-            write(table, rows, kind, batch, *more)
-            done.extend([batch] if batch else [])
+        def write_then_die(table, rows, replaced, batch="", *more):
+            write(table, rows, replaced, batch, *more)
+            done.extend([batch] if "/checkpoints/" not in table.path and batch else [])
             if len(done) == after_writes:
                 raise RuntimeError("the job died")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the job died"):
-            patch.setattr(Table, "_write", write_then_die)
+            patch.setattr(Table, "write", write_then_die)
             job()
 
     return run_and_die

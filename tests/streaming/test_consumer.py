@@ -1,16 +1,24 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from closepass.sources.stores import ParquetStore
+from closepass.schemas import RECORD
+from closepass.sources.stores import CassandraStore, ParquetStore
 from closepass.streaming import consumer
-from closepass.streaming.consumer import keep_running, live_broker_to_store, records_to_table, topic_to_table
+from closepass.streaming.consumer import (
+    append_to_existing_table,
+    keep_running,
+    live_broker_to_store,
+    records_to_table,
+    topic_to_table,
+)
 from closepass.streaming.job import StreamSettings
 from tests import by_hand
-from tests.builders import message, read_rows, record
+from tests.builders import labelled, message, read_rows, record
 from tests.compare import assert_same_rows, tuples, without_random_ids
 
 
@@ -38,7 +46,7 @@ def test_a_new_stream_refuses_a_table_that_another_has_filled(spark, data, outpu
     folder = data(topic_messages=[message(0, record())])
     topic_to_table(spark, folder, StreamSettings(output), "taken.approaches")
     with pytest.raises(ValueError, match="holds rows from another stream"):
-        topic_to_table(spark, folder, store="taken.approaches")
+        topic_to_table(spark, folder, StreamSettings(f"{output}_other"), "taken.approaches")
 
 
 def test_a_following_consumer_runs_until_it_is_stopped(spark, data, output):
@@ -59,18 +67,75 @@ def test_a_following_consumer_runs_until_it_is_stopped(spark, data, output):
 
 def test_the_service_outlives_an_outage_and_stores_each_message_once(spark, awkward_dir, monkeypatch):
     undisturbed = tuples(live_broker_to_store(spark, awkward_dir).drop("written_at"))
-    start, outages = ParquetStore.start, [ConnectionError("the store is down")]
+    append, outages = ParquetStore.append, [ConnectionError("the store is down")]
 
-    def start_flaky(store, writer):
-        return writer.foreachBatch(Mock(side_effect=outages.pop())).start() if outages else start(store, writer)
+    def append_flaky(store, rows, batch):
+        if outages:
+            raise outages.pop()
+        append(store, rows, batch)
 
-    monkeypatch.setattr(ParquetStore, "start", start_flaky)
+    monkeypatch.setattr(ParquetStore, "append", append_flaky)
     assert_same_rows(live_broker_to_store(spark, awkward_dir, restart_delay_seconds=0).drop("written_at"), undisturbed)
     assert not outages and len({row[0] for row in undisturbed}) == len(undisturbed)
     expected = map(by_hand.either_record, by_hand.messages(awkward_dir).values())
     assert_same_rows([row[1:] for row in undisturbed], expected)
 
 
+@pytest.fixture
+def keyed_store(spark, monkeypatch):
+    """A dictionary in the place of Cassandra. It fails once, just after it has taken its first batch."""
+    rows_by_id, layout, outages = {}, [], [ConnectionError("the store is down")]
+
+    def append(_, rows, batch):
+        rows_by_id.update((row.id, row) for row in rows.collect())
+        if outages:
+            raise outages.pop()
+
+    monkeypatch.setattr(CassandraStore, "create", lambda _, columns: layout.append(", ".join(map(" ".join, columns))))
+    monkeypatch.setattr(CassandraStore, "append", append)
+    monkeypatch.setattr(CassandraStore, "read", lambda _: spark.createDataFrame(list(rows_by_id.values()), layout[0]))
+    return "cassandra://database/sky.approaches"
+
+
+def test_a_batch_replayed_into_a_keyed_store_brings_the_same_ids(spark, data, output, keyed_store):
+    job = partial(
+        topic_to_table, spark, data(topic_messages=[message(0, record())] * 2), StreamSettings(output), keyed_store
+    )
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        job()
+    assert len(without_random_ids(job())) == 2
+
+
+def test_the_service_remembers_no_positions_for_a_keyed_store(spark, data, output, tmp_path, keyed_store):
+    folder = data(topic_messages=[message(0, record()), message(0, record()), message(1, record())])
+    assert live_broker_to_store(spark, folder, StreamSettings(output), keyed_store, 0).count() == 2
+    assert not {"state", "seen"}.intersection(path.name for path in tmp_path.glob("output/**/*"))
+
+
+def test_a_filled_table_is_taken_over_with_its_columns_and_rows(spark, data, output, crash):
+    old = ("old id", *record("old").values())
+    spark.sql("CREATE NAMESPACE deployed")
+    spark.createDataFrame([old], f"id string, {RECORD}").write.saveAsTable("deployed.approaches")
+    folder = data(
+        topic_messages=[message(0, labelled(record("labelled"))), message(1, record("old")), message(2, b"{")]
+    )
+    job = partial(append_to_existing_table, spark, folder, "deployed.approaches", StreamSettings(output))
+
+    crash(job)
+    table = job()
+    assert tuples(table.where("id = 'old id'")) == [old]
+    assert_same_rows(
+        without_random_ids(table.where("id != 'old id'")), [tuple(record("labelled").values()), old[1:], (None,) * 8]
+    )
+    with pytest.raises(ValueError, match="has the columns"):
+        records_to_table(spark, folder, StreamSettings(output), "deployed.approaches")
+
+
+def test_a_named_store_needs_an_output_folder(spark, empty_dir):
+    with pytest.raises(ValueError, match="Name an output folder"):
+        topic_to_table(spark, empty_dir, store="sky.approaches")
+
+
 def test_restarts_back_off_and_give_up_at_the_limit(monkeypatch):
     clock = Mock(monotonic=time.monotonic)
     monkeypatch.setattr(consumer, "time", clock)
@@ -79,6 +144,6 @@ def test_restarts_back_off_and_give_up_at_the_limit(monkeypatch):
     assert [call.args[0] for call in clock.sleep.call_args_list] == [100, 200, 300, 300]
 
 
-def test_a_mistake_in_the_settings_is_not_retried(spark, empty_dir):
+def test_a_mistake_in_the_settings_is_not_retried(spark, empty_dir, output):
     with pytest.raises(ValueError, match="Expected namespace"):
-        live_broker_to_store(spark, empty_dir, StreamSettings(follow=True), store="no namespace")
+        live_broker_to_store(spark, empty_dir, StreamSettings(output, follow=True), store="no namespace")

@@ -1,16 +1,21 @@
 """What the live views do from one batch to the next."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from closepass.sources.tables import Table
+from closepass.streaming import enrichment, partials
+from closepass.streaming.archive import replay_safe_raw_archive
 from closepass.streaming.job import StreamSettings
 from closepass.streaming.lateness import stream_late_messages
 from closepass.streaming.repeats import stream_distinct_records, stream_rule_alerts
 from closepass.streaming.responses import stream_run_response_match
 from closepass.streaming.sessions import stream_listing_sessions
 from closepass.streaming.status import stream_daily_hazard_counts, stream_object_tracker
-from tests.builders import START, at, labelled, message, record, response, run
-from tests.compare import tuples
+from tests.builders import START, at, labelled, message, record, response, run, stored
+from tests.compare import plan_of, tuples, writes_of
 
 
 @pytest.fixture
@@ -20,8 +25,8 @@ def after(spark, data, output):
 
 
 def names_per_batch(spark, path):
-    table = Table(spark, path)
-    return [sorted(row.name for row in table.read_folders([folder]).collect()) for folder in table.folders()]
+    batches = (spark.read.parquet(*(f"{path}/{file}" for file in files)) for files in writes_of(path))
+    return [sorted(row.name for row in rows.collect()) for rows in batches]
 
 
 def test_a_record_passes_when_first_seen_and_again_only_when_revised(spark, output, after):
@@ -77,3 +82,57 @@ def test_lateness_is_measured_against_earlier_batches_and_keeps_the_raw_value(sp
     stragglers = [message(1, b"just in time", sent_at=at(hours=-1)), message(2, b"late", sent_at=at(hours=-2))]
     assert after(stream_late_messages, topic_messages=stragglers) == [(0, 2, at(hours=-2), START, 7200.0)]
     assert Table(spark, f"{output}/late_messages").read().first().value == b"late"
+
+
+def test_a_new_message_below_a_passed_offset_is_judged_and_changes_those_after_it(after):
+    assert after(stream_late_messages, topic_messages=[message(0, b""), message(5, b"")]) == []
+    stragglers = [message(2, b"", sent_at=at(hours=-2)), message(3, b"", sent_at=at(hours=3)), message(0, b"")]
+    late = [(0, 2, at(hours=-2), START, 7200.0), (0, 5, START, at(hours=3), 10800.0)]
+    assert after(stream_late_messages, topic_messages=stragglers) == late
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_daily_hazard_counts,
+        stream_listing_sessions,
+        stream_run_response_match,
+        stream_object_tracker,
+        replay_safe_raw_archive,
+    ],
+)
+def test_a_batch_of_one_row_writes_a_few_rows_however_full_its_week_is(output, after, job):
+    def rows_by_file():
+        return {path.name: pq.read_metadata(path).num_rows for path in Path(output).rglob("part-*.parquet")}
+
+    def arrive(numbers):
+        after(job, topic_messages=[message(n, record(str(n))) for n in numbers], feed_runs=list(map(run, numbers)))
+
+    arrive(range(200))
+    before = rows_by_file()
+    arrive([200])
+    assert 1 <= sum(rows for name, rows in rows_by_file().items() if name not in before) <= 2
+
+
+def test_a_batch_of_one_row_reads_only_the_history_of_its_object(after, monkeypatch):
+    with_history, read = enrichment.with_history, []
+
+    def note_what_is_read(messages, history):
+        read.append((history.count(), len(history.inputFiles()), "EqualTo(name,7)" in plan_of(history)))
+        return with_history(messages, history)
+
+    monkeypatch.setattr(enrichment, "with_history", note_what_is_read)
+    history = [stored(str(number), "2023-01-01") for number in range(200)]
+    (row,) = after(
+        enrichment.stream_history_enrichment, stored_approaches=history, topic_messages=[message(0, record("7"))]
+    )
+    assert row[4] == 1 and read == [(1, 1, True)]
+
+
+def test_responses_are_dropped_once_they_are_folded_into_their_run(spark, output, after, monkeypatch):
+    monkeypatch.setattr(partials, "MAX_WRITES", 3)
+    job = stream_run_response_match
+    for minute in (1, 2, 30):
+        after(job, feed_responses=[response(minute, None, run_id=1)])
+    assert after(job, feed_runs=[run(1)]) == [(1, 2, False, 1, 60.0)]
+    assert spark.read.parquet(f"{output}/run_events").count() == 1

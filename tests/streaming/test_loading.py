@@ -7,19 +7,21 @@ from functools import partial
 from itertools import pairwise
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from closepass.sources.tables import Table
+from closepass.sources.topics import KafkaTopic
 from closepass.streaming import drain
 from closepass.streaming.archive import replay_safe_raw_archive
-from closepass.streaming.drain import rate_limited_drain
-from closepass.streaming.job import StreamSettings
+from closepass.streaming.drain import limited_deliveries, rate_limited_drain
+from closepass.streaming.job import StreamJob, StreamSettings
 from closepass.streaming.landing import load_landing_folder
 from closepass.streaming.responses import rolling_daily_ingest
 from closepass.streaming.resume import resume_from_commits
 from closepass.streaming.validation import validated_topic_load
 from tests.builders import START, at, document, feed, message, read_rows, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples, writes_of
 
 
 def commit(commit_id, next_offset, partition=0):
@@ -40,7 +42,7 @@ def test_rejects_are_quarantined_with_reason_and_raw_value(spark, data, output):
 def test_the_archive_keeps_raw_bytes_in_daily_folders(spark, data, output):
     deliveries = [message(0, b"\x80\xff"), message(1, b"", sent_at=at(days=1))]
     replay_safe_raw_archive(spark, data(topic_messages=deliveries), StreamSettings(output))
-    archive = Table(spark, f"{output}/archive")
+    archive = Table(spark, f"{output}/archive", partition_by="sent_day")
     assert archive.partitions() == ["2024-02-10", "2024-02-11"]
     assert archive.read(["2024-02-10"]).first().value == b"\x80\xff"
 
@@ -48,7 +50,15 @@ def test_the_archive_keeps_raw_bytes_in_daily_folders(spark, data, output):
 def test_an_export_of_responses_is_ingested_in_several_batches_and_only_once(spark, sample_dir, output):
     for _ in range(2):
         rolling_daily_ingest(spark, sample_dir, StreamSettings(output))
-        assert len(Table(spark, f"{output}/current_listings").batches()) == 3
+        assert len(writes_of(f"{output}/current_listings")) == 3
+
+
+def test_a_resumed_ingest_of_a_fuller_export_equals_a_fresh_one(spark, awkward_dir, output, tmp_path):
+    responses = pq.read_table(f"{awkward_dir}/feed_responses.parquet")
+    for rows in (responses[: len(responses) // 2], responses):
+        pq.write_table(rows, tmp_path / "feed_responses.parquet")
+        resumed = rolling_daily_ingest(spark, str(tmp_path), StreamSettings(output))
+    assert_same_rows(resumed, tuples(rolling_daily_ingest(spark, awkward_dir)))
 
 
 def test_positions_are_saved_only_after_the_rows(spark, data, output, crash):
@@ -58,7 +68,7 @@ def test_positions_are_saved_only_after_the_rows(spark, data, output, crash):
     rows, positions = Table(spark, f"{output}/resumed"), Table(spark, f"{output}/positions")
 
     crash(restart)
-    assert rows.read().count() == 3 and not positions.last_write()
+    assert rows.read().count() == 3 and not positions.was_written()
     assert restart().count() == 0 and rows.read().count() == 3
     assert_same_rows(positions.read(), [(0, 5), (1, 10)])
 
@@ -105,6 +115,19 @@ def test_a_drain_resumes_after_a_crash_even_with_another_limit(spark, data, outp
     assert_drained_in_order(job(limit=5), deliveries, 6)
 
 
+def test_files_in_any_order_are_drained_in_offset_order(spark, data):
+    deliveries = [message(offset, b"x", partition=offset % 2) for offset in reversed(range(12))]
+    for first in range(3):
+        folder = data(topic_messages=deliveries[first::3])
+    assert_drained_in_order(rate_limited_drain(spark, folder, StreamSettings(batch_size=1)), deliveries, 3)
+
+
+def test_a_broker_is_given_the_limit(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr(KafkaTopic, "stream", KafkaTopic.read_options)
+    job = StreamJob(spark, empty_dir, StreamSettings(topic="kafka://broker:9092/approaches"), "drain")
+    assert limited_deliveries(job, 70)["maxOffsetsPerTrigger"] == "70"
+
+
 def test_a_limit_below_one_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="at least 1"):
         rate_limited_drain(spark, empty_dir, limit=0)

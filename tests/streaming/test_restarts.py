@@ -13,15 +13,10 @@ from tests.compare import assert_same_table, run_sql
 
 STREAMS = [name for name, job in JOBS.items() if ".streaming." in job.__module__ and plain_sql(job)]
 
-# These rely on what a broker guarantees: each partition arrives in offset order, but for redeliveries.
-IN_OFFSET_ORDER = ("stream_late_messages",)
 
-
-def arrivals(data_dir, in_offset_order):
+def arrivals(data_dir):
     """The streamed tables in three instalments. The last also redelivers some of the first."""
     tables = {name: read_rows(data_dir, name) for name in ("topic_messages", "feed_responses", "feed_runs")}
-    if in_offset_order:
-        tables["topic_messages"].sort(key=lambda row: row["msg_offset"])
     instalments = [
         {name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in tables.items()}
         for third in range(3)
@@ -35,7 +30,7 @@ def test_a_stop_and_a_crash_between_write_and_commit_change_nothing(spark, awkwa
     static = ("stored_approaches", "alert_rules", "offset_commits")
     folder = data(**{table: read_rows(awkward_dir, table) for table in static})
     job = partial(JOBS[name], spark, folder, StreamSettings(output))
-    first, second, third = arrivals(awkward_dir, name in IN_OFFSET_ORDER)
+    first, second, third = arrivals(awkward_dir)
 
     data(**first)
     job()

@@ -4,8 +4,8 @@ import pytest
 
 from closepass import cli
 from closepass.jobs import JOBS
-from closepass.sources.tables import Table
 from tests.builders import feed, message, record, response, stored
+from tests.compare import writes_of
 
 
 @pytest.fixture(autouse=True)
@@ -30,7 +30,7 @@ def test_stream_settings_are_options_too(spark, data, output):
     data(topic_messages=[message(0, record())])
     folder = data(topic_messages=[message(1, record())])
     cli.main(["validated_topic_load", folder, "--output", output, "--batch-size", "1", "--show", "0"])
-    assert len(Table(spark, f"{output}/accepted").batches()) == 2
+    assert len(writes_of(f"{output}/accepted")) == 2
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -10,7 +10,13 @@ from tests.compare import assert_same_table, run_sql
 WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
 
 # These read something other than a data folder, and have tests of their own.
-WITH_OTHER_INPUT = ("live_feed_fetch", "load_landing_folder")
+WITH_OTHER_INPUT = (
+    "live_feed_fetch",
+    "daily_fetch_and_publish",
+    "load_landing_folder",
+    "append_to_existing_table",
+    "merge_small_files",
+)
 
 
 def assert_matches_sql(spark, name, data_dir):

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from closepass.formats.feed import RAW_LISTING, good_documents, listing_records
+from closepass.formats.feed import RAW_LISTING, good_documents, listing_records, parse_responses
 from closepass.formats.messages import delivered_records
 from closepass.jobs import JOBS, JOBS_BY_AREA
 from closepass.operators.approaches import current_approaches, keyed
-from closepass.plans.ingest.producer import listing_messages
+from closepass.plans.ingest.producer import outgoing
 from closepass.sources.dataset import read_table, table_path
 from tests.compare import operators_of, plan_of
 
@@ -24,7 +24,7 @@ def test_parsing_flattening_and_encoding_need_no_shuffle(spark, sample_dir):
     deliveries = spark.read.parquet(table_path(sample_dir, "topic_messages"))
     for rows in (
         keyed(listing_records(good_documents(responses))),
-        listing_messages(good_documents(responses, RAW_LISTING)),
+        outgoing(parse_responses(responses, RAW_LISTING)),
         keyed(delivered_records(deliveries)),
     ):
         assert set(operators_of(rows)) <= {"Scan", "ColumnarToRow", "Filter", "Generate", "Project"}
