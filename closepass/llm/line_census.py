@@ -54,9 +54,8 @@ def take_census(texts: DataFrame, counter_bits: int) -> Census:
     is_counter = F.col("bucket") < 0
     totals = sent.where(is_counter).groupBy("bucket").applyInArrow(add_up, "bucket long, levels binary, words long")
     slices = sorted(totals.collect())
-    lines = sent.where(~is_counter).groupBy("bucket").applyInArrow(
-        mark, "doc_id long, number int, line long, is_copy boolean"
-    )
+    layout = "doc_id long, number int, line long, is_copy boolean"
+    lines = sent.where(~is_counter).groupBy("bucket").applyInArrow(mark, layout)
     levels = np.frombuffer(b"".join(row.levels for row in slices) or bytes(counters), np.uint8)
     return Census(save_step(lines), levels, sum(row.words for row in slices))
 

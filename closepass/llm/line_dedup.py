@@ -76,17 +76,14 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) ->
     crowds = save_step(_crowded_postings(found.where("other IS NULL"), lines))
     by_age = F.row_number().over(Window.partitionBy("signature", "size").orderBy(*_PLACE))
     earliest_by_size = crowds.withColumn("rank", by_age).where("rank = 1").drop("rank")
-    likeliest = (
-        _filtered_pairs(crowds, earliest_by_size, threshold).groupBy("line").agg(
-            F.min_by("other", "distance").alias("other")
-        )
-    )
+    first_tries = _filtered_pairs(crowds, earliest_by_size, threshold)
+    likeliest = first_tries.groupBy("line").agg(F.min_by("other", "distance").alias("other"))
     matched = save_step(_verified(found.select("line", "other").dropna().union(likeliest), lines, threshold))
+
     unmatched = crowds.join(matched, _PLACE, "left_anti")
     remaining = _filtered_pairs(unmatched, crowds, threshold).drop("distance").distinct()
-    return census.lines.where("is_copy").select(*_PLACE).union(matched).union(
-        save_step(_verified(remaining, lines, threshold))
-    )
+    matched_later = save_step(_verified(remaining, lines, threshold))
+    return census.lines.where("is_copy").select(*_PLACE).union(matched).union(matched_later)
 
 
 def _candidates(texts: DataFrame, word_levels: np.ndarray, words: int, threshold: Fraction) -> DataFrame:

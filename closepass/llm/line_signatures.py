@@ -31,11 +31,9 @@ _SPARK_SEED = 42
 def may_match(threshold: Fraction, size, misses, other_size, other_misses):
     """The length filter and the positional filter, for 64-bit NumPy arrays and Spark columns alike."""
     above, below = threshold.as_integer_ratio()
-    needed = above * (size + other_size)
+    needed, weight = above * (size + other_size), above + below
     lengths_fit = (size * below >= other_size * above) & (other_size * below >= size * above)
-    enough_left = ((size - misses) * (above + below) >= needed) & (
-        (other_size - other_misses) * (above + below) >= needed
-    )
+    enough_left = ((size - misses) * weight >= needed) & ((other_size - other_misses) * weight >= needed)
     return lengths_fit & enough_left
 
 

@@ -14,7 +14,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.llm.arrays import by_bytes, scramble, spread, word_bounds
@@ -124,16 +124,8 @@ def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Its text holds exactly those words. Stretches that do not follow each other are parted by a line feed.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("first_word", (F.col("first_word") + F.col("n_words")).alias("end"))))
-    starts, ends = F.array_except(pieces["first_word"], pieces["end"]), F.array_except(
-        pieces["end"], pieces["first_word"]
-    )
-    stretches = mixture.pieces.groupBy("doc_id", "epoch").agg(
-        F.arrays_zip(starts.alias("first_word"), ends.alias("end")).alias("all")
-    )
-    stretches = stretches.select("doc_id", "epoch", F.inline("all")).toDF("doc_id", "epoch", "first_word", "end")
     rows = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("others"))
-    taken = _with_taken_texts(rows, stretches.withColumn("n_words", F.col("end") - F.col("first_word")).drop("end"))
+    taken = _with_taken_texts(rows, _stretches(mixture.pieces))
 
     def text_of(epoch):
         return F.array_join(F.filter("pieces", lambda piece: piece.epoch == epoch)["text"], "\n")
@@ -171,7 +163,7 @@ class _Draw:
     shard_blocks: int
     seed: int
 
-    def slots(self, spark) -> DataFrame:
+    def slots(self, spark: SparkSession) -> DataFrame:
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (shard for batch in batches for draw in batch["id"].to_pylist() for shard in self._shards(draw))
 
@@ -243,6 +235,20 @@ def _pack(numbered: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def _stretches(pieces: DataFrame) -> DataFrame:
+    """Merge the pieces of a document that follow each other within one epoch."""
+    starts, ends = (F.collect_list(edge) for edge in ("first_word", F.col("first_word") + F.col("n_words")))
+    return (
+        pieces.groupBy("doc_id", "epoch")
+        .agg(
+            F.sort_array(F.array_except(starts, ends)).alias("first_word"),
+            F.sort_array(F.array_except(ends, starts)).alias("end"),
+        )
+        .select("doc_id", "epoch", F.inline(F.arrays_zip("first_word", "end")))
+        .selectExpr("doc_id", "epoch", "first_word", "end - first_word AS n_words")
+    )
+
+
 def _with_taken_texts(rows: DataFrame, pieces: DataFrame) -> DataFrame:
     """Give the taken documents their sorted ``pieces``, each with its ``text``, in place of the whole text."""
 

@@ -76,8 +76,7 @@ def search(
     shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, asked.count() // block_rows + 1
     visits = asked.withColumns({"shard": each_of(shards), "block": F.pmod(F.xxhash64("query_id"), F.lit(blocks))})
     trees = index.withColumn("block", each_of(blocks)).groupBy("shard", "block")
-    best = trees.cogroup(visits.groupBy("shard", "block")).applyInArrow(
-        search_tree, "query_id long, vec_id long, score long"
-    )
+    layout = "query_id long, vec_id long, score long"
+    best = trees.cogroup(visits.groupBy("shard", "block")).applyInArrow(search_tree, layout)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -103,9 +103,9 @@ def reassemble(segments: DataFrame) -> DataFrame:
         F.max("total_length").alias("total_length"),
     )
     is_numbered = F.col("parts.segment") == F.sequence(F.lit(1).cast("long"), F.size("parts"))
-    problem = F.when(~is_numbered | F.col("total_length").isNull(), "missing or conflicting segments").when(
-        F.length("block") != F.col("total_length"), "wrong total length"
-    )
+    is_complete = is_numbered & F.col("total_length").isNotNull()
+    adds_up = F.length("block") == F.col("total_length")
+    problem = F.when(~is_complete, "missing or conflicting segments").when(~adds_up, "wrong total length")
     return (
         grouped.withColumn("block", _concatenated(F.col("parts.block")))
         .withColumns({"segments": F.size("parts"), "problem": problem})
@@ -121,11 +121,8 @@ def _concatenated(blocks: Column) -> Column:
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id`` and ``original`` of the pages whose payload a page with a smaller id has."""
-    digests = save_step(
-        captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes)).select(
-            "page_id", F.unhex(F.sha2("payload", 256)).alias("digest")
-        )
-    )
+    compared = captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
+    digests = save_step(compared.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
     repeats = salted_join(digests, originals, ["digest"]).where("page_id > original")
     return repeats.groupBy("page_id").agg(

@@ -46,12 +46,8 @@ def test_the_recursions_equal_a_sum_over_all_paths():
     likelihoods, counts = [], np.zeros((4 + 3 + 1, 3))
     for sequence in sequences:
         paths = list(product(range(3), repeat=len(sequence)))
-        chances = [
-            model.initial[path[0]] * model.emissions[sequence, path].prod() * math.prod(
-                model.transitions[move] for move in pairwise(path)
-            )
-            for path in paths
-        ]
+        moving = [math.prod(model.transitions[move] for move in pairwise(path)) for path in paths]
+        chances = np.array([model.initial[path[0]] * model.emissions[sequence, path].prod() for path in paths]) * moving
         likelihoods.append(math.log10(sum(chances)))
         for path, chance in zip(paths, chances):
             for cell in [*zip(sequence, path), *((4 + one, other) for one, other in pairwise(path)), (-1, path[0])]:
@@ -71,9 +67,8 @@ def test_counts_and_scores_over_partitions_equal_those_of_one_process(spark):
     numbers = {token.decode(): n for n, token in enumerate(vocabulary.frequent.to_pylist())}
     symbols = np.array([numbers.get(token, 10) for text in texts for token in tokens(text)])
     lengths = np.array([len(tokens(text)) for text in texts])
-    assert language_model.expected_counts(encoded, model, 10**6) == pytest.approx(
-        2 * model.expected_counts(symbols, lengths)
-    )
+    in_one_process = 2 * model.expected_counts(symbols, lengths)
+    assert language_model.expected_counts(encoded, model, 10**6) == pytest.approx(in_one_process)
 
     rare = Counter(token for text in texts * 2 for token in tokens(text) if token not in numbers)
     shares = {
