@@ -7,6 +7,7 @@ be split over several tokens.
 """
 
 import os
+from base64 import b64decode
 from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
@@ -16,12 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, portions
 from closepass.llm.corpus import texts_of
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 _BYTES_AT_ONCE = 16 * 2**20
 _ITEMS_AT_ONCE = 2**18
@@ -34,12 +35,12 @@ _MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 def encode(docs: DataFrame, vocabulary: str | None = None, offsets: bool = True, packed: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` for every row; a null or empty text has no tokens.
 
-    ``vocabulary`` is a tokenizer's JSON file, by default the one in the folder ``$TOKENIZER_DIR``. The strings of
+    ``vocabulary`` is a file for :func:`load_tokenizer`, by default that in ``$TOKENIZER_DIR``. The strings of
     special tokens are ordinary text. With ``offsets``, ``token_starts`` and ``token_ends`` give each token's code
     points; the tokens of a split character all cover it. With ``packed``, the ids are not an array but
     little-endian unsigned 32-bit integers in one binary value, as training shards hold them.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(_read_definition(vocabulary))
+    definition = docs.sparkSession.sparkContext.broadcast(load_tokenizer(vocabulary).to_str())
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
@@ -64,7 +65,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     Null ids and ids outside the vocabulary stand for nothing. A character of which the ids hold only a part, as at
     the edge of a training window, is U+FFFD in the text.
     """
-    definition = encoded.sparkSession.sparkContext.broadcast(_read_definition(vocabulary))
+    definition = encoded.sparkSession.sparkContext.broadcast(load_tokenizer(vocabulary).to_str())
     encoded = encoded.drop("bytes", "text")
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +81,17 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
 
+def load_tokenizer(vocabulary: str | None = None) -> Tokenizer:
+    """The tokenizer of a ``.json`` file, or of a file that has a token in base 64 and its rank on each line."""
+    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    tokenizer = Tokenizer.from_file(str(path)) if path.suffix == ".json" else _from_ranks(path.read_bytes())
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if not is_plain or tokenizer.normalizer is not None:
+        raise ValueError(f"{path} is not a byte-level BPE that takes texts as they are")
+    return tokenizer
+
+
 def byte_characters() -> dict[int, str]:
     """The byte table: printable Latin-1 bytes are themselves, and the others take the characters from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -95,15 +107,16 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return [pieces.get(n, b"") for n in range(max(pieces) + 1)]
 
 
-def _read_definition(vocabulary: str | None) -> str:
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    definition = path.read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    splitter = tokenizer.pre_tokenizer
-    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if not is_plain or tokenizer.normalizer is not None:
-        raise ValueError(f"{path} is not a byte-level BPE that takes texts as they are")
-    return definition
+def _from_ranks(lines: bytes) -> Tokenizer:
+    """Two tokens merge if they make up a third, and the merge that makes the lowest rank comes first."""
+    table, ranks = byte_characters(), {}
+    for token, rank in map(bytes.split, lines.splitlines()):
+        ranks[b64decode(token).decode("latin-1").translate(table)] = int(rank)
+    splits = ((token[:cut], token[cut:]) for token in sorted(ranks, key=ranks.get) for cut in range(1, len(token)))
+    merges = [(left, right) for left, right in splits if left in ranks and right in ranks]
+    tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

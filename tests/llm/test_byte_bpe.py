@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from closepass.llm.byte_bpe import DEFAULT_VOCABULARY, decode, encode
+from closepass.llm.byte_bpe import decode, encode
 from closepass.llm.queries import bpe_round_trip
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, documents, table
@@ -27,8 +27,9 @@ def tricky_texts():
     return ["".join(dice.choices([*pieces, "🙂", "漢", "<|endoftext|>"], k=dice.randrange(25))) for _ in range(3000)]
 
 
-def test_ids_equal_tiktoken_and_decode_to_the_text(spark, corpus_texts, tmp_path):
-    lines = map(bytes.split, vocabulary_file("byte_bpe_50k.tiktoken").read_bytes().splitlines())
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_ids_equal_tiktoken_and_decode_to_the_text(spark, corpus_texts, tmp_path, name):
+    lines = map(bytes.split, vocabulary_file(name).read_bytes().splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts, expected = corpus_texts + tricky_texts(), []
@@ -36,11 +37,12 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, corpus_texts, tmp_path
         ids = encoding.encode_ordinary(text)
         digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
         expected.append((n, len(ids), *digests))
-    assert_same_rows(bpe_round_trip(spark, data_folder(tmp_path, documents=table(texts))), expected)
+    folder = data_folder(tmp_path, documents=table(texts))
+    assert_same_rows(bpe_round_trip(spark, folder, str(vocabulary_file(name))), expected)
 
 
 def test_ids_and_offsets_equal_those_of_whole_texts(spark):
-    tokenizer = Tokenizer.from_file(str(vocabulary_file(DEFAULT_VOCABULARY)))
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
     tokenizer.encode_special_tokens = True
     texts = ODD_TEXTS + tricky_texts()
     for text, row in zip(texts, sorted(decode(encode(documents(spark, texts))).collect()), strict=True):
@@ -54,7 +56,8 @@ def test_a_split_character_is_joined_or_else_replaced(spark):
     ids = first.token_ids
     assert len(ids) > 1 and first == second
     rows = [(0, ids), (1, ids[:-1]), (2, None), (3, [-1, None, 10**6]), (4, [50256])]
-    decoded = decode(spark.createDataFrame(rows, "n int, token_ids array<int>").selectExpr("*", "1 AS text"))
+    encoded = spark.createDataFrame(rows, "n int, token_ids array<int>").selectExpr("*", "1 AS text")
+    decoded = decode(encoded, str(vocabulary_file("byte_bpe_50k.json")))
     assert_same_rows(decoded.select("n", "text"), enumerate(["🙂", "�", "", "", "<|endoftext|>"]))
 
 
