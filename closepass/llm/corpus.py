@@ -12,8 +12,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A step whose result is in the shared folder is never computed again, so its shuffle files can go at once.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# For steps that work on little at a time: buffers of this size are reused instead of being mapped afresh.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1000k"}
+SENDING_PARCELS = {
+    # Buffers of this size are reused instead of being mapped afresh.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1000k",
+    # What a task salts depends on the order of its rows. If a lost task gets them in another order, all its readers
+    # must start again.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:

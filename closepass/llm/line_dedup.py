@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from closepass.llm import parcels
 from closepass.llm.arrays import run_starts, runs, spread
 from closepass.llm.corpus import (
-    SMALL_BATCHES,
+    SENDING_PARCELS,
     attach,
     bucket_count,
     let,
@@ -54,7 +54,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     if not 0.5 < threshold <= 1:
         raise ValueError("The threshold must be above 0.5 and at most 1")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    with using_settings(docs.sparkSession, SMALL_BATCHES):
+    with using_settings(docs.sparkSession, SENDING_PARCELS):
         repeats = _repeated_lines(texts, Fraction(threshold).limit_denominator(10_000), counter_bits)
     removed = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     return attach(docs, removed).withColumns(

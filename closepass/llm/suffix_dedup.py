@@ -34,7 +34,7 @@ from closepass.llm.arrays import (
     spread,
     stable_order,
 )
-from closepass.llm.corpus import SMALL_BATCHES, attach, bucket_count, save_step, texts_of
+from closepass.llm.corpus import SENDING_PARCELS, attach, bucket_count, save_step, texts_of
 from closepass.llm.suffix_sort import BASES, powers, sort_suffixes
 from closepass.session import using_settings
 
@@ -85,7 +85,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     spark, shape = docs.sparkSession, _Shape(min_bytes)
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     named = texts.where("doc_id IS NOT NULL")
-    with using_settings(spark, SMALL_BATCHES):
+    with using_settings(spark, SENDING_PARCELS):
         shared = save_step(_shared_runs(named, shape))
     common = _common_anchors(shared, common_anchor_runs)
     buckets = bucket_count(spark, shared.count(), _SNIPPETS_PER_BUCKET)
@@ -98,8 +98,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     def find_repeats(bucket: pa.Table) -> pa.Table:
         return _repeated_spans(parcels.unpack(bucket, shape.snippet), shape)
 
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("run").alias("runs")).hint("shuffle_hash")
-    sent = named.join(wanted, "doc_id").mapInArrow(send_snippets, parcels.PARCELS)
+    # The fixed order makes a repeated task send exactly what the lost one did.
+    wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    with_runs = named.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
+    sent = with_runs.mapInArrow(send_snippets, parcels.PARCELS)
     spans = sent.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, span long")
     removals = save_step(spans).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     layout = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
