@@ -49,7 +49,7 @@ def close_pairs(points: DataFrame, tolerance: float) -> DataFrame:
 
 
 def close_groups(points: DataFrame, tolerance: float) -> DataFrame:
-    """Add ``group``, which is equal for approaches that a chain of close pairs connects.
+    """The approaches that are close to another, with a ``group`` that is equal along chains of close pairs.
 
     No pairs are formed. Cells are just narrower than the tolerance, so all residents of a cell belong
     together, and it is enough to find out which cells touch.
@@ -57,8 +57,9 @@ def close_groups(points: DataFrame, tolerance: float) -> DataFrame:
     width = _reach(tolerance) / _MARGIN
     points = materialize(_own_cells(points, width).withColumn("node", _cell()).drop("column", "row"))
     components = connected_components(_touching_cells(points, width, tolerance))
-    grouped = salted_join(points, components, ["node"], "left")
-    return grouped.withColumn("group", F.coalesce("component", "node")).drop("node", "component")
+    shared_cells = points.groupBy("node").count().where("count > 1")
+    groups = shared_cells.join(components, "node", "full").selectExpr("node", "coalesce(component, node) AS group")
+    return salted_join(points, groups, ["node"]).drop("node")
 
 
 def _touching_cells(points: DataFrame, width: float, tolerance: float) -> DataFrame:

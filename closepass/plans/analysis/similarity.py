@@ -31,7 +31,7 @@ def fragment_families(spark: SparkSession, data_dir: str, tolerance: float = 0.0
         F.count("*").alias("members"),
         F.count_if(FLAG).alias("hazardous_members"),
     )
-    return salted_join(members.drop(FLAG), families.where("members > 1"), ["group"]).drop("group")
+    return salted_join(members.drop(FLAG), families, ["group"]).drop("group")
 
 
 def approx_nearest_analogues(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
