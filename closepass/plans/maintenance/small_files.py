@@ -16,7 +16,8 @@ def merge_small_files(spark: SparkSession, data_dir: str, rows_per_file: int = 1
     """Merge the small files of the Parquet table in ``data_dir``, and report the files of each partition.
 
     The table may be divided by one column, such as the month, and stays readable as plain Parquet. Stop its
-    writer first. The replaced files are set aside in ``_<table>/replaced`` beside it.
+    writer first, and do not merge a folder that a stream reads, which would take the new files for new rows. The
+    replaced files are set aside in ``_<table>/replaced`` beside the table.
     """
     path = files.absolute(spark, str(data_dir))
     if not files.exists(spark, path):

@@ -11,6 +11,8 @@ def build_session(app_name: str = "closepass", settings: Mapping[str, str] | Non
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # JSON compresses some thirtyfold, so even this little of a file is worth a task of its own.
+        "spark.sql.files.openCostInBytes": "256k",
         # Recording a Python call site for every column expression dominates the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -11,9 +11,9 @@ what it is replacing, and whoever opens the table next completes a write that wa
 
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
-from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +43,8 @@ class Table:
 
     @property
     def work_folder(self) -> str:
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}/_{name}"
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, f"_{name}")
 
     def open(self) -> "Table":
         """Make the table ready for writing: create it if it is absent, and complete a pending write."""
@@ -148,7 +148,7 @@ class Table:
         files.rename(self.spark, f"{self.work_folder}/pending", f"{self.work_folder}/done/{batch}")
 
     def _move(self, names: Collection[str], source: str, target: str) -> None:
-        for folder in set(map(dirname, names)):
+        for folder in set(map(posixpath.dirname, names)):
             files.make_folder(self.spark, f"{target}/{folder}")
         for name in names:
             if files.exists(self.spark, f"{source}/{name}"):

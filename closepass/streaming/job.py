@@ -125,17 +125,18 @@ class StreamJob:
         """
         layout = f"stretch bigint, {POSITION_SCHEMA}"
         positions = Table(self.spark, f"{self.checkpoint}/seen", layout, sort_by=["stretch", *POSITION]).open()
-        seen = Partials(positions, lambda rows: rows.distinct())
+        seen = Partials(positions, lambda rows: rows)
+        stretch = F.expr(f"msg_offset div {_OFFSETS_PER_STRETCH}").alias("stretch")
 
         def handle_unseen(rows, batch):
-            arrived = rows.select(F.expr(f"msg_offset div {_OFFSETS_PER_STRETCH}").alias("stretch"), *POSITION)
-            messages = once_per_message(rows)
-            if positions.was_written():
-                messages = messages.join(narrowed(positions.read(), arrived, "stretch"), list(POSITION), "left_anti")
-            handle(messages, batch)
-            seen.add(arrived, batch)
-
-        self.for_each_batch(deliveries, handle_unseen)
+            with cached(once_per_message(rows)) as messages:
+                if positions.was_written():
+                    earlier = narrowed(positions.read(), messages.select(stretch), "stretch")
+                    messages = messages.join(earlier, list(POSITION), "left_anti")
+                handle(messages, batch)
+                seen.add(messages.select(stretch, *POSITION), batch)
+
+        self.for_each_uncached_batch(deliveries, handle_unseen)
 
     def append(self, stream: DataFrame, table: str, mode: str = "append") -> DataFrame:
         """Append every batch to a table, and return what the table holds when the stream stops."""

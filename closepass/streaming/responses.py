@@ -30,9 +30,8 @@ def rolling_daily_ingest(spark: SparkSession, data_dir: str, settings: StreamSet
     job = StreamJob(spark, data_dir, replace(settings, follow=False), "rolling_ingest")
     backlog, files_per_batch = job.backlog("feed_responses"), settings.batch_size or shuffle_partitions(spark)
     listings = keyed(listing_records(good_documents(backlog.stream(files_per_batch))))
-    counted = listings.selectExpr(*RECORD_FIELDS, *LISTING_ORDER, "1L AS times_listed").withColumn(
-        "week", week_start("date")
-    )
+    once, week = F.lit(1).cast("bigint").alias("times_listed"), week_start("date").alias("week")
+    counted = listings.select(*RECORD_FIELDS, *LISTING_ORDER, once, week)
     table = job.output.table("current_listings", counted.schema, "week")
     while True:
         version = table_version(spark, data_dir, "feed_responses")

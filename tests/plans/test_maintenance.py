@@ -153,9 +153,8 @@ def test_later_corrections_see_newer_rows_and_not_those_that_were_deleted(spark,
     expire_superseded_rows(spark, folder, output)
 
     data(stored_approaches=[later])
-    assert {row.id for row in expire_superseded_rows(spark, folder, output, 1000).collect()} == {
-        current["id"], later["id"]
-    }
+    remaining = expire_superseded_rows(spark, folder, output, keep_days=1000)
+    assert {row.id for row in remaining.collect()} == {current["id"], later["id"]}
     data(stored_approaches=[gap := stored("gap", "2024-03-06", speed=None, written_at=at(days=1))])
     assert_same_rows(repair_missing_measures(spark, folder, output), [(gap["id"], 8.5, 7e6, 1)])
     data(stored_approaches=[stored("last", "2024-03-07")])

@@ -97,9 +97,8 @@ def test_a_writer_removes_its_own_replaced_files_and_sets_those_of_others_aside(
     for value in (2, 3, 4):
         next_run.replace(rows((value, "2024-03")))
     on_disk = {str(path.relative_to(output)) for path in Path(output).rglob("*.parquet")}
-    assert on_disk == {f"_numbers/replaced/{name}" for name in inherited} | {
-        f"numbers/{name}" for name in next_run.files()
-    }
+    set_aside = {f"_numbers/replaced/{name}" for name in inherited}
+    assert on_disk == set_aside | {f"numbers/{name}" for name in next_run.files()}
     assert_same_rows(spark.read.parquet(table.path), [(4, "2024-03")])
 
 
