@@ -95,8 +95,8 @@ def mix_sources(
 
     numbered = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"]))
     quotas = [_quota(target, size, block_words) for target, size in zip(targets, words)]
-    slots = _Draw(np.array(quotas, np.int64), np.array(words, np.int64), block_words, shard_blocks, seed).slots(spark)
-    pieces = slots.join(_pack(numbered, block_words), ["source_no", "block"])
+    plan = _Draws(np.array(quotas, np.int64), np.array(words, np.int64), block_words, shard_blocks, seed)
+    pieces = _slots(spark, plan).join(_pack(numbered, block_words), ["source_no", "block"])
     return Mixture(sources.drop("slices"), numbered.select("doc_id", "source_no", "size"), pieces)
 
 
@@ -154,7 +154,7 @@ def permuted(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
 
 
 @dataclass(frozen=True)
-class _Draw:
+class _Draws:
     """Deals each source's quota of blocks over the shards."""
 
     quotas: np.ndarray
@@ -163,15 +163,7 @@ class _Draw:
     shard_blocks: int
     seed: int
 
-    def slots(self, spark: SparkSession) -> DataFrame:
-        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (shard for batch in batches for draw in batch["id"].to_pylist() for shard in self._shards(draw))
-
-        draws = -(-int(self.quotas.sum()) // (self.shard_blocks * _SHARDS_PER_DRAW))
-        numbers = spark.range(draws, numPartitions=max(1, min(draws, shuffle_partitions(spark))))
-        return numbers.mapInArrow(fill, "shard long, slot long, epoch long, source_no int, block long")
-
-    def _shards(self, draw: int) -> Iterator[pa.RecordBatch]:
+    def shards(self, draw: int) -> Iterator[pa.RecordBatch]:
         """Each shard's counts are multinomial in what is left of the quotas, so that these are met in the end."""
         random = np.random.default_rng([self.seed, draw])
         used, last = (self._used_before(number) for number in (draw, draw + 1))
@@ -204,6 +196,15 @@ class _Draw:
         return epochs, blocks
 
 
+def _slots(spark: SparkSession, plan: _Draws) -> DataFrame:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (shard for batch in batches for draw in batch["id"].to_pylist() for shard in plan.shards(draw))
+
+    draws = -(-int(plan.quotas.sum()) // (plan.shard_blocks * _SHARDS_PER_DRAW))
+    numbers = spark.range(draws, numPartitions=max(1, min(draws, shuffle_partitions(spark))))
+    return numbers.mapInArrow(fill, "shard long, slot long, epoch long, source_no int, block long")
+
+
 def _quota(target: Fraction, size: int, block_words: int) -> int:
     """How many blocks, with the short one at the end of each epoch, come nearest to the target."""
     if not size:

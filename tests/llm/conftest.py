@@ -1,8 +1,30 @@
+import pickle
+from io import BytesIO
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from tests.llm.corpora import ODD_TEXTS, data_folder, sample_table, table
 
 
+class WithoutThePackage(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("closepass"), f"An executor would have to import {module}.{name}"
+        return (lambda *_: None) if module == "pyspark.core.broadcast" else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_package(monkeypatch):
+    """Local workers can import the package, so every task's code is also loaded as a cluster would have to."""
+    dumps = CloudPickleSerializer.dumps
+
+    def dump_and_load(serializer, command):
+        WithoutThePackage(BytesIO(pickled := dumps(serializer, command))).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
+
+
 @pytest.fixture(scope="session")
 def corpus(sample_dir):
     """Realistic documents, then every odd text twice, then a very long one."""
