@@ -21,9 +21,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that match an earlier line, and drop the documents that this leaves without any."""
-    deduplicated = remove_repeated_lines(docs)
-    return _as_documents(deduplicated.where((F.size("removed_lines") == 0) | (F.col("text") != "")))
+    """Take out the lines that match an earlier line. Every document stays, even if none of its lines does."""
+    return _as_documents(remove_repeated_lines(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

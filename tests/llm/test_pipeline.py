@@ -15,7 +15,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = ["\n".join(prose(dice, 40) for _ in range(5)) for _ in range(60)]
     fresh, rewrapped = prose(dice, 80), clean[2].replace("\n", " ")
     texts = [f"{text}\nAll rights reserved" for text in clean]
-    texts += [clean[0], f"{clean[1].splitlines()[0]} more\n{fresh}", rewrapped, *ODD_TEXTS]
+    texts += [clean[0], clean[5], f"{clean[1].splitlines()[0]} more\n{fresh}", rewrapped, *ODD_TEXTS]
     folder = data_folder(tmp_path, documents=table(texts, ["a" if n % 4 else "b" for n in range(len(texts))]))
 
     docs, kept = read_corpus(spark, folder), {}
@@ -23,9 +23,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         docs = save_step(stage(spark, docs, folder))
         kept[name] = sorted(docs.collect(), key=lambda row: row.doc_id)
         assert docs.columns == COLUMNS and all(row.n_chars == len(row.text) for row in kept[name])
-    assert [row.text for row in kept["quality_rules"]] == clean + texts[60:63]
-    assert [row.text for row in kept["line_dedup"]] == [*clean, fresh, rewrapped]
-    assert [row.text for row in kept["near_dedup"]] == [*clean, fresh]
+    assert [row.text for row in kept["quality_rules"]] == clean + texts[60:64]
+    assert [row.text for row in kept["line_dedup"]] == [*clean, "", "", fresh, rewrapped]
+    assert [row.text for row in kept["near_dedup"]] == [*clean, "", fresh]
 
     taken, total = Counter(), 60 * 200 + 80
     for row in kept["source_mixing"]:
