@@ -9,12 +9,14 @@ so one small record stands for a *run* of about a dozen suffixes.
    are sorted by :mod:`suffix_sort`, and of those that tie, all but the ones in the first document are repeats.
 3. Each document merges its repeats into spans and drops them.
 
-Copies cannot flood a bucket, because a task settles the repeats among its own documents before it sends the rest.
-A phrase that is very common in changing surroundings is dealt out window by window instead of by its anchor.
+Copies do not flood a bucket, because a task settles the repeats among its own documents before it sends the rest.
+Nor does a text that repeats itself: such a run only *echoes* the verdict on the equal run before it. A phrase that
+is very common in changing surroundings is dealt out window by window instead of by its anchor.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,7 @@ _SNIPPETS_PER_BUCKET = 2**17
 _SNIPPETS_PER_SORT = 2**11
 _RUNS_PER_BUCKET = 2**19
 _MAX_COMMON_ANCHORS = 100_000
+_MAX_ECHO = 2**24 - 1
 
 # ``windows`` consecutive windows from ``start`` on; the first has ``lead`` bytes before the anchor.
 _RUN_FIELDS = [("doc_id", "i8"), ("start", "i4"), ("windows", "u1"), ("lead", "u1")]
@@ -57,7 +60,7 @@ class _Shape:
 
     @property
     def anchor(self) -> int:
-        return max(1, self.window // 2, self.window - 254)
+        return max(self.window // 2, self.window - 254)
 
     @property
     def max_lead(self) -> int:
@@ -69,8 +72,11 @@ class _Shape:
 
     @property
     def snippet(self) -> np.dtype:
-        """A run with its bytes, aligned at the anchor. A *settled* one is known to be all repeats and has none."""
-        return np.dtype([*_RUN_FIELDS, ("settled", "?"), ("bytes", "u1", self.context)])
+        """A run with its bytes, aligned at the anchor.
+
+        A *settled* one needs none: it is all repeats, or it echoes the run that starts ``echo`` bytes earlier.
+        """
+        return np.dtype([*_RUN_FIELDS, ("settled", "?"), ("echo", "i4"), ("bytes", "u1", self.context)])
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anchor_runs: int = 20_000) -> DataFrame:
@@ -82,6 +88,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     nothing from each other, and a row without an id takes no part. An anchor counts as very common beyond
     ``common_anchor_runs``, which shapes the work and not the result.
     """
+    if min_bytes < 2:
+        raise ValueError("A repeated string must have at least 2 bytes")
     spark, shape = docs.sparkSession, _Shape(min_bytes)
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     named = texts.where("doc_id IS NOT NULL")
@@ -96,16 +104,16 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
                 yield _settled_and_packed(snippets, shape, common, buckets)
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
-        return _repeated_spans(parcels.unpack(bucket, shape.snippet), shape)
+        return _verdicts(parcels.unpack(bucket, shape.snippet), shape, common)
 
     # The fixed order makes a repeated task send exactly what the lost one did.
     wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
     with_runs = named.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     sent = with_runs.mapInArrow(send_snippets, parcels.PARCELS)
-    spans = sent.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, span long")
-    removals = save_step(spans).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    verdicts = save_step(sent.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, verdict long"))
+    by_document = verdicts.groupBy("doc_id").agg(F.collect_list("verdict").alias("verdicts"))
     layout = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
-    return attach(texts, removals).mapInArrow(_cut_out, layout)
+    return attach(texts, by_document).mapInArrow(partial(_cut_out, min_bytes), layout)
 
 
 def _shared_runs(texts: DataFrame, shape: _Shape) -> DataFrame:
@@ -196,28 +204,44 @@ def _snippets(batch: pa.RecordBatch, shape: _Shape) -> Iterator[np.ndarray]:
 
 def _settled_and_packed(snippets: np.ndarray, shape: _Shape, common: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Parcels by anchor, or by window for the common anchors. Snippets that are settled here may go anywhere."""
-    keys = _anchor_keys(snippets, shape)
-    is_common = np.isin(keys.astype(np.uint32), common)
-    if is_common.any():
-        owners, steps = spread(np.where(is_common, snippets["windows"], 1))
-        snippets, keys, single = snippets.take(owners), keys[owners], np.flatnonzero(is_common[owners])
+    anchors = _anchor_keys(snippets, shape)
+    _mark_echoes(snippets, _crowded(anchors))
+    is_split = np.isin(anchors.astype(np.uint32), common) & ~snippets["settled"]
+    if is_split.any():
+        owners, steps = spread(np.where(is_split, snippets["windows"], 1))
+        snippets = snippets.take(owners)
         snippets["start"] += steps
         snippets["lead"] -= steps.astype(np.uint8)
-        snippets["windows"][single] = 1
-        windows = sliding_window_view(snippets["bytes"], shape.window, axis=1)
-        keys[single] = _hash_rows(windows[single, shape.max_lead - snippets["lead"][single]])
+        snippets["windows"][is_split[owners]] = 1
 
-    order = keys.argsort()
-    _, sizes = runs(keys[order])
-    crowded = order[np.repeat(sizes > parcels.CROWD, sizes)]
-    owners, _, counts = _repeated_stretches(snippets.take(crowded), shape)
-    settled = crowded[owners[counts == snippets["windows"][crowded[owners]]]]
-    snippets["settled"][settled], snippets["bytes"][settled] = True, 0
-    targets = parcels.bucket_of(keys, buckets)
+    keys = _group_keys(snippets, shape, common)
+    crowded = _crowded(keys)
+    crowded = crowded[~snippets["settled"][crowded]]
+    owners, _, counts = _repeated_stretches(snippets.take(crowded), keys[crowded], shape)
+    snippets["settled"][crowded[owners[counts == snippets["windows"][crowded[owners]]]]] = True
+
+    settled, targets = np.flatnonzero(snippets["settled"]), parcels.bucket_of(keys, buckets)
+    snippets["bytes"][settled] = 0
     targets[settled] = (targets[settled] + settled) % buckets
     return parcels.pack(snippets, targets)
 
 
+def _crowded(keys: np.ndarray) -> np.ndarray:
+    order = keys.argsort()
+    _, sizes = runs(keys[order])
+    return np.sort(order[np.repeat(sizes > parcels.CROWD, sizes)])
+
+
+def _mark_echoes(snippets: np.ndarray, among: np.ndarray) -> None:
+    """Settle those of the snippets that equal an earlier one of their own document in all but their start."""
+    alike, starts = snippets.take(among), snippets["start"][among]
+    alike["start"] = 0
+    _, firsts, classes = np.unique(alike.view(f"V{alike.itemsize}"), return_index=True, return_inverse=True)
+    distances = starts - starts[firsts[classes]]
+    is_echo = (distances > 0) & (distances <= _MAX_ECHO)
+    snippets["settled"][among[is_echo]], snippets["echo"][among[is_echo]] = True, distances[is_echo]
+
+
 def _hash_rows(rows: np.ndarray) -> np.ndarray:
     """For rows of bytes, the hash that :func:`_anchored_runs` gives an anchor."""
     return scramble(np.einsum("ij,j->i", rows, powers(BASES[0], rows.shape[1]) * np.uint64(BASES[1])))
@@ -227,32 +251,39 @@ def _anchor_keys(snippets: np.ndarray, shape: _Shape) -> np.ndarray:
     return _hash_rows(snippets["bytes"][:, shape.max_lead : shape.window])
 
 
-def _repeated_stretches(snippets: np.ndarray, shape: _Shape) -> np.ndarray:
+def _group_keys(snippets: np.ndarray, shape: _Shape, common: np.ndarray) -> np.ndarray:
+    """The hash of each snippet's anchor or, if that is common, of its only window."""
+    keys = _anchor_keys(snippets, shape)
+    single = np.flatnonzero(np.isin(keys.astype(np.uint32), common))
+    windows = sliding_window_view(snippets["bytes"], shape.window, axis=1)
+    keys[single] = _hash_rows(windows[single, shape.max_lead - snippets["lead"][single]])
+    return keys
+
+
+def _repeated_stretches(snippets: np.ndarray, keys: np.ndarray, shape: _Shape) -> np.ndarray:
     """The stretches of windows that repeat one of a smaller ``doc_id``: their snippets, starts and numbers of windows.
 
-    A few anchors are sorted at a time, so that their hashes stay in the processor's cache.
+    A few groups are sorted at a time, so that their hashes stay in the processor's cache.
     """
-    keys = _anchor_keys(snippets, shape)
     order = keys.argsort()
     firsts, sizes = runs(keys[order])
     found = [np.empty((3, 0), np.int64)]
-    for anchors in portions(sizes, _SNIPPETS_PER_SORT):
-        members = order[firsts[anchors.start] :][: sizes[anchors].sum()]
-        repeats = _repeated_suffixes(snippets.take(members), sizes[anchors], shape)
+    for groups in portions(sizes, _SNIPPETS_PER_SORT):
+        members = order[firsts[groups.start] :][: sizes[groups].sum()]
+        repeats = _repeated_suffixes(snippets.take(members), sizes[groups], shape)
         stretches, counts = runs(repeats - np.arange(len(repeats)) + repeats // shape.context)
         owners, columns = np.divmod(repeats[stretches], shape.context)
         owners = members[owners]
-        found.append(
-            np.stack([owners, columns - shape.max_lead + snippets["lead"][owners] + snippets["start"][owners], counts])
-        )
+        starts = columns - shape.max_lead + snippets["lead"][owners] + snippets["start"][owners]
+        found.append(np.stack([owners, starts, counts]))
     return np.concatenate(found, axis=1)
 
 
-def _repeated_suffixes(snippets: np.ndarray, anchor_sizes: np.ndarray, shape: _Shape) -> np.ndarray:
-    """Where, in the bytes of snippets that are grouped by anchor, a suffix ties with one of a smaller ``doc_id``."""
+def _repeated_suffixes(snippets: np.ndarray, group_sizes: np.ndarray, shape: _Shape) -> np.ndarray:
+    """Where, in the bytes of consecutive groups of snippets, a suffix ties with one of a smaller ``doc_id``."""
     owners, steps = spread(snippets["windows"])
     columns = (shape.max_lead - snippets["lead"].astype(np.int64))[owners] + steps
-    groups = (spread(anchor_sizes)[0] * (shape.max_lead + 1))[owners] + columns
+    groups = (spread(group_sizes)[0] * (shape.max_lead + 1))[owners] + columns
     order = stable_order(groups)
     _, sizes = runs(groups[order])
     starts = (owners * shape.context + columns)[order[np.repeat(sizes > 1, sizes)]]
@@ -265,43 +296,62 @@ def _repeated_suffixes(snippets: np.ndarray, anchor_sizes: np.ndarray, shape: _S
     return np.sort(suffixes[doc_ids > earliest[classes]])
 
 
-def _repeated_spans(snippets: np.ndarray, shape: _Shape) -> pa.Table:
-    """The bytes that a bucket's repeated windows cover. A ``span`` has its start in the upper half, its end below."""
+def _verdicts(snippets: np.ndarray, shape: _Shape, common: np.ndarray) -> pa.Table:
+    """A bucket's repeats and echoes. A ``verdict`` is one number: a start, three bytes of echo and one of windows."""
     settled, unsettled = (snippets.take(np.flatnonzero(snippets["settled"] == state)) for state in (True, False))
-    owners, starts, counts = _repeated_stretches(unsettled, shape)
+    owners, starts, counts = _repeated_stretches(unsettled, _group_keys(unsettled, shape, common), shape)
+    start, echo, windows = (settled[name].astype(np.int64) for name in ("start", "echo", "windows"))
     doc_ids = np.concatenate([settled["doc_id"], unsettled["doc_id"][owners]])
-    starts = np.concatenate([settled["start"], starts])
-    ends = starts + np.concatenate([settled["windows"], counts]) - 1 + shape.window
-    return pa.table({"doc_id": doc_ids, "span": starts << 32 | ends}).sort_by("doc_id")
+    verdicts = np.concatenate([start << 32 | echo << 8 | windows, starts << 32 | counts])
+    return pa.table({"doc_id": doc_ids, "verdict": verdicts}).sort_by("doc_id")
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches, _BYTES_AT_ONCE):
         data, bounds = flat_bytes(batch["text"])
-        rows, starts, ends = _merged_spans(batch["spans"], np.diff(bounds))
-        edges = np.concatenate(
-            [[0], np.column_stack([bounds[rows] + starts, bounds[rows] + ends]).ravel(), [len(data)]]
-        )
-        is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-        span_bounds = rows.searchsorted(np.arange(len(batch) + 1))
-        spans = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+        firsts, lasts = _repeated_windows(batch["verdicts"], bounds, window)
+        # A byte between the texts keeps the spans of neighbours from merging.
+        rows = bounds.searchsorted(firsts, side="right") - 1
+        starts, ends = _merged(firsts + rows, lasts + window + rows)
+        rows = (bounds + np.arange(len(bounds))).searchsorted(starts, side="right") - 1
+        starts, ends = starts - rows, ends - rows
+
+        span_bounds = rows.searchsorted(np.arange(len(bounds)))
+        within_text = [(edges - bounds[rows]).astype(np.int32) for edges in (starts, ends)]
+        spans = pa.StructArray.from_arrays(within_text, ["start", "end"])
+        kept = data[~_covered(starts, ends, len(data))]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(bounds),
                 "removed": pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans),
-                "kept": binary_array(data[is_kept], bounds - offsets_of(ends - starts)[span_bounds]),
+                "kept": binary_array(kept, bounds - offsets_of(ends - starts)[span_bounds]),
             }
         )
 
 
-def _merged_spans(spans: pa.ListArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of the maximal spans that each row's spans cover within its size."""
-    rows = spans.value_parent_indices().to_numpy()
-    starts, ends = np.divmod(spans.flatten().to_numpy(), 2**32)
-    fits = ends <= sizes[rows]
-    starts, ends = (np.sort(rows[fits] << 32 | edges[fits]) for edges in (starts, ends))
+def _repeated_windows(verdicts: pa.ListArray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first and the last window of each stretch of repeats start in the joined texts."""
+    rows, packed = verdicts.value_parent_indices().to_numpy(), verdicts.flatten().to_numpy()
+    firsts, echoes, counts = bounds[rows] + (packed >> 32), packed >> 8 & _MAX_ECHO, packed & 0xFF
+    fits = firsts + counts - 1 + window <= bounds[rows + 1]
+    direct, echoing = np.flatnonzero(fits & (echoes == 0)), np.flatnonzero(fits & (echoes > 0))
+    starts, ends = _merged(firsts[direct], firsts[direct] + counts[direct])
+
+    owners, steps = spread(counts[echoing])
+    places = firsts[echoing[owners]] + steps
+    echoed = places[_covered(starts, ends, bounds[-1])[places - echoes[echoing[owners]]]]
+    return np.concatenate([starts, echoed]), np.concatenate([ends - 1, echoed])
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal ranges that these ranges cover, in order."""
+    starts, ends = np.sort(starts), np.sort(ends)
     is_gap = np.ones(len(starts) + 1, bool)
     is_gap[1:-1] = starts[1:] > ends[:-1]
-    starts, ends = starts[is_gap[:-1]], ends[is_gap[1:]]
-    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+    return starts[is_gap[:-1]], ends[is_gap[1:]]
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))

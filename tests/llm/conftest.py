@@ -4,6 +4,7 @@ from io import BytesIO
 import pytest
 from pyspark.serializers import CloudPickleSerializer
 
+from closepass.llm import byte_bpe, language_model, line_census, mixing, suffix_dedup, warc
 from tests.llm.corpora import ODD_TEXTS, data_folder, sample_table, table
 
 
@@ -25,6 +26,17 @@ def tasks_need_no_installed_package(monkeypatch):
     monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_load)
 
 
+@pytest.fixture(autouse=True)
+def batches_are_cut_into_many_pieces(monkeypatch):
+    """Tasks work on a few megabytes at a time. The test corpora are smaller, but should meet those borders too."""
+    for module in (byte_bpe, language_model, line_census, mixing, suffix_dedup, warc):
+        monkeypatch.setattr(module, "_BYTES_AT_ONCE", 20_000)
+    monkeypatch.setattr(byte_bpe, "_ITEMS_AT_ONCE", 1000)
+    monkeypatch.setattr(language_model, "_MAX_WAITING_COUNTS", 10_000)
+    monkeypatch.setattr(line_census, "_LINES_PER_SENDING", 1000)
+    monkeypatch.setattr(suffix_dedup, "_SNIPPETS_PER_SENDING", 1000)
+
+
 @pytest.fixture(scope="session")
 def corpus(sample_dir):
     """Realistic documents, then every odd text twice, then a very long one."""

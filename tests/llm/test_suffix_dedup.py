@@ -51,6 +51,14 @@ def test_copies_common_phrases_and_periodic_texts(spark, width, common_anchor_ru
     assert sorted(outcome(result)) == [(n, *expected) for n, expected in enumerate(brute_force(texts, width))]
 
 
+def test_long_texts_that_repeat_themselves_echo_their_verdicts(spark):
+    dice = random.Random(11)
+    known, refrain = prose(dice, 12), prose(dice, 20)
+    texts = [known, "word " * 100_000, f"{refrain} {known} " * 2000, "a" * 200_000, f"{'word ' * 30}{'a' * 100_000}b"]
+    result = remove_repeated_substrings(documents(spark, texts))
+    assert sorted(outcome(result)) == [(n, *expected) for n, expected in enumerate(brute_force(texts, 50))]
+
+
 def test_matches_need_the_full_width_within_one_earlier_document(spark):
     a = "".join(map(chr, range(65, 115)))
     rows = [(-5, a[:25]), (-4, a[25:]), (3, a + a), (3, a + a), (4, a[:49]), (2**40, f"<{a}>"), (None, a), (9, None)]
