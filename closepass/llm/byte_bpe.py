@@ -9,12 +9,14 @@ be split over several tokens.
 import os
 from base64 import b64decode
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -40,23 +42,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None, offsets: bool = True,
     points; the tokens of a split character all cover it. With ``packed``, the ids are not an array but
     little-endian unsigned 32-bit integers in one binary value, as training shards hold them.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(load_tokenizer(vocabulary).to_str())
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        characters = _character_tables(token_bytes(tokenizer)) if offsets else None
-        for batch in by_bytes(batches, _BYTES_AT_ONCE):
-            for rows, ids, bounds in _encode_texts(tokenizer, batch["text"]):
-                columns = {"doc_id": batch["doc_id"][rows], "n_tokens": np.diff(bounds)}
-                columns["token_ids"] = binary_array(ids.astype("<u4"), bounds) if packed else _lists(ids, bounds)
-                if offsets:
-                    columns["token_starts"], columns["token_ends"] = _character_offsets(ids, bounds, *characters)
-                yield pa.record_batch(columns)
-
+    encoder = partial(_encode_batches, _shared_tokenizer(docs, vocabulary), offsets, packed)
     layout = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return texts.mapInArrow(encode_batches, layout + ", token_starts array<int>, token_ends array<int>" * offsets)
+    return _valid_texts(docs).mapInArrow(encoder, layout + ", token_starts array<int>, token_ends array<int>" * offsets)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -65,22 +53,21 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     Null ids and ids outside the vocabulary stand for nothing. A character of which the ids hold only a part, as at
     the edge of a training window, is U+FFFD in the text.
     """
-    definition = encoded.sparkSession.sparkContext.broadcast(load_tokenizer(vocabulary).to_str())
-    encoded = encoded.drop("bytes", "text")
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array([*token_bytes(Tokenizer.from_str(definition.value)), b""], pa.binary())
-        for batch in batches:
-            ids, bounds = _flat_ids(batch["token_ids"])
-            for rows in portions(np.diff(bounds), _ITEMS_AT_ONCE):
-                own = bounds[rows.start : rows.stop + 1]
-                data, ends = flat_bytes(pieces.take(np.minimum(ids[own[0] : own[-1]], len(pieces) - 1)))
-                yield batch[rows].append_column("bytes", binary_array(data, ends[own - own[0]]))
-
-    decoded = encoded.mapInArrow(decode_batches, encoded.withColumn("bytes", F.lit(None).cast("binary")).schema)
+    decoder, encoded = partial(_decode_batches, _shared_tokenizer(encoded, vocabulary)), encoded.drop("bytes", "text")
+    decoded = encoded.mapInArrow(decoder, encoded.withColumn("bytes", F.lit(None).cast("binary")).schema)
     return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Packed ids and the ``bytes`` that they decode to, with one Python worker per task instead of two."""
+    shared = _shared_tokenizer(docs, vocabulary)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(shared, _encode_batches(shared, False, True, batches))
+
+    return _valid_texts(docs).mapInArrow(both, "doc_id long, n_tokens long, token_ids binary, bytes binary")
+
+
 def load_tokenizer(vocabulary: str | None = None) -> Tokenizer:
     """The tokenizer of a ``.json`` file, or of a file that has a token in base 64 and its rank on each line."""
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
@@ -107,6 +94,43 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return [pieces.get(n, b"") for n in range(max(pieces) + 1)]
 
 
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
+def _shared_tokenizer(rows: DataFrame, vocabulary: str | None) -> Broadcast:
+    """The tokenizer and the bytes of its tokens. A worker loads them once, and need not see their file."""
+    tokenizer = load_tokenizer(vocabulary)
+    return rows.sparkSession.sparkContext.broadcast((tokenizer, token_bytes(tokenizer)))
+
+
+def _encode_batches(
+    shared: Broadcast, offsets: bool, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tokenizer, pieces = shared.value
+    tokenizer.encode_special_tokens = True
+    # The fragments are distinct anyway, and the library's cache would outlive the task in a reused worker.
+    tokenizer.model._resize_cache(0)
+    characters = _character_tables(pieces) if offsets else None
+    for batch in by_bytes(batches, _BYTES_AT_ONCE):
+        for rows, ids, bounds in _encode_texts(tokenizer, batch["text"]):
+            columns = {"doc_id": batch["doc_id"][rows], "n_tokens": np.diff(bounds)}
+            columns["token_ids"] = binary_array(ids.astype("<u4"), bounds) if packed else _lists(ids, bounds)
+            if offsets:
+                columns["token_starts"], columns["token_ends"] = _character_offsets(ids, bounds, *characters)
+            yield pa.record_batch(columns)
+
+
+def _decode_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = pa.array([*shared.value[1], b""], pa.binary())
+    for batch in batches:
+        ids, bounds = _flat_ids(batch["token_ids"])
+        for rows in portions(np.diff(bounds), _ITEMS_AT_ONCE):
+            own = bounds[rows.start : rows.stop + 1]
+            data, ends = flat_bytes(pieces.take(np.minimum(ids[own[0] : own[-1]], len(pieces) - 1)))
+            yield batch[rows].append_column("bytes", binary_array(data, ends[own - own[0]]))
+
+
 def _from_ranks(lines: bytes) -> Tokenizer:
     """Two tokens merge if they make up a third, and the merge that makes the lowest rank comes first."""
     table, ranks = byte_characters(), {}

@@ -107,8 +107,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode each document and decode its ids again, with digests of both."""
-    encoded = byte_bpe.encode(read_corpus(spark, data_dir), vocabulary, offsets=False, packed=True)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.encode_and_decode(read_corpus(spark, data_dir), vocabulary).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
     )
 
