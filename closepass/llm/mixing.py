@@ -202,7 +202,8 @@ def _slots(spark: SparkSession, plan: _Draws) -> DataFrame:
 
     draws = -(-int(plan.quotas.sum()) // (plan.shard_blocks * _SHARDS_PER_DRAW))
     numbers = spark.range(draws, numPartitions=max(1, min(draws, shuffle_partitions(spark))))
-    return numbers.mapInArrow(fill, "shard long, slot long, epoch long, source_no int, block long")
+    # Spark would take the slots for as small as the range that they come from, and broadcast them.
+    return numbers.mapInArrow(fill, "shard long, slot long, epoch long, source_no int, block long").hint("merge")
 
 
 def _quota(target: Fraction, size: int, block_words: int) -> int:
