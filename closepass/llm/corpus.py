@@ -1,6 +1,6 @@
 """What the operators share on the DataFrame side: reading a corpus, its words and lines, and saved steps."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass.session import shuffle_partitions, using_settings
@@ -76,6 +76,11 @@ def bucket_count(spark: SparkSession, records: int, per_bucket: int) -> int:
     return max(shuffle_partitions(spark), records // per_bucket + 1)
 
 
+def by_bucket(parcels: DataFrame) -> GroupedData:
+    """Deal the buckets to the tasks in turn. They are few and large, so hashing them would load the tasks unevenly."""
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket").groupBy("bucket")
+
+
 def save_step(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder, where a lost executor cannot take it away."""
     with using_settings(rows.sparkSession, FREE_SHUFFLE_FILES):

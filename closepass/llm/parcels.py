@@ -17,7 +17,7 @@ import zstandard
 
 from closepass.llm.arrays import offsets_of, runs, stable_order
 
-PARCELS = "bucket long, parcel binary"
+PARCELS = "bucket int, parcel binary"
 CROWD = 16
 
 # The fields that :func:`deal` and :func:`shared_keys` need: the key's lower half, and whether it was salted.
@@ -46,7 +46,7 @@ def pack_pieces(pieces: Iterable[np.ndarray], buckets: np.ndarray) -> pa.RecordB
     for piece in pieces:
         rows, width = piece.view(np.uint8).reshape(-1, piece.itemsize), _numbers_width(piece.dtype)
         parcels.append(compress(rows[:, :width].T.copy().tobytes() + rows[:, width:].copy().tobytes()))
-    return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"bucket": buckets.astype(np.int32), "parcel": pa.array(parcels, pa.binary())})
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:

@@ -36,7 +36,7 @@ from closepass.llm.arrays import (
     spread,
     stable_order,
 )
-from closepass.llm.corpus import SENDING_PARCELS, attach, bucket_count, save_step, texts_of
+from closepass.llm.corpus import SENDING_PARCELS, attach, bucket_count, by_bucket, save_step, texts_of
 from closepass.llm.suffix_sort import BASES, powers, sort_suffixes
 from closepass.session import using_settings
 
@@ -110,7 +110,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
     with_runs = named.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     sent = with_runs.mapInArrow(send_snippets, parcels.PARCELS)
-    verdicts = save_step(sent.groupBy("bucket").applyInArrow(find_repeats, "doc_id long, verdict long"))
+    verdicts = save_step(by_bucket(sent).applyInArrow(find_repeats, "doc_id long, verdict long"))
     by_document = verdicts.groupBy("doc_id").agg(F.collect_list("verdict").alias("verdicts"))
     layout = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     return attach(texts, by_document).mapInArrow(partial(_cut_out, min_bytes), layout)
@@ -138,7 +138,7 @@ def _shared_runs(texts: DataFrame, shape: _Shape) -> DataFrame:
         return table.filter(is_crowded | np.repeat(in_several, sizes)).sort_by("doc_id")
 
     sent = texts.mapInArrow(send_runs, parcels.PARCELS)
-    return sent.groupBy("bucket").applyInArrow(keep_shared, "doc_id long, run long, tag long")
+    return by_bucket(sent).applyInArrow(keep_shared, "doc_id long, run long, tag long")
 
 
 def _common_anchors(shared: DataFrame, min_runs: int) -> np.ndarray:

@@ -4,6 +4,8 @@ import pyarrow.compute as pc
 
 from closepass.llm import parcels
 from closepass.llm.arrays import scramble
+from closepass.llm.corpus import by_bucket
+from tests.compare import operators_of
 
 RECORD = np.dtype([*parcels.KEY_FIELDS, ("number", "i8")])
 
@@ -22,3 +24,10 @@ def test_a_key_with_a_third_of_the_records_is_spread_and_still_meets_a_lone_reco
     crowded = np.concatenate([some["number"][parcels.in_crowd(some)] for some in shared])
     others = np.concatenate([some["number"][~parcels.in_crowd(some)] for some in shared])
     assert (sorted(crowded), sorted(others)) == ([*range(10_000), 29_997], [12_345, 29_998])
+
+
+def test_buckets_are_spread_evenly_by_one_shuffle(spark):
+    sent = spark.range(24).selectExpr("int(id % 8) AS bucket")
+    grouped = by_bucket(sent).applyInArrow(lambda rows: rows, "bucket int")
+    assert operators_of(grouped).count("Exchange") == 1
+    assert sorted(row[0] for row in grouped.selectExpr("spark_partition_id()").collect()) == sorted([0, 1, 2, 3] * 6)
