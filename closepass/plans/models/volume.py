@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closepass.functions.dates import days_from_to, week_start
+from closepass.functions.dates import week_start
 from closepass.plans.analysis.traffic import daily_counts
 from closepass.plans.models.linear import LinearModel
 from closepass.sources.dataset import read_table, small_frame
@@ -21,8 +21,8 @@ _WAVES = [f"{wave}(t * {2 * math.pi / period}D)" for period in _PERIODS for wave
 # A whole week without rows is a missed load. The outage term explains such days, so they do not bend the others.
 _TERMS = [f"t / {_YEAR}D", *_WAVES, "outage"]
 
-# Keeps cycles that a short history cannot tell apart near zero.
-_RIDGE = 2e-3
+# So many average days' worth of evidence against every term tames cycles that a short history cannot tell apart.
+_PRIOR_DAYS = 7
 
 
 def daily_volume_forecast(
@@ -35,7 +35,7 @@ def daily_volume_forecast(
     """
     counts = materialize(daily_counts(read_table(spark, data_dir, "stored_approaches")))
     history = counts.where(F.col("day") < first_day)
-    (start,) = history.agg(F.min("day")).first()
+    start, total = history.agg(F.min("day"), F.sum("approaches")).first()
     horizon = small_frame(spark, day=[first_day + timedelta(ahead) for ahead in range(days)])
 
     def with_counts(calendar):
@@ -45,10 +45,12 @@ def daily_volume_forecast(
 
     forecast = F.lit(0.0)
     if start:
-        calendar = spark.range(1).select(
-            F.explode(days_from_to(F.lit(start), F.lit(first_day - timedelta(1)))).alias("day")
-        )
+        history_days = (first_day - start).days
+        calendar = spark.range(history_days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
         is_outage = F.sum("actual").over(Window.partitionBy(week_start("day"))) == 0
         training = with_counts(calendar).withColumn("outage", is_outage.cast("int"))
-        forecast = F.exp(LinearModel.fit(training, "actual", _TERMS, "poisson", ridge=_RIDGE).predictor())
+        # In units of the mean, the fit starts close enough to converge even if empty days lie between huge counts.
+        mean = total / history_days
+        model = LinearModel.fit(training, F.col("actual") / mean, _TERMS, "poisson", ridge=_PRIOR_DAYS / history_days)
+        forecast = mean * F.exp(model.predictor())
     return with_counts(horizon).withColumn("outage", F.lit(0)).select("day", "actual", forecast.alias("forecast"))

@@ -112,6 +112,13 @@ def test_the_forecast_beats_the_mean(spark, large_sample_dir):
     assert (forecast.forecast - forecast.actual).abs().mean() < 0.5 * (mean - forecast.actual).abs().mean()
 
 
+def test_a_few_wild_days_give_a_moderate_forecast(spark, data):
+    counts = {26: 2000, 28: 1, 29: 1500, 31: 3}
+    rows = [stored(str(number), f"2024-01-{day}") for day, count in counts.items() for number in range(count)]
+    forecast = daily_volume_forecast(spark, data(stored_approaches=rows))
+    assert all(0 < row.forecast < 10_000 for row in forecast.collect())
+
+
 def test_later_rows_do_not_influence_the_forecast(spark, sample_dir, data):
     emptied = with_later_rows_changed(data, sample_dir, "2024-02", lambda _: {"name": None})
     expected = tuples(daily_volume_forecast(spark, sample_dir).drop("actual"))
