@@ -139,8 +139,10 @@ def _consumer_job(
 def _open(job: StreamJob, rows: DataFrame, address: str | None) -> Store:
     store = open_store(job.spark, job.output.folder, address or default_address(job.output.folder, "stored_approaches"))
     store.create(rows.dtypes)
-    if (found := set(store.read().columns)) != set(rows.columns):
-        raise ValueError(f"{store.name} has the columns {sorted(found)}, not {rows.columns}")
+    found, wanted = dict(store.read().dtypes), dict(rows.dtypes)
+    # A database converts the values that it is given. Files must have the table's very types.
+    if found.keys() != wanted.keys() or (found != wanted and not store.is_keyed):
+        raise ValueError(f"{store.name} has the columns {found}, not {wanted}")
     return store
 
 

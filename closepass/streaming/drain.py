@@ -57,7 +57,8 @@ def limited_deliveries(job: StreamJob, limit: int) -> DataFrame:
     def queue(rows, batch):
         # The reading task parts the copies of a message that was redelivered very often.
         in_order = rows.withColumn("reader", F.spark_partition_id()).orderBy(*POSITION, "reader").drop("reader")
-        backlog.add(in_order, batch, limit // files_per_batch)
+        if not rows.isEmpty():
+            backlog.add(in_order, batch, limit // files_per_batch)
 
     job.helper("sorting").for_each_uncached_batch(topic.stream(), queue)
     return backlog.stream(files_per_batch)

@@ -6,13 +6,20 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from closepass.formats.feed import LISTING_OUTLINE, RAW_LISTING, TYPED_LISTING, listing_records, parse_documents
+from closepass.formats.feed import (
+    LISTING_OUTLINE,
+    RAW_LISTING,
+    TYPED_LISTING,
+    listing_records,
+    parse_documents,
+    parse_responses,
+)
 from closepass.formats.messages import either_record, flat_record, parse_messages
 from closepass.functions.json_values import is_json_object
-from closepass.plans.ingest.producer import listing_messages
-from closepass.schemas import RECORD_FIELDS
+from closepass.plans.ingest.producer import outgoing
+from closepass.schemas import RECORD_FIELDS, TABLES
 from tests.awkward import NOT_OBJECTS
-from tests.builders import document, entry, feed, labelled, listing, record
+from tests.builders import document, entry, feed, labelled, listing, record, response
 
 RECORD = record()
 
@@ -34,7 +41,8 @@ def read_listings(spark, body):
 
 def test_a_listing_becomes_a_labelled_message_and_then_a_32_bit_record(spark):
     sent = record('Øst "1"\n', low=0.0173362426, speed="8.7240830597", distance="7580603.623832072", flag=None)
-    (value,) = listing_messages(parse_documents(bodies(spark, feed(sent)), RAW_LISTING)).first()
+    responses = spark.createDataFrame([response(1, feed(sent))], TABLES["feed_responses"])
+    value = outgoing(parse_responses(responses, RAW_LISTING)).first().value
 
     published = json.loads(value)
     assert published == labelled(sent, id=published["id"])
