@@ -13,7 +13,7 @@ from xxhash import xxh3_128_intdigest, xxh32_intdigest
 
 from closepass.llm import parcels
 from closepass.llm.arrays import by_bytes, runs, spread
-from closepass.llm.corpus import save_step
+from closepass.llm.corpus import by_bucket, save_step
 from closepass.llm.line_signatures import LINES_AT_ONCE, frequency_levels, line_hashes, word_hashes
 from closepass.session import shuffle_partitions
 
@@ -55,7 +55,7 @@ def take_census(texts: DataFrame, counter_bits: int) -> Census:
     totals = sent.where(is_counter).groupBy("bucket").applyInArrow(add_up, "bucket long, levels binary, words long")
     slices = sorted(totals.collect())
     layout = "doc_id long, number int, line long, is_copy boolean"
-    lines = sent.where(~is_counter).groupBy("bucket").applyInArrow(mark, layout)
+    lines = by_bucket(sent.where(~is_counter)).applyInArrow(mark, layout)
     levels = np.frombuffer(b"".join(row.levels for row in slices) or bytes(counters), np.uint8)
     return Census(save_step(lines), levels, sum(row.words for row in slices))
 

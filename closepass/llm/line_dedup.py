@@ -24,6 +24,7 @@ from closepass.llm.corpus import (
     SENDING_PARCELS,
     attach,
     bucket_count,
+    by_bucket,
     let,
     lines_of,
     save_step,
@@ -73,7 +74,8 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) ->
     firsts = census.lines.where("NOT is_copy").join(wanted.hint("shuffle_hash"), "line", "left_semi")
     lines = save_step(_with_text(firsts, texts))
 
-    crowds = save_step(_crowded_postings(found.where("other IS NULL"), lines))
+    crowded_lines = save_step(_crowded_lines(found.where("other IS NULL"), lines))
+    crowds = crowded_lines.select("line", *_PLACE, *_BITMAP, F.inline("postings"))
     by_age = F.row_number().over(Window.partitionBy("signature", "size").orderBy(*_PLACE))
     earliest_by_size = crowds.withColumn("rank", by_age).where("rank = 1").drop("rank")
     first_tries = _filtered_pairs(crowds, earliest_by_size, threshold)
@@ -82,7 +84,7 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) ->
 
     unmatched = crowds.join(matched, _PLACE, "left_anti")
     remaining = _filtered_pairs(unmatched, crowds, threshold).drop("distance").distinct()
-    matched_later = save_step(_verified(remaining, lines, threshold))
+    matched_later = save_step(_verified(remaining, crowded_lines, threshold))
     return census.lines.where("is_copy").select(*_PLACE).union(matched).union(matched_later)
 
 
@@ -100,7 +102,7 @@ def _candidates(texts: DataFrame, word_levels: np.ndarray, words: int, threshold
 
     sent = texts.select("text").mapInArrow(sign, parcels.PARCELS)
     layout = "line long, other long, signature long, size long, misses long"
-    return sent.groupBy("bucket").applyInArrow(pair_up, layout).distinct()
+    return by_bucket(sent).applyInArrow(pair_up, layout).distinct()
 
 
 def _pairs_and_crowds(shared: np.ndarray, threshold: Fraction) -> pa.Table:
@@ -133,8 +135,8 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _crowded_postings(crowded: DataFrame, lines: DataFrame) -> DataFrame:
-    """The postings with their line's place and a bitmap, in which each of its distinct words flips one bit."""
+def _crowded_lines(crowded: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that have crowded ``postings``, with a bitmap in which each distinct word flips one bit."""
 
     def bitmap(hashes: Column) -> Column:
         def part(number):
@@ -151,8 +153,7 @@ def _crowded_postings(crowded: DataFrame, lines: DataFrame) -> DataFrame:
         crowded.groupBy("line")
         .agg(F.collect_list(F.struct("signature", "size", "misses")).alias("postings"))
         .join(lines, "line")
-        .select("line", *_PLACE, "postings", F.inline(let(word_hashes, bitmap)))
-        .select("line", *_PLACE, *_BITMAP, F.inline("postings"))
+        .select("*", F.inline(let(word_hashes, bitmap)))
     )
 
 
