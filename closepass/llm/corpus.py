@@ -42,14 +42,10 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def without_lines(text: Column, numbers: Column) -> Column:
-    """The text without the lines of these numbers, counted from 0. It is untouched if there are none."""
-
-    def remaining(lines):
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    return F.when(F.size(numbers) > 0, let(lines_of(text), remaining)).otherwise(text)
+def joined_without(lines: Column, numbers: Column) -> Column:
+    """The text of the lines other than those of these numbers, counted from 0. Bind ``lines`` with :func:`let`."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
 
 def let(value: Column, body) -> Column:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closepass.functions.columns import evaluated_once
 from closepass.llm import parcels
 from closepass.llm.arrays import run_starts, runs, spread
 from closepass.llm.corpus import (
@@ -25,11 +26,11 @@ from closepass.llm.corpus import (
     attach,
     bucket_count,
     by_bucket,
+    joined_without,
     let,
     lines_of,
     save_step,
     texts_of,
-    without_lines,
     words_of,
 )
 from closepass.llm.line_census import distinct_lines, take_census
@@ -38,6 +39,7 @@ from closepass.operators.joins import salted_join
 from closepass.session import using_settings
 
 _PLACE = ["doc_id", "number"]
+_LINE_AT_PLACE = [*_PLACE, "line"]
 _BITMAP = [f"bits_{n}" for n in range(4)]
 
 
@@ -46,8 +48,8 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
 
     Lines are split at line feeds and ordered by ``doc_id`` and number. A line goes if the set of its words has a
     Jaccard similarity of at least ``threshold`` with that of any earlier line, whether or not that one stays. Lines
-    without words stay, a null text stays null, and a text that loses all lines is empty. Repeated rows do not remove
-    each other's lines, and a row without an id takes no part.
+    without words stay, a null text stays null, and a text that loses all lines is empty. Lines with the same id and
+    number, as in repeated rows, do not remove each other and are each judged alone. A row without an id takes no part.
 
     Words are counted in ``2 ** counter_bits`` hashed counters of which one byte each is broadcast. Their number
     changes how many candidates there are, not the result.
@@ -57,17 +59,29 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counter_bits:
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     with using_settings(docs.sparkSession, SENDING_PARCELS):
         repeats = _repeated_lines(texts, Fraction(threshold).limit_denominator(10_000), counter_bits)
-    removed = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
-    return attach(docs, removed).withColumns(
-        {
-            "text": without_lines(F.col("text"), F.col("removed_lines")),
-            "removed_lines": F.coalesce("removed_lines", F.array()),
-        }
+    removed = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("number", "line")).alias("removed_lines"))
+    return (
+        attach(docs, removed)
+        .withColumn("removed_lines", evaluated_once(_cut_out(F.col("text"), F.col("removed_lines"))))
+        .withColumns({"text": F.col("removed_lines.rest"), "removed_lines": F.col("removed_lines.numbers")})
     )
 
 
+def _cut_out(text: Column, repeats: Column) -> Column:
+    """The ``numbers`` of the repeats that are in this text, and not in another of its id, and the ``rest`` of it."""
+
+    def outcome(numbers: Column, rest: Column) -> Column:
+        return F.struct(numbers.alias("numbers"), rest.alias("rest"))
+
+    def cut(lines: Column) -> Column:
+        own = F.filter(repeats, lambda repeat: F.xxhash64(F.get(lines, repeat.number)) == repeat.line)
+        return let(F.sort_array(own["number"]), lambda numbers: outcome(numbers, joined_without(lines, numbers)))
+
+    return F.when(repeats.isNull() | text.isNull(), outcome(F.array(), text)).otherwise(let(lines_of(text), cut))
+
+
 def _repeated_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
-    """The places of the lines that equal or match an earlier one."""
+    """The places and hashes of the lines that equal or match an earlier one."""
     census = take_census(texts, counter_bits)
     found = save_step(_candidates(texts, census.word_levels, census.words, threshold))
     wanted = found.select(F.explode(F.array_compact(F.array("line", "other"))).alias("line")).distinct()
@@ -82,10 +96,10 @@ def _repeated_lines(texts: DataFrame, threshold: Fraction, counter_bits: int) ->
     likeliest = first_tries.groupBy("line").agg(F.min_by("other", "distance").alias("other"))
     matched = save_step(_verified(found.select("line", "other").dropna().union(likeliest), lines, threshold))
 
-    unmatched = crowds.join(matched, _PLACE, "left_anti")
+    unmatched = crowds.join(matched, _LINE_AT_PLACE, "left_anti")
     remaining = _filtered_pairs(unmatched, crowds, threshold).drop("distance").distinct()
     matched_later = save_step(_verified(remaining, crowded_lines, threshold))
-    return census.lines.where("is_copy").select(*_PLACE).union(matched).union(matched_later)
+    return census.lines.where("is_copy").select(*_LINE_AT_PLACE).union(matched).union(matched_later)
 
 
 def _candidates(texts: DataFrame, word_levels: np.ndarray, words: int, threshold: Fraction) -> DataFrame:
@@ -175,7 +189,7 @@ def _filtered_pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later place of every pair whose words are similar enough."""
+    """The place and hash of the later line of every pair whose words are similar enough."""
     above, below = threshold.as_integer_ratio()
 
     def is_similar(one: bytes, other: bytes) -> bool:
@@ -187,9 +201,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFr
             verdicts = map(is_similar, batch["one"].to_pylist(), batch["other"].to_pylist())
             yield batch.select(["place"]).filter(pa.array(verdicts, pa.bool_()))
 
-    sides = lines.select("line", F.struct(*_PLACE).alias("place"), F.col("text").cast("binary"))
+    sides = lines.select("line", F.struct(*_LINE_AT_PLACE).alias("place"), F.col("text").cast("binary"))
     both = pairs.join(sides, "line").join(sides.toDF("other", "other_place", "other_text"), "other")
-    compared = both.where("place != other_place").selectExpr(
+    compared = both.where("place.doc_id != other_place.doc_id OR place.number != other_place.number").selectExpr(
         "greatest(place, other_place) AS place", "text AS one", "other_text AS other"
     )
     return compared.mapInArrow(verify, compared.select("place").schema).select("place.*")

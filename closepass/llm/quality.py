@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closepass.functions.columns import evaluated_once
-from closepass.llm.corpus import WORD, attach, let, lines_of, save_step, whole_text, without_lines, words_of
+from closepass.llm.corpus import WORD, attach, joined_without, let, lines_of, save_step, whole_text, words_of
 from closepass.operators.joins import salted_join
 
 _SYMBOL = "[#*$%&|<>]"
@@ -37,18 +37,24 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     - ``base_failed`` (too short or too repetitive), ``depleted``, and ``kept`` if it is neither.
 
     Null is a host like any other. A null or empty text stays as it is and fails for being short. Documents with
-    the same text count as one, so that being copied does not turn a good document into boilerplate. A row without
-    an id counts for its host but loses no lines.
+    the same text count as one, so that being copied does not turn a good document into boilerplate. Rows that share
+    an id each lose their own boilerplate. A row without an id counts for its host but loses no lines.
     """
     measured = docs.withColumn("measures", evaluated_once(text_measures(whole_text())))
     n_words, n_repeat_words = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    removed_chars = F.coalesce("removed_chars", F.lit(0))
+    own = let(_version(host), lambda version: F.filter("removed_lines", lambda line: line.version == version))
+    marked = attach(measured, boilerplate_lines(docs, host, limits)).withColumn(
+        "removed_lines", F.when(F.isnotnull("removed_lines"), own).otherwise(F.array())
+    )
+    numbers = F.col("removed_lines.number")
+    removed_chars = F.aggregate("removed_lines.chars", F.lit(0), lambda total, chars: total + chars)
+    cleaned = let(lines_of(F.col("text")), lambda lines: joined_without(lines, numbers))
     base_failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
     depleted = removed_chars > limits.max_removed_share * F.col("measures.n_chars")
-    return attach(measured, boilerplate_lines(docs, host, limits)).withColumns(
+    return marked.withColumns(
         {
-            "text": without_lines(F.col("text"), F.col("removed_lines")),
-            "removed_lines": F.coalesce("removed_lines", F.array()),
+            "text": F.when(F.size(numbers) > 0, cleaned).otherwise(F.col("text")),
+            "removed_lines": numbers,
             "removed_chars": removed_chars,
             "base_failed": base_failed,
             "depleted": depleted,
@@ -58,7 +64,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 
 
 def boilerplate_lines(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
-    """``doc_id``, ``removed_lines`` and ``removed_chars`` of the documents that have boilerplate."""
+    """The ``removed_lines`` of each ``doc_id`` that has boilerplate: their ``number``, ``chars`` and ``version``."""
     hashed = docs.select("doc_id", F.xxhash64(host).alias("host"), F.xxhash64("text").alias("content"), "text")
     lines = save_step(
         hashed.select("doc_id", "host", "content", F.posexplode(lines_of(F.col("text"))).alias("number", "text"))
@@ -74,17 +80,19 @@ def boilerplate_lines(docs: DataFrame, host: str, limits: QualityLimits) -> Data
     )
     too_common = F.col("documents") > limits.max_line_share * F.col("host_documents")
     boilerplate = save_step(salted_join(common, hosts, ["host"]).where(too_common).select("host", "line"))
-    found = F.sort_array(F.collect_set(F.struct("number", "chars")))
+    place = F.struct("number", "chars", F.hash("host", "content").alias("version"))
     return (
-        salted_join(lines.drop("content"), boilerplate, ["host", "line"], "left_semi")
+        salted_join(lines, boilerplate, ["host", "line"], "left_semi")
         .groupBy("doc_id")
-        .agg(
-            found["number"].alias("removed_lines"),
-            F.aggregate(found["chars"], F.lit(0), lambda total, chars: total + chars).alias("removed_chars"),
-        )
+        .agg(F.sort_array(F.collect_set(place)).alias("removed_lines"))
     )
 
 
+def _version(host: str) -> Column:
+    """What tells rows with one id apart, as :func:`boilerplate_lines` derives it from its hashes."""
+    return F.hash(F.xxhash64(host), F.xxhash64("text"))
+
+
 def normalised(line: Column) -> Column:
     """A line in lower case, with every number as 0 and without white space and punctuation."""
     return F.regexp_replace(F.regexp_replace(F.lower(line), r"[\s\p{Z}\p{P}]+", ""), "[0-9]+", "0")

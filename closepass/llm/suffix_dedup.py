@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closepass.llm import parcels
@@ -36,7 +36,7 @@ from closepass.llm.arrays import (
     spread,
     stable_order,
 )
-from closepass.llm.corpus import SENDING_PARCELS, attach, bucket_count, by_bucket, save_step, texts_of
+from closepass.llm.corpus import SENDING_PARCELS, attach, bucket_count, by_bucket, let, save_step, texts_of
 from closepass.llm.suffix_sort import BASES, powers, sort_suffixes
 from closepass.session import using_settings
 
@@ -49,6 +49,8 @@ _RUNS_PER_BUCKET = 2**19
 _MAX_COMMON_ANCHORS = 100_000
 _MAX_ECHO = 2**24 - 1
 
+_ROW = ("doc_id", "version")
+
 # ``windows`` consecutive windows from ``start`` on; the first has ``lead`` bytes before the anchor.
 _RUN_FIELDS = [("doc_id", "i8"), ("start", "i4"), ("windows", "u1"), ("lead", "u1")]
 _RUN = np.dtype([*parcels.KEY_FIELDS, *_RUN_FIELDS])
@@ -76,7 +78,8 @@ class _Shape:
 
         A *settled* one needs none: it is all repeats, or it echoes the run that starts ``echo`` bytes earlier.
         """
-        return np.dtype([*_RUN_FIELDS, ("settled", "?"), ("echo", "i4"), ("bytes", "u1", self.context)])
+        state = [("version", "i4"), ("settled", "?"), ("echo", "i4")]
+        return np.dtype([*_RUN_FIELDS, *state, ("bytes", "u1", self.context)])
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anchor_runs: int = 20_000) -> DataFrame:
@@ -85,8 +88,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     A byte of the UTF-8 text goes if a string of ``min_bytes`` covers it that also occurs in a document with a smaller
     id. Strings are judged on the input and never cross documents. Spans are maximal, ordered, and have a ``start``
     and an exclusive ``end``; they may cut through a character. A null text is empty. Rows with the same id take
-    nothing from each other, and a row without an id takes no part. An anchor counts as very common beyond
-    ``common_anchor_runs``, which shapes the work and not the result.
+    nothing from each other and each lose their own repeats. A row without an id takes no part. An anchor counts as
+    very common beyond ``common_anchor_runs``, which shapes the work and not the result.
     """
     if min_bytes < 2:
         raise ValueError("A repeated string must have at least 2 bytes")
@@ -106,14 +109,41 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
     def find_repeats(bucket: pa.Table) -> pa.Table:
         return _verdicts(parcels.unpack(bucket, shape.snippet), shape, common)
 
-    # The fixed order makes a repeated task send exactly what the lost one did.
-    wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
-    with_runs = named.join(wanted.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
-    sent = with_runs.mapInArrow(send_snippets, parcels.PARCELS)
-    verdicts = save_step(by_bucket(sent).applyInArrow(find_repeats, "doc_id long, verdict long"))
-    by_document = verdicts.groupBy("doc_id").agg(F.collect_list("verdict").alias("verdicts"))
+    sent = _with_runs(named, shared).mapInArrow(send_snippets, parcels.PARCELS)
+    verdicts = save_step(by_bucket(sent).applyInArrow(find_repeats, "doc_id long, version int, verdict long"))
     layout = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
-    return attach(texts, by_document).mapInArrow(partial(_cut_out, min_bytes), layout)
+    return _with_verdicts(texts, verdicts).mapInArrow(partial(_cut_out, min_bytes), layout)
+
+
+def _version() -> Column:
+    """What tells rows with one id apart. It is never 0."""
+    return F.hash("text").bitwiseOR(1)
+
+
+def _with_runs(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The texts that have shared ``runs``, in a fixed order, so that a repeated task sends what the lost one did.
+
+    A row that is alone with its id has ``version`` 0, which costs nothing in a parcel.
+    """
+    wanted = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    neighbours = F.count("*").over(Window.partitionBy("doc_id").orderBy("version").rowsBetween(-1, 1)) - 1
+    return (
+        texts.join(wanted.hint("shuffle_hash"), "doc_id")
+        .withColumn("version", _version())
+        .withColumn("version", F.when(neighbours > 0, F.col("version")).otherwise(0))
+    )
+
+
+def _with_verdicts(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """All texts with the ``verdicts`` on their own version."""
+    is_alone = F.col("version") == 0
+    by_id = verdicts.groupBy("doc_id").agg(
+        F.collect_list(F.when(is_alone, F.col("verdict"))).alias("sole"),
+        F.collect_list(F.when(~is_alone, F.struct("version", "verdict"))).alias("versioned"),
+    )
+    own = let(_version(), lambda version: F.filter("versioned", lambda some: some.version == version)["verdict"])
+    chosen = F.when(F.size("versioned") > 0, own).otherwise(F.col("sole"))
+    return attach(texts, by_id).select("doc_id", "text", chosen.alias("verdicts"))
 
 
 def _shared_runs(texts: DataFrame, shape: _Shape) -> DataFrame:
@@ -192,10 +222,11 @@ def _snippets(batch: pa.RecordBatch, shape: _Shape) -> Iterator[np.ndarray]:
         rows = all_rows[offset : offset + _SNIPPETS_PER_SENDING]
         packed = all_runs[offset : offset + len(rows)]
         start, windows, lead = packed >> 16, packed >> 8 & 0xFF, packed & 0xFF
-        # Rows that share an id get each other's runs, which may not fit.
+        # Rows that share an id get each other's runs. Those that fit are judged on this row's bytes.
         fitting = np.flatnonzero(bounds[rows] + start + windows - 1 + shape.window <= bounds[rows + 1])
         snippets = np.zeros(len(fitting), shape.snippet)
-        snippets["doc_id"] = batch["doc_id"].to_numpy()[rows[fitting]]
+        for name in _ROW:
+            snippets[name] = batch[name].to_numpy()[rows[fitting]]
         snippets["start"], snippets["windows"], snippets["lead"] = start[fitting], windows[fitting], lead[fitting]
         snippets["bytes"] = contexts[(bounds[rows] + start + lead)[fitting]]
         snippets["bytes"] *= in_windows[lead[fitting], windows[fitting]]
@@ -301,9 +332,9 @@ def _verdicts(snippets: np.ndarray, shape: _Shape, common: np.ndarray) -> pa.Tab
     settled, unsettled = (snippets.take(np.flatnonzero(snippets["settled"] == state)) for state in (True, False))
     owners, starts, counts = _repeated_stretches(unsettled, _group_keys(unsettled, shape, common), shape)
     start, echo, windows = (settled[name].astype(np.int64) for name in ("start", "echo", "windows"))
-    doc_ids = np.concatenate([settled["doc_id"], unsettled["doc_id"][owners]])
+    rows = {name: np.concatenate([settled[name], unsettled[name][owners]]) for name in _ROW}
     verdicts = np.concatenate([start << 32 | echo << 8 | windows, starts << 32 | counts])
-    return pa.table({"doc_id": doc_ids, "verdict": verdicts}).sort_by("doc_id")
+    return pa.table(rows | {"verdict": verdicts}).sort_by("doc_id")
 
 
 def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,9 +50,9 @@ def write_warc(
     """Write ``page_id``, ``url`` and ``html`` to ``*.warc.gz`` files in a new folder, one gzip member per record.
 
     A null html is an empty payload, and a page without a url has no target. Of pages with equal payloads of at
-    least ``min_revisit_bytes``, that with the smallest id is a response and the others are revisits of it. Repeated
-    rows are written alike, and a page without an id is always a response. Payloads are sent in chunks of
-    ``chunk_bytes``, and messages are cut into segments of ``segment_bytes``, which bounds the size of a file.
+    least ``min_revisit_bytes``, that with the smallest id is a response and the others are revisits of it. Rows with
+    one id are each written by their own payload, and a page without an id is always a response. Payloads are sent in
+    chunks of ``chunk_bytes``, and messages are cut into segments of ``segment_bytes``, which bounds a file's size.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
@@ -120,13 +120,13 @@ def _concatenated(blocks: Column) -> Column:
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id`` and ``original`` of the pages whose payload a page with a smaller id has."""
+    """By ``page_id``, the ``originals``: the first page and the digest of each payload that a smaller id has too."""
     compared = captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
     digests = save_step(compared.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("page_id").alias("original"))
     repeats = salted_join(digests, originals, ["digest"]).where("page_id > original")
     return repeats.groupBy("page_id").agg(
-        F.min(F.struct(F.col("original").alias("page_id"), "digest")).alias("original")
+        F.collect_set(F.struct(F.col("original").alias("page_id"), "digest")).alias("originals")
     )
 
 

@@ -30,7 +30,7 @@ class RecordWriter:
     segment_bytes: int
     chunk_bytes: int
 
-    def records(self, page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> Iterator[bytes]:
+    def records(self, page_id: int | None, url: str | None, payload: bytes, originals: list | None) -> Iterator[bytes]:
         """The records of one page. Their ids follow from the page, so a retried task writes the same."""
         digest = sha1_base32(payload)
         record_id = _record_id(page_id, digest)
@@ -38,7 +38,7 @@ class RecordWriter:
         common = {"WARC-Date": self.captured_at, "WARC-Target-URI": target}
         first = {"WARC-Type": "response", "WARC-Record-ID": record_id, **common, "WARC-Page-ID": page_id}
         first |= {"WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
-        if original and original["digest"] == hashlib.sha256(payload).digest():
+        if original := originals and _with_payload(payload, originals):
             link = {"WARC-Refers-To": _record_id(original["page_id"], digest), "WARC-Profile": _REVISIT_PROFILE}
             yield record_bytes(first | {"WARC-Type": "revisit"} | link, _HTTP_HEAD)
             return
@@ -130,6 +130,11 @@ def _parse_record(version: bytes, stream: BinaryIO) -> tuple[dict[str, str], byt
     return fields, block
 
 
+def _with_payload(payload: bytes, pages: list[dict]) -> dict | None:
+    digest = hashlib.sha256(payload).digest()
+    return next((page for page in pages if page["digest"] == digest), None)
+
+
 def _record_id(page_id: int | None, digest: str, segment: int = 1) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}/{segment}').urn}>"
 

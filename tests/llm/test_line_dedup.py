@@ -96,3 +96,16 @@ def test_an_empty_table_and_a_useless_threshold(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):
         remove_repeated_lines(documents(spark, []), threshold=0.5)
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rows = [
+        (1, "a b c d e\nf g", "a b c d e\nf g", []),
+        (2, "f g\nnew words\na b c d", "new words", [0, 2]),
+        (2, "first\nf g\nthird", "first\nthird", [1]),
+        (2, "only", "only", []),
+        (2, None, None, []),
+    ]
+    ids, texts, cleaned, removed = zip(*rows)
+    result = remove_repeated_lines(documents(spark, texts, ids=ids))
+    assert_same_rows(result.select("doc_id", "text", "removed_lines"), zip(ids, cleaned, removed))

@@ -50,3 +50,14 @@ def test_no_python_runs_and_an_empty_table_stays_empty(spark):
     assert not [step for step in operators_of(result) if re.search("Python|Pandas|Arrow", step)]
     assert [row.kept for row in result.collect()] == [False]
     assert apply_quality_rules(documents(spark, [])).count() == 0
+
+
+def test_rows_that_share_an_id_lose_only_their_own_boilerplate(spark):
+    dice = random.Random(12)
+    bodies = [prose(dice, 80) for _ in range(8)]
+    rows = [(n, "web", f"Accept cookies\n{bodies[n]}", bodies[n], 14) for n in range(6)]
+    rows += [(0, "web", f"A title\n{bodies[6]}", f"A title\n{bodies[6]}", 0)]
+    rows += [(1, "web", f"{bodies[7]}\nACCEPT COOKIES!", bodies[7], 15), (2, "books", rows[2][2], rows[2][2], 0)]
+    ids, sources, texts, cleaned, removed_chars = zip(*rows)
+    result = apply_quality_rules(documents(spark, texts, sources, ids))
+    assert_same_rows(result.select("doc_id", "text", "removed_chars"), zip(ids, cleaned, removed_chars))

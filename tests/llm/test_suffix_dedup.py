@@ -68,6 +68,15 @@ def test_matches_need_the_full_width_within_one_earlier_document(spark):
     assert_same_rows(outcome(result), [*untouched, (2**40, 52, [(1, 51)], b"<>")])
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    dice = random.Random(13)
+    known = prose(dice, 30)
+    versions = [f"{known} {prose(dice, 40)}", f"{prose(dice, 40)} {known}", prose(dice, 90), f"{known} " * 40, None]
+    expected = [(2, *list(brute_force([known, text], 50))[1]) for text in versions]
+    result = remove_repeated_substrings(documents(spark, [known, *versions], ids=[1] + [2] * len(versions)))
+    assert_same_rows(outcome(result.where("doc_id = 2")), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_substrings(documents(spark, [])).count() == 0
 

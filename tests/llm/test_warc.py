@@ -71,6 +71,12 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     assert_same_rows(read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem"), expected)
 
 
+def test_pages_that_share_an_id_each_revisit_their_own_original(spark, tmp_path):
+    pages = pa.table([[1, 2, 3, 3, 3], [None] * 5, ["a", "bb", "a", "bb", "ccc"]], schema=PAGES)
+    result = warc_round_trip(spark, data_folder(tmp_path, pages=pages)).select("page_id", "payload_bytes", "refers_to")
+    assert_same_rows(result, [(1, 1, None), (2, 2, None), (3, 1, 1), (3, 2, 2), (3, 3, None)])
+
+
 def test_no_pages_make_no_records(spark, tmp_path):
     assert warc_round_trip(spark, data_folder(tmp_path, pages=PAGES.empty_table())).count() == 0
 
