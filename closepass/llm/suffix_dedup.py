@@ -9,9 +9,10 @@ so one small record stands for a *run* of about a dozen suffixes.
    are sorted by :mod:`suffix_sort`, and of those that tie, all but the ones in the first document are repeats.
 3. Each document merges its repeats into spans and drops them.
 
-Copies do not flood a bucket, because a task settles the repeats among its own documents before it sends the rest.
-Nor does a text that repeats itself: such a run only *echoes* the verdict on the equal run before it. A phrase that
-is very common in changing surroundings is dealt out window by window instead of by its anchor.
+Copies do not flood a bucket: a task settles the repeats among its own documents before it sends the rest, and a
+bucket settles those of many tasks while they arrive. Nor does a text that repeats itself: such a run only *echoes*
+the verdict on the equal run before it. A phrase that is very common in changing surroundings is dealt out window by
+window instead of by its anchor.
 """
 
 from collections.abc import Iterator
@@ -44,6 +45,7 @@ _BYTES_AT_ONCE = 4 * 2**20
 _WINDOWS_AT_ONCE = 2**16
 _SNIPPETS_PER_SENDING = 2**16
 _SNIPPETS_PER_BUCKET = 2**17
+_SNIPPETS_HELD = 2 * _SNIPPETS_PER_BUCKET
 _SNIPPETS_PER_SORT = 2**11
 _RUNS_PER_BUCKET = 2**19
 _MAX_COMMON_ANCHORS = 100_000
@@ -106,8 +108,10 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, common_anch
             for snippets in _snippets(batch, shape):
                 yield _settled_and_packed(snippets, shape, common, buckets)
 
-    def find_repeats(bucket: pa.Table) -> pa.Table:
-        return _verdicts(parcels.unpack(bucket, shape.snippet), shape, common)
+    def find_repeats(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (parcels.unpack(some, shape.snippet) for some in by_bytes(bucket, _BYTES_AT_ONCE, "parcel"))
+        for snippets in _in_lots(arriving, shape, common):
+            yield from _verdicts(snippets, shape, common).to_batches()
 
     sent = _with_runs(named, shared).mapInArrow(send_snippets, parcels.PARCELS)
     verdicts = save_step(by_bucket(sent).applyInArrow(find_repeats, "doc_id long, version int, verdict long"))
@@ -246,17 +250,39 @@ def _settled_and_packed(snippets: np.ndarray, shape: _Shape, common: np.ndarray,
         snippets["windows"][is_split[owners]] = 1
 
     keys = _group_keys(snippets, shape, common)
-    crowded = _crowded(keys)
-    crowded = crowded[~snippets["settled"][crowded]]
-    owners, _, counts = _repeated_stretches(snippets.take(crowded), keys[crowded], shape)
-    snippets["settled"][crowded[owners[counts == snippets["windows"][crowded[owners]]]]] = True
-
+    _settle_crowds(snippets, keys, shape)
     settled, targets = np.flatnonzero(snippets["settled"]), parcels.bucket_of(keys, buckets)
     snippets["bytes"][settled] = 0
     targets[settled] = (targets[settled] + settled) % buckets
     return parcels.pack(snippets, targets)
 
 
+def _in_lots(arriving: Iterator[np.ndarray], shape: _Shape, common: np.ndarray) -> Iterator[np.ndarray]:
+    """A bucket's snippets in lots that can be judged apart. Whenever they pile up, the settled ones are let go.
+
+    The first document's window is never settled, so it is still held when a later copy of it arrives.
+    """
+    held, count, limit = [], 0, _SNIPPETS_HELD
+    for snippets in arriving:
+        held.append(snippets.view(np.uint8))
+        count += len(snippets)
+        if count > limit:
+            pile = np.concatenate(held).view(shape.snippet)
+            _settle_crowds(pile, _group_keys(pile, shape, common), shape)
+            yield pile[pile["settled"]]
+            pile = pile[~pile["settled"]]
+            held, count, limit = [pile.view(np.uint8)], len(pile), max(limit, 2 * len(pile))
+    yield np.concatenate(held).view(shape.snippet)
+
+
+def _settle_crowds(snippets: np.ndarray, keys: np.ndarray, shape: _Shape) -> None:
+    """Among snippets with a crowded key, settle those of which every window is also in one of a smaller ``doc_id``."""
+    crowded = _crowded(keys)
+    crowded = crowded[~snippets["settled"][crowded]]
+    owners, _, counts = _repeated_stretches(snippets.take(crowded), keys[crowded], shape)
+    snippets["settled"][crowded[owners[counts == snippets["windows"][crowded[owners]]]]] = True
+
+
 def _crowded(keys: np.ndarray) -> np.ndarray:
     order = keys.argsort()
     _, sizes = runs(keys[order])

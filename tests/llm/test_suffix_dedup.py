@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closepass.llm import suffix_dedup
 from closepass.llm.queries import repeated_substrings
 from closepass.llm.suffix_dedup import remove_repeated_substrings
 from closepass.llm.suffix_sort import BASES, sort_suffixes
@@ -51,6 +52,17 @@ def test_copies_common_phrases_and_periodic_texts(spark, width, common_anchor_ru
     assert sorted(outcome(result)) == [(n, *expected) for n, expected in enumerate(brute_force(texts, width))]
 
 
+def test_a_bucket_that_settles_copies_as_they_arrive_loses_no_repeat(spark, monkeypatch):
+    # Each sending is then too small to settle anything, and a bucket reads its parcels nearly one by one.
+    monkeypatch.setattr(suffix_dedup, "_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(suffix_dedup, "_SNIPPETS_HELD", 150)
+    dice = random.Random(14)
+    passage = prose(dice, 50)
+    texts = [edited(dice, passage, dice.randrange(2)) for _ in range(300)] + [f"{passage} " * 30]
+    result = remove_repeated_substrings(documents(spark, texts))
+    assert sorted(outcome(result)) == [(n, *expected) for n, expected in enumerate(brute_force(texts, 50))]
+
+
 def test_long_texts_that_repeat_themselves_echo_their_verdicts(spark):
     dice = random.Random(11)
     known, refrain = prose(dice, 12), prose(dice, 20)
