@@ -7,6 +7,8 @@ undoing chunked transfer framing.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from closepass.session import using_settings
 from closepass.sources import files
 
 _BYTES_AT_ONCE = 4 * 2**20
+_WHOLE_FILE_BYTES = 128 * 2**20
 
 # The columns that are read from a record's header, and the header fields that hold them.
 _FIELDS = {
@@ -73,25 +76,27 @@ def write_warc(
         files.rename(pages.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = _WHOLE_FILE_BYTES) -> DataFrame:
     """One row per logical record of the ``*.warc`` and ``*.warc.gz`` files at ``path``.
 
     The columns are ``file``, ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``, ``refers_to``,
     ``content_type``, ``payload_digest`` (SHA-1 in base 32), ``segments``, ``payload`` and ``problem``. A damaged
     record has no payload and says what is wrong with it; so does a last row for a file that breaks off. A revisit
-    has the digest of the payload that it refers to, and an empty payload. A compressed file must fit in a task.
+    has the digest of the payload that it refers to, and an empty payload.
+
+    A compressed file of more than ``whole_file_bytes`` is streamed, so its size does not matter. Spark unzips it, and
+    fails the job if the compression is damaged instead of giving that last row. An uncompressed file must fit a task.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path, whole_file_bytes)
     whole = records.where("segment IS NULL").select(*_HEADER, F.lit(1).alias("segments"), "block", "problem")
     logical = whole.unionByName(reassemble(records.where("segment IS NOT NULL")))
     return logical.mapInArrow(_unwrap, logical.withColumnRenamed("block", "payload").schema)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, whole_file_bytes: int = _WHOLE_FILE_BYTES) -> DataFrame:
     """The records as the files hold them, each with its ``block`` and, if it is a segment, its place."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     layout = ", ".join(f"{name} string" for name in ["file", *_FIELDS, "problem"])
-    records = archives.select("path", "content").mapInArrow(_parse, f"{layout}, block binary")
+    records = _file_pieces(spark, path, whole_file_bytes).mapInArrow(_parse, f"{layout}, block binary")
     return records.withColumns({name: F.col(name).try_cast("long") for name in ("page_id", "segment", "total_length")})
 
 
@@ -115,6 +120,15 @@ def reassemble(segments: DataFrame) -> DataFrame:
     )
 
 
+def _file_pieces(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
+    """``file`` and ``piece``. Spark never splits a gzip file, so one task gets all its pieces, in order."""
+    is_streamed = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > whole_file_bytes)
+    whole = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").where(~is_streamed)
+    cut = spark.read.text(path, lineSep=warc_format.SEPARATOR.decode(), pathGlobFilter="*.warc.gz").where(is_streamed)
+    file = F.col("_metadata.file_path").alias("file")
+    return whole.select(file, F.col("content").alias("piece")).union(cut.select(file, F.col("value").cast("binary")))
+
+
 def _concatenated(blocks: Column) -> Column:
     return F.array_join(blocks.cast("array<string>"), "").cast("binary")
 
@@ -133,15 +147,15 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     layout = pa.schema(dict.fromkeys(["file", *_FIELDS, "problem"], pa.string()) | {"block": pa.binary()})
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for fields, block, problem in warc_format.parse_archive(content.as_py()):
-                header = {column: fields.get(field) for column, field in _FIELDS.items()}
-                rows.append(header | {"file": path, "problem": problem, "block": block})
-                size += len(block)
-                if size >= _BYTES_AT_ONCE:
-                    yield pa.RecordBatch.from_pylist(rows, layout)
-                    rows, size = [], 0
+    pieces = (pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["piece"]))
+    for file, own in groupby(pieces, itemgetter(0)):
+        for fields, block, problem in warc_format.parse_archive(piece.as_py() for _, piece in own):
+            header = {column: fields.get(field) for column, field in _FIELDS.items()}
+            rows.append(header | {"file": file, "problem": problem, "block": block})
+            size += len(block)
+            if size >= _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows, layout)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, layout)
 
 

@@ -7,11 +7,14 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
-from io import BytesIO
+from io import BufferedReader, BytesIO, RawIOBase
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
+# What ends a record's header, and the record itself.
+SEPARATOR = b"\r\n\r\n"
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -64,9 +67,14 @@ def zero_ended_gzip(record: bytes) -> bytes:
     return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
 
 
-def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
-    """The header fields (by lower-case name), block and problem of each record. A problem ends the file."""
-    stream = gzip.GzipFile(fileobj=BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content)
+def parse_archive(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+    """The header fields (by lower-case name), block and problem of each record. A problem ends the file.
+
+    The file comes as one piece, or cut at any of its separators. Pieces are asked for only as records need them.
+    """
+    stream = BufferedReader(_Rejoined(pieces))
+    if stream.peek().startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
             if line.strip():
@@ -113,6 +121,21 @@ def bare_digest(labelled: str | None) -> str | None:
     return match[1] if match else None
 
 
+class _Rejoined(RawIOBase):
+    """Reads pieces with a separator between each two."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = BytesIO(SEPARATOR + piece)
+        return count
+
+
 def _parse_record(version: bytes, stream: BinaryIO) -> tuple[dict[str, str], bytes]:
     if not version.startswith(b"WARC/"):
         raise FormatError("not a WARC record")

@@ -4,13 +4,14 @@ import gzip
 import re
 from base64 import b32encode
 from hashlib import sha1
+from itertools import cycle, islice
 
 import pyarrow as pa
 import pytest
 
 from closepass.llm.queries import warc_round_trip
 from closepass.llm.warc import read_warc, write_warc
-from closepass.llm.warc_format import FormatError, record_bytes, unchunked, zero_ended_gzip
+from closepass.llm.warc_format import FormatError, parse_archive, record_bytes, unchunked, zero_ended_gzip
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, data_folder, sample_table
 
@@ -71,6 +72,27 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     assert_same_rows(read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem"), expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path, whole_file_bytes):
+    nested = b"".join(segments("<nested>"))
+    blocks = [b"", b"\r", b"\r\n", b"\r\n" * 5, nested, bytes(range(256)), b"\r\n\r\r\n\r\n\xff" * 30_000]
+    first, *rest = segments("<split>")
+    for n, block in enumerate(blocks):
+        record = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": n}, block)
+        (tmp_path / f"{n}.warc.gz").write_bytes(gzip.compress(record) * 2)
+    (tmp_path / "first.warc").write_bytes(first)
+    (tmp_path / "rest.warc.gz").write_bytes(b"".join(map(gzip.compress, [*rest, first[:-5]])))
+    expected = [(str(n), block, None) for n, block in enumerate(blocks)] * 2
+    expected += [("<split>", PAYLOAD, None), (None, None, "truncated record")]
+    found = read_warc(spark, str(tmp_path), whole_file_bytes)
+    assert_same_rows(found.select("record_id", "payload", "problem"), expected)
+
+
+def test_records_are_parsed_without_waiting_for_the_end_of_the_file():
+    endless = cycle(record_bytes({}, b"a\r\n\r\nb").split(b"\r\n\r\n")[:-1])
+    assert [block for _, block, _ in islice(parse_archive(endless), 3)] == [b"a\r\n\r\nb"] * 3
+
+
 def test_pages_that_share_an_id_each_revisit_their_own_original(spark, tmp_path):
     pages = pa.table([[1, 2, 3, 3, 3], [None] * 5, ["a", "bb", "a", "bb", "ccc"]], schema=PAGES)
     result = warc_round_trip(spark, data_folder(tmp_path, pages=pages)).select("page_id", "payload_bytes", "refers_to")
