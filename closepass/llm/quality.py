@@ -40,9 +40,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     the same text count as one, so that being copied does not turn a good document into boilerplate. Rows that share
     an id each lose their own boilerplate. A row without an id counts for its host but loses no lines.
     """
-    measured = docs.withColumn("measures", evaluated_once(text_measures(whole_text())))
+    versioned = docs.withColumn("_row_version", _version(host))
+    measured = versioned.withColumn("measures", evaluated_once(text_measures(whole_text())))
     n_words, n_repeat_words = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    own = let(_version(host), lambda version: F.filter("removed_lines", lambda line: line.version == version))
+    own = F.filter("removed_lines", lambda line: line.version == F.col("_row_version"))
     marked = attach(measured, boilerplate_lines(docs, host, limits)).withColumn(
         "removed_lines", F.when(F.isnotnull("removed_lines"), own).otherwise(F.array())
     )
@@ -51,7 +52,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     cleaned = let(lines_of(F.col("text")), lambda lines: joined_without(lines, numbers))
     base_failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * n_words)
     depleted = removed_chars > limits.max_removed_share * F.col("measures.n_chars")
-    return marked.withColumns(
+    return marked.drop("_row_version").withColumns(
         {
             "text": F.when(F.size(numbers) > 0, cleaned).otherwise(F.col("text")),
             "removed_lines": numbers,
