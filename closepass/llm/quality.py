@@ -123,16 +123,29 @@ def text_measures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, which keeps a very long text at n log n."""
-    count, shifts = F.size(words) - (_WINDOW_WORDS - 1), range(_WINDOW_WORDS)
-    windows = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda start: F.struct(F.concat_ws(" ", *(words[start + n] for n in shifts)).alias("words"), start.alias("at")),
-    )
+    """Windows are sorted as one number each, a hash and a start. Only those whose hashes tie are compared as text."""
+    shifts = range(_WINDOW_WORDS)
+
+    def hashed(start):
+        return F.shiftleft(F.hash(*(words[start + n] for n in shifts)).cast("long"), 32) + start
+
+    def spelled(start):
+        return F.struct(F.concat_ws(" ", *(words[start + n] for n in shifts)).alias("words"), start.alias("at"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    alike = _tied(F.transform(starts, hashed), lambda number: F.shiftright(number, 32))
+    suspects = F.array_distinct(F.transform(alike, lambda number: number.bitwiseAND(2**31 - 1).cast("int")))
+    repeats = _tied(F.transform(suspects, spelled), lambda window: window["words"])
+    places = F.transform(repeats, lambda window: F.array(*(window["at"] + n for n in shifts)))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _tied(items: Column, key) -> Column:
+    """The items whose leading ``key`` another has too, each once or twice. Sorting keeps a long text at n log n."""
 
-    def covered(ordered):
-        repeats = F.filter(F.sequence(F.lit(1), count - 1), lambda n: ordered[n]["words"] == ordered[n - 1]["words"])
-        places = F.transform(repeats, lambda n: F.array(*(ordered[m]["at"] + by for m in (n - 1, n) for by in shifts)))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def neighbours(ordered):
+        later = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda n: key(ordered[n]) == key(ordered[n - 1]))
+        pairs = F.transform(later, lambda n: F.array(ordered[n - 1], ordered[n]))
+        return F.when(F.size(ordered) > 1, F.flatten(pairs)).otherwise(F.array())
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), neighbours)
