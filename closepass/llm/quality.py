@@ -6,7 +6,7 @@ so a large host spreads over all tasks. The texts are shuffled once, and only if
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closepass.functions.columns import evaluated_once
@@ -15,6 +15,8 @@ from closepass.operators.joins import salted_join
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+# An edited line is still recognised by this many characters at its start or at its end.
+_END_CHARS = 24
 
 
 @dataclass(frozen=True)
@@ -22,11 +24,16 @@ class QualityLimits:
     # A text fails on its own if it has fewer words, or if a larger percentage lies in repeated 3-word windows.
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line is boilerplate if it is above both limits: in more documents of a host, and in a larger share of them.
+    # A line is boilerplate if it is in more documents of a host of any size. Near copies count as one document.
     max_line_documents: int = 5
+    # Near copies count one by one if the line is in a larger share of the host's documents, or above the ceiling.
     max_line_share: float = 0.01
     # A document is depleted if boilerplate makes up a larger share of its characters.
     max_removed_share: float = 0.5
+    # The most documents that ``max_line_share`` can amount to.
+    line_documents_ceiling: int = 100
+    # A document is a near copy if a larger share of it is lines that start or end alike in too many documents.
+    max_borrowed_share: float = 0.8
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -37,8 +44,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     - ``base_failed`` (too short or too repetitive), ``depleted``, and ``kept`` if it is neither.
 
     Null is a host like any other. A null or empty text stays as it is and fails for being short. Documents with
-    the same text count as one, so that being copied does not turn a good document into boilerplate. Rows that share
-    an id each lose their own boilerplate. A row without an id counts for its host but loses no lines.
+    the same or nearly the same text count as one, so that being copied does not turn a good document into
+    boilerplate. Near copies so many that they are a template do lose their shared lines, except for the one with the
+    smallest id. Rows that share an id each lose their own boilerplate. A row without an id counts for its host but
+    loses no lines.
     """
     versioned = docs.withColumn("_row_version", _version(host))
     measured = versioned.withColumn("measures", evaluated_once(text_measures(whole_text())))
@@ -67,28 +76,62 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 def boilerplate_lines(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
     """The ``removed_lines`` of each ``doc_id`` that has boilerplate: their ``number``, ``chars`` and ``version``."""
     hashed = docs.select("doc_id", F.xxhash64(host).alias("host"), F.xxhash64("text").alias("content"), "text")
+    numbered = F.posexplode(lines_of(F.col("text"))).alias("number", "text")
+    ends = F.array(*(F.xxhash64(side("plain", F.lit(_END_CHARS))) for side in (F.left, F.right)))
     lines = save_step(
-        hashed.select("doc_id", "host", "content", F.posexplode(lines_of(F.col("text"))).alias("number", "text"))
+        hashed.withColumn("text_chars", F.length("text"))
+        .select("doc_id", "host", "content", "text_chars", numbered)
         .where(F.col("text").rlike(WORD))
-        .withColumns({"line": F.xxhash64(normalised(F.col("text"))), "chars": F.length("text")})
-        .drop("text")
+        .withColumn("plain", normalised(F.col("text")))
+        .withColumns({"line": F.xxhash64("plain"), "ends": F.array_distinct(ends), "chars": F.length("text")})
+        .drop("text", "plain")
     )
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
+    borrowed = save_step(_borrowed_lines(lines, limits))
     common = save_step(
-        lines.groupBy("host", "line")
-        .agg(F.count_distinct("content").alias("documents"))
+        borrowed.groupBy("host", "line", "content", "is_copy")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("host", "line")
+        .agg(
+            F.count("*").alias("documents"),
+            (F.count_if(~F.col("is_copy")) + F.max("is_copy").cast("int")).alias("unrelated"),
+            F.min(F.struct("doc_id", "content"))["content"].alias("first"),
+        )
         .where(F.col("documents") > limits.max_line_documents)
     )
-    too_common = F.col("documents") > limits.max_line_share * F.col("host_documents")
-    boilerplate = save_step(salted_join(common, hosts, ["host"]).where(too_common).select("host", "line"))
+    widespread = F.col("unrelated") > limits.max_line_documents
+    most_copies = F.least(limits.max_line_share * F.col("host_documents"), F.lit(limits.line_documents_ceiling))
+    boilerplate = save_step(
+        salted_join(common, hosts, ["host"])
+        .where(widespread | (F.col("documents") > most_copies))
+        .select("host", "line", F.when(~widespread, F.col("first")).alias("original"))
+    )
     place = F.struct("number", "chars", F.hash("host", "content").alias("version"))
     return (
-        salted_join(lines, boilerplate, ["host", "line"], "left_semi")
+        salted_join(borrowed, boilerplate, ["host", "line"])
+        .where(~F.col("content").eqNullSafe(F.col("original")))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(place)).alias("removed_lines"))
     )
 
 
+def _borrowed_lines(lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The lines that start or end alike in too many documents, and whether their document ``is_copy`` by them.
+
+    Equal lines have equal ends, so every occurrence of a line that may be boilerplate is among these.
+    """
+    by_end = lines.withColumn("end", F.explode("ends")).drop("ends")
+    shared = save_step(
+        by_end.groupBy("host", "end")
+        .agg(F.count_distinct("content").alias("documents"))
+        .where(F.col("documents") > limits.max_line_documents)
+        .drop("documents")
+    )
+    borrowed = salted_join(by_end, shared, ["host", "end"], "left_semi").drop("end").distinct()
+    chars_with_breaks = F.sum(F.col("chars") + 1).over(Window.partitionBy("doc_id", "host", "content"))
+    return borrowed.withColumn("is_copy", chars_with_breaks > limits.max_borrowed_share * F.col("text_chars"))
+
+
 def _version(host: str) -> Column:
     """What tells rows with one id apart, as :func:`boilerplate_lines` derives it from its hashes."""
     return F.hash(F.xxhash64(host), F.xxhash64("text"))

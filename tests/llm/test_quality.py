@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from closepass.llm.quality import apply_quality_rules
 from closepass.llm.queries import quality_verdicts
 from tests.compare import assert_same_rows, operators_of
-from tests.llm.corpora import data_folder, documents, prose, table, words
+from tests.llm.corpora import data_folder, documents, edited, prose, table, words
 
 
 def measures(text):
@@ -45,6 +47,28 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark):
     assert_same_rows(result, [(n, cleaned[n], kept[n], "extra") for n in range(len(rows))] * 2)
 
 
+@pytest.mark.parametrize("copies", [30, 300])
+def test_a_large_host_loses_its_boilerplate_but_not_the_original_of_near_copies(spark, copies):
+    dice = random.Random(3)
+    bodies = [prose(dice, 60) for _ in range(4000)]
+    footers = ["\nAll rights reserved."] * 28 + ["\nAccept cookies"] * 6 + ["\nWith thanks"] * 5
+    texts = [body + footer for body, footer in zip(bodies, footers)] + bodies[len(footers) :]
+    original = "\n".join(prose(dice, 40) for _ in range(5))
+    group = [original, *(edited(dice, original, 6) for _ in range(copies))]
+    docs = documents(spark, texts + [text + footers[0] for text in group[:3]] + group[3:])
+    rows = sorted(apply_quality_rules(docs).select("doc_id", "text", "kept").collect())
+    expected = bodies[:34] + texts[34:] + (group if copies == 30 else [original])
+    assert [row[1:] for row in rows[: len(expected)]] == [(text, True) for text in expected]
+
+
+def test_a_template_above_the_ceiling_goes_however_small_its_share_of_the_host(spark):
+    dice = random.Random(4)
+    banner = prose(dice, 90)
+    stubs = [f"{banner}\n{prose(dice, 5)}" for _ in range(101)]
+    result = apply_quality_rules(documents(spark, stubs + [prose(dice, 8) for _ in range(12_000)]))
+    assert_same_rows(result.where("depleted").select("doc_id"), [(n,) for n in range(1, 101)])
+
+
 def test_no_python_runs_and_an_empty_table_stays_empty(spark):
     result = apply_quality_rules(documents(spark, ["some text"], ids=[None]))
     assert not [step for step in operators_of(result) if re.search("Python|Pandas|Arrow", step)]
