@@ -1,9 +1,10 @@
 """Finding credentials in texts, by their form and by how badly they compress.
 
-Known forms are matched by patterns. Beyond those, every long token that follows a sensitive word on its line is
-a candidate. Zstandard, primed with a dictionary of identifiers, compresses the code around the candidate with
-and without it. A name or a placeholder is made of pieces that the dictionary or the code already has and adds
-few bytes; a generated key adds nearly a byte for each character. The scan is one pass without a shuffle.
+Known forms are matched by patterns. Beyond those, every long token is a candidate if its line has a sensitive word,
+or if it is in the value or block that such a line opens. Zstandard, primed with a dictionary of identifiers,
+compresses the code around the candidate with and without it. A name or a placeholder is made of pieces that the
+dictionary or the code already has and adds few bytes; a generated key adds nearly a byte for each character. The
+scan is one pass without a shuffle.
 """
 
 import re
@@ -26,11 +27,13 @@ _FORMS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 
-# What makes the next characters of a line sensitive: a telling word, or the user name in a URL.
+# What makes a line sensitive: a telling word, or the user name in a URL.
 _SENSITIVE = r"(?i)pass(?:w|phrase)|pwd|secret|token|key|auth|bearer|credential|signature|cookie|://[^ /:@]{1,64}:"
-_SENSITIVE_REACH = 48
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.-]{16,}={0,2}")
 
+# The end of a line whose value is still to come: an operator, a bracket, or the start of a text of several lines.
+_OPEN_END = re.compile(r"""(?:[:=,(\[{\\+`]|[|>][+-]?|"{3}|'{3}|<<[-~]?["']?\w+["']?)(?:$|\s+(?:#|//))""")
+
 # Words of which programmers make names and placeholders.
 IDENTIFIERS = tuple(
     """access account address admin api application argument authentication authorization bearer bucket cache
@@ -107,7 +110,27 @@ def _spans_of_form(kind: str, text: str) -> list[tuple]:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    for match in _CANDIDATE.finditer(text):
-        lead = text[max(0, match.start() - _SENSITIVE_REACH) : match.start()].rpartition("\n")[2]
-        if re.search(_SENSITIVE, lead, re.ASCII):
-            yield match.span()
+    for start, end in _sensitive_lines(text):
+        yield from (match.span() for match in _CANDIDATE.finditer(text, start, end))
+
+
+def _sensitive_lines(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the lines that have a sensitive word, and of the value or block after each.
+
+    That is whatever is indented or listed under the line, a PEM block up to its end, and the line after an open
+    end together with the bare tokens that follow it. Blank lines end none of these.
+    """
+    end, block_depth, in_pem, is_open, in_value = -1, None, False, False, False
+    for line in text.split("\n"):
+        start, end = end + 1, end + 1 + len(line)
+        if not (content := line.strip()):
+            continue
+        depth = (len(line) - len(line.lstrip()), content.startswith("- "))
+        if block_depth is None or depth <= block_depth:
+            block_depth = depth if re.search(_SENSITIVE, line, re.ASCII) else None
+        in_value = is_open or (in_value and bool(_CANDIDATE.fullmatch(content.strip("\"'`,;)]}"))))
+        if block_depth is not None or in_pem or in_value:
+            yield start, end
+            is_open = bool(_OPEN_END.search(content))
+            if borders := re.findall("-----(BEGIN|END) ", content):
+                in_pem = borders[-1] == "BEGIN"
