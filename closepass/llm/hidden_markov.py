@@ -13,7 +13,7 @@ import numpy as np
 from closepass.llm.arrays import offsets_of
 
 # How many tokens' worth of the overall frequencies every state emits beside its own counts.
-_PRIOR_TOKENS_PER_SYMBOL = 0.25
+PRIOR_TOKENS_PER_SYMBOL = 0.25
 _FIRST_STAY_PROBABILITY = 0.9
 
 
@@ -34,7 +34,7 @@ class HiddenMarkovModel:
     @classmethod
     def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray) -> "HiddenMarkovModel":
         """The model that best explains summed :meth:`expected_counts`, smoothed so that nothing is impossible."""
-        emitted = counts[: len(frequencies)] + _PRIOR_TOKENS_PER_SYMBOL * len(frequencies) * frequencies[:, None]
+        emitted = counts[: len(frequencies)] + PRIOR_TOKENS_PER_SYMBOL * len(frequencies) * frequencies[:, None]
         moves = counts[len(frequencies) :] + 1 / counts.shape[1]
         moves /= moves.sum(axis=1, keepdims=True)
         return cls(moves[-1], moves[:-1], emitted / emitted.sum(axis=0))

@@ -1,24 +1,27 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
 Tokens are the words, with A to Z lower-cased, and one end of text. The most frequent tokens are the model's
-symbols. All others share one more symbol, within which each has a probability by its own count, so the model covers
-the whole vocabulary. Only the frequent tokens are broadcast; the counts of the rest stay a table that grows with
-the corpus and is joined. Each Baum-Welch iteration is one pass: tasks sum their expected counts and Spark adds those.
+symbols. All others share one more symbol, within which each has a probability of its own in every state, so the model
+learns the whole vocabulary. Only the frequent tokens are broadcast; what is learnt about the rest stays a table that
+grows with the corpus and is joined. In each Baum-Welch iteration, tasks sum their expected counts and Spark adds those.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, portions, spread
-from closepass.llm.corpus import save_step, texts_of
-from closepass.llm.hidden_markov import HiddenMarkovModel
+from closepass.llm.corpus import FREE_SHUFFLE_FILES, save_step, texts_of
+from closepass.llm.hidden_markov import PRIOR_TOKENS_PER_SYMBOL, HiddenMarkovModel
+from closepass.session import using_settings
+from closepass.sources import files
+from closepass.sources.scratch import scratch_folder, scratch_scope
 
 SMOOTHING = 0.1
 
@@ -53,6 +56,18 @@ class Vocabulary:
         return np.append(self.frequent_counts + SMOOTHING, rare)
 
 
+@dataclass(frozen=True)
+class LanguageModel(HiddenMarkovModel):
+    """A model that also tells apart the tokens of its last symbol.
+
+    A token's weight in a state is its share of that symbol there, divided by its share by the smoothed counts.
+    """
+
+    # ``token`` and ``weights`` by state for every rare training token, and the weights of an unknown token.
+    rare_weights: DataFrame
+    unknown_weights: np.ndarray
+
+
 def count_vocabulary(docs: DataFrame, max_symbols: int = 50_000) -> Vocabulary:
     """Count the tokens of all rows, and choose the most frequent as symbols; on a tie, the first in byte order."""
     if not 0 < max_symbols <= np.iinfo(_SYMBOL).max:
@@ -96,35 +111,26 @@ def train(
     """
     frequencies = vocabulary.smoothed_symbol_counts / vocabulary.smoothed_total
     model = HiddenMarkovModel.perturbed(frequencies, states, seed)
+    spark, folder = encoded.sparkSession, None
     for _ in range(iterations):
-        model = HiddenMarkovModel.from_counts(expected_counts(encoded, model, segment_tokens), frequencies)
+        # Each iteration's counts are as many as the vocabulary, so only the newest are kept.
+        superseded, folder = folder, scratch_folder(spark)
+        with scratch_scope(spark), using_settings(spark, FREE_SHUFFLE_FILES):
+            sums = _summed_counts(encoded, model, segment_tokens)
+            sums.write.mode("append").parquet(folder)
+        if superseded:
+            files.remove_own(spark, superseded)
+        sums = spark.read.schema(sums.schema).parquet(folder)
+        counts, rare_counts = _collected(sums, model), sums.where(F.isnull("row")).drop("row")
+        learnt = HiddenMarkovModel.from_counts(counts, frequencies)
+        weights = _weights(rare_counts, counts[len(vocabulary.frequent)], vocabulary)
+        model = LanguageModel(learnt.initial, learnt.transitions, learnt.emissions, *weights)
     return model
 
 
 def expected_counts(encoded: DataFrame, model: HiddenMarkovModel, segment_tokens: int) -> np.ndarray:
-    """The model's expected counts, summed over all partitions. What is collected is as large as the model."""
-    states = [f"state_{n}" for n in range(len(model.initial))]
-    shape = (len(model.emissions) + len(states) + 1, len(states))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for batch in batches:
-            symbols, lengths = _sequences(batch)
-            owners, numbers = spread(-(-lengths // segment_tokens))
-            segments = np.minimum(lengths[owners] - numbers * segment_tokens, segment_tokens)
-            bounds = offsets_of(segments)
-            for some in portions(segments, _TOKENS_AT_ONCE):
-                counts += model.expected_counts(symbols[bounds[some.start] : bounds[some.stop]], segments[some])
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *counts[rows].T.copy()], ["row", *states])
-
-    partial_counts = encoded.select("symbols").mapInArrow(
-        count, ", ".join(["row long", *(f"{s} double" for s in states)])
-    )
-    sums = partial_counts.groupBy("row").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
-    counts = np.zeros(shape)
-    counts[sums["row"].to_numpy()] = np.column_stack([sums[state].to_numpy() for state in states])
-    return counts
+    """The expected counts of the model's symbols, moves and starts, summed over all partitions."""
+    return _collected(_summed_counts(encoded, model, segment_tokens), model)
 
 
 def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
@@ -135,40 +141,111 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     known, and each has the probability of a count of 0.
     """
     by_frequency = np.log10(vocabulary.smoothed_symbol_counts / vocabulary.smoothed_total)
+    plain = _without_tables(model)
 
     def score_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, _BYTES_AT_ONCE, "symbols"):
+        for batch in _by_length(batches, _TOKENS_AT_ONCE):
             symbols, lengths = _sequences(batch)
             base = np.add.reduceat(by_frequency[symbols], offsets_of(lengths)[:-1])
-            columns = [batch["doc_id"], batch["content"], lengths, base, model.log10_likelihoods(symbols, lengths)]
-            yield pa.record_batch(columns, ["doc_id", "content", "n_tokens", "base", "hidden"])
-
-    layout = "doc_id long, content long, n_tokens long, base double, hidden double"
-    of_symbols = encoded.select("doc_id", "content", "symbols").mapInArrow(score_symbols, layout)
-    within_symbol = F.coalesce("within_symbol", F.lit(0.0))
-    return of_symbols.join(_rare_scores(encoded, vocabulary), "content", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        (F.col("base") + within_symbol).alias("base_score"),
-        (F.col("hidden") + within_symbol).alias("score"),
-    )
-
-
-def _rare_scores(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """By ``content``: how many tokens are ``unknown``, and the probability of the rare ones ``within_symbol``."""
+            extended, symbols, _ = _with_own_symbols(plain, symbols, batch)
+            within_symbol = batch["within_symbol"].fill_null(0).to_numpy()
+            known = lengths - batch["unknown"].fill_null(0).to_numpy()
+            scores = [base + within_symbol, extended.log10_likelihoods(symbols, lengths) + within_symbol]
+            names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+            yield pa.record_batch([batch["doc_id"], lengths, known, *scores], names)
+
     log_share = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING) - math.log10(vocabulary.smoothed_symbol_counts[-1])
-    # Repeated rows have one content, and each brings a first token.
-    rows = F.count_if(F.col("place") == 0)
-    return (
-        encoded.select("content", F.posexplode("rare").alias("place", "token"))
-        .join(vocabulary.counts, "token", "left")
-        .groupBy("content")
-        .agg(
-            (F.count_if(F.col("count").isNull()) / rows).cast("long").alias("unknown"),
-            (F.sum(log_share) / rows).alias("within_symbol"),
-        )
-    )
+    summaries = [F.count_if(F.col("count").isNull()).alias("unknown"), F.sum(log_share).alias("within_symbol")]
+    by_token = vocabulary.counts
+    if isinstance(model, LanguageModel):
+        by_token = by_token.join(model.rare_weights.hint("merge"), "token", "left")
+        summaries.append(_weights_in_order(model))
+    layout = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return _look_up_rare(encoded, by_token, *summaries).mapInArrow(score_symbols, layout)
+
+
+def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel, segment_tokens: int) -> DataFrame:
+    """The expected counts with a column per state, for each ``row`` of the model's own and for each rare ``token``."""
+    plain, states = _without_tables(model), [f"state_{n}" for n in range(len(model.initial))]
+    size = len(plain.emissions)
+    shape = (size + len(states) + 1, len(states))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, names = np.zeros(shape), ["row", "token", *states]
+        for batch in _by_length(batches, _TOKENS_AT_ONCE):
+            symbols, lengths = _sequences(batch)
+            extended, symbols, tokens = _with_own_symbols(plain, symbols, batch)
+            owners, numbers = spread(-(-lengths // segment_tokens))
+            segments = np.minimum(lengths[owners] - numbers * segment_tokens, segment_tokens)
+            emitted, rare, moves = np.split(extended.expected_counts(symbols, segments), [size, size + len(tokens)])
+            emitted[-1] = rare.sum(axis=0)
+            counts += np.vstack([emitted, moves])
+            yield pa.record_batch([pa.nulls(len(tokens), pa.int64()), tokens, *rare.T.astype("f4", "C")], names)
+        rows = np.flatnonzero(counts.any(axis=1))
+        yield pa.record_batch([rows, pa.nulls(len(rows), pa.binary()), *counts[rows].T.astype("f4", "C")], names)
+
+    texts = encoded.select("content", "symbols", "rare")
+    if isinstance(model, LanguageModel):
+        texts = _look_up_rare(texts, model.rare_weights, _weights_in_order(model))
+    partial_counts = texts.mapInArrow(count, ", ".join(["row long, token binary", *(f"{s} float" for s in states)]))
+    return partial_counts.groupBy("row", "token").agg(*(F.sum(state).cast("float").alias(state) for state in states))
+
+
+def _collected(sums: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+    """The summed counts other than those of single rare tokens. They are as large as the model's own arrays."""
+    rows, *states = sums.where(F.isnotnull("row")).drop("token").toArrow().columns
+    counts = np.zeros((len(model.emissions) + len(states) + 1, len(states)))
+    counts[rows.to_numpy()] = np.column_stack([state.to_numpy() for state in states])
+    return counts
+
+
+def _weights(rare_counts: DataFrame, totals: np.ndarray, vocabulary: Vocabulary) -> tuple[DataFrame, np.ndarray]:
+    """The weights of rare and of unknown tokens, smoothed as the symbols are. ``totals`` sums the counts by state."""
+    prior = PRIOR_TOKENS_PER_SYMBOL * (vocabulary.distinct - len(vocabulary.frequent) + 1)
+    counts = [F.col(state).cast("double") for state in rare_counts.columns[1:]]
+    share = (sum(counts) + SMOOTHING) / float(vocabulary.smoothed_symbol_counts[-1])
+    weights = F.array(*((count / share + prior) / (total + prior) for count, total in zip(counts, totals.tolist())))
+    return rare_counts.select("token", weights.cast("array<float>").alias("weights")), prior / (totals + prior)
+
+
+def _look_up_rare(encoded: DataFrame, by_token: DataFrame, *summaries: Column) -> DataFrame:
+    """Add to each row summaries of what a table has for its rare tokens. They are null if it has no such tokens."""
+    places = encoded.dropDuplicates(["content"]).select("content", F.posexplode("rare").alias("place", "token"))
+    # After the join a text's tokens are scattered, so summing them up before the shuffle would gain nothing.
+    found = places.join(by_token.hint("merge"), "token", "left").repartition("content").groupBy("content")
+    return encoded.join(save_step(found.agg(*summaries)).hint("merge"), "content", "left")
+
+
+def _weights_in_order(model: LanguageModel) -> Column:
+    weights = F.coalesce("weights", F.lit(model.unknown_weights.tolist()).cast("array<float>")).alias("weights")
+    return F.flatten(F.sort_array(F.collect_list(F.struct("place", weights)))["weights"]).alias("weights")
+
+
+def _without_tables(model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """The part of a model that is sent to the tasks."""
+    return HiddenMarkovModel(model.initial, model.transitions, model.emissions)
+
+
+def _with_own_symbols(
+    model: HiddenMarkovModel, symbols: np.ndarray, batch: pa.RecordBatch
+) -> tuple[HiddenMarkovModel, np.ndarray, pa.Array]:
+    """The model with a further symbol for each rare token of a batch, the batch in those symbols, and the tokens."""
+    rare, (size, states) = batch["rare"].flatten().dictionary_encode(), model.emissions.shape
+    numbers, weights = rare.indices.to_numpy(), np.ones((len(rare.dictionary), states))
+    if "weights" in batch.schema.names:
+        weights[numbers] = batch["weights"].flatten().to_numpy().reshape(-1, states)
+    symbols = symbols.astype(np.int32)
+    symbols[symbols == size - 1] = size + numbers
+    emissions = np.vstack([model.emissions, model.emissions[-1] * weights])
+    return replace(model, emissions=emissions), symbols, rare.dictionary
+
+
+def _by_length(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    """Whole texts of about so many tokens together. Like lengths go together, as the longest sets the steps to take."""
+    for batch in batches:
+        lengths = _sequences(batch)[1]
+        order = np.argsort(-lengths, kind="stable")
+        yield from (batch.take(order[some]) for some in portions(lengths[order], tokens))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -81,6 +81,53 @@ def test_counts_and_scores_over_partitions_equal_those_of_one_process(spark):
     )
 
 
+def test_a_rare_word_is_likelier_among_the_words_that_it_was_seen_with(spark):
+    dice = random.Random(5)
+    texts = [" ".join([*dice.choices(kind, k=30), f"rare-{kind}"]) for kind in ("abc", "xyz") for _ in range(30)]
+    docs = documents(spark, texts)
+    vocabulary = language_model.count_vocabulary(docs, max_symbols=7)
+    assert not [token for token in vocabulary.frequent.to_pylist() if token.startswith(b"rare")]
+    model = language_model.train(language_model.encode_texts(docs, vocabulary), vocabulary)
+    probes = language_model.encode_texts(documents(spark, ["a b c a rare-abc", "a b c a rare-xyz"]), vocabulary)
+    fitting, foreign = sorted(language_model.score(probes, vocabulary, model).collect())
+    assert fitting.base_score == pytest.approx(foreign.base_score)
+    assert fitting.score > foreign.score + 0.5
+
+
+def test_training_with_a_table_of_rare_words_equals_training_in_memory(spark):
+    dice = random.Random(7)
+    texts = [prose(dice, dice.randrange(60), 80) for _ in range(30)] + [None]
+    docs = documents(spark, texts * 2, ids=[None, *range(1, len(texts))] * 2)
+    vocabulary = language_model.count_vocabulary(docs, max_symbols=10)
+    trained = language_model.train(language_model.encode_texts(docs, vocabulary), vocabulary, states=3, iterations=3)
+
+    counts = Counter(token for text in texts * 2 for token in tokens(text))
+    names = dict.fromkeys([*(token.decode() for token in vocabulary.frequent.to_pylist()), *counts, "unseen"])
+    numbers = {name: n for n, name in enumerate(names)}
+    smoothed = np.array([counts[name] + 0.1 for name in names])
+    frequencies = np.append(smoothed[:10], smoothed[10:].sum()) / smoothed.sum()
+    shares = smoothed[10:, None] / smoothed[10:].sum()
+
+    def sequences(some):
+        own = [[numbers[token] for token in tokens(text)] for text in some]
+        return np.concatenate(own), np.array(list(map(len, own)))
+
+    def spelled_out(model, within):
+        emissions = np.vstack([model.emissions[:10], model.emissions[10] * within / within.sum(axis=0)])
+        return HiddenMarkovModel(model.initial, model.transitions, emissions)
+
+    whole = spelled_out(HiddenMarkovModel.perturbed(frequencies, 3, 0), shares)
+    for _ in range(3):
+        frequent, rare, moves = np.split(whole.expected_counts(*sequences(texts * 2)), [10, len(names)])
+        pooled = HiddenMarkovModel.from_counts(np.vstack([frequent, rare.sum(axis=0), moves]), frequencies)
+        whole = spelled_out(pooled, rare + 0.25 * len(rare) * shares)
+    probes = [*texts, f"unseen {texts[0]} unseen"]
+    encoded = language_model.encode_texts(documents(spark, probes), vocabulary)
+    scores = language_model.score(encoded, vocabulary, trained)
+    expected = whole.log10_likelihoods(*sequences(probes))
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("texts", [[], ["never seen"]])
 def test_without_training_texts_every_token_is_unknown_and_certain(spark, tmp_path, texts):
     held_out_id = next(n for n in range(100) if crc32(str(n).encode()) % 10 == 0)
