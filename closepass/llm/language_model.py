@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, portions, spread
+from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, portions
 from closepass.llm.corpus import FREE_SHUFFLE_FILES, save_step, texts_of
 from closepass.llm.hidden_markov import PRIOR_TOKENS_PER_SYMBOL, HiddenMarkovModel
 from closepass.session import using_settings
@@ -102,12 +102,12 @@ def train(
     vocabulary: Vocabulary,
     states: int = 8,
     iterations: int = 4,
-    segment_tokens: int = 512,
+    tokens_at_once: int = _TOKENS_AT_ONCE,
     seed: int = 0,
 ) -> HiddenMarkovModel:
     """Baum-Welch over all tokens of all encoded rows. Without rows, the model gives the smoothed frequencies.
 
-    For training alone, a text is cut into segments of ``segment_tokens``, which bounds the memory for its beliefs.
+    Every text is one sequence. A task holds the beliefs of ``tokens_at_once`` tokens and at most one text more.
     """
     frequencies = vocabulary.smoothed_symbol_counts / vocabulary.smoothed_total
     model = HiddenMarkovModel.perturbed(frequencies, states, seed)
@@ -116,7 +116,7 @@ def train(
         # Each iteration's counts are as many as the vocabulary, so only the newest are kept.
         superseded, folder = folder, scratch_folder(spark)
         with scratch_scope(spark), using_settings(spark, FREE_SHUFFLE_FILES):
-            sums = _summed_counts(encoded, model, segment_tokens)
+            sums = _summed_counts(encoded, model, tokens_at_once)
             sums.write.mode("append").parquet(folder)
         if superseded:
             files.remove_own(spark, superseded)
@@ -128,9 +128,9 @@ def train(
     return model
 
 
-def expected_counts(encoded: DataFrame, model: HiddenMarkovModel, segment_tokens: int) -> np.ndarray:
+def expected_counts(encoded: DataFrame, model: HiddenMarkovModel, tokens_at_once: int) -> np.ndarray:
     """The expected counts of the model's symbols, moves and starts, summed over all partitions."""
-    return _collected(_summed_counts(encoded, model, segment_tokens), model)
+    return _collected(_summed_counts(encoded, model, tokens_at_once), model)
 
 
 def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
@@ -164,7 +164,7 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     return _look_up_rare(encoded, by_token, *summaries).mapInArrow(score_symbols, layout)
 
 
-def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel, segment_tokens: int) -> DataFrame:
+def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel, tokens_at_once: int) -> DataFrame:
     """The expected counts with a column per state, for each ``row`` of the model's own and for each rare ``token``."""
     plain, states = _without_tables(model), [f"state_{n}" for n in range(len(model.initial))]
     size = len(plain.emissions)
@@ -172,12 +172,10 @@ def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel, segment_tokens:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, names = np.zeros(shape), ["row", "token", *states]
-        for batch in _by_length(batches, _TOKENS_AT_ONCE):
+        for batch in _by_length(batches, tokens_at_once):
             symbols, lengths = _sequences(batch)
             extended, symbols, tokens = _with_own_symbols(plain, symbols, batch)
-            owners, numbers = spread(-(-lengths // segment_tokens))
-            segments = np.minimum(lengths[owners] - numbers * segment_tokens, segment_tokens)
-            emitted, rare, moves = np.split(extended.expected_counts(symbols, segments), [size, size + len(tokens)])
+            emitted, rare, moves = np.split(extended.expected_counts(symbols, lengths), [size, size + len(tokens)])
             emitted[-1] = rare.sum(axis=0)
             counts += np.vstack([emitted, moves])
             yield pa.record_batch([pa.nulls(len(tokens), pa.int64()), tokens, *rare.T.astype("f4", "C")], names)

@@ -81,6 +81,14 @@ def test_counts_and_scores_over_partitions_equal_those_of_one_process(spark):
     )
 
 
+def test_a_long_text_has_one_start_and_all_its_transitions(spark):
+    docs = documents(spark, [prose(random.Random(4), 2000, 50), "short"])
+    encoded = language_model.encode_texts(docs, language_model.count_vocabulary(docs, max_symbols=10))
+    counts = language_model.expected_counts(encoded, random_model(11), 512)
+    assert (counts[-1].sum(), counts[11:-1].sum()) == pytest.approx((2, 2001))
+    assert counts == pytest.approx(language_model.expected_counts(encoded, random_model(11), 10**6))
+
+
 def test_a_rare_word_is_likelier_among_the_words_that_it_was_seen_with(spark):
     dice = random.Random(5)
     texts = [" ".join([*dice.choices(kind, k=30), f"rare-{kind}"]) for kind in ("abc", "xyz") for _ in range(30)]
