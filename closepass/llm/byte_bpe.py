@@ -39,12 +39,11 @@ def encode(docs: DataFrame, vocabulary: str | None = None, offsets: bool = True,
 
     ``vocabulary`` is a file for :func:`load_tokenizer`, by default that in ``$TOKENIZER_DIR``. The strings of
     special tokens are ordinary text. With ``offsets``, ``token_starts`` and ``token_ends`` give each token's code
-    points; the tokens of a split character all cover it. With ``packed``, the ids are not an array but
-    little-endian unsigned 32-bit integers in one binary value, as training shards hold them.
+    points; the tokens of a split character all cover it. With ``packed``, ids and offsets are not arrays but
+    little-endian unsigned 32-bit integers in one binary value each, as training shards hold them.
     """
     encoder = partial(_encode_batches, _shared_tokenizer(docs, vocabulary), offsets, packed)
-    layout = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return _valid_texts(docs).mapInArrow(encoder, layout + ", token_starts array<int>, token_ends array<int>" * offsets)
+    return _valid_texts(docs).mapInArrow(encoder, _encoded_layout(offsets, packed))
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -59,13 +58,13 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Packed ids and the ``bytes`` that they decode to, with one Python worker per task instead of two."""
+    """Packed ids and offsets, and the ``bytes`` that the ids decode to, with one Python worker per task instead of two."""
     shared = _shared_tokenizer(docs, vocabulary)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _decode_batches(shared, _encode_batches(shared, False, True, batches))
+        return _decode_batches(shared, _encode_batches(shared, True, True, batches))
 
-    return _valid_texts(docs).mapInArrow(both, "doc_id long, n_tokens long, token_ids binary, bytes binary")
+    return _valid_texts(docs).mapInArrow(both, f"{_encoded_layout(offsets=True, packed=True)}, bytes binary")
 
 
 def load_tokenizer(vocabulary: str | None = None) -> Tokenizer:
@@ -94,6 +93,11 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return [pieces.get(n, b"") for n in range(max(pieces) + 1)]
 
 
+def _encoded_layout(offsets: bool, packed: bool) -> str:
+    names, kind = ["token_ids", *["token_starts", "token_ends"] * offsets], "binary" if packed else "array<int>"
+    return ", ".join(["doc_id long, n_tokens long", *(f"{name} {kind}" for name in names)])
+
+
 def _valid_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 
@@ -112,12 +116,14 @@ def _encode_batches(
     # The fragments are distinct anyway, and the library's cache would outlive the task in a reused worker.
     tokenizer.model._resize_cache(0)
     characters = _character_tables(pieces) if offsets else None
+    by_text = _packed if packed else _lists
     for batch in by_bytes(batches, _BYTES_AT_ONCE):
         for rows, ids, bounds in _encode_texts(tokenizer, batch["text"]):
             columns = {"doc_id": batch["doc_id"][rows], "n_tokens": np.diff(bounds)}
-            columns["token_ids"] = binary_array(ids.astype("<u4"), bounds) if packed else _lists(ids, bounds)
+            columns["token_ids"] = by_text(ids, bounds)
             if offsets:
-                columns["token_starts"], columns["token_ends"] = _character_offsets(ids, bounds, *characters)
+                starts, ends = _character_offsets(ids, bounds, *characters)
+                columns["token_starts"], columns["token_ends"] = by_text(starts, bounds), by_text(ends, bounds)
             yield pa.record_batch(columns)
 
 
@@ -185,10 +191,10 @@ def _character_tables(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _character_offsets(
     ids: np.ndarray, bounds: np.ndarray, started: np.ndarray, starts_within: np.ndarray
-) -> tuple[pa.ListArray, pa.ListArray]:
+) -> tuple[np.ndarray, np.ndarray]:
     seen = offsets_of(started[ids])
     before_text = np.repeat(seen[bounds[:-1]], np.diff(bounds))
-    return _lists(seen[:-1] - starts_within[ids] - before_text, bounds), _lists(seen[1:] - before_text, bounds)
+    return seen[:-1] - starts_within[ids] - before_text, seen[1:] - before_text
 
 
 def _flat_ids(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,5 +206,9 @@ def _flat_ids(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<u4"), bounds // 4
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return binary_array(values.astype("<u4"), bounds)
+
+
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32, copy=False))

@@ -106,9 +106,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Encode each document and decode its ids again, with digests of both."""
+    """Encode each document and decode its ids again, with digests of both and of all token starts and then ends."""
     return byte_bpe.encode_and_decode(read_corpus(spark, data_dir), vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.sha2(F.concat("token_starts", "token_ends"), 256).alias("offsets_sha256"),
     )
 
 

@@ -38,7 +38,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, corpus_texts, tmp_path
         digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
         expected.append((n, len(ids), *digests))
     folder = data_folder(tmp_path, documents=table(texts))
-    assert_same_rows(bpe_round_trip(spark, folder, str(vocabulary_file(name))), expected)
+    assert_same_rows(bpe_round_trip(spark, folder, str(vocabulary_file(name))).drop("offsets_sha256"), expected)
 
 
 def test_ids_and_offsets_equal_those_of_whole_texts(spark):
@@ -51,6 +51,18 @@ def test_ids_and_offsets_equal_those_of_whole_texts(spark):
         assert (row.n_tokens, row.text) == (len(whole.ids), text or "")
 
 
+def test_the_round_trip_digests_the_offsets_of_whole_texts(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
+    tokenizer.encode_special_tokens = True
+    texts, expected = ODD_TEXTS + tricky_texts(), []
+    for n, text in enumerate(texts):
+        offsets = tokenizer.encode(text or "", add_special_tokens=False).offsets
+        places = [start for start, _ in offsets] + [end for _, end in offsets]
+        expected.append((n, sha256(struct.pack(f"<{len(places)}I", *places)).hexdigest()))
+    result = bpe_round_trip(spark, data_folder(tmp_path, documents=table(texts)))
+    assert_same_rows(result.select("doc_id", "offsets_sha256"), expected)
+
+
 def test_a_split_character_is_joined_or_else_replaced(spark):
     first, second = encode(documents(spark, ["🙂", "🙂"], ids=[None, None])).collect()
     ids = first.token_ids
