@@ -57,6 +57,7 @@ def find_secrets(
     A span has a ``kind`` out of ``KINDS``, a ``start`` and an exclusive ``end`` in code points. Spans are ordered
     by start and then by kind, and those of different kinds may overlap. One of kind 'novel' also has its
     ``novelty``: the compressed bytes per character that it adds to the ``context_chars`` on either side of it.
+    One of kind 'assign' is the whole assignment, from the sensitive word to the end of the value.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +106,8 @@ def _texts_with(pattern: str, texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 def _spans_of_form(kind: str, text: str) -> list[tuple]:
     pattern, group, least = _FORMS[kind]
-    spans = (match.span(group) for match in re.finditer(pattern, text, re.ASCII))
-    return [(kind, start, end, None) for start, end in spans if end - start >= least]
+    matches = re.finditer(pattern, text, re.ASCII)
+    return [(kind, *match.span(), None) for match in matches if len(match[group]) >= least]
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
