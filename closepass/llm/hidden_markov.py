@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from closepass.llm.arrays import offsets_of
+from closepass.llm.arrays import offsets_of, spread
 
 # How many tokens' worth of the overall frequencies every state emits beside its own counts.
 PRIOR_TOKENS_PER_SYMBOL = 0.25
@@ -41,48 +41,52 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each sequence, summed over all paths. Their symbols follow each other."""
-        order, steps = _in_step(symbols, lengths)
+        order, seen, bounds = _in_step(symbols, lengths)
         totals = np.zeros(len(lengths))
-        for _, scales in self._forward(steps):
-            totals[: len(scales)] += np.log10(scales)
+        for _, _, scales in self._forward(seen, bounds):
+            totals[: len(scales)] += np.log10(scales[:, 0])
         return totals[order.argsort()]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The Baum-Welch counts with a column per state: rows for each symbol, each previous state, and the start."""
-        steps = list(_in_step(symbols, lengths)[1])
-        bounds = offsets_of([len(step) for step in steps]).tolist()
-        states = len(self.initial)
-        beliefs, scales = np.empty((len(symbols), states)), np.empty((len(symbols), 1))
-        for (start, end), (forward, scale) in zip(pairwise(bounds), self._forward(steps)):
-            beliefs[start:end], scales[start:end, 0] = forward, scale
-
+        _, seen, bounds = _in_step(symbols, lengths)
+        size, states = self.emissions.shape
+        steps = []
+        for emitting, forward, scales in self._forward(seen, bounds):
+            emitting /= scales
+            steps.append((emitting, forward))
+
+        beliefs, reverse = np.empty((states, len(seen))), self.transitions.T.copy()
         moves, ahead = np.zeros((states, states)), np.empty((0, states))
-        for (start, end), step in zip(reversed(list(pairwise(bounds))), reversed(steps)):
-            going_on, backward = beliefs[start : start + len(ahead)], ahead @ self.transitions.T
-            moves += going_on.T @ ahead
+        for end, start in pairwise(reversed(bounds)):
+            emitting, forward = steps.pop()
+            going_on, followed, backward = forward[: len(ahead)], emitting[: len(ahead)], ahead.dot(reverse)
+            moves += going_on.T.dot(ahead)
             going_on *= backward
-            ahead = self.emissions.take(step, axis=0) / scales[start:end]
-            ahead[: len(backward)] *= backward
-
-        seen = np.concatenate(steps, dtype=np.intp)
-        emitted = np.column_stack([np.bincount(seen, belief, len(self.emissions)) for belief in beliefs.T])
-        return np.vstack([emitted, moves * self.transitions, beliefs[: bounds[1]].sum(axis=0)])
-
-    def _forward(self, steps) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step: the state probabilities given the symbols so far, and the probability of its symbol."""
-        expected, ones = self.initial[None], np.ones(len(self.initial))
-        for step in steps:
-            forward = self.emissions.take(step, axis=0)
-            forward *= expected[: len(step)]
-            scales = forward @ ones
-            forward /= scales[:, None]
-            yield forward, scales
-            expected = forward @ self.transitions
-
-
-def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """The sequences from longest to shortest, and for each step the symbols of those that have not ended."""
+            followed *= backward
+            beliefs[:, start:end], ahead = forward.T, emitting
+
+        emitted = np.array([np.bincount(seen, belief, size) for belief in beliefs]).T
+        return np.vstack([emitted, moves * self.transitions, beliefs[:, : bounds[1]].sum(axis=1)])
+
+    def _forward(self, seen: np.ndarray, bounds: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each step, by sequence and state: the emissions, the beliefs so far, and the symbol's probability.
+
+        The last is repeated for every state, since NumPy is slow to broadcast along so short an axis.
+        """
+        expected, ones = self.initial[None], np.ones_like(self.transitions)
+        for start, end in pairwise(bounds):
+            emitting = self.emissions.take(seen[start:end], axis=0)
+            forward = emitting * expected[: end - start]
+            scales = forward.dot(ones)
+            forward /= scales
+            yield emitting, forward, scales
+            expected = forward.dot(self.transitions)
+
+
+def _in_step(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The sequences from longest to shortest, the symbols step by step of those not ended, and each step's offset."""
     order = np.argsort(-lengths, kind="stable")
-    starts = offsets_of(lengths)[order]
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    return order, (symbols[step:].take(starts[:count]) for step, count in enumerate(running.tolist()))
+    steps, ranks = spread(running)
+    return order, symbols.take(offsets_of(lengths)[order].take(ranks) + steps), offsets_of(running).tolist()

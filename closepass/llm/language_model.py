@@ -3,22 +3,36 @@
 Tokens are the words, with A to Z lower-cased, and one end of text. The most frequent tokens are the model's
 symbols. All others share one more symbol, within which each has a probability of its own in every state, so the model
 learns the whole vocabulary. Only the frequent tokens are broadcast; what is learnt about the rest stays a table that
-grows with the corpus and is joined. In each Baum-Welch iteration, tasks sum their expected counts and Spark adds those.
+grows with the corpus. In each Baum-Welch iteration, every block of texts fetches the weights of its rare tokens from
+that table once and sums its own expected counts, and the counts of all blocks are added up.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, portions
-from closepass.llm.corpus import FREE_SHUFFLE_FILES, save_step, texts_of
+from closepass.llm.corpus import FREE_SHUFFLE_FILES, bucket_count, save_step, texts_of
 from closepass.llm.hidden_markov import PRIOR_TOKENS_PER_SYMBOL, HiddenMarkovModel
+from closepass.llm.token_shards import (
+    COUNT,
+    NUMBER,
+    VALUE,
+    add_up,
+    fetch,
+    find_routes,
+    list_by_shard,
+    map_beside,
+    unpacked,
+)
 from closepass.session import using_settings
 from closepass.sources import files
 from closepass.sources.scratch import scratch_folder, scratch_scope
@@ -31,8 +45,26 @@ END = b""
 _BYTES_AT_ONCE = 8 * 2**20
 _TOKENS_AT_ONCE = 2**18
 _MAX_WAITING_COUNTS = 2**19
+_BYTES_PER_BLOCK = 32 * 2**20
+_TOKENS_PER_SHARD = 2**17
 _SYMBOL = np.dtype("<u2")
 
+# From one block of a task to its next: above any partition's number, and prime, so that they go to different tasks.
+_BLOCK_STEP = 2**31 - 1
+
+# A row of vectors can have megabytes, so batches, pages and row groups have to end by their bytes.
+_WIDE_ROWS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 * 2**20),
+}
+
+_TEXTS = {"doc_id": pa.int64(), "symbols": pa.binary(), "rare": pa.binary()}
+_LISTS = {"shard": pa.int64(), "size": pa.int64(), "tokens": pa.list_(pa.binary())}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,6 +75,8 @@ class Vocabulary:
     # The tokens that are symbols, in the order of their numbers, and their counts.
     frequent: pa.Array
     frequent_counts: np.ndarray
+    # Into how many parts the tokens are hashed.
+    shards: int
 
     @property
     def smoothed_total(self) -> float:
@@ -56,6 +90,18 @@ class Vocabulary:
         return np.append(self.frequent_counts + SMOOTHING, rare)
 
 
+@dataclass(frozen=True)
+class EncodedTexts:
+    # Every row's ``block``, ``doc_id`` and ``symbols``, and the places of its ``rare`` tokens in the block's list.
+    texts: DataFrame
+    # Where the tokens of those lists are in the vocabulary.
+    routes: DataFrame
+
+    def where(self, condition: Column | str) -> "EncodedTexts":
+        """Only the rows whose ``doc_id`` meets the condition."""
+        return replace(self, texts=self.texts.where(condition))
+
+
 @dataclass(frozen=True)
 class LanguageModel(HiddenMarkovModel):
     """A model that also tells apart the tokens of its last symbol.
@@ -63,7 +109,7 @@ class LanguageModel(HiddenMarkovModel):
     A token's weight in a state is its share of that symbol there, divided by its share by the smoothed counts.
     """
 
-    # ``token`` and ``weights`` by state for every rare training token, and the weights of an unknown token.
+    # For every ``shard`` the ``vectors`` of its tokens' weights by state, and the weights of an unknown token.
     rare_weights: DataFrame
     unknown_weights: np.ndarray
 
@@ -76,29 +122,38 @@ def count_vocabulary(docs: DataFrame, max_symbols: int = 50_000) -> Vocabulary:
     counts = save_step(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     top = counts.orderBy(F.desc("count"), "token").limit(max_symbols).toArrow()
-    return Vocabulary(counts, tokens or 0, distinct, top["token"].combine_chunks(), top["count"].to_numpy())
+    shards = bucket_count(docs.sparkSession, distinct, _TOKENS_PER_SHARD)
+    return Vocabulary(counts, tokens or 0, distinct, top["token"].combine_chunks(), top["count"].to_numpy(), shards)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row's ``doc_id``, its ``symbols`` as 16-bit integers, and its ``rare`` tokens, saved for many passes."""
-    frequent = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> EncodedTexts:
+    """Every row as numbers, in blocks of bounded size, saved for many passes with this vocabulary."""
+    spark, shards = docs.sparkSession, vocabulary.shards
+    frequent = spark.sparkContext.broadcast(vocabulary.frequent)
+    layout = pa.schema({"block": pa.int64(), **_TEXTS, **_LISTS})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        other = len(frequent.value)
-        for batch in by_bytes(batches, _BYTES_AT_ONCE):
-            tokens, bounds = _tokens(batch["text"])
-            symbols = pc.index_in(tokens, frequent.value).fill_null(other).to_numpy().astype(_SYMBOL)
-            rare = np.flatnonzero(symbols == other)
-            rare_tokens = pa.ListArray.from_arrays(rare.searchsorted(bounds).astype(np.int32), tokens.take(rare))
-            columns = [batch["doc_id"], batch["content"], binary_array(symbols, bounds), rare_tokens]
-            yield pa.record_batch(columns, ["doc_id", "content", "symbols", "rare"])
-
-    texts = texts_of(docs).withColumn("content", F.xxhash64("doc_id", "text"))
-    return save_step(texts.mapInArrow(encode, "doc_id long, content long, symbols binary, rare array<binary>"))
+        encoded = (_as_symbols(batch, frequent.value) for batch in by_bytes(batches, _BYTES_AT_ONCE))
+        for number, texts in enumerate(_blocks(encoded)):
+            block = TaskContext.get().partitionId() + number * _BLOCK_STEP
+            places, listed = list_by_shard(texts["rare"].flatten(), shards)
+            rare = binary_array(places, offsets_of(texts["rare"].value_lengths().to_numpy()))
+            yield _rows_of(block, layout, doc_id=texts["doc_id"], symbols=texts["symbols"], rare=rare)
+            yield _rows_of(block, layout, **{name: listed[name] for name in _LISTS})
+
+    rows = texts_of(docs).mapInArrow(encode, from_arrow_schema(layout)).withColumn("is_list", F.isnotnull("shard"))
+    folder = scratch_folder(spark)
+    with using_settings(spark, _WIDE_ROWS):
+        rows.write.mode("append").partitionBy("is_list").parquet(folder)
+        saved = spark.read.schema(rows.schema).parquet(folder)
+        lists = saved.where("is_list").select("block", *_LISTS)
+        routes = save_step(find_routes(lists, vocabulary.counts, shards))
+    files.remove_own(spark, f"{folder}/is_list=true")
+    return EncodedTexts(saved.where("not is_list").select("block", *_TEXTS), routes)
 
 
 def train(
-    encoded: DataFrame,
+    encoded: EncodedTexts,
     vocabulary: Vocabulary,
     states: int = 8,
     iterations: int = 4,
@@ -107,33 +162,35 @@ def train(
 ) -> HiddenMarkovModel:
     """Baum-Welch over all tokens of all encoded rows. Without rows, the model gives the smoothed frequencies.
 
-    Every text is one sequence. A task holds the beliefs of ``tokens_at_once`` tokens and at most one text more.
+    Every text is one sequence. A task holds one block, and the beliefs of ``tokens_at_once`` tokens and at most one
+    text more. Tokens outside the vocabulary stay unknown.
     """
     frequencies = vocabulary.smoothed_symbol_counts / vocabulary.smoothed_total
     model = HiddenMarkovModel.perturbed(frequencies, states, seed)
-    spark, folder = encoded.sparkSession, None
+    spark, folder = encoded.texts.sparkSession, None
     for _ in range(iterations):
-        # Each iteration's counts are as many as the vocabulary, so only the newest are kept.
+        # Each iteration's weights are as many as the vocabulary, so only the newest are kept.
         superseded, folder = folder, scratch_folder(spark)
-        with scratch_scope(spark), using_settings(spark, FREE_SHUFFLE_FILES):
-            sums = _summed_counts(encoded, model, tokens_at_once)
-            sums.write.mode("append").parquet(folder)
+        with scratch_scope(spark), using_settings(spark, FREE_SHUFFLE_FILES | _WIDE_ROWS):
+            parts = save_step(_counts_by_block(encoded, model, tokens_at_once))
+            counts = _collected(parts, model)
+            weigh = _weighing(counts[len(vocabulary.frequent)], vocabulary)
+            weights = add_up(encoded.routes, parts.where(F.isnotnull("shard")), states, weigh)
+            weights.write.mode("append").parquet(folder)
         if superseded:
             files.remove_own(spark, superseded)
-        sums = spark.read.schema(sums.schema).parquet(folder)
-        counts, rare_counts = _collected(sums, model), sums.where(F.isnull("row")).drop("row")
+        weights = spark.read.schema(weights.schema).parquet(folder)
         learnt = HiddenMarkovModel.from_counts(counts, frequencies)
-        weights = _weights(rare_counts, counts[len(vocabulary.frequent)], vocabulary)
-        model = LanguageModel(learnt.initial, learnt.transitions, learnt.emissions, *weights)
+        model = LanguageModel(learnt.initial, learnt.transitions, learnt.emissions, weights, weigh(np.zeros(states)))
     return model
 
 
-def expected_counts(encoded: DataFrame, model: HiddenMarkovModel, tokens_at_once: int) -> np.ndarray:
+def expected_counts(encoded: EncodedTexts, model: HiddenMarkovModel, tokens_at_once: int) -> np.ndarray:
     """The expected counts of the model's symbols, moves and starts, summed over all partitions."""
-    return _collected(_summed_counts(encoded, model, tokens_at_once), model)
+    return _collected(_counts_by_block(encoded, model, tokens_at_once), model)
 
 
-def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
+def score(encoded: EncodedTexts, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every encoded row.
 
     Both scores are log10 probabilities of the whole text: ``base_score`` under the smoothed token frequencies, and
@@ -141,82 +198,93 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     known, and each has the probability of a count of 0.
     """
     by_frequency = np.log10(vocabulary.smoothed_symbol_counts / vocabulary.smoothed_total)
-    plain = _without_tables(model)
+    all_rare, plain = vocabulary.smoothed_symbol_counts[-1], _without_tables(model)
 
-    def score_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_block(routes: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        routes = routes.sort_by("shard")
+        weights, counts = _listed_weights(routes, plain), unpacked(routes["counts"], COUNT)
         for batch in _by_length(batches, _TOKENS_AT_ONCE):
             symbols, lengths = _sequences(batch)
+            rare_counts = counts[unpacked(batch["rare"], NUMBER)]
+            owners = np.repeat(np.arange(len(batch)), pc.binary_length(batch["rare"]).to_numpy() // NUMBER.itemsize)
+            within_symbol = np.bincount(owners, np.log10((rare_counts + SMOOTHING) / all_rare), len(batch))
+            known = lengths - np.bincount(owners[rare_counts == 0], minlength=len(batch))
             base = np.add.reduceat(by_frequency[symbols], offsets_of(lengths)[:-1])
-            extended, symbols, _ = _with_own_symbols(plain, symbols, batch)
-            within_symbol = batch["within_symbol"].fill_null(0).to_numpy()
-            known = lengths - batch["unknown"].fill_null(0).to_numpy()
+            extended, symbols, _ = _with_own_symbols(plain, symbols, batch, weights)
             scores = [base + within_symbol, extended.log10_likelihoods(symbols, lengths) + within_symbol]
             names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
             yield pa.record_batch([batch["doc_id"], lengths, known, *scores], names)
 
-    log_share = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING) - math.log10(vocabulary.smoothed_symbol_counts[-1])
-    summaries = [F.count_if(F.col("count").isNull()).alias("unknown"), F.sum(log_share).alias("within_symbol")]
-    by_token = vocabulary.counts
-    if isinstance(model, LanguageModel):
-        by_token = by_token.join(model.rare_weights.hint("merge"), "token", "left")
-        summaries.append(_weights_in_order(model))
     layout = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return _look_up_rare(encoded, by_token, *summaries).mapInArrow(score_symbols, layout)
+    with using_settings(encoded.texts.sparkSession, _WIDE_ROWS):
+        return save_step(_map_blocks(encoded.texts, encoded.routes, model, score_block, layout))
 
 
-def _summed_counts(encoded: DataFrame, model: HiddenMarkovModel, tokens_at_once: int) -> DataFrame:
-    """The expected counts with a column per state, for each ``row`` of the model's own and for each rare ``token``."""
-    plain, states = _without_tables(model), [f"state_{n}" for n in range(len(model.initial))]
+def _counts_by_block(encoded: EncodedTexts, model: HiddenMarkovModel, tokens_at_once: int) -> DataFrame:
+    """Each block's expected counts: a column per state for each ``row`` of the model, and ``vectors`` by ``shard``."""
+    plain, states = _without_tables(model), _state_columns(model)
     size = len(plain.emissions)
-    shape = (size + len(states) + 1, len(states))
+    keys = dict.fromkeys(["block", "shard", "row"], pa.int64())
+    layout = pa.schema({**keys, "vectors": pa.binary(), **dict.fromkeys(states, pa.float32())})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, names = np.zeros(shape), ["row", "token", *states]
+    def count(routes: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        routes = routes.sort_by("shard")
+        weights = _listed_weights(routes, plain)
+        counts, rare_counts = np.zeros((size + len(states) + 1, len(states))), np.zeros(weights.shape)
         for batch in _by_length(batches, tokens_at_once):
             symbols, lengths = _sequences(batch)
-            extended, symbols, tokens = _with_own_symbols(plain, symbols, batch)
-            emitted, rare, moves = np.split(extended.expected_counts(symbols, lengths), [size, size + len(tokens)])
+            extended, symbols, places = _with_own_symbols(plain, symbols, batch, weights)
+            emitted, rare, moves = np.split(extended.expected_counts(symbols, lengths), [size, size + len(places)])
             emitted[-1] = rare.sum(axis=0)
             counts += np.vstack([emitted, moves])
-            yield pa.record_batch([pa.nulls(len(tokens), pa.int64()), tokens, *rare.T.astype("f4", "C")], names)
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, pa.nulls(len(rows), pa.binary()), *counts[rows].T.astype("f4", "C")], names)
+            rare_counts[places] += rare
+        block, rows = batch["block"][0].as_py(), np.flatnonzero(counts.any(axis=1))
+        vectors = binary_array(rare_counts.astype(VALUE).ravel(), offsets_of(routes["size"].to_numpy()) * len(states))
+        yield _rows_of(block, layout, shard=routes["shard"].to_numpy(), vectors=vectors)
+        yield _rows_of(block, layout, row=rows, **dict(zip(states, counts[rows].T.astype("f4", "C"))))
+
+    return _map_blocks(encoded.texts, encoded.routes.drop("counts"), model, count, from_arrow_schema(layout).toDDL())
 
-    texts = encoded.select("content", "symbols", "rare")
+
+def _map_blocks(
+    texts: DataFrame, routes: DataFrame, model: HiddenMarkovModel, function: Callable, layout: str
+) -> DataFrame:
+    """Apply a function to each block's routes and texts. The routes bring the model's weights, if it has any."""
     if isinstance(model, LanguageModel):
-        texts = _look_up_rare(texts, model.rare_weights, _weights_in_order(model))
-    partial_counts = texts.mapInArrow(count, ", ".join(["row long, token binary", *(f"{s} float" for s in states)]))
-    return partial_counts.groupBy("row", "token").agg(*(F.sum(state).cast("float").alias(state) for state in states))
+        routes = fetch(routes, model.rare_weights, model.unknown_weights)
+    return map_beside(routes.drop("numbers"), texts, "block", function, layout)
+
+
+def _listed_weights(routes: pa.Table, model: HiddenMarkovModel) -> np.ndarray:
+    """The weights by state of the tokens in a block's list."""
+    shape = (routes["size"].to_numpy().sum(), len(model.initial))
+    if "vectors" in routes.schema.names:
+        return unpacked(routes["vectors"], VALUE).reshape(shape)
+    return np.ones(shape, VALUE)
 
 
-def _collected(sums: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+def _collected(parts: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     """The summed counts other than those of single rare tokens. They are as large as the model's own arrays."""
-    rows, *states = sums.where(F.isnotnull("row")).drop("token").toArrow().columns
+    rows, *states = parts.where(F.isnotnull("row")).groupBy("row").sum(*_state_columns(model)).toArrow().columns
     counts = np.zeros((len(model.emissions) + len(states) + 1, len(states)))
     counts[rows.to_numpy()] = np.column_stack([state.to_numpy() for state in states])
     return counts
 
 
-def _weights(rare_counts: DataFrame, totals: np.ndarray, vocabulary: Vocabulary) -> tuple[DataFrame, np.ndarray]:
-    """The weights of rare and of unknown tokens, smoothed as the symbols are. ``totals`` sums the counts by state."""
-    prior = PRIOR_TOKENS_PER_SYMBOL * (vocabulary.distinct - len(vocabulary.frequent) + 1)
-    counts = [F.col(state).cast("double") for state in rare_counts.columns[1:]]
-    share = (sum(counts) + SMOOTHING) / float(vocabulary.smoothed_symbol_counts[-1])
-    weights = F.array(*((count / share + prior) / (total + prior) for count, total in zip(counts, totals.tolist())))
-    return rare_counts.select("token", weights.cast("array<float>").alias("weights")), prior / (totals + prior)
+def _state_columns(model: HiddenMarkovModel) -> list[str]:
+    return [f"state_{n}" for n in range(len(model.initial))]
 
 
-def _look_up_rare(encoded: DataFrame, by_token: DataFrame, *summaries: Column) -> DataFrame:
-    """Add to each row summaries of what a table has for its rare tokens. They are null if it has no such tokens."""
-    places = encoded.dropDuplicates(["content"]).select("content", F.posexplode("rare").alias("place", "token"))
-    # After the join a text's tokens are scattered, so summing them up before the shuffle would gain nothing.
-    found = places.join(by_token.hint("merge"), "token", "left").repartition("content").groupBy("content")
-    return encoded.join(save_step(found.agg(*summaries)).hint("merge"), "content", "left")
+def _weighing(totals: np.ndarray, vocabulary: Vocabulary) -> Callable[[np.ndarray], np.ndarray]:
+    """What turns rare tokens' counts into weights, smoothed as the symbols are. ``totals`` sums the counts by state."""
+    prior = PRIOR_TOKENS_PER_SYMBOL * (vocabulary.distinct - len(vocabulary.frequent) + 1)
+    all_rare = vocabulary.smoothed_symbol_counts[-1]
 
+    def weigh(counts: np.ndarray) -> np.ndarray:
+        share = (counts.sum(axis=-1, keepdims=True) + SMOOTHING) / all_rare
+        return (counts / share + prior) / (totals + prior)
 
-def _weights_in_order(model: LanguageModel) -> Column:
-    weights = F.coalesce("weights", F.lit(model.unknown_weights.tolist()).cast("array<float>")).alias("weights")
-    return F.flatten(F.sort_array(F.collect_list(F.struct("place", weights)))["weights"]).alias("weights")
+    return weigh
 
 
 def _without_tables(model: HiddenMarkovModel) -> HiddenMarkovModel:
@@ -225,25 +293,57 @@ def _without_tables(model: HiddenMarkovModel) -> HiddenMarkovModel:
 
 
 def _with_own_symbols(
-    model: HiddenMarkovModel, symbols: np.ndarray, batch: pa.RecordBatch
-) -> tuple[HiddenMarkovModel, np.ndarray, pa.Array]:
-    """The model with a further symbol for each rare token of a batch, the batch in those symbols, and the tokens."""
-    rare, (size, states) = batch["rare"].flatten().dictionary_encode(), model.emissions.shape
-    numbers, weights = rare.indices.to_numpy(), np.ones((len(rare.dictionary), states))
-    if "weights" in batch.schema.names:
-        weights[numbers] = batch["weights"].flatten().to_numpy().reshape(-1, states)
-    symbols = symbols.astype(np.int32)
-    symbols[symbols == size - 1] = size + numbers
-    emissions = np.vstack([model.emissions, model.emissions[-1] * weights])
-    return replace(model, emissions=emissions), symbols, rare.dictionary
+    model: HiddenMarkovModel, symbols: np.ndarray, batch: pa.RecordBatch, weights: np.ndarray
+) -> tuple[HiddenMarkovModel, np.ndarray, np.ndarray]:
+    """The model with a further symbol for each rare token of a batch, the batch in those symbols, and their places."""
+    rare, size = pa.array(unpacked(batch["rare"], NUMBER)).dictionary_encode(), len(model.emissions)
+    places, symbols = rare.dictionary.to_numpy(), symbols.astype(np.intp)
+    symbols[symbols == size - 1] = size + rare.indices.to_numpy()
+    emissions = np.vstack([model.emissions, model.emissions[-1] * weights.take(places, axis=0)])
+    return replace(model, emissions=emissions), symbols, places
 
 
 def _by_length(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
-    """Whole texts of about so many tokens together. Like lengths go together, as the longest sets the steps to take."""
+    """A block's whole texts, about so many tokens at a time. Like lengths go together: the longest sets the steps."""
+    texts = _joined(list(batches))
+    lengths = _sequences(texts)[1]
+    order = np.argsort(-lengths, kind="stable")
+    return (texts.take(order[some]) for some in portions(lengths[order], tokens))
+
+
+def _as_symbols(batch: pa.RecordBatch, frequent: pa.Array) -> pa.RecordBatch:
+    """Every row's ``doc_id``, its ``symbols`` as 16-bit integers, and its ``rare`` tokens."""
+    tokens, bounds = _tokens(batch["text"])
+    symbols = pc.index_in(tokens, frequent).fill_null(len(frequent)).to_numpy().astype(_SYMBOL)
+    rare = np.flatnonzero(symbols == len(frequent))
+    rare_tokens = pa.ListArray.from_arrays(rare.searchsorted(bounds).astype(np.int32), tokens.take(rare))
+    # The ids are copied, since they share their memory with the texts.
+    ids = pa.concat_arrays([batch["doc_id"]])
+    return pa.record_batch({"doc_id": ids, "symbols": binary_array(symbols, bounds), "rare": rare_tokens})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
     for batch in batches:
-        lengths = _sequences(batch)[1]
-        order = np.argsort(-lengths, kind="stable")
-        yield from (batch.take(order[some]) for some in portions(lengths[order], tokens))
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_BLOCK:
+            yield _joined(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    columns = zip(*(batch.columns for batch in batches))
+    return pa.record_batch(list(map(pa.concat_arrays, columns)), schema=batches[0].schema)
+
+
+def _rows_of(block: int, layout: pa.Schema, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """Rows of a block that are null in all columns but these."""
+    size = len(next(iter(columns.values())))
+    columns["block"] = np.full(size, block)
+    return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in layout], schema=layout)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

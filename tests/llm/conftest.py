@@ -33,6 +33,8 @@ def batches_are_cut_into_many_pieces(monkeypatch):
         monkeypatch.setattr(module, "_BYTES_AT_ONCE", 20_000)
     monkeypatch.setattr(byte_bpe, "_ITEMS_AT_ONCE", 1000)
     monkeypatch.setattr(language_model, "_MAX_WAITING_COUNTS", 10_000)
+    monkeypatch.setattr(language_model, "_BYTES_PER_BLOCK", 500_000)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 10_000)
     monkeypatch.setattr(line_census, "_LINES_PER_SENDING", 1000)
     monkeypatch.setattr(suffix_dedup, "_SNIPPETS_PER_SENDING", 1000)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from closepass.llm import language_model
+from closepass.llm.corpus import save_step
 from closepass.llm.hidden_markov import HiddenMarkovModel
 from closepass.llm.queries import language_model_scores
 from tests.compare import assert_same_rows
@@ -136,6 +137,43 @@ def test_training_with_a_table_of_rare_words_equals_training_in_memory(spark):
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
 
 
+def test_what_training_saves_does_not_grow_with_the_repeats_of_rare_words(spark, monkeypatch):
+    def saved_bytes(repeats):
+        docs = documents(spark, [" ".join([prose(random.Random(n), 100)] * repeats) for n in range(6)]).coalesce(1)
+        vocabulary = language_model.count_vocabulary(docs, max_symbols=2)
+        encoded, sizes = language_model.encode_texts(docs, vocabulary), []
+
+        def save_and_measure(rows):
+            sizes.append((saved := save_step(rows)).toArrow().nbytes)
+            return saved
+
+        with monkeypatch.context() as patch:
+            patch.setattr(language_model, "save_step", save_and_measure)
+            language_model.train(encoded, vocabulary, iterations=2)
+        return sum(sizes)
+
+    assert 0 < saved_bytes(50) < 1.1 * saved_bytes(1)
+
+
+def test_scores_do_not_depend_on_the_blocks_and_shards(spark, monkeypatch):
+    dice = random.Random(9)
+    docs = documents(spark, [prose(dice, dice.randrange(80), 300) for _ in range(30)] + [None, "never seen"])
+
+    def scores():
+        vocabulary = language_model.count_vocabulary(docs.where("doc_id < 25"), max_symbols=10)
+        encoded = language_model.encode_texts(docs, vocabulary)
+        model = language_model.train(encoded.where("doc_id < 20"), vocabulary, states=3, iterations=2)
+        rows = np.array(sorted(language_model.score(encoded, vocabulary, model).collect()))
+        return rows, encoded.texts.select("block").distinct().count(), vocabulary.shards
+
+    in_few, *few = scores()
+    for name, size in {"_BYTES_AT_ONCE": 1, "_BYTES_PER_BLOCK": 1, "_TOKENS_PER_SHARD": 1}.items():
+        monkeypatch.setattr(language_model, name, size)
+    in_many, *many = scores()
+    assert max(few) <= 4 and min(many) >= 30
+    assert in_many == pytest.approx(in_few)
+
+
 @pytest.mark.parametrize("texts", [[], ["never seen"]])
 def test_without_training_texts_every_token_is_unknown_and_certain(spark, tmp_path, texts):
     held_out_id = next(n for n in range(100) if crc32(str(n).encode()) % 10 == 0)
