language_model_scores: stop shuffling the texts in every pass

Symptom: Training and scoring shuffled 12.62 times the size of the corpus.
Evidence: On 0.51 GB, each of the five passes shuffled the encoded texts again (303 MB a training pass), and each fetch of weights first shuffled the routes and the weights (162 MB), though none of these change their task.
Fix: Texts, routes and weights are saved as evenly loaded bucketed tables and read in place; the tables are named in the catalog only while they are written. The scores are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1299 -> 1229 s, shuffle 6.18 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6296 -> 5719 s, shuffle 57.48 -> 34.20 GB, spill 0.00 -> 0.00 GB, read 48.10 -> 48.12 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 172 -> 168 MB; with hot keys, at 0.6 GB of input CPU 1036 -> 963 s, shuffle 2.14 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from closepass.llm.arrays import binary_array, by_bytes, flat_bytes, offsets_of, portions
 from closepass.llm.corpus import FREE_SHUFFLE_FILES, bucket_count, save_step, texts_of
 from closepass.llm.hidden_markov import PRIOR_TOKENS_PER_SYMBOL, HiddenMarkovModel
+from closepass.llm.lanes import Lanes
 from closepass.llm.token_shards import (
     COUNT,
     NUMBER,
@@ -96,6 +97,8 @@ class EncodedTexts:
     texts: DataFrame
     # Where the tokens of those lists are in the vocabulary.
     routes: DataFrame
+    # The texts are saved in these by block, and the routes by shard.
+    lanes: Lanes
 
     def where(self, condition: Column | str) -> "EncodedTexts":
         """Only the rows whose ``doc_id`` meets the condition."""
@@ -142,14 +145,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> EncodedTexts:
             yield _rows_of(block, layout, **{name: listed[name] for name in _LISTS})
 
     rows = texts_of(docs).mapInArrow(encode, from_arrow_schema(layout)).withColumn("is_list", F.isnotnull("shard"))
-    folder = scratch_folder(spark)
+    folder, lanes = scratch_folder(spark), Lanes.of_session(spark)
     with using_settings(spark, _WIDE_ROWS):
-        rows.write.mode("append").partitionBy("is_list").parquet(folder)
-        saved = spark.read.schema(rows.schema).parquet(folder)
+        saved = lanes.save(rows, "block", folder, partition_by="is_list")
         lists = saved.where("is_list").select("block", *_LISTS)
-        routes = save_step(find_routes(lists, vocabulary.counts, shards))
+        routes = lanes.save(find_routes(lists, vocabulary.counts, shards, lanes), "shard", scratch_folder(spark))
     files.remove_own(spark, f"{folder}/is_list=true")
-    return EncodedTexts(saved.where("not is_list").select("block", *_TEXTS), routes)
+    return EncodedTexts(saved.where("not is_list").drop("is_list", *_LISTS), routes, lanes)
 
 
 def train(
@@ -175,11 +177,10 @@ def train(
             parts = save_step(_counts_by_block(encoded, model, tokens_at_once))
             counts = _collected(parts, model)
             weigh = _weighing(counts[len(vocabulary.frequent)], vocabulary)
-            weights = add_up(encoded.routes, parts.where(F.isnotnull("shard")), states, weigh)
-            weights.write.mode("append").parquet(folder)
+            weights = add_up(encoded.routes, parts.where(F.isnotnull("shard")), states, weigh, encoded.lanes)
+            weights = encoded.lanes.save(weights, "shard", folder)
         if superseded:
             files.remove_own(spark, superseded)
-        weights = spark.read.schema(weights.schema).parquet(folder)
         learnt = HiddenMarkovModel.from_counts(counts, frequencies)
         model = LanguageModel(learnt.initial, learnt.transitions, learnt.emissions, weights, weigh(np.zeros(states)))
     return model
@@ -217,7 +218,7 @@ def score(encoded: EncodedTexts, vocabulary: Vocabulary, model: HiddenMarkovMode
 
     layout = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     with using_settings(encoded.texts.sparkSession, _WIDE_ROWS):
-        return save_step(_map_blocks(encoded.texts, encoded.routes, model, score_block, layout))
+        return save_step(_map_blocks(encoded, model, score_block, layout))
 
 
 def _counts_by_block(encoded: EncodedTexts, model: HiddenMarkovModel, tokens_at_once: int) -> DataFrame:
@@ -243,16 +244,16 @@ def _counts_by_block(encoded: EncodedTexts, model: HiddenMarkovModel, tokens_at_
         yield _rows_of(block, layout, shard=routes["shard"].to_numpy(), vectors=vectors)
         yield _rows_of(block, layout, row=rows, **dict(zip(states, counts[rows].T.astype("f4", "C"))))
 
-    return _map_blocks(encoded.texts, encoded.routes.drop("counts"), model, count, from_arrow_schema(layout).toDDL())
+    without_counts = replace(encoded, routes=encoded.routes.drop("counts"))
+    return _map_blocks(without_counts, model, count, from_arrow_schema(layout).toDDL())
 
 
-def _map_blocks(
-    texts: DataFrame, routes: DataFrame, model: HiddenMarkovModel, function: Callable, layout: str
-) -> DataFrame:
+def _map_blocks(encoded: EncodedTexts, model: HiddenMarkovModel, function: Callable, layout: str) -> DataFrame:
     """Apply a function to each block's routes and texts. The routes bring the model's weights, if it has any."""
+    routes = encoded.routes
     if isinstance(model, LanguageModel):
-        routes = fetch(routes, model.rare_weights, model.unknown_weights)
-    return map_beside(routes.drop("numbers"), texts, "block", function, layout)
+        routes = fetch(routes, model.rare_weights, model.unknown_weights, encoded.lanes)
+    return map_beside(routes.drop("numbers"), encoded.texts, "block", function, layout, encoded.lanes)
 
 
 def _listed_weights(routes: pa.Table, model: HiddenMarkovModel) -> np.ndarray:

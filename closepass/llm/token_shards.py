@@ -3,7 +3,8 @@
 The vocabulary is hashed into *shards*, within which its tokens are numbered. A *block* of texts lists each of its
 tokens once, in the order of the shards. A *route* holds the numbers of the tokens that one block lists from one shard.
 Tokens are compared only to find the routes. From then on a pass over the corpus shuffles one vector per block and
-token, however often the token occurs there, as in blocked matrix factorization.
+token, however often the token occurs there, as in blocked matrix factorization. Texts, routes and the shards' own
+vectors are not shuffled, if they were saved in lanes.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closepass.llm.arrays import binary_array, flat_bytes, offsets_of, runs, stable_order
-from closepass.session import shuffle_partitions
+from closepass.llm.lanes import Lanes
 
 NUMBER, COUNT, VALUE = np.dtype("<i4"), np.dtype("<i8"), np.dtype("<f4")
 
@@ -37,7 +38,7 @@ def list_by_shard(tokens: pa.Array, shards: int) -> tuple[np.ndarray, pa.RecordB
     return places[seen.indices.to_numpy()], listed
 
 
-def find_routes(listed: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+def find_routes(listed: DataFrame, counts: DataFrame, shards: int, lanes: Lanes) -> DataFrame:
     """Replace the listed ``tokens`` by their ``numbers`` and ``counts``. A token that was not counted has count 0."""
 
     def route(known: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,12 +53,12 @@ def find_routes(listed: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
     # The lists are empty instead of null: sending a run of null lists to Arrow takes time by the square of its length.
     sharded = counts.withColumns({"shard": F.crc32("token") % shards, "tokens": F.array().cast("array<binary>")})
     layout = "block long, shard long, size long, numbers binary, counts binary"
-    return map_beside(sharded, listed, "shard", route, layout)
+    return map_beside(sharded, listed, "shard", route, layout, lanes)
 
 
-def fetch(routes: DataFrame, by_shard: DataFrame, default: np.ndarray) -> DataFrame:
+def fetch(routes: DataFrame, by_shard: DataFrame, default: np.ndarray, lanes: Lanes) -> DataFrame:
     """Replace the routes' ``numbers`` by the ``vectors`` that their shard has for them, or else by the default."""
-    kept = routes.drop("numbers").schema
+    kept = routes.drop("numbers", lanes.column("shard")).schema
     names = list(kept.names)
 
     def gather(shard: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +69,12 @@ def fetch(routes: DataFrame, by_shard: DataFrame, default: np.ndarray) -> DataFr
             bounds = offsets_of(batch["size"].to_numpy()) * len(default)
             yield batch.select(names).append_column("vectors", binary_array(found.ravel(), bounds))
 
-    return map_beside(by_shard, routes, "shard", gather, f"{kept.toDDL()}, vectors binary")
+    return map_beside(by_shard, routes, "shard", gather, f"{kept.toDDL()}, vectors binary", lanes)
 
 
-def add_up(routes: DataFrame, parts: DataFrame, width: int, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def add_up(
+    routes: DataFrame, parts: DataFrame, width: int, finish: Callable[[np.ndarray], np.ndarray], lanes: Lanes
+) -> DataFrame:
     """For every ``shard``, its ``vectors``: what ``finish`` makes of the sums of those sent back along the routes."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +91,13 @@ def add_up(routes: DataFrame, parts: DataFrame, width: int, finish: Callable[[np
                 sums[numbers] = sums.take(numbers, axis=0) + np.frombuffer(row["vectors"], VALUE).reshape(-1, width)
             yield pa.record_batch({"shard": [shard], "vectors": [finish(sums[:-1]).astype(VALUE).tobytes()]})
 
-    both = _stacked(routes.select("block", "shard", "numbers"), parts.select("block", "shard", "vectors"), "is_route")
-    ordered = _dealt(both, "shard").sortWithinPartitions("shard", "block", F.desc("is_route"))
-    return ordered.mapInArrow(add, "shard long, vectors binary")
+    sides = _marked(routes.drop("size", "counts"), parts.select("block", "shard", "vectors"), "is_route")
+    return lanes.together(*sides, "shard", "block", F.desc("is_route")).applyInArrow(add, "shard long, vectors binary")
 
 
-def map_beside(held: DataFrame, streamed: DataFrame, key: str, function: Callable, layout: str) -> DataFrame:
+def map_beside(
+    held: DataFrame, streamed: DataFrame, key: str, function: Callable, layout: str, lanes: Lanes
+) -> DataFrame:
     """A cogroup that keeps only one side in memory.
 
     For each key of ``streamed``, the function gets a table of the ``held`` rows and an iterator of the other batches.
@@ -115,8 +119,7 @@ def map_beside(held: DataFrame, streamed: DataFrame, key: str, function: Callabl
             else:
                 yield from function(pa.Table.from_batches(waiting.pop(value, []), schema), group)
 
-    both = _dealt(_stacked(held, streamed, "is_held"), key)
-    return both.sortWithinPartitions(key, F.desc("is_held")).mapInArrow(apply, layout)
+    return lanes.together(*_marked(held, streamed, "is_held"), key, F.desc("is_held")).applyInArrow(apply, layout)
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
@@ -124,12 +127,5 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return flat_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)[0].view(dtype)
 
 
-def _stacked(first: DataFrame, second: DataFrame, is_first: str) -> DataFrame:
-    marked = second.withColumn(is_first, F.lit(False))
-    return first.withColumn(is_first, F.lit(True)).unionByName(marked, allowMissingColumns=True)
-
-
-def _dealt(rows: DataFrame, key: str) -> DataFrame:
-    """Deal the keys to the tasks in turn. They are few and large, so hashing them would load the tasks unevenly."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+def _marked(first: DataFrame, second: DataFrame, is_first: str) -> tuple[DataFrame, DataFrame]:
+    return first.withColumn(is_first, F.lit(True)), second.withColumn(is_first, F.lit(False))

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 from itertools import pairwise, product
 from zlib import crc32
@@ -11,7 +12,9 @@ from closepass.llm import language_model
 from closepass.llm.corpus import save_step
 from closepass.llm.hidden_markov import HiddenMarkovModel
 from closepass.llm.queries import language_model_scores
-from tests.compare import assert_same_rows
+from closepass.llm.token_shards import add_up
+from closepass.session import using_settings
+from tests.compare import assert_same_rows, plan_of, tuples
 from tests.llm.corpora import ascii_lower, data_folder, documents, prose, table, words
 
 
@@ -174,6 +177,41 @@ def test_scores_do_not_depend_on_the_blocks_and_shards(spark, monkeypatch):
     assert in_many == pytest.approx(in_few)
 
 
+def test_a_pass_shuffles_vectors_once_each_way_and_neither_texts_nor_routes(spark, monkeypatch):
+    docs = documents(spark, [prose(random.Random(n), 100) for n in range(6)])
+    vocabulary = language_model.count_vocabulary(docs, max_symbols=2)
+    encoded, shuffled = language_model.encode_texts(docs, vocabulary), []
+
+    def noting_shuffles(rows):
+        inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(rows), re.MULTILINE)
+        shuffled.append([set(re.findall(r"(\w+)#", columns)) for columns in inputs])
+        return rows
+
+    monkeypatch.setattr(language_model, "save_step", lambda rows: save_step(noting_shuffles(rows)))
+    monkeypatch.setattr(language_model, "add_up", lambda *arguments: noting_shuffles(add_up(*arguments)))
+    model = language_model.train(encoded.where("doc_id > 0"), vocabulary, iterations=2)
+    language_model.score(encoded, vocabulary, model)
+    assert [len(step) for step in shuffled] == [1] * 5
+    assert not any(columns & {"symbols", "rare", "numbers"} for (columns,) in shuffled)
+
+
+def test_odd_rows_score_alike_when_saved_rows_have_to_be_dealt_anew(spark):
+    dice = random.Random(6)
+    texts = [*(prose(dice, 40, 60) for _ in range(12)), None, "", " \n"]
+    docs = documents(spark, texts * 2, ids=[None, 1, *range(1, len(texts) - 1)] * 2)
+    vocabulary = language_model.count_vocabulary(docs, max_symbols=5)
+    encoded = language_model.encode_texts(docs, vocabulary)
+    model = language_model.train(encoded, vocabulary, states=3, iterations=1)
+    expected = tuples(language_model.score(encoded, vocabulary, model))
+    assert len(expected) == 2 * len(texts)
+
+    with using_settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        assert_same_rows(language_model.score(encoded, vocabulary, model), expected)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = language_model.encode_texts(docs, vocabulary)
+        assert_same_rows(language_model.score(again, vocabulary, model), expected)
+
+
 @pytest.mark.parametrize("texts", [[], ["never seen"]])
 def test_without_training_texts_every_token_is_unknown_and_certain(spark, tmp_path, texts):
     held_out_id = next(n for n in range(100) if crc32(str(n).encode()) % 10 == 0)
