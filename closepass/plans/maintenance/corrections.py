@@ -61,15 +61,19 @@ def repair_missing_measures(spark: SparkSession, data_dir: str, output: str | No
     Values that are present never change. Returns the rows that had a gap, as the table now holds them.
     """
     has_gap = all_present(APPROACH_KEY) & ~all_present(QUOTED_MEASURES)
+    ever_had_gap = has_gap | F.col("repaired_from").isNotNull()
+
+    def replace_gaps(rows, changes):
+        return rows.where(~has_gap).unionByName(changes)
+
     table = working_copy(spark, data_dir, output)
     listings = listing_records(good_documents(read_table(spark, data_dir, "feed_responses")))
-    with cached(fill_from_listings(table.read().where(has_gap), listings)) as repaired:
-        table.merge(repaired, lambda rows, changes: rows.where(~has_gap).unionByName(changes))
-    return (
-        table.read()
-        .where(has_gap | F.col("repaired_from").isNotNull())
-        .selectExpr("id", *QUOTED_MEASURES, "repaired_from AS donor_response_id")
-    )
+    # Finding these rows takes a scan of the whole table, so the lookup and the report share one.
+    affected = materialize(table.read().where(ever_had_gap))
+    with cached(fill_from_listings(affected.where(has_gap), listings)) as repaired:
+        table.merge(repaired, replace_gaps)
+        report = replace_gaps(affected, repaired).where(ever_had_gap)
+        return materialize(report.selectExpr("id", *QUOTED_MEASURES, "repaired_from AS donor_response_id"))
 
 
 def fill_from_listings(rows: DataFrame, listings: DataFrame) -> DataFrame:

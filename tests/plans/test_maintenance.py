@@ -3,13 +3,14 @@ import re
 import unicodedata
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from closepass.plans.maintenance import merge
+from closepass.plans.maintenance import corrections, merge
 from closepass.plans.maintenance.cleaning import clean_records, clean_typed_table
 from closepass.plans.maintenance.compaction import compact_with_stable_ids, expire_superseded_rows
 from closepass.plans.maintenance.corrections import reload_date_range, repair_missing_measures
@@ -124,6 +125,37 @@ def test_a_repair_fills_the_gap_from_the_listing_of_its_time_and_keeps_all_rows(
     assert rewritten_months(output, "stored_approaches") == ["2024-02"]
 
 
+def test_neither_the_lookup_nor_the_report_of_a_repair_scans_the_table_again(spark, data, output, monkeypatch):
+    folder = data(stored_approaches=[stored(speed=None), stored()], feed_responses=[response(0, feed(record()))])
+    monkeypatch.setattr(corrections, "fill_from_listings", fill := Mock(wraps=corrections.fill_from_listings))
+    report = repair_missing_measures(spark, folder, output)
+    for rows in (fill.call_args.args[0], report):
+        assert not [path for path in rows.inputFiles() if "/stored_approaches" in path]
+        assert rows.count() == 1
+
+
+def test_a_repair_reports_odd_rows_and_earlier_repairs_as_the_table_holds_them(spark, data, output):
+    twice, unlisted, half = stored(speed=None), stored("unlisted", speed=None), stored("half", distance=None)
+    keyless = [stored(None, speed=None), stored(day=None, speed=None)]
+    rows = [twice, twice, unlisted, half, stored("no donor id", speed=None), stored(speed=float("nan")), *keyless]
+    responses = [
+        response(0, feed(record(), record("half", distance=None))),
+        response(-1, None),
+        response(-2, feed(record("no donor id"))) | {"response_id": None},
+    ]
+    folder = data(stored_approaches=rows, feed_responses=responses)
+    expected = [(twice["id"], 8.5, 7e6, 0)] * 2 + [(unlisted["id"], None, 7e6, None), (half["id"], 8.5, None, 0)]
+    assert_same_rows(repair_missing_measures(spark, folder, output), expected)
+
+    data(stored_approaches=[later := stored(speed=1.0, distance=None)])
+    expected.append((later["id"], 1.0, 7e6, 0))
+    assert_same_rows(repair_missing_measures(spark, folder, output), expected)
+    table = Table(spark, f"{output}/stored_approaches").read()
+    reported = table.where(F.col("id").isin([row[0] for row in expected]))
+    assert_same_rows(reported.select("id", "relative_velocity", "miss_distance", "repaired_from"), expected)
+    assert table.count() == len(rows) + 1
+
+
 def test_expiry_rewrites_only_months_with_something_to_delete(spark, data, output):
     rows = [
         stored(day="2023-11-01", written_at=at(days=-90)),
