landed_files_load: go through the parsed listings only once

Symptom: The landed files were read and parsed once, but the cached batch was then scanned four times for three tables.
Evidence: On 84,178 documents, one scan only counted the rows, after a stage that only filled the cache, and the totals decoded all nested listings a second time.
Fix: The write of the listings now parses, counts and caches each document in one pass; the quarantine and the totals read only flat columns. All three tables hold the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 580 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 13.65 -> 8.87 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 1722 -> 1441 s, shuffle 5.16 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 72.81 -> 48.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 1 GB of input CPU 491 -> 526 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 13.65 -> 8.87 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -107,12 +107,18 @@ class StreamJob:
         table.append(rows, "pinned")
         return table
 
-    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        """Call ``handle`` with every batch, cached so that it can be used several times."""
+    def for_each_batch(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append", count_first: bool = True
+    ) -> None:
+        """Call ``handle`` with every batch, cached so that it can be used several times.
+
+        Counting first skips empty batches, and saves a stream's state even if ``handle`` ignores a replayed batch.
+        A stream without state can do without that pass, and have the first write fill the cache.
+        """
 
         def handle_cached(rows, batch):
             with cached(rows):
-                if rows.count():
+                if not count_first or rows.count():
                     handle(rows, batch)
 
         self.for_each_uncached_batch(stream, handle_cached, mode)

@@ -25,6 +25,8 @@ def load_landing_folder(spark: SparkSession, data_dir: str, settings: StreamSett
     documents = parse_documents(reader.text(str(data_dir)).withColumnRenamed("value", "body")).selectExpr(
         "end_date", "by_date", "if(readable, NULL, body) AS raw_text"
     )
+    # Each document is counted as it is parsed, so that only one write has to go through the cached listings.
+    documents = documents.withColumns({"listed": F.size(all_listings()), "flagged": count_flagged(all_listings())})
     listings = job.output.table("landed_listings", f"end_date date, source_id string, {RECORD}")
     quarantine = job.output.table("corrupt_documents", "end_date date, raw_text string")
     load_log = job.output.table("load_log", _batch_totals(documents).schema)
@@ -34,7 +36,7 @@ def load_landing_folder(spark: SparkSession, data_dir: str, settings: StreamSett
         quarantine.append(rows.select("end_date", "raw_text").dropna(subset="raw_text"), batch)
         load_log.append(_batch_totals(rows), batch)
 
-    job.for_each_batch(documents, load)
+    job.for_each_batch(documents, load, count_first=False)
     return load_log.read().groupBy("end_date").agg(*(F.sum(total).alias(total) for total in _TOTALS))
 
 
@@ -42,6 +44,6 @@ def _batch_totals(documents: DataFrame) -> DataFrame:
     return documents.groupBy("end_date").agg(
         F.count("*").alias("documents"),
         F.count("raw_text").alias("corrupt"),
-        F.sum(F.size(all_listings())).alias("listings"),
-        F.sum(count_flagged(all_listings())).alias("hazardous"),
+        F.sum("listed").alias("listings"),
+        F.sum("flagged").alias("hazardous"),
     )

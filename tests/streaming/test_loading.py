@@ -1,6 +1,7 @@
 """The corrupt messages and documents here are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -21,7 +22,7 @@ from closepass.streaming.responses import rolling_daily_ingest
 from closepass.streaming.resume import resume_from_commits
 from closepass.streaming.validation import validated_topic_load
 from tests.builders import START, at, document, feed, message, read_rows, record
-from tests.compare import assert_same_rows, tuples, writes_of
+from tests.compare import assert_same_rows, plan_of, tuples, writes_of
 
 
 def commit(commit_id, next_offset, partition=0):
@@ -152,3 +153,32 @@ def test_landed_files_are_loaded_once_and_corrupt_lines_set_aside(spark, tmp_pat
     assert sorted(row.name for row in listings.collect()) == ["a", "a", "b", "b", "c"]
     quarantine = Table(spark, f"{output}/corrupt_documents").read()
     assert sorted(row.raw_text for row in quarantine.collect()) == sorted(corrupt)
+
+
+def test_landed_documents_are_not_counted_apart_and_one_write_reads_their_listings(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "end_date=2024-02-10").mkdir()
+    (folder / "one.json").write_text(feed(record(flag=True), record()))
+    append, columns_read = Table.append, []
+
+    def note_and_append(table, rows, batch):
+        columns_read.extend(re.findall(r"InMemoryTableScan.*\nOutput (.*)", plan_of(rows)))
+        append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    monkeypatch.setattr(type(spark.range(0)), "count", count := Mock(return_value=1))
+    assert_same_rows(load_landing_folder(spark, str(tmp_path)), [(date(2024, 2, 10), 1, 0, 2, 1)])
+    assert ["by_date" in columns for columns in columns_read] == [True, False, False]
+    count.assert_not_called()
+
+
+def test_empty_files_add_nothing_and_odd_documents_are_all_counted(spark, tmp_path, output):
+    (folder := tmp_path / "landing" / "end_date=2024-02-10").mkdir(parents=True)
+    load = partial(load_landing_folder, spark, str(folder.parent), StreamSettings(output))
+    (folder / "empty.json").touch()
+    assert_same_rows(load(), [])
+
+    odd = [document(None), document({"a": None, "b": []}), document({"a": [None, {}]}), "", "null"]
+    (folder / "odd.json").write_text("\n".join(odd * 2))
+    assert_same_rows(load(), [(date(2024, 2, 10), 10, 4, 4, 0)])
+    assert Table(spark, f"{output}/landed_listings").read().count() == 4
+    assert_same_rows(Table(spark, f"{output}/corrupt_documents").read().select("raw_text"), [("",), ("null",)] * 2)
