language_model_scores: add up symbol counts before shuffling them

Symptom: In every training pass, each block of texts shuffled its own counts for nearly all 50,000 frequent words.
Evidence: On 0.51 GB, each of 32 scan tasks held one block, so its partial sum merged nothing: 347 MB over four passes.
Fix: A task now sums up to eight splits of the saved counts. It still holds one row per symbol, and the number of tasks follows the data. The scores are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1299 -> 1229 s, shuffle 6.18 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6296 -> 5719 s, shuffle 57.48 -> 34.20 GB, spill 0.00 -> 0.00 GB, read 48.10 -> 48.12 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 172 -> 168 MB; with hot keys, at 0.6 GB of input CPU 1036 -> 963 s, shuffle 2.14 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -48,6 +48,7 @@ _TOKENS_AT_ONCE = 2**18
 _MAX_WAITING_COUNTS = 2**19
 _BYTES_PER_BLOCK = 32 * 2**20
 _TOKENS_PER_SHARD = 2**17
+_SPLITS_SUMMED_AT_ONCE = 8
 _SYMBOL = np.dtype("<u2")
 
 # From one block of a task to its next: above any partition's number, and prime, so that they go to different tasks.
@@ -175,7 +176,9 @@ def train(
         superseded, folder = folder, scratch_folder(spark)
         with scratch_scope(spark), using_settings(spark, FREE_SHUFFLE_FILES | _WIDE_ROWS):
             parts = save_step(_counts_by_block(encoded, model, tokens_at_once))
-            counts = _collected(parts, model)
+            # Nearly every block counts every symbol, so a task sends no more for several splits than for one.
+            tasks = parts.rdd.getNumPartitions() // _SPLITS_SUMMED_AT_ONCE + 1
+            counts = _collected(parts.coalesce(tasks), model)
             weigh = _weighing(counts[len(vocabulary.frequent)], vocabulary)
             weights = add_up(encoded.routes, parts.where(F.isnotnull("shard")), states, weigh, encoded.lanes)
             weights = encoded.lanes.save(weights, "shard", folder)

@@ -195,6 +195,21 @@ def test_a_pass_shuffles_vectors_once_each_way_and_neither_texts_nor_routes(spar
     assert not any(columns & {"symbols", "rare", "numbers"} for (columns,) in shuffled)
 
 
+def test_the_symbol_counts_of_several_blocks_are_summed_before_their_shuffle(spark, monkeypatch):
+    docs = documents(spark, ["the same few words", None] * 8).repartition(4)
+    vocabulary = language_model.count_vocabulary(docs)
+    collected, blocks_by_task = language_model._collected, []
+
+    def note_and_collect(parts, model):
+        by_task = parts.selectExpr("block", "spark_partition_id() AS task").distinct().groupBy("task").count()
+        blocks_by_task.extend(blocks for _, blocks in by_task.collect())
+        return collected(parts, model)
+
+    monkeypatch.setattr(language_model, "_collected", note_and_collect)
+    language_model.train(language_model.encode_texts(docs, vocabulary), vocabulary, iterations=1)
+    assert blocks_by_task == [4]
+
+
 def test_odd_rows_score_alike_when_saved_rows_have_to_be_dealt_anew(spark):
     dice = random.Random(6)
     texts = [*(prose(dice, 40, 60) for _ in range(12)), None, "", " \n"]
